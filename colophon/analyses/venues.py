@@ -9,7 +9,7 @@ from colophon.analyses.areas import known_areas_of_authors
 from colophon.functions.text import word_set, words
 from colophon.operators.joins import look_up
 from colophon.operators.labels import require_labels
-from colophon.operators.overlaps import at_least_share, jaccard, overlap_needed, set_fronts
+from colophon.operators.overlaps import similar_sets
 from colophon.operators.papers import (
     authorship,
     authorship_outer,
@@ -20,7 +20,6 @@ from colophon.operators.papers import (
 )
 from colophon.operators.ranking import most_frequent
 from colophon.schema import UNKNOWN
-from colophon.sources.scratch import materialize
 
 
 def venue_profiles(papers: DataFrame) -> DataFrame:
@@ -44,76 +43,10 @@ def venue_profiles(papers: DataFrame) -> DataFrame:
 def related_venues(
     papers: DataFrame, min_shared: int = 5, threshold: Fraction = Fraction(1, 20)
 ) -> DataFrame:
-    """All pairs of conferences whose sets of authors overlap by a count and a Jaccard similarity.
-
-    Pairs are found through authors who publish at few venues. Those who publish almost everywhere
-    are then counted exactly, but only for the pairs that can still qualify.
-    """
+    """All pairs of conferences that share enough authors, by count and by Jaccard similarity."""
     members = authorship(with_venue(conference_papers(papers)), "venue").distinct()
-    breadth = members.groupBy("author").agg(F.count("*").alias("popularity"))
-    members = materialize(look_up(members, breadth, "author"))
-    fronts = set_fronts(members, "venue", threshold, min_shared)
-    members = materialize(look_up(members.where(F.col("popularity") > 1), fronts, "venue"))
-
-    size_a, size_b, n_shared = F.col("size_a"), F.col("size_b"), F.col("n_shared")
-    needed = F.greatest(overlap_needed(size_a, size_b, threshold), F.lit(min_shared))
-    candidates = materialize(
-        _shared_in_fronts(members, threshold).where(n_shared + F.col("n_behind") >= needed)
-    )
-    pair = ["venue_a", "venue_b", "size_a", "size_b"]
-    return (
-        candidates.select(*pair, "n_shared")
-        .union(_shared_behind_fronts(members, candidates).select(*pair, F.lit(1)))
-        .groupBy(*pair)
-        .agg(F.sum(n_shared).alias("n_shared"))
-        .where(n_shared >= needed)
-        .select(
-            F.least("venue_a", "venue_b").alias("venue_a"),
-            F.greatest("venue_a", "venue_b").alias("venue_b"),
-            n_shared,
-            jaccard(n_shared, size_a, size_b).alias("jaccard"),
-        )
-    )
-
-
-def _shared_in_fronts(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Count the authors in the fronts of two venues. ``venue_a`` is the one with the lower cut."""
-
-    def front(role: str) -> DataFrame:
-        in_front = members.where(F.col("popularity") <= F.col(f"as_{role}.cut"))
-        return in_front.select("author", "venue", "size", f"as_{role}.*").alias(role)
-
-    fields = ("cut", "n_behind", "size", "venue")
-    in_order = F.struct("smaller.size", "smaller.venue") < F.struct("larger.size", "larger.venue")
-    comparable = F.col("smaller.size") >= at_least_share(F.col("larger.size"), threshold)
-    smaller, larger = ([f"{role}.{name}" for name in fields] for role in ("smaller", "larger"))
-    ends = F.struct(*smaller), F.struct(*larger)
-    return (
-        front("smaller")
-        .join(front("larger"), "author")
-        .where(in_order & comparable)
-        .groupBy(*smaller, *larger)
-        .agg(F.count("*").alias("n_shared"), F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        .select(
-            *[F.col(f"{end}.{name}").alias(f"{name}_{end}") for name in fields[2:] for end in "ab"],
-            "a.cut",
-            "a.n_behind",
-            "n_shared",
-        )
-    )
-
-
-def _shared_behind_fronts(members: DataFrame, candidates: DataFrame) -> DataFrame:
-    """One row per candidate pair and shared author who is more popular than the pair's cut."""
-    behind = members.where(F.col("popularity") > F.col("as_smaller.cut")).select(
-        F.col("venue").alias("venue_a"), "author", "popularity"
-    )
-    at_other_venue = members.select(F.col("venue").alias("venue_b"), "author")
-    return (
-        candidates.join(behind, "venue_a")
-        .where(F.col("popularity") > F.col("cut"))
-        .join(at_other_venue, ["venue_b", "author"], "left_semi")
-    )
+    pairs = similar_sets(members.toDF("element", "owner"), threshold, min_shared)
+    return pairs.withColumnsRenamed({"a": "venue_a", "b": "venue_b"})
 
 
 def unknown_venue_areas(papers: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Updates, upserts and deletes by key, expressed as joins."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +13,20 @@ CHANGE_ORDER = ["changed_at", "change_id"]
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key. Every task sends on one row per key, however hot the key is."""
+    return _one_per_key(rows, keys, order, F.max_by)
+
+
+def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of each key."""
+    return _one_per_key(rows, keys, order, F.min_by)
+
+
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[..., Column]
+) -> DataFrame:
     rest = [name for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*rest), F.struct(*order)).alias("latest")
-    return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*").select(*rows.columns)
+    chosen = choose(F.struct(*rest), F.struct(*order)).alias("chosen")
+    return rows.groupBy(*keys).agg(chosen).select(*keys, "chosen.*").select(*rows.columns)
 
 
 def set_by_key(table: DataFrame, updates: DataFrame, key: str, column: str) -> DataFrame:

@@ -48,10 +48,14 @@ def assign_area_by_kind(papers: DataFrame, venue_areas: DataFrame) -> DataFrame:
     )
 
 
+def latest_corrections(area_updates: DataFrame) -> DataFrame:
+    """The correction of each paper that counts: the latest, then the one with the highest id."""
+    return latest_per_key(area_updates, ["pub_key"], ["updated_at", "update_id"])
+
+
 def correct_areas(labelled: DataFrame, area_updates: DataFrame) -> DataFrame:
     """Apply the latest hand correction of each paper, and flag corrected papers as ``updated``."""
-    latest = latest_per_key(area_updates, ["pub_key"], ["updated_at", "update_id"])
-    return set_by_key(labelled, latest, "pub_key", "area")
+    return set_by_key(labelled, latest_corrections(area_updates), "pub_key", "area")
 
 
 def require_labels(papers: DataFrame) -> DataFrame:

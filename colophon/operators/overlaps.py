@@ -11,7 +11,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from colophon.operators.joins import look_up
 from colophon.operators.ranking import levels
+from colophon.sources.scratch import materialize
 
 
 def at_least_share(size: Column, share: Fraction) -> Column:
@@ -29,18 +31,14 @@ def jaccard(n_shared: Column, size_a: Column, size_b: Column) -> Column:
     return n_shared / (size_a + size_b - n_shared)
 
 
-def set_fronts(
-    elements: DataFrame,
-    owner: str,
-    threshold: Fraction,
-    min_shared: int = 1,
-    weight: Column | None = None,
+def with_fronts(
+    sets: DataFrame, threshold: Fraction, min_shared: int = 1, weight: Column | None = None
 ) -> DataFrame:
-    """Where each set's front ends, given the ``popularity`` of each of its elements.
+    """Tell each row of ``owner``, ``element`` and ``popularity`` where its set's front ends.
 
-    Returns the owner, the set's ``size``, and the structs ``as_smaller`` and ``as_larger`` for its
-    two roles in a pair. In each, ``cut`` is the highest popularity in the front and ``n_behind``
-    the number of elements behind it. No set is ever sorted; a histogram is enough.
+    Adds the set's ``size`` and the structs ``as_smaller`` and ``as_larger`` for its two roles in a
+    pair. In each, ``cut`` is the highest popularity in the front and ``n_behind`` the number of
+    elements behind it. No set is ever sorted; a histogram is enough.
     """
 
     def front(share: Fraction) -> Column:
@@ -51,13 +49,90 @@ def set_fronts(
             F.min(F.when(in_front, F.col("n_above"))).alias("n_behind"),
         )
 
-    return (
-        levels(elements, [owner], "popularity", weight)
+    fronts = (
+        levels(sets, ["owner"], "popularity", weight)
         .where(F.col("n_total") >= min_shared)
-        .groupBy(owner)
+        .groupBy("owner")
         .agg(
             F.max("n_total").alias("size"),
             front(2 * threshold / (1 + threshold)).alias("as_smaller"),
             front(threshold).alias("as_larger"),
         )
     )
+    return look_up(sets, fronts, "owner")
+
+
+def front_matches(fronted: DataFrame, threshold: Fraction, min_shared: int = 1) -> DataFrame:
+    """The pairs of owners ``a``, ``b`` whose fronts share enough for the sets to be similar.
+
+    ``n_shared`` counts the shared elements up to the popularity ``cut``, where the front of ``a``
+    ends. The two sizes come as ``size_a`` and ``size_b``.
+    """
+
+    def front(role: str) -> DataFrame:
+        in_front = fronted.where(F.col("popularity") <= F.col(f"as_{role}.cut"))
+        return in_front.select("element", "owner", "size", f"as_{role}.*").alias(role)
+
+    smaller, larger = (
+        [f"{role}.{name}" for name in ("cut", "n_behind", "size", "owner")]
+        for role in ("smaller", "larger")
+    )
+    in_order = F.struct(*smaller[2:]) < F.struct(*larger[2:])
+    comparable = F.col("smaller.size") >= at_least_share(F.col("larger.size"), threshold)
+    ends = F.struct(*smaller), F.struct(*larger)
+    a, b = F.least(*ends), F.greatest(*ends)
+    needed = F.greatest(overlap_needed(a["size"], b["size"], threshold), F.lit(min_shared))
+    return (
+        front("smaller")
+        .join(front("larger"), "element")
+        .where(in_order & comparable)
+        .groupBy(*smaller, *larger)
+        .agg(F.count("*").alias("n_shared"))
+        .where(F.col("n_shared") + a["n_behind"] >= needed)
+        .select(
+            a["owner"].alias("a"),
+            b["owner"].alias("b"),
+            a["size"].alias("size_a"),
+            b["size"].alias("size_b"),
+            a["cut"].alias("cut"),
+            "n_shared",
+        )
+    )
+
+
+def keep_similar(overlaps: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs ``a < b`` that reach the threshold, from their sizes and exact ``n_shared``."""
+    n_shared, sizes = F.col("n_shared"), (F.col("size_a"), F.col("size_b"))
+    return overlaps.where(n_shared >= overlap_needed(*sizes, threshold)).select(
+        F.least("a", "b").alias("a"),
+        F.greatest("a", "b").alias("b"),
+        n_shared,
+        jaccard(n_shared, *sizes).alias("jaccard"),
+    )
+
+
+def similar_sets(members: DataFrame, threshold: Fraction, min_shared: int = 1) -> DataFrame:
+    """All similar pairs among sets given as distinct rows of ``owner`` and ``element``.
+
+    Pairs are found through rare elements. Popular ones are then counted exactly, but only for the
+    pairs that can still qualify. Returns ``a < b``, ``n_shared`` and ``jaccard``.
+    """
+    popularity = members.groupBy("element").agg(F.count("*").alias("popularity"))
+    sets = materialize(look_up(members, popularity, "element"))
+    fronted = materialize(with_fronts(sets, threshold, min_shared).where(F.col("popularity") > 1))
+    candidates = materialize(front_matches(fronted, threshold, min_shared))
+
+    behind = fronted.where(F.col("popularity") > F.col("as_smaller.cut"))
+    shared_behind = (
+        candidates.join(behind.select(F.col("owner").alias("a"), "element", "popularity"), "a")
+        .where(F.col("popularity") > F.col("cut"))
+        .join(fronted.withColumnRenamed("owner", "b"), ["b", "element"], "left_semi")
+    )
+    pair = ["a", "b", "size_a", "size_b"]
+    overlaps = (
+        candidates.select(*pair, "n_shared")
+        .union(shared_behind.select(*pair, F.lit(1)))
+        .groupBy(*pair)
+        .agg(F.sum("n_shared").alias("n_shared"))
+    )
+    return keep_similar(overlaps.where(F.col("n_shared") >= min_shared), threshold)

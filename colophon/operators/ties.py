@@ -7,7 +7,7 @@ another. A paper with 50,000 authors is then one crowd and one block.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,13 +31,15 @@ class Ties:
     ``blocks``: ``crowd_a``, ``crowd_b``, their sizes and the facts about the long lists that they
     share. Each block is there in both directions, and each crowd has a block with itself.
 
-    ``crowds`` and ``blocks`` are None where nothing needed factoring.
+    ``crowds`` and ``blocks`` are None where nothing needed factoring. A pair can be both listed and
+    in a block, unless the ties are ``disjoint``.
     """
 
     scope: list[str]
     listed: DataFrame
     crowds: DataFrame | None = None
     blocks: DataFrame | None = None
+    disjoint: bool = False
 
     @property
     def factored(self) -> bool:
@@ -55,18 +57,24 @@ class Ties:
             pairs = pairs.join(self.members(end), [*self.scope, end])
         return pairs
 
+    def inside_blocks(self, pairs: DataFrame) -> DataFrame:
+        """The pairs ``a``, ``b`` that share a long list."""
+        block = [*self.scope, "crowd_a", "crowd_b"]
+        return self.with_crowds(pairs).join(self.blocks, block, "left_semi")
+
     def outside_blocks(self, pairs: DataFrame) -> DataFrame:
         """The pairs ``a``, ``b`` that no block accounts for."""
         if not self.factored:
             return pairs
-        inside = self.with_crowds(pairs).join(
-            self.blocks, [*self.scope, "crowd_a", "crowd_b"], "left_semi"
-        )
-        return pairs.join(inside, [*self.scope, "a", "b"], "left_anti")
+        return pairs.join(self.inside_blocks(pairs), [*self.scope, "a", "b"], "left_anti")
 
     def loose(self) -> DataFrame:
         """The listed pairs outside blocks. With the blocks they hold every tie exactly once."""
-        return self.outside_blocks(self.listed)
+        return self.listed if self.disjoint else self.outside_blocks(self.listed)
+
+    def settled(self) -> "Ties":
+        """The same relation with its loose pairs worked out once, for jobs that read them often."""
+        return replace(self, listed=materialize(self.loose()), disjoint=True)
 
     def untied(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs ``a < b`` that never wrote together."""

@@ -8,8 +8,7 @@ from colophon.functions.fields import differs
 from colophon.operators import keyed
 from colophon.operators.labels import assign_area, assign_area_by_kind
 from colophon.operators.papers import authorship, dated, interpret, of_kind, stack, unstack
-from colophon.plans.loading import QUARANTINE
-from colophon.schema import KINDS, PAPER_FIELDS, PAPER_KEY, TABLE_OF, TABLES
+from colophon.schema import KINDS, PAPER_FIELDS, PAPER_KEY, QUARANTINE, TABLE_OF, TABLES
 from colophon.sources.catalog import Catalog
 from colophon.sources.scratch import materialize
 from colophon.sources.tables import with_stored_labels, write_papers

@@ -10,6 +10,9 @@ QUERY_MODULES = (
     "colophon.plans.queries",
     "colophon.analyses.queries",
     "colophon.analyses.listings",
+    "colophon.graph.queries",
+    "colophon.learning.queries",
+    "colophon.streaming.queries",
 )
 
 

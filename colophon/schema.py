@@ -13,6 +13,9 @@ PAPER_FIELDS = ["title", "authors", "venue", "year"]
 
 UNKNOWN = "UNKNOWN"
 
+# The table in which a job sets aside the input rows that it cannot use.
+QUARANTINE = "quarantine"
+
 # Stands for "any value" in the subtotal rows of a cube.
 ALL = "ALL"
 

@@ -5,11 +5,14 @@ size, so that it is broadcast only while it really is small.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from colophon.sources.folders import Folder
 
@@ -52,6 +55,11 @@ def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFra
     return materialize(rows.observe(observation, *aggregates)), observation.get
 
 
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    stored, metrics = materialize_and_measure(rows, n_rows=F.count("*"))
+    return stored, metrics["n_rows"]
+
+
 def read_together(tables: list[DataFrame]) -> DataFrame:
     """The union of materialized tables of one schema, as one scan however many they are."""
     first = tables[0]
@@ -65,3 +73,13 @@ def discard(*tables: DataFrame) -> None:
         folder = _written.pop(table)
         folder.file_system.cancelDeleteOnExit(folder.hadoop_path)
         folder.file_system.delete(folder.hadoop_path, True)
+
+
+@contextmanager
+def temporarily(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize ``rows`` for the length of a ``with`` block."""
+    stored = materialize(rows)
+    try:
+        yield stored
+    finally:
+        discard(stored)
