@@ -105,8 +105,9 @@ def _block_histories(ties: Ties) -> DataFrame:
         ties.blocks.select("crowd_a", "crowd_b", F.col("years").alias("block_years")),
         ["crowd_a", "crowd_b"],
     )
-    corrections = in_both.selectExpr(
-        "stack(3, years, -1, block_years, -1, array_union(years, block_years), 1)"
+    weighted = [("years", -1), ("block_years", -1), ("array_union(years, block_years)", 1)]
+    corrections = in_both.select(
+        F.inline(F.array([F.expr(f"struct({years} AS years, {n} AS n)") for years, n in weighted]))
     )
     return blocks.select("years", pairs_in_block().alias("n_pairs")).union(corrections)
 

@@ -2,13 +2,14 @@
 
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.analyses.questions import collaborators_per_author_decade
 from colophon.operators.labels import in_known_area, require_labels
 from colophon.operators.pairs import short_list_pairs
 from colophon.operators.papers import authorship, conference_papers, dated
+from colophon.operators.ties import LONG_LIST
 from colophon.schema import ALL, UNKNOWN
 
 # Sketches have 2 ** LG_K buckets, for a standard error below 1%.
@@ -37,35 +38,48 @@ def active_authors(sketches: DataFrame) -> DataFrame:
 
 
 def approx_avg_collaborators(papers: DataFrame) -> DataFrame:
-    """The mean number of collaborators by decade and known area, without forming any pair.
+    """The mean number of collaborators by decade and known area, without shuffling any pair.
 
-    Each distinct author list is sketched once. An author's sketch for a decade is the union of the
-    sketches of their lists, and counts the author too.
+    Each author and decade gets a sketch of all names on their papers, their own included. A long
+    author list is sketched once, and its authors take over that sketch.
     """
-    known_area = F.nullif("area", F.lit(UNKNOWN)).alias("area")
-    shared = dated(require_labels(papers)).where(F.size("authors") > 1)
-    lists = (
-        authorship(shared.withColumn("list_id", _digest("authors")), "list_id", "decade", known_area)
+    lists = dated(require_labels(papers)).select(
+        "decade", "authors", F.nullif("area", F.lit(UNKNOWN)).alias("area")
+    )
+    is_long = F.size("authors") > LONG_LIST
+    areas = F.collect_set("area").alias("areas")
+    sketch_of_names = F.hll_sketch_agg("name", LG_K).alias("sketch")
+    from_short_lists = (
+        authorship(lists.where(~is_long), *lists.columns)
+        .withColumn("name", F.explode("authors"))
+        .groupBy("author", "decade")
+        .agg(sketch_of_names, areas)
+    )
+    long_lists = (
+        lists.where(is_long)
+        .withColumn("list_id", F.md5(F.to_json("authors")))
+        .withColumn("name", F.explode("authors"))
         .groupBy("list_id", "decade", "area")
-        .agg(F.hll_sketch_agg("author", LG_K).alias("sketch"), F.collect_set("author").alias("authors"))
+        .agg(sketch_of_names, F.collect_set("name").alias("authors"))
     )
-    return (
-        authorship(lists, "decade", "area", "sketch")
+    from_long_lists = (
+        authorship(long_lists, "decade", "area", "sketch")
         .groupBy("author", "decade")
-        .agg(
-            (F.hll_sketch_estimate(F.hll_union_agg("sketch")) - 1).alias("n_collaborators"),
-            F.collect_set("area").alias("areas"),
-        )
-        .select("decade", F.explode("areas").alias("area"), "n_collaborators")
+        .agg(F.hll_union_agg("sketch").alias("sketch"), areas)
+    )
+    sketches, area_sets = ("short.sketch", "long.sketch"), ("short.areas", "long.areas")
+    n_names = F.hll_sketch_estimate(F.coalesce(F.hll_union(*sketches), *sketches))
+    return (
+        from_short_lists.alias("short")
+        .join(from_long_lists.alias("long"), ["author", "decade"], "full")
+        .withColumn("n_collaborators", n_names - 1)
+        .withColumn("area", F.explode(F.coalesce(F.array_union(*area_sets), *area_sets)))
         .groupBy("decade", "area")
-        .agg(F.avg("n_collaborators").alias("approx_avg_collaborators"))
+        .agg(F.avg(F.nullif("n_collaborators", F.lit(0))).alias("approx_avg_collaborators"))
+        .dropna()
     )
 
 
-def _digest(column: str) -> Column:
-    return F.unhex(F.md5(F.to_json(column)))
-
-
 def approx_collaborator_quantiles(papers: DataFrame, accuracy: int = 1000) -> DataFrame:
     """The median and tail of collaborator counts per decade, to a rank error of 1 / accuracy."""
     estimates = F.percentile_approx("n_collaborators", list(QUANTILES.values()), accuracy)

@@ -24,16 +24,17 @@ def collaboration_renewal(
     pairs = _track_records(list_pairs(lists), ["a", "b"], cutoff, horizon)
     authors = materialize(_track_records(_credits(lists), ["author"], cutoff, horizon))
     for end in "ab":
-        own = authors.select("author", "as_of", "n_recent", "idle_years")
-        pairs = pairs.join(own.toDF(end, "as_of", f"output_{end}", f"idle_{end}"), [end, "as_of"])
+        own = F.struct("n_recent", "n_latest", "idle_years").alias(f"of_{end}")
+        pairs = pairs.join(authors.select(F.col("author").alias(end), "as_of", own), [end, "as_of"])
     features = [
         F.log1p("n_recent"),
         F.log1p("n_earlier"),
         F.col("idle_years"),
         F.log("smallest_team"),
-        F.log(F.least("output_a", "output_b")),
-        F.log(F.greatest("output_a", "output_b")),
-        F.greatest("idle_a", "idle_b"),
+        F.log(F.least("of_a.n_recent", "of_b.n_recent")),
+        F.log(F.greatest("of_a.n_recent", "of_b.n_recent")),
+        F.log1p(F.least("of_a.n_latest", "of_b.n_latest")),
+        F.greatest("of_a.idle_years", "of_b.idle_years"),
     ]
     renewed = F.col("n_next") > 0
     return _learn_and_predict(materialize(pairs), cutoff, features, renewed, "binomial").select(

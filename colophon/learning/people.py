@@ -30,7 +30,7 @@ def author_disambiguation(papers: DataFrame, min_papers: int = 3) -> DataFrame:
     A mention's *clues* are its co-authors and its venue. Three rules apply in turn:
 
     1. Names that differ only in case, accents, spaces and punctuation are one name.
-    2. A mention with an initial takes the one full name that fits it and shares most of its clues.
+    2. A mention with an initial takes the one full name that fits it and has its clues most often.
     3. The mentions of a name fall into groups that are connected by clues. Each group of at least
        ``min_papers`` papers is a person. Smaller ones prove nothing and join the largest.
 
@@ -81,11 +81,11 @@ def _mentions(papers: DataFrame) -> DataFrame:
 def _expand_initials(mentions: DataFrame) -> DataFrame:
     clues = mentions.withColumn("clue", F.explode("clues"))
     short = clues.where("abbreviated").drop("name")
-    full = clues.where("NOT abbreviated").select("short_name", "clue", "name").distinct()
+    full = clues.where("NOT abbreviated").groupBy("short_name", "clue", "name").count()
     matches = (
         look_up(short, full, ["short_name", "clue"])
         .groupBy(*MENTION, "name")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .groupBy(*MENTION)
         .agg(
             most_frequent("name", "count").alias("full_name"),

@@ -75,8 +75,12 @@ def venue_clusters(papers: DataFrame, k: int = 12, dimensions: int = 1024) -> Da
         .withColumn("weight", F.sqrt("n_papers"))
         .drop("entries")
     )
-    model = KMeans(k=k, seed=1, distanceMeasure="cosine", weightCol="weight").fit(venues)
-    return model.transform(venues).select(
+    if n_venues > 1:
+        learner = KMeans(k=k, seed=1, distanceMeasure="cosine", weightCol="weight")
+        clustered = learner.fit(venues).transform(venues)
+    else:
+        clustered = venues.withColumn("prediction", F.lit(0))
+    return clustered.select(
         F.col("venue").alias("booktitle"),
         "n_papers",
         F.nullif("area", F.lit(UNKNOWN)).alias("listed_area"),

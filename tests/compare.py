@@ -1,15 +1,17 @@
-"""Order-free comparison of results, with a tolerance for floating-point sums."""
+"""Ways to compare results, plans and stored files."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from math import isclose
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from colophon.schema import TABLES
+from colophon.sources.catalog import Catalog
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -62,3 +64,29 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         (field.name, _plain_type(field.type)) for field in wanted.schema
     ], f"{found.schema} is not {wanted.schema}"
     assert_rows(_arrow_rows(found), _arrow_rows(wanted))
+
+
+def files_in(catalog: Catalog) -> dict[Path, int]:
+    """Every Parquet file of a catalog, with the time when it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(catalog.folder.path).rglob("*.parquet")}
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan that Spark ends up with after running a query."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
