@@ -45,7 +45,7 @@ def closest_collaborators(papers: DataFrame, k: int = 3) -> DataFrame:
     partners = both_ways(ties.listed)
     if ties.factored:
         partners = (
-            partners.unionByName(_block_contenders(ties, partners, k))
+            partners.unionByName(_block_contenders(ties, k))
             .groupBy("a", "b")
             .agg(F.sum("n_papers").alias("n_papers"), *merged_year_span())
         )
@@ -56,19 +56,21 @@ def closest_collaborators(papers: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def _block_contenders(ties: Ties, partners: DataFrame, k: int) -> DataFrame:
+def _block_contenders(ties: Ties, k: int) -> DataFrame:
     """What long lists add to every pair that can reach an author's top ``k``.
 
     Those are the listed partners, and the ``k + 1`` people whom the author's crowd knows best, of
     whom one may be the author. Anyone else is beaten by ``k`` of the latter.
     """
-    listed = ties.with_crowds(partners.select("a", "b")).join(ties.blocks, ["crowd_a", "crowd_b"])
+    crowds = ["crowd_a", "crowd_b"]
+    listed = both_ways(ties.doubled.select("a", "b", *crowds).join(ties.blocks, crowds))
     first_members = top_k_per_group(ties.members("b"), ["crowd_b"], k + 1, "b")
     best_known = top_k_per_group(
         ties.blocks.join(first_members, "crowd_b"), ["crowd_a"], k + 1, F.desc("n_papers"), "b"
     )
     offered = ties.members("a").join(best_known, "crowd_a").where(F.col("a") != F.col("b"))
-    return listed.select(*partners.columns).union(offered.select(*partners.columns)).distinct()
+    columns = ties.listed.columns
+    return listed.select(*columns).union(offered.select(*columns)).distinct()
 
 
 def new_collaborations(papers: DataFrame) -> DataFrame:
@@ -101,7 +103,7 @@ def _block_histories(ties: Ties) -> DataFrame:
     A pair that is also listed has two partial histories. Both are taken back for their union.
     """
     blocks = ties.blocks.where(F.col("crowd_a") <= F.col("crowd_b"))
-    in_both = ties.with_crowds(ties.listed).join(
+    in_both = ties.doubled.join(
         ties.blocks.select("crowd_a", "crowd_b", F.col("years").alias("block_years")),
         ["crowd_a", "crowd_b"],
     )

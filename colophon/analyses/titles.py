@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from colophon.functions.text import word_set
+from colophon.operators.joins import look_up
 from colophon.operators.labels import require_labels
 from colophon.operators.overlaps import at_least_share, jaccard, overlap_needed
 from colophon.operators.papers import authorship, conference_papers, dated, of_kind
@@ -42,7 +43,8 @@ def journal_versions(
     """Link conference papers to later journal papers with a shared author and a similar title.
 
     The papers of an author are never paired up. Two titles meet only if they have an author and a
-    signature in common, as all similar ones do, and copies of a title in one year meet only once.
+    signature in common, as all similar ones do. A *work* is a set of title words in one year, and
+    all its copies meet as one.
     """
     if threshold * min_words <= 1:
         raise ValueError("threshold and min_words must make similar titles share two words or more")
@@ -50,45 +52,43 @@ def journal_versions(
         dated(papers)
         .withColumn("words", F.sort_array(word_set(F.col("title"))))
         .withColumn("work", F.unhex(F.md5(F.concat_ws(" ", "year", "words"))))
-        .select("kind", "pub_key", "authors", "year", "words", "work")
-    ).where(F.size("words") >= min_words)
+        .select("kind", "pub_key", "authors", "year", "words", "work", F.size("words").alias("size"))
+    ).where(F.col("size") >= min_words)
 
-    def side(kind: str, role: str) -> tuple[DataFrame, DataFrame]:
-        rows = of_kind(entries, kind).withColumnsRenamed(
-            {"work": f"{role}_work", "words": f"{role}_words", "pub_key": f"{role}_key"}
-        )
-        texts = rows.select(f"{role}_work", f"{role}_words").distinct().hint("rebalance")
-        return texts, authorship(rows, f"{role}_work", f"{role}_key")
+    pairs = materialize(_candidate_works(entries, threshold, max_lag))
+    roles = {"conference": INPROCEEDINGS, "journal": ARTICLE}
+    works = pairs.select(F.explode(F.array([f"{role}_work" for role in roles])).alias("work"))
+    involved = materialize(entries.join(works, "work", "left_semi"))
+    for role in roles:
+        texts = involved.select("work", "words").distinct().toDF(f"{role}_work", f"{role}_words")
+        pairs = look_up(pairs, texts, f"{role}_work")
 
-    conference_texts, conference_keys = side(INPROCEEDINGS, "conference")
-    journal_texts, journal_keys = side(ARTICLE, "journal")
     sizes = F.size("conference_words"), F.size("journal_words")
     n_shared = F.size(F.array_intersect("conference_words", "journal_words"))
-    return (
-        materialize(_candidate_works(entries, threshold, max_lag))
-        .join(conference_texts, "conference_work")
-        .join(journal_texts, "journal_work")
-        .where(n_shared >= overlap_needed(*sizes, threshold))
-        .withColumn("similarity", jaccard(n_shared, *sizes))
-        .join(conference_keys, ["author", "conference_work"])
-        .join(journal_keys, ["author", "journal_work"])
-        .select("conference_key", "journal_key", "lag_years", "similarity")
-        .distinct()
-    )
+    pairs = pairs.where(n_shared >= overlap_needed(*sizes, threshold))
+    pairs = pairs.withColumn("similarity", jaccard(n_shared, *sizes))
+    for role, kind in roles.items():
+        copies = authorship(of_kind(involved, kind), "work", "pub_key")
+        keys = ["author", f"{role}_work"]
+        pairs = pairs.join(copies.toDF(*keys, f"{role}_key"), keys)
+    return pairs.select("conference_key", "journal_key", "lag_years", "similarity").distinct()
 
 
 def _candidate_works(entries: DataFrame, threshold: Fraction, max_lag: int) -> DataFrame:
-    """Pairs of a conference and a journal title that share an ``author`` and a signature."""
-    fronts = entries.withColumns({"size": F.size("words"), "front": _front(entries, threshold)})
+    """Pairs of a conference and a journal work that share an ``author`` and a signature."""
+    fronts = entries.withColumn("front", _front(entries, threshold))
     credits = authorship(fronts, "kind", "work", "year", "size", "front").distinct()
-    size = F.col("size")
+    size, first, second = F.col("size"), F.col("first"), F.col("second")
 
     def signed(kind: str, by_two_words: Column, by_one_word: Column) -> DataFrame:
-        signatures = F.concat(
-            F.when(by_two_words, _hashes_of_pairs(F.col("front"))).otherwise(F.array()),
-            F.when(by_one_word, F.col("front")).otherwise(F.array()),
+        seconds = F.when(by_two_words, F.col("front")).otherwise(F.array(first))
+        return (
+            of_kind(credits, kind)
+            .withColumn("first", F.explode("front"))
+            .withColumn("second", F.explode(seconds))
+            .where((first < second) | (by_one_word & (first == second)))
+            .withColumn("signature", F.xxhash64("author", first, second))
         )
-        return of_kind(credits, kind).withColumn("signature", F.explode(signatures))
 
     conference = signed(INPROCEEDINGS, size <= SHORT_TITLE, size > SHORT_TITLE).alias("conference")
     journal = signed(
@@ -99,7 +99,7 @@ def _candidate_works(entries: DataFrame, threshold: Fraction, max_lag: int) -> D
     lag = F.col("journal.year").cast("long") - F.col("conference.year")
     sizes = F.col("conference.size"), F.col("journal.size")
     return (
-        conference.join(journal, ["author", "signature"])
+        conference.join(journal, ["signature", "author"])
         .where(lag.between(0, max_lag) & (F.least(*sizes) >= overlap_needed(*sizes, threshold)))
         .select(
             "author",
@@ -120,16 +120,9 @@ def _front(entries: DataFrame, threshold: Fraction) -> Column:
     commonest = top_k(counts, max(COMMON_WORD_TIERS), F.desc("count"), "word")
     common = [row.word for row in commonest.collect()]
 
-    def sort_key(word: Column) -> Column:
-        tier = sum(word.isin(common[:n]).cast("int") for n in COMMON_WORD_TIERS)
-        return F.struct(tier.alias("tier"), F.xxhash64(word).alias("hash"))
-
-    length = F.size("words") - at_least_share(F.size("words"), threshold) + 2
-    return F.slice(F.sort_array(F.transform("words", sort_key))["hash"], 1, length.cast("int"))
-
-
-def _hashes_of_pairs(hashes: Column) -> Column:
-    def with_earlier(later: Column, position: Column) -> Column:
-        return F.transform(F.slice(hashes, 1, position), lambda earlier: F.xxhash64(earlier, later))
+    def tier_and_hash(word: Column) -> Column:
+        tier = sum(word.isin(common[:n]).cast("long") for n in COMMON_WORD_TIERS)
+        return F.shiftleft(tier, 61) + F.shiftrightunsigned(F.xxhash64(word), 3)
 
-    return F.flatten(F.transform(hashes, with_earlier))
+    length = F.col("size") - at_least_share(F.col("size"), threshold) + 2
+    return F.slice(F.sort_array(F.transform("words", tier_and_hash)), 1, length.cast("int"))

@@ -4,14 +4,17 @@ The share of random shortest paths that pass through an author estimates their b
 error that depends on the number of paths and not on the size of the graph (Riondato and
 Kornaropoulos, 2016). Each path is found by searching from both of its ends, always on the side
 with fewer links to follow, which seldom has to open a hub (Borassi and Natale, "KADABRA", 2016).
+
+Only *distant* pairs, which are connected but not linked, have anyone between them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.chance import uniform
 from colophon.graph.components import coauthor_components
-from colophon.graph.network import CoauthorGraph, weighted_sum
+from colophon.graph.network import CoauthorGraph, coauthor_graph, weighted_sum
+from colophon.operators.joins import broadcast_if_few
 from colophon.operators.sequences import scan
 from colophon.sources.scratch import (
     materialize,
@@ -22,15 +25,23 @@ from colophon.sources.scratch import (
 
 
 def bridge_authors(papers: DataFrame, n_paths: int = 2000) -> DataFrame:
-    """Every author's betweenness, with a standard error of at most ``0.5 / sqrt(n_paths)``."""
-    graph = CoauthorGraph.of(papers)
-    degrees = materialize(graph.degrees())
-    placed = coauthor_components(papers).join(graph.authors, "author").join(degrees, "id")
-    ends, n_distant_pairs = _draw_ends(placed, n_paths)
-
-    paths = _shortest_paths(graph, degrees, ends).where(F.size("between") > 0)
-    n_other_pairs = (graph.n_authors - 1) * (graph.n_authors - 2)
-    weight = n_distant_pairs / max(n_other_pairs * paths.count(), 1)
+    """Every author's betweenness, with a standard error of about ``0.5 / sqrt(n_paths)`` at most.
+
+    Pairs are drawn from all authors. If the graph is so fragmented or so dense that this gives too
+    few distant pairs, they are drawn again within its components.
+    """
+    with coauthor_graph(papers) as graph:
+        n, n_draws, degrees = graph.n_authors, n_paths * 3 // 2, materialize(graph.degrees())
+        trials = papers.sparkSession.range(n_draws, numPartitions=1).toDF("trial")
+        ends = trials.select("trial", _two_of(F.lit(max(n, 2))).alias("side", "id"))
+        paths, n_found = _shortest_paths(graph, degrees, ends)
+        n_distant_pairs = n * (n - 1) * n_found / n_draws
+        if n_found < n_paths:
+            placed = coauthor_components(papers).join(graph.authors, "author").join(degrees, "id")
+            ends, n_distant_pairs = _ends_within_components(placed, n_paths)
+            paths, n_found = _shortest_paths(graph, degrees, ends)
+
+    weight = n_distant_pairs / max((n - 1) * (n - 2) * n_found, 1)
     estimates = (
         paths.select(F.explode("between").alias("id"))
         .groupBy("id")
@@ -39,13 +50,20 @@ def bridge_authors(papers: DataFrame, n_paths: int = 2000) -> DataFrame:
     return graph.for_every_author(estimates).fillna(0.0)
 
 
-def _draw_ends(placed: DataFrame, n_paths: int) -> tuple[DataFrame, float]:
-    """Draw pairs so that about ``n_paths`` are distant: connected, but not linked.
+def _two_of(size: Column) -> Column:
+    """Two rows for each ``trial``, with a side and different random numbers below ``size``."""
+    first = F.floor(uniform("trial", F.lit("first")) * size)
+    second = (first + 1 + F.floor(uniform("trial", F.lit("second")) * (size - 1))) % size
+    return F.posexplode(F.array(first, second))
 
-    Only distant pairs have anyone between them, so drawing within components wastes nothing however
-    fragmented the graph is. Returns rows of ``trial``, ``side`` and ``id``, and the number of
-    ordered distant pairs in the graph.
-    """
+
+def _lot() -> Column:
+    """The lowest of these lots falls to each contender in proportion to their ``n_paths``."""
+    return -F.log(uniform("trial", "id")) / F.col("n_paths")
+
+
+def _ends_within_components(placed: DataFrame, n_paths: int) -> tuple[DataFrame, float]:
+    """Draw pairs of which about ``n_paths`` are distant, and count the ordered distant pairs."""
     n_distant = F.col("component_size") - 1 - F.col("degree")
     eligible, totals = materialize_and_measure(
         placed.select("component", "id", n_distant.alias("n_distant")).where("n_distant > 0"),
@@ -53,8 +71,6 @@ def _draw_ends(placed: DataFrame, n_paths: int) -> tuple[DataFrame, float]:
     )
     size = F.col("count")
     expected = size * (size - 1.0) * n_paths / max(totals["n_distant"], 1.0)
-    first = F.floor(uniform("trial", F.lit("first")) * size)
-    second = (first + 1 + F.floor(uniform("trial", F.lit("second")) * (size - 1))) % size
     draws = (
         eligible.groupBy("component")
         .count()
@@ -62,63 +78,70 @@ def _draw_ends(placed: DataFrame, n_paths: int) -> tuple[DataFrame, float]:
         .where("n_draws > 0")
         .withColumn("draw", F.explode(F.sequence(F.lit(1), "n_draws")))
         .withColumn("trial", F.xxhash64("component", "draw"))
-        .select("component", "trial", F.posexplode(F.array(first, second)).alias("side", "seat"))
+        .select("component", "trial", _two_of(size).alias("side", "seat"))
     )
     seats = scan(eligible, ["component"], "id", F.shiftright("id", 20), row_no="seat")
     ends = draws.join(seats, ["component", "seat"]).select("trial", "side", "id")
     return ends, totals["n_distant"]
 
 
-def _shortest_paths(graph: CoauthorGraph, degrees: DataFrame, ends: DataFrame) -> DataFrame:
-    """For each trial the authors ``between`` its ends, on a uniformly chosen shortest path.
+def _shortest_paths(
+    graph: CoauthorGraph, degrees: DataFrame, ends: DataFrame
+) -> tuple[DataFrame, int]:
+    """The authors ``between`` each distant pair on a random shortest path, and how many pairs.
 
-    A trial's state is the two latest layers of each side. An author there has the number of
-    shortest paths from that side's end, and one of them as ``path``. A finished trial is one row
-    without a side.
+    A trial's state is the two latest layers of each side, by ``age``. An author there has the
+    number of shortest paths from that side's end, and one of them as ``path``. Where the two sides
+    meet, the row has no side and its paths run from end to end.
     """
-    start = ends.selectExpr("*", "0 AS age", "1D AS n_paths", "array(id) AS path").join(degrees, "id")
-    state, n_searching = materialize_and_count(start)
-    states = [state]
-    while n_searching:
-        state, metrics = materialize_and_measure(
-            _search_further(graph, degrees, state.where("side IS NOT NULL")), n=F.count("side")
-        )
-        n_searching = metrics["n"]
+    start = ends.selectExpr("*", "0 AS age", "1D AS n_paths", "array(id) AS path")
+    state, n_rows = materialize_and_count(start.join(degrees, "id"))
+    states, n_ends = [state], n_rows
+    while n_rows:
+        state, n_rows = materialize_and_count(_search_further(graph, degrees, state, n_ends))
         states.append(state)
-    return read_together(states).where("side IS NULL").selectExpr("path AS between")
-
+    return materialize_and_count(
+        read_together(states)
+        .where("side IS NULL AND size(path) > 2")
+        .groupBy("trial")
+        .agg(F.min_by(F.expr("slice(path, 2, size(path) - 2)"), _lot()).alias("between"))
+    )
 
-def _search_further(graph: CoauthorGraph, degrees: DataFrame, state: DataFrame) -> DataFrame:
-    """Advance the cheaper side of every trial by one layer, and finish the trials that meet."""
-    frontier = state.where("age = 0")
-    turns = frontier.groupBy("trial").agg(F.expr("int(sum(degree * (1 - 2 * side)) > 0) AS turn"))
-    state = state.join(turns, "trial")
-    moving = F.col("side") == F.col("turn")
 
-    # The lowest of these lots falls to each contender in proportion to their number of paths.
-    lot = -F.log(uniform("trial", "id")) / F.col("n_paths")
+def _search_further(
+    graph: CoauthorGraph, degrees: DataFrame, state: DataFrame, n_ends: int
+) -> DataFrame:
+    """In every trial whose sides have neither met nor run dry, advance the cheaper side."""
+    turns = (
+        state.where("age = 0")
+        .groupBy("trial")
+        .agg(
+            F.expr("int(sum(degree) FILTER (WHERE side = 0) > sum(degree * side)) AS turn"),
+            F.expr("min(side) < max(side) AND count(side) = count(*) AS searching"),
+        )
+    )
+    state = state.join(broadcast_if_few(turns.where("searching"), n_ends), "trial")
     arrivals = graph.gather(
-        state.where(moving & (F.col("age") == 0)).withColumn("lot", lot),
+        state.where("side = turn AND age = 0").withColumn("lot", _lot()),
         weighted_sum("n_paths"),
-        F.min_by("path", "lot").alias("path"),
-        F.min("lot").alias("lot"),
+        F.expr("min_by(path, lot) AS path"),
+        F.expr("min(lot) AS lot"),
         by=["trial", "side"],
     )
-    known = state.selectExpr("trial", "id", "struct(side, n_paths, path) AS known")
-    arrivals = materialize(
-        arrivals.join(known, ["trial", "id"], "left").where("NOT known.side <=> side").drop("lot")
-    )
-
-    whole_path = F.concat("path", F.reverse("known.path"))
-    finished = (
-        arrivals.where("known IS NOT NULL")
-        .withColumn("n_paths", F.col("n_paths") * F.col("known.n_paths"))
-        .groupBy("trial")
-        .agg(F.min_by(F.slice(whole_path, 2, F.size(whole_path) - 2), lot).alias("path"))
-    )
-    new_layer = arrivals.drop("known").join(degrees, "id").withColumns(
-        {"age": F.lit(0), "path": F.array_append("path", F.col("id"))}
+    known = state.withColumn("age", F.expr("age + int(side = turn)"))
+    outcome = """
+        CASE WHEN old.side IS NULL THEN
+                 struct(new.side, 0 AS age, new.n_paths, array_append(new.path, id) AS path)
+             WHEN old.side != new.side THEN
+                 struct(NULL AS side, 0 AS age, new.n_paths * old.n_paths AS n_paths,
+                        concat(new.path, reverse(old.path)) AS path)
+             ELSE struct(old.side, old.age, old.n_paths, old.path)
+        END AS outcome"""
+    return (
+        arrivals.alias("new")
+        .join(known.alias("old"), ["trial", "id"], "full")
+        .selectExpr("trial", "id", outcome)
+        .select("trial", "id", "outcome.*")
+        .where("age < 2")
+        .join(degrees, "id")
     )
-    aged = state.withColumn("age", F.col("age") + moving.cast("int")).where("age < 2").drop("turn")
-    searching = aged.unionByName(new_layer).join(finished, "trial", "left_anti")
-    return searching.unionByName(finished, allowMissingColumns=True)

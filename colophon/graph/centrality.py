@@ -2,11 +2,20 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colophon.graph.network import CoauthorGraph, weighted_sum
-from colophon.sources.scratch import discard, materialize, materialize_and_measure
+from colophon.graph.network import CoauthorGraph, coauthor_graph, weighted_sum
+from colophon.operators.joins import broadcast_if_few
+from colophon.sources.scratch import (
+    discard,
+    materialize,
+    materialize_and_count,
+    materialize_and_measure,
+    read_together,
+)
+
+_PARTS_BEFORE_MERGING = 8
 
 
 def author_pagerank(papers: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -15,24 +24,34 @@ def author_pagerank(papers: DataFrame, damping: float = 0.85, tolerance: float =
     Iteration ends when no score misses its equation by more than ``tolerance * (1 - damping)``,
     which proves that every score is within the relative ``tolerance`` of the exact solution.
     """
-    graph = CoauthorGraph.of(papers)
-    state = materialize(graph.degrees("n_papers").selectExpr("*", "1D AS score", "1D AS before"))
-    score, before, implied = F.col("score"), F.col("before"), F.col("implied")
-    for momentum in _chebyshev_weights(damping):
-        shares = state.select("id", (score / F.col("degree")).alias("share"))
-        inflow = graph.gather(shares, weighted_sum("share", "n_papers"))
-        stepped = (
-            state.join(inflow, "id")
-            .withColumn("implied", 1 - damping + damping * F.col("share"))
-            .withColumns({"score": before + momentum * (implied - before), "before": score})
-            .drop("share")
-        )
-        stepped, metrics = materialize_and_measure(stepped, miss=F.max(F.abs(implied - before)))
-        discard(state)
-        state = stepped
-        if (metrics["miss"] or 0) <= tolerance * (1 - damping):
-            break
-    return graph.authors.join(state, "id").select("author", implied.alias("score"))
+    with coauthor_graph(papers) as graph:
+        start = graph.degrees("n_papers").selectExpr("*", "1D AS score", "1D AS before")
+        state, miss = materialize(start), F.expr("max(abs(implied - before))")
+        for momentum in _chebyshev_weights(damping):
+            stepped, metrics = materialize_and_measure(
+                _rank_step(graph, state, damping, momentum), miss=miss
+            )
+            discard(state)
+            state = stepped
+            if (metrics["miss"] or 0) <= tolerance * (1 - damping):
+                break
+    return graph.authors.join(state, "id").selectExpr("author", "implied AS score")
+
+
+def _rank_step(
+    graph: CoauthorGraph, state: DataFrame, damping: float, momentum: float
+) -> DataFrame:
+    """The score ``implied`` by the co-authors' scores, and the next ``score`` to try."""
+    shares = state.selectExpr("id", "score / degree AS share")
+    inflow = graph.gather(shares, weighted_sum("share", "n_papers"), at_most=graph.n_authors)
+    before, implied = F.col("before"), 1 - damping + damping * F.col("share")
+    return state.join(inflow, "id").select(
+        "id",
+        "degree",
+        implied.alias("implied"),
+        (before + momentum * (implied - before)).alias("score"),
+        F.col("score").alias("before"),
+    )
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
@@ -52,50 +71,49 @@ def author_core_numbers(papers: DataFrame) -> DataFrame:
 
     An author's estimate starts at their degree and falls to the largest k such that k co-authors
     have an estimate of at least k (Montresor et al., "Distributed k-Core Decomposition", 2013).
-    Authors keep a histogram of their co-authors' estimates, so only changes travel over the links.
+    The state is a histogram of each author's co-authors by estimate. A pass stores only what
+    changed in it, and looks only at the authors for whom something did.
     """
-    graph = CoauthorGraph.of(papers)
-    degrees = materialize(graph.degrees())
-
-    def tell_coauthors(news: DataFrame) -> DataFrame:
-        return graph.deliver(news, weighted_sum("n"), by=["level"]).selectExpr(
-            "id", "level", "n * n_links AS n", "NULL AS core"
-        )
-
-    histograms = degrees.selectExpr("id", "degree AS level", "0 AS n", "degree AS core")
-    news, stored = degrees.selectExpr("id", "degree AS level", "1 AS n"), []
-    while True:
-        lowered, metrics = materialize_and_measure(
-            _lower_estimates(histograms.union(tell_coauthors(news))),
-            n_changed=F.count_if(F.expr("core < was")),
-        )
-        discard(*stored)
-        if metrics["n_changed"] == 0:
-            break
-        histograms, stored = lowered.select("id", "level", "n", "core"), [lowered]
-        news = lowered.where("level = core AND core < was").selectExpr(
-            "id", "stack(2, was, -1, core, 1) AS (level, n)"
-        )
-
-    cores = lowered.where("level = core").join(degrees, "id")
+    with coauthor_graph(papers) as graph:
+        cores = _estimates(_settled_histograms(graph), core="n")
     return graph.for_every_author(
         cores.selectExpr("id", "degree AS n_collaborators", "int(core) AS core_number")
     ).fillna(0)
 
 
-def _lower_estimates(histograms: DataFrame) -> DataFrame:
-    """Recompute each ``core`` estimate from ``n`` co-authors per ``level``, noting what it ``was``.
+def _settled_histograms(graph: CoauthorGraph) -> DataFrame:
+    """Rows that add up to each author's ``n`` co-authors per ``level``, once no estimate falls."""
+    tally = weighted_sum("n")
+    news = graph.degrees().selectExpr("id", "degree AS level", "1 AS n")
+    n_news, parts = graph.n_authors, []
+    while True:
+        changes = graph.gather(news, tally, by=["level"], at_most=n_news)
+        latest, n_changes = materialize_and_count(changes.where("n != 0"))
+        if len(parts) == _PARTS_BEFORE_MERGING:
+            merged = read_together(parts).groupBy("id", "level").agg(F.sum("n").alias("n"))
+            superseded, parts = parts, [materialize(merged.where("n != 0"))]
+            discard(*superseded)
+        parts.append(latest)
+        if n_changes == 0:
+            return read_together(parts)
+
+        touched = read_together(parts).join(broadcast_if_few(latest, n_changes), "id", "left_semi")
+        taken_back = latest.selectExpr("id", "level", "0", "-n")
+        histograms = touched.selectExpr("*", "n AS n_before").union(taken_back)
+        n_news = 2 * n_changes
+        news = (
+            _estimates(histograms, now="n", before="n_before")
+            .where("now != before")
+            .selectExpr("id", "stack(2, if(before = 0, degree, before), -1, now, 1) AS (level, n)")
+        )
 
-    Levels above an author's own estimate are as good as equal to it, and are merged with it.
-    """
-    downwards = Window.partitionBy("id").orderBy(F.desc("level"))
-    whole = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+def _estimates(histograms: DataFrame, **counts: str) -> DataFrame:
+    """Each author's ``degree``, and the estimate that each named column of counts gives them."""
+    from_the_top = "OVER (PARTITION BY id ORDER BY level DESC)"
+    options = [f"least(level, sum({n}) {from_the_top}) AS {name}" for name, n in counts.items()]
     return (
-        histograms.groupBy("id", "level")
-        .agg(F.sum("n").alias("n"), F.max("core").alias("was"))
-        .withColumn("core", F.least("level", F.sum("n").over(downwards)))
-        .withColumns({name: F.max(name).over(whole) for name in ("core", "was")})
-        .groupBy("id", "core", "was", F.least("level", "core").alias("level"))
-        .agg(F.sum("n").alias("n"))
-        .where("n > 0")
+        histograms.selectExpr("id", "n", *options)
+        .groupBy("id")
+        .agg(F.expr("sum(n) AS degree"), *[F.expr(f"max({name}) AS {name}") for name in counts])
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from colophon.functions.chance import uniform
 from colophon.graph.components import follow_merges, name_groups
-from colophon.graph.network import CoauthorGraph, weighted_sum
+from colophon.graph.network import CoauthorGraph, coauthor_graph, weighted_sum
 from colophon.operators.joins import look_up
 from colophon.sources.scratch import discard, materialize, materialize_and_measure
 
@@ -17,9 +17,10 @@ def research_communities(papers: DataFrame, sweeps: int = 4, min_gain: float = 0
     communities become the nodes of the next level. The last level is the one whose sweeps raise the
     modularity by less than the share ``min_gain``.
     """
-    graph = CoauthorGraph.of(papers)
-    merges, edges = _first_level(graph)
-    edges, metrics = materialize_and_measure(edges, total=F.sum("weight"))
+    with coauthor_graph(papers) as graph:
+        nodes, edges = _first_level(graph)
+        edges, metrics = materialize_and_measure(edges, total=F.sum("weight"))
+    merges = [nodes]
     while metrics["total"]:
         merge, before, after = _move_nodes(edges, float(metrics["total"]), sweeps)
         merges.append(merge)
@@ -31,11 +32,11 @@ def research_communities(papers: DataFrame, sweeps: int = 4, min_gain: float = 0
     return name_groups(members, "community")
 
 
-def _first_level(graph: CoauthorGraph) -> tuple[list[DataFrame], DataFrame]:
-    """Edges ``a``, ``b``, ``weight`` in both directions, with each crowd as one node."""
+def _first_level(graph: CoauthorGraph) -> tuple[DataFrame, DataFrame]:
+    """Each author's node, one for a whole crowd, and edges ``a``, ``b``, ``weight`` both ways."""
     if graph.crowds is None:
         nodes = graph.authors.selectExpr("id AS node", "id AS component")
-        return [nodes], graph.links.selectExpr("id AS a", "peer AS b", "bigint(n_links) AS weight")
+        return nodes, graph.links.selectExpr("id AS a", "peer AS b", "bigint(n_links) AS weight")
     nodes = materialize(
         graph.authors.join(graph.crowds, "id", "left").selectExpr(
             "id AS node", "coalesce(peer, id) AS component"
@@ -47,7 +48,7 @@ def _first_level(graph: CoauthorGraph) -> tuple[list[DataFrame], DataFrame]:
         by=["b"],
     )
     edges = heard.join(nodes.toDF("id", "a"), "id").groupBy("a", "b")
-    return [nodes], edges.agg(F.sum("weight").alias("weight")).where("weight > 0")
+    return nodes, edges.agg(F.sum("weight").alias("weight")).where("weight > 0")
 
 
 def _move_nodes(edges: DataFrame, total: float, sweeps: int) -> tuple[DataFrame, float, float]:

@@ -4,21 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.analyses.questions import top_authors_in_area
-from colophon.graph.network import CoauthorGraph, weighted_sum
+from colophon.graph.network import coauthor_graph, weighted_sum
 from colophon.operators.papers import main_areas
 from colophon.operators.ranking import most_frequent
-from colophon.sources.scratch import discard, materialize_and_measure
+from colophon.sources.scratch import discard, materialize, materialize_and_measure
 
 
 def collaboration_distance(papers: DataFrame, area: str = "Database") -> DataFrame:
     """Every author's distance from an area's leading author, and the next author on the way."""
-    graph = CoauthorGraph.of(papers)
-    source = graph.authors.join(top_authors_in_area(papers, area, k=1), "author")
 
     def advance(layer: DataFrame) -> DataFrame:
-        return graph.gather(layer.selectExpr("id", "id AS via"), F.min("via").alias("via"))
+        return graph.gather(layer.selectExpr("id", "id AS via"), F.expr("min(via) AS via"))
 
-    reached = graph.flood(source.selectExpr("id", "id AS via"), advance)
+    leader = top_authors_in_area(papers, area, k=1)
+    with coauthor_graph(papers) as graph:
+        source = graph.authors.join(leader, "author").selectExpr("id", "id AS via")
+        reached = graph.flood(source, advance)
     named = reached.join(graph.authors.toDF("via_author", "via"), "via").select(
         "id",
         F.col("hops").alias("distance"),
@@ -29,15 +30,16 @@ def collaboration_distance(papers: DataFrame, area: str = "Database") -> DataFra
 
 def area_propagation(papers: DataFrame) -> DataFrame:
     """Spread main areas outwards: each author takes the commonest one among labelled co-authors."""
-    graph = CoauthorGraph.of(papers)
-    seeds = graph.authors.join(main_areas(papers), "author").selectExpr("id", "main_area AS area")
 
     def advance(layer: DataFrame) -> DataFrame:
-        votes = layer.select("id", "area", F.lit(1).alias("votes"))
+        votes = layer.selectExpr("id", "area", "1 AS votes")
         tally = graph.gather(votes, weighted_sum("votes"), by=["area"])
         return tally.groupBy("id").agg(most_frequent("area", "votes").alias("area"))
 
-    return graph.for_every_author(graph.flood(seeds, advance)).withColumnRenamed("hops", "round_no")
+    own_areas = main_areas(papers).toDF("author", "area")
+    with coauthor_graph(papers) as graph:
+        reached = graph.flood(graph.authors.join(own_areas, "author").drop("author"), advance)
+    return graph.for_every_author(reached).withColumnRenamed("hops", "round_no")
 
 
 def approx_separation(papers: DataFrame, max_distance: int = 8, lg_k: int = 10) -> DataFrame:
@@ -47,19 +49,18 @@ def approx_separation(papers: DataFrame, max_distance: int = 8, lg_k: int = 10)
     sketches of their co-authors (Boldi et al., "HyperANF", 2011). With ``2 ** lg_k`` buckets the
     standard error is about ``1.04 / 2 ** (lg_k / 2)``.
     """
-    graph = CoauthorGraph.of(papers)
     unite = F.hll_union_agg("ball").alias("ball")
-    selves = graph.authors.groupBy("id").agg(F.hll_sketch_agg("author", lg_k).alias("ball"))
-    balls = graph.gather(selves.hint("rebalance"), unite).union(selves).groupBy("id").agg(unite)
-
+    n_others = F.sum(F.hll_sketch_estimate("ball") - 1.0)
     totals, previous = [], []
-    for _ in range(max_distance):
-        balls, reach = materialize_and_measure(
-            balls, n_others=F.sum(F.hll_sketch_estimate("ball") - 1.0)
-        )
-        discard(*previous)
-        totals.append(max([graph.n_authors + (reach["n_others"] or 0.0), *totals]))
-        previous, balls = [balls], graph.gather(balls, unite)
+    with coauthor_graph(papers) as graph:
+        selves = graph.authors.groupBy("id").agg(F.hll_sketch_agg("author", lg_k).alias("ball"))
+        selves = materialize(selves)
+        balls = graph.gather(selves, unite).union(selves).groupBy("id").agg(unite)
+        for _ in range(max_distance):
+            balls, reach = materialize_and_measure(balls, n_others=n_others)
+            discard(*previous)
+            totals.append(max([graph.n_authors + (reach["n_others"] or 0.0), *totals]))
+            previous, balls = [balls], graph.gather(balls, unite, bulky=True)
 
     series = papers.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.lit(totals)))
     return series.selectExpr("pos + 1 AS max_distance", "col AS approx_pairs")

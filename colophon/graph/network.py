@@ -1,15 +1,21 @@
 """The co-author graph in the form that iterative algorithms pass values over."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from colophon.operators.joins import broadcast_if_few, is_few
 from colophon.operators.pairs import both_ways
 from colophon.operators.papers import authorship
 from colophon.operators.ties import Ties, find_ties
-from colophon.sources.scratch import materialize, materialize_and_count, read_together
+from colophon.session import task_count
+from colophon.sources.scratch import discard, materialize, materialize_and_count, read_together
+
+# A peer with more links than this has them dealt into several lanes.
+LINKS_PER_LANE = 100_000
 
 # monotonically_increasing_id counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
@@ -21,7 +27,8 @@ class CoauthorGraph:
 
     ``authors``: ``author`` and ``id``, the rank of the name, so a smaller id is a smaller name.
     ``links``: the author ``id`` hears from ``peer``, with the weights ``n_links`` and ``n_papers``.
-    ``crowds``: the author ``id`` belongs to the crowd ``peer``; None if there are no crowds.
+    ``crowds``: the crowd ``peer`` has the member ``id``; None if there are no crowds.
+    ``hubs``: the ``n_lanes`` of each busy ``peer``; None unless the links are kept in lanes.
 
     A peer is an author, or a crowd under a negative id. A crowd speaks for all its members at once,
     so a long author list needs about as many links as it has names. Its members thereby hear
@@ -32,46 +39,39 @@ class CoauthorGraph:
     n_authors: int
     links: DataFrame
     crowds: DataFrame | None
-
-    @classmethod
-    def of(cls, papers: DataFrame) -> "CoauthorGraph":
-        authors, n_authors = _number_authors(papers)
-        ties = find_ties(papers)
-        pairs = both_ways(_with_ids(ties.listed, authors, "a", "b"))
-        links = pairs.selectExpr("a AS id", "b AS peer", "1 AS n_links", "n_papers")
-        crowds = None
-        if ties.factored:
-            crowds = _with_ids(ties.crowds, authors, "author", "crowd")
-            crowds = materialize(crowds.selectExpr("author AS id", "~crowd AS peer"))
-            links = links.union(_crowd_links(ties, authors))
-        return cls(authors, n_authors, materialize(links.hint("rebalance", "id")), crowds)
-
-    def gather(self, values: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
+    hubs: DataFrame | None
+
+    def gather(
+        self,
+        values: DataFrame,
+        *aggregates: Column,
+        by: Sequence[str] = (),
+        at_most: int | None = None,
+        bulky: bool = False,
+    ) -> DataFrame:
         """For each author ``id``, aggregate the rows that their co-authors have in ``values``.
 
         Each aggregate must be named like its input column and be fit to run again on its own
         results. Sums must be weighted, as ``weighted_sum`` does it; other aggregates may include
-        the author's own row.
+        the author's own row. ``at_most`` bounds the number of rows in ``values``, if they are
+        narrow, so that they can be broadcast while they are few. ``bulky`` values are much larger
+        in memory than in their files, and are never broadcast.
         """
-        return self.deliver(values, *aggregates, by=by).groupBy("id", *by).agg(*aggregates)
-
-    def deliver(self, values: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
-        """What ``gather`` aggregates: each link with its peer's rows, pooled if it is a crowd."""
-        senders = values.withColumnRenamed("id", "peer")
+        senders, address = values.withColumnRenamed("id", "peer"), ["peer"]
         if self.crowds is not None:
-            pooled = (
-                values.join(self.crowds, "id")
-                .withColumns({"n_links": F.lit(1), "n_papers": F.lit(1)})
-                .groupBy("peer", *by)
-                .agg(*aggregates)
-            )
-            senders = senders.select(*pooled.columns).union(pooled)
-        return self.links.join(senders, "peer")
+            pooled = values.join(self.crowds, "id").groupBy("peer", *by).agg(*aggregates)
+            senders = senders.select(pooled.columns).union(pooled)
+        if self.hubs is not None and not is_few(at_most):
+            every_lane = F.expr("explode(sequence(0, coalesce(n_lanes, 1) - 1))")
+            senders = senders.join(self.hubs, "peer", "left").withColumn("lane", every_lane)
+            address.append("lane")
+        senders = senders.hint("merge") if bulky else broadcast_if_few(senders, at_most)
+        return self.links.join(senders, address).groupBy("id", *by).agg(*aggregates)
 
     def degrees(self, weight: str = "n_links") -> DataFrame:
         """The ``degree`` of every author with a link: the total weight of their links."""
         ones = self.authors.select("id", F.lit(1).alias("degree"))
-        return self.gather(ones, weighted_sum("degree", weight))
+        return self.gather(ones, weighted_sum("degree", weight), at_most=self.n_authors)
 
     def flood(self, seeds: DataFrame, advance: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Breadth-first search: everyone reached from the seeds, with their number of ``hops``.
@@ -92,6 +92,36 @@ class CoauthorGraph:
         return self.authors.join(results, "id", "left").drop("id")
 
 
+@contextmanager
+def coauthor_graph(papers: DataFrame) -> Iterator[CoauthorGraph]:
+    """Build the graph of a corpus. Its links last for the ``with`` block; its authors outlive it.
+
+    Where the authors are too many to broadcast their values, the links are partitioned once and
+    cached that way, so that every pass shuffles the values but never the links.
+    """
+    authors, n_authors = _number_authors(papers)
+    ties = find_ties(papers)
+    pairs = both_ways(_with_ids(ties.listed, authors, "a", "b"))
+    links, crowds = pairs.selectExpr("a AS id", "b AS peer", "1 AS n_links", "n_papers"), None
+    if ties.factored:
+        links = links.union(_crowd_links(ties, authors))
+        members = _with_ids(ties.crowds, authors, "author", "crowd")
+        crowds = materialize(members.selectExpr("author", "~crowd", "1", "1").toDF(*links.columns))
+
+    if is_few(n_authors):
+        # With each author's links side by side, nearly all gathering is done before the shuffle.
+        stored = materialize(links.hint("rebalance", "id").sortWithinPartitions("id"))
+        links, hubs = stored, None
+    else:
+        stored = materialize(links)
+        links, hubs = _in_lanes(stored)
+    try:
+        yield CoauthorGraph(authors, n_authors, links, crowds, hubs)
+    finally:
+        links.unpersist()
+        discard(stored)
+
+
 def weighted_sum(column: str, weight: str = "n_links") -> Column:
     """The sum of a column over co-authors, each counted once or once per shared paper."""
     return F.sum(F.col(column) * F.col(weight)).alias(column)
@@ -100,7 +130,8 @@ def weighted_sum(column: str, weight: str = "n_links") -> Column:
 def _number_authors(papers: DataFrame) -> tuple[DataFrame, int]:
     """Rank all names: sort them, then offset each partition by the size of those before it."""
     names = authorship(papers).distinct().orderBy("author")
-    names, n_authors = materialize_and_count(names.withColumn("row", F.monotonically_increasing_id()))
+    names = names.withColumn("row", F.monotonically_increasing_id())
+    names, n_authors = materialize_and_count(names)
     names = names.withColumn("part", F.shiftright("row", _ROW_BITS))
     n_before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
     offsets = names.groupBy("part").count().select("part", n_before.alias("offset"))
@@ -115,15 +146,27 @@ def _with_ids(rows: DataFrame, authors: DataFrame, *columns: str) -> DataFrame:
     return rows
 
 
+def _in_lanes(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links cached by ``peer`` and ``lane``, so that no hub fills a partition, and the hubs."""
+    n_lanes = F.ceil(F.count("*") / LINKS_PER_LANE).alias("n_lanes")
+    hubs = materialize(links.groupBy("peer").agg(n_lanes).where("n_lanes > 1"))
+    in_lanes = (
+        links.join(hubs, "peer", "left")
+        .select(*links.columns, F.expr("id % coalesce(n_lanes, 1) AS lane"))
+        .repartition(task_count(links.sparkSession), "peer", "lane")
+        .sortWithinPartitions("peer", "lane")
+        .cache()
+    )
+    # Spark relies on the partitioning of a cached table only once the cache is filled.
+    in_lanes.count()
+    return in_lanes, hubs
+
+
 def _crowd_links(ties: Ties, authors: DataFrame) -> DataFrame:
     """Links from crowds, and the negative links for whoever is then heard once too often."""
-    heard = _with_ids(
-        ties.members("a").join(ties.blocks, "crowd_a").withColumn("own", F.expr("crowd_a = crowd_b")),
-        authors,
-        "a",
-        "crowd_b",
-    )
-    heard_twice = both_ways(_with_ids(ties.inside_blocks(ties.listed), authors, "a", "b"))
+    blocks = ties.blocks.withColumn("own", F.col("crowd_a") == F.col("crowd_b"))
+    heard = _with_ids(ties.members("a").join(blocks, "crowd_a"), authors, "a", "crowd_b")
+    heard_twice = both_ways(_with_ids(ties.doubled, authors, "a", "b"))
     return (
         heard.selectExpr("a", "~crowd_b", "1", "n_papers")
         .union(heard.where("own").selectExpr("a", "a", "-1", "-n_papers"))

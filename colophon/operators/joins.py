@@ -4,6 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+# So many rows of a few numbers each come to some tens of megabytes.
+FEW_ROWS = 1_000_000
+
+
+def is_few(at_most: int | None) -> bool:
+    return at_most is not None and at_most <= FEW_ROWS
+
+
+def broadcast_if_few(narrow_rows: DataFrame, at_most: int | None) -> DataFrame:
+    """Broadcast rows that Spark cannot size, if a count proves them few; else let them shuffle."""
+    return narrow_rows.hint("broadcast") if is_few(at_most) else narrow_rows
+
 
 def look_up(
     rows: DataFrame, facts: DataFrame, keys: str | Sequence[str], how: str = "inner"

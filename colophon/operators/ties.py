@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from colophon.operators.pairs import both_ways, list_pairs, short_list_pairs
-from colophon.sources.scratch import materialize
+from colophon.sources.scratch import materialize, materialize_and_measure
 
 # Lists with more names than this are long.
 LONG_LIST = 32
 
-# Factoring pays once there are more pairs than this for each name printed on a paper.
-PAIRS_PER_NAME = 4
+# While all long lists together have no more pairs than this, listing them is the quicker way.
+PAIR_BUDGET_SETTING = "spark.colophon.pairBudget"
+DEFAULT_PAIR_BUDGET = 500_000
 
 
 @dataclass(frozen=True)
@@ -30,16 +31,16 @@ class Ties:
     ``crowds``: ``author``, their ``crowd`` (named after its first member) and its ``size``.
     ``blocks``: ``crowd_a``, ``crowd_b``, their sizes and the facts about the long lists that they
     share. Each block is there in both directions, and each crowd has a block with itself.
+    ``doubled``: the listed pairs that lie in a block as well, with ``crowd_a`` and ``crowd_b``.
 
-    ``crowds`` and ``blocks`` are None where nothing needed factoring. A pair can be both listed and
-    in a block, unless the ties are ``disjoint``.
+    The last three are None where nothing was factored.
     """
 
     scope: list[str]
     listed: DataFrame
     crowds: DataFrame | None = None
     blocks: DataFrame | None = None
-    disjoint: bool = False
+    doubled: DataFrame | None = None
 
     @property
     def factored(self) -> bool:
@@ -51,14 +52,14 @@ class Ties:
             *self.scope, F.col("author").alias(end), F.col("crowd").alias(f"crowd_{end}")
         )
 
-    def with_crowds(self, pairs: DataFrame) -> DataFrame:
-        """The pairs ``a``, ``b`` of two crowd members, with ``crowd_a`` and ``crowd_b``."""
+    def with_crowds(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``crowd_a`` and ``crowd_b`` to pairs ``a``, ``b``."""
         for end in "ab":
-            pairs = pairs.join(self.members(end), [*self.scope, end])
+            pairs = pairs.join(self.members(end), [*self.scope, end], how)
         return pairs
 
     def inside_blocks(self, pairs: DataFrame) -> DataFrame:
-        """The pairs ``a``, ``b`` that share a long list."""
+        """The pairs ``a``, ``b`` that share a long list, with their crowds."""
         block = [*self.scope, "crowd_a", "crowd_b"]
         return self.with_crowds(pairs).join(self.blocks, block, "left_semi")
 
@@ -66,31 +67,45 @@ class Ties:
         """The pairs ``a``, ``b`` that no block accounts for."""
         if not self.factored:
             return pairs
-        return pairs.join(self.inside_blocks(pairs), [*self.scope, "a", "b"], "left_anti")
+        # Authors without a crowd stand for themselves, since null would be a hot join key.
+        crowds = {f"crowd_{end}": F.coalesce(f"crowd_{end}", end) for end in "ab"}
+        return (
+            self.with_crowds(pairs, "left")
+            .withColumns(crowds)
+            .join(self.blocks, [*self.scope, *crowds], "left_anti")
+            .drop(*crowds)
+        )
 
     def loose(self) -> DataFrame:
         """The listed pairs outside blocks. With the blocks they hold every tie exactly once."""
-        return self.listed if self.disjoint else self.outside_blocks(self.listed)
+        if self.doubled is None:
+            return self.listed
+        return self.listed.join(self.doubled, [*self.scope, "a", "b"], "left_anti")
 
     def settled(self) -> "Ties":
-        """The same relation with its loose pairs worked out once, for jobs that read them often."""
-        return replace(self, listed=materialize(self.loose()), disjoint=True)
+        """The same relation with only the loose pairs listed, and those stored for repeated use."""
+        return replace(self, listed=materialize(self.loose()), doubled=None)
 
     def untied(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs ``a < b`` that never wrote together."""
-        return self.outside_blocks(pairs).join(self.listed, [*self.scope, "a", "b"], "left_anti")
+        return self.outside_blocks(pairs.join(self.listed, [*self.scope, "a", "b"], "left_anti"))
 
     def collaborator_counts(self) -> DataFrame:
         """``n_collaborators`` of every author who has any."""
-        gains = self.loose().select(
-            *self.scope, F.explode(F.array("a", "b")).alias("author"), F.lit(1).alias("gain")
-        )
+
+        def for_both(pairs: DataFrame, gain: int) -> DataFrame:
+            author = F.explode(F.array("a", "b")).alias("author")
+            return pairs.select(*self.scope, author, F.lit(gain).alias("gain"))
+
+        gains = for_both(self.listed, 1)
+        if self.doubled is not None:
+            gains = gains.union(for_both(self.doubled, -1))
         if self.factored:
             reach = self.blocks.groupBy(*self.scope, F.col("crowd_a").alias("crowd")).agg(
                 (F.sum("size_b") - 1).alias("gain")
             )
             members = self.crowds.join(reach, [*self.scope, "crowd"])
-            gains = gains.unionByName(members.select(*gains.columns))
+            gains = gains.union(members.select(*gains.columns))
         return gains.groupBy("author", *self.scope).agg(F.sum("gain").alias("n_collaborators"))
 
 
@@ -112,46 +127,31 @@ def find_ties(
     """The ties made by the ``authors`` of the papers, kept apart for each value of ``scope``.
 
     Every tie has the fact ``n_papers``. Further ``facts`` are aggregates over the paper columns
-    named in ``using``. Long lists are factored unless a measurement shows that all the pairs come
-    to no more than a few per printed name. Jobs that go on to pairs of pairs ask for it always.
+    named in ``using``, where a row stands for ``n_papers`` equal papers. Jobs that go on to pairs
+    of pairs ask to factor long lists even within the pair budget.
     """
-    scope = list(scope)
-    lists = papers.select(*scope, *using, "authors", F.lit(1).alias("n_papers"))
+    scope, content = list(scope), [*scope, *using, "authors"]
     facts = [F.sum("n_papers").alias("n_papers"), *facts]
+    length = F.size("authors")
+    short_lists = papers.where(length <= LONG_LIST).select(*content, F.lit(1).alias("n_papers"))
+    long_lists, measured = materialize_and_measure(
+        papers.where(length > LONG_LIST).groupBy(*content).agg(F.count("*").alias("n_papers")),
+        n_pairs=F.sum(length * (length - 1.0) / 2),
+    )
 
-    def summarise(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy(*scope, "a", "b").agg(*facts)
+    def summarise(pairs: DataFrame, *also_by: str) -> DataFrame:
+        return pairs.groupBy(*scope, "a", "b", *also_by).agg(*facts)
 
-    longest, n_names, n_pairs = _measure(lists)
-    if longest <= LONG_LIST:
-        return Ties(scope, summarise(short_list_pairs(lists)))
-    if n_pairs <= PAIRS_PER_NAME * n_names and not always_factor:
-        return Ties(scope, summarise(list_pairs(lists)))
+    pairs = short_list_pairs(short_lists)
+    budget = int(papers.sparkSession.conf.get(PAIR_BUDGET_SETTING, str(DEFAULT_PAIR_BUDGET)))
+    if (measured["n_pairs"] or 0) <= (0 if always_factor else budget):
+        return Ties(scope, summarise(pairs.union(short_list_pairs(long_lists))))
 
-    is_long = F.size("authors") > LONG_LIST
-    seats = _seats(lists.where(is_long))
+    seats = long_lists.withColumn("list_id", F.md5(F.to_json(F.struct(*content))))
+    seats = seats.withColumn("author", F.explode("authors")).drop("authors")
     crowds = _crowds(seats, scope)
-    listed = summarise(short_list_pairs(lists.where(~is_long)))
-    return Ties(scope, listed, crowds, _blocks(seats, crowds, scope, facts))
-
-
-def _measure(lists: DataFrame) -> tuple[int, int, int]:
-    """The length of the longest list, and the numbers of names and of pairs on all lists."""
-    lengths = lists.select(F.size("authors").cast("long").alias("k"))
-    totals = lengths.selectExpr("max(k)", "sum(k)", "sum(k * (k - 1) div 2)").first()
-    return tuple(total or 0 for total in totals)
-
-
-def _seats(long_lists: DataFrame) -> DataFrame:
-    """One row per distinct long list and author. Copies of a list only raise ``n_papers``."""
-    content = long_lists.drop("n_papers").columns
-    return materialize(
-        long_lists.groupBy(*content)
-        .agg(F.sum("n_papers").alias("n_papers"))
-        .withColumn("list_id", F.md5(F.to_json(F.struct(*content))))
-        .withColumn("author", F.explode("authors"))
-        .drop("authors")
-    )
+    ties = Ties(scope, summarise(pairs), crowds, _blocks(seats, crowds, scope, facts))
+    return replace(ties, doubled=summarise(ties.inside_blocks(pairs), "crowd_a", "crowd_b"))
 
 
 def _crowds(seats: DataFrame, scope: list[str]) -> DataFrame:

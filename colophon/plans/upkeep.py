@@ -10,12 +10,14 @@ from colophon.operators.labels import assign_area, assign_area_by_kind
 from colophon.operators.papers import authorship, dated, interpret, of_kind, stack, unstack
 from colophon.schema import KINDS, PAPER_FIELDS, PAPER_KEY, QUARANTINE, TABLE_OF, TABLES
 from colophon.sources.catalog import Catalog
-from colophon.sources.scratch import materialize
+from colophon.sources.scratch import materialize, materialize_and_count
 from colophon.sources.tables import with_stored_labels, write_papers
 
 REFUSED = "refused"
 COLLABORATOR_COUNTS = "collaborator_counts"
 
+_COUNT_KEY = ["author", "decade"]
+
 
 def append_papers(incoming: DataFrame, source: Catalog, output: Catalog) -> DataFrame:
     """Append stacked papers with distinct keys to the tables of ``output``; return all its papers.
@@ -72,32 +74,43 @@ def relabel(catalog: Catalog, venue_areas: DataFrame) -> DataFrame:
 
 
 def refresh_collaborator_counts(
-    stored: DataFrame, changes: DataFrame, output: Catalog
+    stored: DataFrame, changes: DataFrame, output: Catalog, small_feed: float = 0.01
 ) -> DataFrame:
     """Bring the stored collaborator counts up to date with a feed; return the counts that moved.
 
-    The counts of the stacked papers are stored first if ``output`` has none. Only the authors of
-    changed papers are recounted, and only in the decades of those papers.
+    The counts of the stacked papers are stored first if ``output`` has none. If the feed touches at
+    most the share ``small_feed`` of the papers, only their authors are recounted, in their decades.
+    Beyond that, those authors are on so many other papers that a full recount is cheaper.
     """
-    key = ["author", "decade"]
     counts = output.write_once(
         COLLABORATOR_COUNTS, lambda: collaborators_per_author_decade(interpret(stored))
     )
     stored = stored.select(*PAPER_KEY, "authors", "year")
-    winners = materialize(keyed.latest_changes(keyed.clean_changes(changes).drop("title", "venue")))
-    versions = stored.join(winners, PAPER_KEY, "left_semi").union(winners.select(*stored.columns))
-    affected = materialize(authorship(dated(interpret(versions)), "decade").distinct())
-
+    winners, n_changed = materialize_and_count(
+        keyed.latest_changes(keyed.clean_changes(changes).drop("title", "venue"))
+    )
     merged = dated(interpret(keyed.apply_changes(stored, winners)))
-    their_keys = authorship(merged, *PAPER_KEY, "decade").join(affected, key, "left_semi")
-    their_papers = merged.join(their_keys.select(*PAPER_KEY).distinct(), PAPER_KEY, "left_semi")
-    recounted = collaborators_per_author_decade(materialize(their_papers.drop(*PAPER_KEY)))
+    if n_changed > small_feed * stored.count():
+        before, after = counts, collaborators_per_author_decade(merged)
+    else:
+        versions = stored.join(winners, PAPER_KEY, "left_semi").union(winners.select(stored.columns))
+        affected = materialize(authorship(dated(interpret(versions)), "decade").distinct())
+        before, after = counts.join(affected, _COUNT_KEY, "left_semi"), _recount(merged, affected)
+
     moved = materialize(
-        affected.join(counts.withColumnRenamed("n_collaborators", "n_before"), key, "left")
-        .join(recounted.withColumnRenamed("n_collaborators", "n_after"), key, "left")
+        before.withColumnRenamed("n_collaborators", "n_before")
+        .join(after.withColumnRenamed("n_collaborators", "n_after"), _COUNT_KEY, "full")
         .fillna(0, ["n_before", "n_after"])
         .where(F.col("n_before") != F.col("n_after"))
     )
-    remaining = moved.where(F.col("n_after") > 0).select(*key, "n_after")
-    output.write(COLLABORATOR_COUNTS, counts.join(moved, key, "left_anti").union(remaining))
+    remaining = moved.where(F.col("n_after") > 0).select(*_COUNT_KEY, "n_after")
+    output.write(COLLABORATOR_COUNTS, counts.join(moved, _COUNT_KEY, "left_anti").union(remaining))
     return moved
+
+
+def _recount(papers: DataFrame, affected: DataFrame) -> DataFrame:
+    """The collaborator counts of some authors and decades, from only the papers that they are on."""
+    credits = authorship(papers, *PAPER_KEY, "decade").join(affected, _COUNT_KEY, "left_semi")
+    theirs = papers.join(credits.select(*PAPER_KEY).distinct(), PAPER_KEY, "left_semi")
+    counts = collaborators_per_author_decade(materialize(theirs.drop(*PAPER_KEY)))
+    return counts.join(affected, _COUNT_KEY, "left_semi")

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from colophon import Catalog, build_session
+from colophon.operators.ties import PAIR_BUDGET_SETTING
 from tests.samples import odd_tables, write_tables
 
 
@@ -17,6 +18,8 @@ def spark() -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "1m",
+            # The smallest tables stay within this budget; all others get factored.
+            PAIR_BUDGET_SETTING: "5000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

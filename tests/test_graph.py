@@ -6,9 +6,11 @@ from math import inf
 import numpy as np
 import pytest
 
-from colophon.graph import queries
+from colophon.graph import network, queries
+from colophon.operators import joins
+from colophon.sources.tables import read_corpus
 from tests import brute_force
-from tests.compare import assert_rows, rows_of, settings
+from tests.compare import assert_rows, executed_plan, rows_of, settings
 from tests.samples import on_folders, write_teams
 
 on_all_folders = on_folders("small", "odd", "empty")
@@ -154,3 +156,15 @@ def test_communities_do_not_depend_on_partitioning(spark, small_dir):
 def test_authors_without_links_are_communities_of_one(spark, tmp_path):
     alone = write_teams(tmp_path, [["Ann"], ["Bob", ""]])
     assert_rows(queries.research_communities(spark, alone), [("Ann", "Ann", 1), ("Bob", "Bob", 1)])
+
+
+def test_a_large_graph_keeps_its_links_in_place_and_splits_its_hubs(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(joins, "FEW_ROWS", 0)
+    monkeypatch.setattr(network, "LINKS_PER_LANE", 10)
+    no_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    with network.coauthor_graph(read_corpus(spark, odd_dir)) as graph, no_broadcasts:
+        assert graph.links.groupBy("peer", "lane").count().where("count > 20").isEmpty()
+        degrees = graph.for_every_author(graph.degrees()).fillna(0)
+        assert_rows(degrees, [(name, len(others)) for name, others in graph_of(odd_dir).items()])
+        plan = executed_plan(graph.degrees())
+    assert "Exchange" not in plan[plan.index("Join") : plan.index("InMemoryTableScan")]

@@ -9,11 +9,12 @@ from colophon.operators.history import labels_at
 from colophon.operators.keyed import set_by_key
 from colophon.operators.labels import MissingLabelsError, assign_area, correct_areas
 from colophon.operators.papers import interpret
-from colophon.plans import queries, reporting
+from colophon.plans import queries, reporting, upkeep
 from colophon.sources import tables
 from colophon.sources.catalog import Catalog
+from colophon.statements import statement
 from tests import brute_force
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.samples import NEW_YEAR, VENUE_AREAS, frame, on_folders
 
 
@@ -106,10 +107,17 @@ def test_history_gives_the_labels_of_any_moment(spark, odd_dir):
         assert_rows(labels_at(history, moment), rows_of(expected))
 
 
-def test_refreshed_counts_equal_a_recount_and_then_stay(spark, odd_dir, output):
-    merged = interpret(queries.merge_paper_changes(spark, odd_dir))
+@pytest.mark.parametrize("small_feed", [0.0, 1.0])
+def test_refreshed_counts_equal_a_recount_and_then_stay(spark, small_dir, output, small_feed):
+    merged = interpret(queries.merge_paper_changes(spark, small_dir))
     recount = rows_of(collaborators_per_author_decade(merged))
-    assert queries.refresh_collaborators(spark, odd_dir, output.folder.path).count() > 0
+    data = Catalog(spark, small_dir)
+
+    def refresh():
+        papers, changes = tables.read_papers(data), data.read("paper_changes")
+        return upkeep.refresh_collaborator_counts(papers, changes, output, small_feed)
+
+    assert_matches_sql(refresh(), statement(queries.refresh_collaborators), small_dir)
     assert_rows(output.read("collaborator_counts"), recount)
-    assert queries.refresh_collaborators(spark, odd_dir, output.folder.path).count() == 0
+    assert refresh().count() == 0
     assert_rows(output.read("collaborator_counts"), recount)
