@@ -5,7 +5,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from colophon.operators.overlaps import at_least_share, front_matches, keep_similar, with_fronts
+from colophon.functions.fields import zero_fill_sum
+from colophon.graph.crowds import common_neighbours, crowd_neighbours
+from colophon.operators.joins import look_up
+from colophon.operators.overlaps import front_matches, keep_similar, overlap_needed, with_fronts
 from colophon.operators.pairs import both_ways
 from colophon.operators.ties import Ties, find_ties
 from colophon.sources.scratch import materialize
@@ -70,34 +73,44 @@ def _circles(ties: Ties, min_circle: int) -> DataFrame:
 
 
 def _matches_through_crowds(ties: Ties, fronted: DataFrame, threshold: Fraction) -> DataFrame:
-    """Owners of comparable circles of whom one has a whole crowd in front, the other any of it.
+    """Candidates of whom one has a whole crowd in front, and the other any member of it.
 
-    Owners are first grouped by their own crowd, so that those who share a long list, and so cannot
-    qualify, are dropped by the block instead of being paired up.
+    Owners with the same home crowd and circle size are matched as one group. Two groups are
+    unfolded into pairs only if they are not linked, and if the crowds that both know plus all their
+    loose ties could make up the overlap that they need.
     """
+    reach = ties.blocks.groupBy("crowd_a").agg((F.sum("size_b") - 1).alias("reach"))
+    homes = ties.members("a").join(reach, "crowd_a").selectExpr("a AS owner", "crowd_a", "reach")
+    group = ["crowd", "home", "size"]
     holders = materialize(
         fronted.where("crowd IS NOT NULL AND popularity <= as_larger.cut")
-        .join(ties.crowds.selectExpr("author AS owner", "crowd AS home"), "owner", "left")
-        .selectExpr("crowd", "coalesce(home, owner) AS home", "owner", "size", "element IS NULL")
-        .toDF("crowd", "home", "owner", "size", "whole")
-        .distinct()
+        .join(homes, "owner", "left")
+        .withColumn("home", F.coalesce("crowd_a", "owner"))
+        .groupBy(*group, "owner", F.expr("size - coalesce(reach, 0) AS n_loose"))
+        .agg(F.bool_or(F.isnull("element")).alias("whole"))
     )
-    groups = holders.groupBy("crowd", "home", "whole").agg(
-        at_least_share(F.min("size"), threshold).alias("needs"), F.max("size").alias("offers")
+    groups = holders.drop("owner").distinct()
+    needed = overlap_needed(F.col("size_a"), F.col("size_b"), threshold)
+    homes_pair = ["crowd_a", "crowd_b"]
+    matches = materialize(
+        groups.toDF("crowd", "crowd_a", "size_a", "n_loose_a", "whole_a")
+        .join(groups.toDF("crowd", "crowd_b", "size_b", "n_loose_b", "whole_b"), "crowd")
+        .where("whole_b AND crowd_a != crowd_b")
+        .where(F.least("size_a", "size_b") >= needed)
+        .join(ties.blocks, homes_pair, "left_anti")
     )
-    matches = (
-        groups.alias("a")
-        .join(groups.where("whole").alias("b"), "crowd")
-        .where("a.home != b.home AND a.offers >= b.needs AND b.offers >= a.needs")
-        .selectExpr("crowd", "a.home AS crowd_a", "b.home AS crowd_b")
-        .join(ties.blocks, ["crowd_a", "crowd_b"], "left_anti")
+    asked = matches.select(*homes_pair, F.struct(*homes_pair).alias("asked")).distinct()
+    known_to_both = (
+        common_neighbours(asked, crowd_neighbours(ties))
+        .groupBy("asked.crowd_a", "asked.crowd_b")
+        .agg(F.sum("size_a").alias("n_common"))
     )
+    at_best = zero_fill_sum(F.col("n_common"), F.col("n_loose_a"), F.col("n_loose_b"))
+    matches = look_up(matches, known_to_both, homes_pair, "left").where(at_best >= needed)
     for end in "ab":
-        owners = holders.drop("whole").toDF("crowd", f"crowd_{end}", end, f"size_{end}")
-        matches = matches.join(owners, ["crowd", f"crowd_{end}"])
-    sizes = "size_a", "size_b"
-    comparable = F.least(*sizes) >= at_least_share(F.greatest(*sizes), threshold)
-    return matches.where(comparable).select(*_PAIR)
+        keys = ["crowd", f"crowd_{end}", f"size_{end}"]
+        matches = matches.join(holders.select(*group, "owner").toDF(*keys, end), keys)
+    return matches.select(*_PAIR)
 
 
 def _shared_through_crowds(candidates: DataFrame, fronted: DataFrame) -> DataFrame:

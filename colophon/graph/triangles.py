@@ -7,6 +7,7 @@ list is counted by arithmetic on crowds, so a list of k names does not cost its
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from colophon.graph.crowds import common_neighbours, crowd_neighbours
 from colophon.operators.joins import look_up
 from colophon.operators.pairs import both_ways
 from colophon.operators.papers import authorship
@@ -59,7 +60,7 @@ def _with_two_loose_sides(ties: Ties) -> DataFrame:
     reaching = materialize(reaching.selectExpr("crowd_b AS crowd", "a AS via", "b AS member"))
     contacts = reaching.groupBy("crowd", "via").agg(F.count("*").alias("size"))
     blocks = ties.blocks.where("crowd_a <= crowd_b").select(*_CROWDS)
-    spanned = materialize(_common_neighbours(blocks, contacts))
+    spanned = materialize(common_neighbours(blocks, contacts))
 
     same_crowd = F.col("crowd_a") == F.col("crowd_b")
     per_member = (
@@ -85,8 +86,7 @@ def _with_two_block_sides(ties: Ties) -> DataFrame:
         .select(*_CROWDS, pairs_in_block().alias("n_ties"))
         .union(loose.groupBy(*_CROWDS).count())
     )
-    neighbours = ties.blocks.selectExpr("crowd_a AS crowd", "crowd_b AS via", "size_b AS size")
-    spanned = _common_neighbours(bundles, neighbours)
+    spanned = materialize(common_neighbours(bundles, crowd_neighbours(ties)))
 
     # The bundles around a crowd include each member's own ties, which close no triangle for them.
     own_ties = ties.blocks.selectExpr("crowd_a", "int(crowd_a = crowd_b) - size_b")
@@ -95,22 +95,3 @@ def _with_two_block_sides(ties: Ties) -> DataFrame:
     per_tie = spanned.groupBy(F.least(*_CROWDS), F.greatest(*_CROWDS)).sum("size_a")
     for_ends = look_up(loose, per_tie.toDF(*_CROWDS, "n"), _CROWDS)
     return for_members.select("author", "n").union(for_ends.selectExpr("explode(array(a, b))", "n"))
-
-
-def _common_neighbours(pairs: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """For each pair of crowds, every ``via`` that both have as a neighbour, with both its sizes.
-
-    The search starts from the crowd with fewer neighbours, which becomes ``crowd_a``.
-    """
-    counts = neighbours.groupBy("crowd").count()
-    for end in "ab":
-        pairs = look_up(pairs, counts.toDF(f"crowd_{end}", f"count_{end}"), f"crowd_{end}")
-    pairs = pairs.withColumns(
-        {
-            "crowd_a": F.expr("if(count_a <= count_b, crowd_a, crowd_b)"),
-            "crowd_b": F.expr("if(count_a <= count_b, crowd_b, crowd_a)"),
-        }
-    )
-    return pairs.join(neighbours.toDF("crowd_a", "via", "size_a"), "crowd_a").join(
-        neighbours.toDF("crowd_b", "via", "size_b"), ["crowd_b", "via"]
-    )
