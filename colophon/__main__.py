@@ -10,19 +10,24 @@ from colophon.plans import loading, reporting
 from colophon.registry import all_queries
 from colophon.session import build_session
 from colophon.sources.catalog import Catalog
+from colophon.sources.dump_blocks import LATIN_1, UTF_8
 from colophon.sources.dump_files import read_dump_files
 from colophon.sources.tables import venue_list
 
 
+def _options(arguments: argparse.Namespace) -> loading.LoadOptions:
+    return loading.LoadOptions(arguments.encoding, arguments.installments)
+
+
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     output = Catalog(spark, arguments.output)
-    loading.load_dump(read_dump_files(spark, arguments.dump), output, arguments.installments)
+    loading.load_dump(read_dump_files(spark, arguments.dump), output, _options(arguments))
     return loading.load_summary(output).orderBy("file_id", "kind")
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     output, blocks = Catalog(spark, arguments.output), read_dump_files(spark, arguments.dump)
-    report = reporting.load_and_report(blocks, venue_list(output), output, arguments.installments)
+    report = reporting.load_and_report(blocks, venue_list(output), output, _options(arguments))
     return report.orderBy("question", "item")
 
 
@@ -45,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in (load, report):
         command.add_argument("dump", help="an XML file, a folder of them or a pattern")
         command.add_argument("output", help="the folder for the tables; reuse it to resume")
+        command.add_argument("--encoding", choices=(LATIN_1, UTF_8), default=LATIN_1)
         command.add_argument("--installments", type=int, default=1, help="groups of files to store")
 
     run = commands.add_parser("run", help="run a query on a folder of tables")

@@ -17,6 +17,7 @@ from colophon.operators.papers import (
 )
 from colophon.operators.ranking import levels, rank_by_count, top_k_per_group
 from colophon.schema import ALL, UNKNOWN
+from colophon.session import one_row
 from colophon.sources.scratch import materialize
 
 CUBE_DIMENSIONS = ("kind", "area", "decade")
@@ -65,7 +66,7 @@ def area_yearly_trend(
     papers: DataFrame, venue_areas: DataFrame, first_year: int = 1950, last_year: int = 2024
 ) -> DataFrame:
     """An unbroken yearly series for each area, with its running total, share and growth."""
-    unknown = papers.sparkSession.range(1, numPartitions=1).select(F.lit(UNKNOWN).alias("area"))
+    unknown = one_row(papers.sparkSession).select(F.lit(UNKNOWN).alias("area"))
     every_year = F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year")
     blanks = venue_areas.select("area").union(unknown).select("area", every_year, F.lit(0))
     counted = conference_papers(require_labels(papers)).where(
@@ -143,7 +144,7 @@ def area_migration(papers: DataFrame) -> DataFrame:
 
 
 def productivity_concentration(papers: DataFrame) -> DataFrame:
-    """The Gini coefficient of papers per author, and the share of the top 1%, by area and decade."""
+    """The Gini index of papers per author and the share of the top 1%, by area and decade."""
     group = ["area", "decade"]
     counts = papers_per_author(dated(in_known_area(papers)), *group)
     credits = F.col("n_papers") * F.col("n_at")

@@ -87,7 +87,9 @@ def papers_at_other_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     return papers.where(fields.not_in(F.col("booktitle"), _BUILT_IN_VENUES))
 
 
-def earliest_papers(spark: SparkSession, data_dir: str, since: int = 1950, k: int = 22) -> DataFrame:
+def earliest_papers(
+    spark: SparkSession, data_dir: str, since: int = 1950, k: int = 22
+) -> DataFrame:
     """The ``k`` papers with which the decade trend begins."""
     return top_k(recent_papers(spark, data_dir, since), k, "year", *PAPER_KEY)
 

@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colophon.functions.fields import parse_year
+from colophon.functions.fields import digest, parse_year
+from colophon.functions.text import WORD_CHARACTERS, words
+from colophon.operators.joins import look_up
 from colophon.operators.papers import with_kind
 from colophon.schema import ARTICLE, INPROCEEDINGS, PAPER_FIELDS
+from colophon.sources.scratch import materialize
 
 
 def collection_quality(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
@@ -13,6 +16,27 @@ def collection_quality(articles: DataFrame, inproceedings: DataFrame) -> DataFra
     return _issue_counts(articles, ARTICLE).unionByName(_issue_counts(inproceedings, INPROCEEDINGS))
 
 
+def duplicate_papers(papers: DataFrame) -> DataFrame:
+    """Papers of the corpus that repeat another under a second key, and the ``kept_key`` of each.
+
+    Two entries are one paper if kind, venue, year, title words and the set of authors agree. An
+    entry without title words or authors says too little. The smallest key is kept.
+    """
+    telling = papers.where((F.size("authors") > 0) & F.col("title").rlike(f"[{WORD_CHARACTERS}]"))
+    content = F.struct("venue", "year", words(F.col("title")), F.sort_array("authors"))
+    entries = materialize(telling.select("kind", "pub_key", digest(content).alias("digest")))
+    repeated = (
+        entries.groupBy("kind", "digest")
+        .agg(F.min("pub_key").alias("kept_key"), F.count("*").alias("n_entries"))
+        .where(F.col("n_entries") > 1)
+    )
+    return (
+        look_up(entries, repeated, ["kind", "digest"])
+        .where(F.col("pub_key") != F.col("kept_key"))
+        .drop("digest")
+    )
+
+
 def _is_blank(text: Column) -> Column:
     return text.isNull() | (text == "")
 
@@ -32,12 +56,11 @@ def _issue_counts(table: DataFrame, kind: str) -> DataFrame:
         "empty_name": F.exists("authors", _is_blank),
         "padded_name": F.exists("authors", _is_padded),
     }
-    # Copies are found by a digest, so that titles and author lists stay out of the shuffle.
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*PAPER_FIELDS)), 256))
+    content = digest(F.struct(*PAPER_FIELDS))
     issues = [*own_issues, "double_entry"]
     return (
         with_kind(table, kind)
-        .withColumns({**own_issues, "digest": digest, "titled": F.col("title").isNotNull()})
+        .withColumns({**own_issues, "digest": content, "titled": F.col("title").isNotNull()})
         .groupBy("digest", "titled", *own_issues)
         .agg(F.count("*").alias("n_copies"))
         .withColumn("double_entry", F.col("titled") & (F.col("n_copies") > 1))

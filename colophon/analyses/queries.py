@@ -196,6 +196,11 @@ def collection_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.collection_quality(data.read("articles"), data.read("inproceedings"))
 
 
+def duplicate_papers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Papers that are stored under a second key, with the key to keep."""
+    return quality.duplicate_papers(read_corpus(spark, data_dir))
+
+
 def approx_avg_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the mean number of collaborators in every decade and known area."""
     return estimates.approx_avg_collaborators(read_labelled_corpus(spark, data_dir))

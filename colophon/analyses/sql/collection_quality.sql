@@ -12,7 +12,8 @@ WITH flagged AS (
         CASE WHEN title IS NOT NULL AND n_copies > 1 THEN 'double_entry' END
     ]) AS issue
     FROM (
-        SELECT *, count(*) OVER (PARTITION BY kind, title, authors, venue, year) AS n_copies FROM stored
+        SELECT *, count(*) OVER (PARTITION BY kind, title, authors, venue, year) AS n_copies
+        FROM stored
     )
     JOIN (SELECT kind, pub_key, year AS parsed_year, len(authors) AS n_authors FROM papers)
     USING (kind, pub_key)

@@ -1 +1,5 @@
-SELECT author, count(*) AS n_papers FROM credits GROUP BY author ORDER BY n_papers DESC, author LIMIT 20
+SELECT author, count(*) AS n_papers
+FROM credits
+GROUP BY author
+ORDER BY n_papers DESC, author
+LIMIT 20

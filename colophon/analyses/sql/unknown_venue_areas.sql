@@ -7,7 +7,8 @@ members AS (SELECT DISTINCT venue, author FROM credits WHERE kind = 'inproceedin
 sizes AS (SELECT venue, count(*) AS size FROM members GROUP BY venue),
 best AS (
     SELECT venue, area, count(*) AS votes
-    FROM members JOIN (SELECT DISTINCT author, area FROM credits WHERE area <> 'UNKNOWN') USING (author)
+    FROM members
+    JOIN (SELECT DISTINCT author, area FROM credits WHERE area <> 'UNKNOWN') USING (author)
     GROUP BY venue, area
     QUALIFY row_number() OVER (PARTITION BY venue ORDER BY count(*) DESC, area) = 1
 )

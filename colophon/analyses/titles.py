@@ -52,7 +52,8 @@ def journal_versions(
         dated(papers)
         .withColumn("words", F.sort_array(word_set(F.col("title"))))
         .withColumn("work", F.unhex(F.md5(F.concat_ws(" ", "year", "words"))))
-        .select("kind", "pub_key", "authors", "year", "words", "work", F.size("words").alias("size"))
+        .withColumn("size", F.size("words"))
+        .select("kind", "pub_key", "authors", "year", "words", "work", "size")
     ).where(F.col("size") >= min_words)
 
     pairs = materialize(_candidate_works(entries, threshold, max_lag))

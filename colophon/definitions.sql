@@ -48,7 +48,8 @@ main_areas AS (
 ),
 title_words AS (
     SELECT *, list_distinct(list_transform(
-        regexp_extract_all(coalesce(title, ''), '[\p{L}\p{Nd}]+'), lambda word: lower(word))) AS words
+        regexp_extract_all(coalesce(title, ''), '[\p{L}\p{Nd}]+'), lambda word: lower(word)
+    )) AS words
     FROM papers
 ),
 usable_changes AS (

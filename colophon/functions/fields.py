@@ -58,3 +58,8 @@ def differs(value: Column, other: Column | str) -> Column:
 def not_in(value: Column, candidates: Iterable[str]) -> Column:
     """True if the value is none of the candidates, as is the case for null."""
     return value.isNull() | ~value.isin(*candidates)
+
+
+def digest(fields: Column) -> Column:
+    """256 bits that stand for a struct, so that comparing rows need not shuffle their content."""
+    return F.unhex(F.sha2(F.to_json(fields), 256))

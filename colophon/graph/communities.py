@@ -83,7 +83,7 @@ def _move_nodes(edges: DataFrame, total: float, sweeps: int) -> tuple[DataFrame,
 
 
 def _wishes(edges: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
-    """Each node's community, its part of the modularity, and the community it would gain most in."""
+    """Each node's community, its part of the modularity, and where it would gain most."""
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
     placed = look_up(nodes, volumes, "community")
     pulls = (

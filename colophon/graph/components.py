@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from colophon.analyses.collaboration import new_collaborations
 from colophon.operators.joins import look_up
 from colophon.operators.pairs import both_ways
+from colophon.session import one_row
 from colophon.sources.scratch import discard, materialize, materialize_and_count
 
 
@@ -109,7 +110,7 @@ def network_growth(
         .groupBy("decade", "component")
         .agg(F.count("*").alias("size"))
     )
-    blanks = papers.sparkSession.range(1, numPartitions=1).select(F.explode(decades).alias("decade"))
+    blanks = one_row(papers.sparkSession).select(F.explode(decades).alias("decade"))
     links = in_each_later_graph(new_collaborations(papers).select("year", "n_new"))
     return (
         components.unionByName(links, allowMissingColumns=True)

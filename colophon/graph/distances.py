@@ -7,6 +7,7 @@ from colophon.analyses.questions import top_authors_in_area
 from colophon.graph.network import coauthor_graph, weighted_sum
 from colophon.operators.papers import main_areas
 from colophon.operators.ranking import most_frequent
+from colophon.session import one_row
 from colophon.sources.scratch import discard, materialize, materialize_and_measure
 
 
@@ -62,5 +63,5 @@ def approx_separation(papers: DataFrame, max_distance: int = 8, lg_k: int = 10)
             totals.append(max([graph.n_authors + (reach["n_others"] or 0.0), *totals]))
             previous, balls = [balls], graph.gather(balls, unite, bulky=True)
 
-    series = papers.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.lit(totals)))
+    series = one_row(papers.sparkSession).select(F.posexplode(F.lit(totals)))
     return series.selectExpr("pos + 1 AS max_distance", "col AS approx_pairs")

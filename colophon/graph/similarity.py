@@ -56,8 +56,8 @@ def _circles(ties: Ties, min_circle: int) -> DataFrame:
         return circles.join(degrees, "element").join(owners, "owner")
 
     members = ties.crowds.selectExpr("author AS element", "crowd").join(degrees, "element")
-    members = members.withColumn("popularity", F.max("popularity").over(Window.partitionBy("crowd")))
-    members = materialize(members)
+    crowd_popularity = F.max("popularity").over(Window.partitionBy("crowd"))
+    members = materialize(members.withColumn("popularity", crowd_popularity))
     people = members.unionByName(
         degrees.join(members, "element", "left_anti"), allowMissingColumns=True
     )

@@ -68,8 +68,9 @@ def _mentions(papers: DataFrame) -> DataFrame:
     )
     # Sharing a very long author list says little about who somebody is.
     team = F.when(F.size("authors") <= LONG_LIST, F.col("authors")).otherwise(F.array())
+    team_clues = F.transform(team, lambda name: F.xxhash64(name))
     clued = papers.join(materialize(broad_venues), "venue", "left").withColumn(
-        "clues", F.array_compact(F.array_append(F.transform(team, lambda name: F.xxhash64(name)), venue_clue))
+        "clues", F.array_compact(F.array_append(team_clues, venue_clue))
     )
     return (
         authorship(clued, *PAPER_KEY, "clues")

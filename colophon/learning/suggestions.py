@@ -29,7 +29,9 @@ def collaborator_suggestions(
     the most active strangers.
     """
     age = cutoff - F.col("year").cast("long")
-    history = papers.where(age >= 0).withColumn("weight", F.ceil(1000 * F.pow(YEARLY_FADING, age)))
+    # Whole numbers add up the same in any order, and the oldest paper still weighs 1.
+    faded = F.floor(1000 * F.pow(YEARLY_FADING, age)) + 1
+    history = papers.where(age >= 0).withColumn("weight", faded)
     weight = F.sum("weight").alias("weight")
     ties = find_ties(history, using=["weight"], facts=[weight], always_factor=True).settled()
     authors = materialize(
@@ -82,7 +84,8 @@ def venue_recommendations(papers: DataFrame, cutoff: int = CUTOFF, k: int = 5) -
     offers = venues.select(_list_of(None), "venue", prior).union(
         exchanges.select(_list_of("home"), "venue", F.col("count") + prior)
     )
-    interests = homes.select("author", F.explode(F.array(_list_of(None), _list_of("home"))), F.lit(1))
+    own_lists = F.array(_list_of(None), _list_of("home"))
+    interests = homes.select("author", F.explode(own_lists), F.lit(1))
     visited = visits.selectExpr("author AS subject", "venue AS item")
     return shortlist(
         interests.toDF("subject", "list", "strength"),
@@ -93,5 +96,5 @@ def venue_recommendations(papers: DataFrame, cutoff: int = CUTOFF, k: int = 5) -
 
 
 def _list_of(home: str | None) -> Column:
-    """The name of a home conference's list, or of the list for everyone, which no venue can have."""
+    """The name of a home conference's list, or of the one for everyone. The two never clash."""
     return F.lit("") if home is None else F.concat(F.lit("@"), home)

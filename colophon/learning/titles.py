@@ -1,5 +1,6 @@
 """What can be learned from the words of titles: areas, groups of venues, and topics."""
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA, KMeans
@@ -14,7 +15,7 @@ from colophon.operators.joins import look_up
 from colophon.operators.labels import require_labels
 from colophon.operators.papers import conference_papers, with_venue
 from colophon.schema import UNKNOWN
-from colophon.sources.scratch import materialize, materialize_and_count
+from colophon.sources.scratch import materialize, materialize_and_count, materialize_and_measure
 
 
 def title_area_classifier(papers: DataFrame, cutoff: int = CUTOFF) -> DataFrame:
@@ -22,7 +23,8 @@ def title_area_classifier(papers: DataFrame, cutoff: int = CUTOFF) -> DataFrame:
 
     The model is multinomial naive Bayes, which trains in one pass however many titles there are.
     """
-    # Every title also gets the empty word, so that the vocabulary is never empty.
+    # Upper-casing first makes "ß" and "SS" one word. Every title also gets the empty word, so that
+    # the vocabulary is never empty.
     conference = conference_papers(require_labels(papers)).withColumn(
         "words", F.array_append(word_set(F.upper("title")), "")
     )
@@ -52,8 +54,37 @@ def title_area_classifier(papers: DataFrame, cutoff: int = CUTOFF) -> DataFrame:
     )
 
 
-def venue_clusters(papers: DataFrame, k: int = 12, dimensions: int = 1024) -> DataFrame:
-    """Group the conferences into at most ``k`` clusters by the TF-IDF vectors of their titles."""
+def venue_clusters(
+    papers: DataFrame, k: int = 12, dimensions: int = 1024, starts: int = 3
+) -> DataFrame:
+    """Group the conferences into at most ``k`` clusters by the TF-IDF vectors of their titles.
+
+    The best of a few ``starts`` of k-means is kept. Where venues are plentiful, the larger half
+    places the centres, because a venue with a title or two is mostly noise. All get a cluster.
+    """
+    venues, sizes = materialize_and_measure(
+        _venue_vectors(papers, dimensions),
+        n_venues=F.count("*"),
+        median=F.percentile_approx("n_papers", 0.5),
+    )
+    if sizes["n_venues"] > 1:
+        smallest = sizes["median"] if sizes["n_venues"] > 8 * k else 0
+        examples = venues.where(F.col("n_papers") >= smallest)
+        learner = KMeans(k=k, distanceMeasure="cosine")
+        models = [learner.setSeed(seed).fit(examples) for seed in range(starts)]
+        clustered = min(models, key=lambda model: model.summary.trainingCost).transform(venues)
+    else:
+        clustered = venues.withColumn("prediction", F.lit(0))
+    return clustered.select(
+        F.col("venue").alias("booktitle"),
+        "n_papers",
+        F.nullif("area", F.lit(UNKNOWN)).alias("listed_area"),
+        F.col("prediction").alias("cluster_no"),
+    )
+
+
+def _venue_vectors(papers: DataFrame, dimensions: int) -> DataFrame:
+    """Each conference's ``n_papers`` with a title word, and its hashed words as ``features``."""
     titles = with_venue(conference_papers(require_labels(papers)))
     uses = materialize(
         titles.select("venue", "area", F.posexplode(word_set(F.col("title"))).alias("at", "word"))
@@ -62,29 +93,19 @@ def venue_clusters(papers: DataFrame, k: int = 12, dimensions: int = 1024) -> Da
     )
     n_venues = uses.select("venue").distinct().count()
     rarity = uses.groupBy("word").agg(F.log((n_venues + 1) / F.count("*")).alias("rarity"))
-    venues = materialize(
+    return (
         look_up(uses, rarity, "word")
         .groupBy("venue", "area", F.pmod(F.hash("word"), F.lit(dimensions)).alias("index"))
-        .agg(F.sum(F.sqrt("n_titles") * F.col("rarity")).alias("value"), F.sum("n_first").alias("n"))
+        .agg(
+            F.sum(F.col("n_titles") * F.col("rarity")).alias("value"),
+            F.sum("n_first").alias("n_first"),
+        )
         .groupBy("venue", "area")
         .agg(
-            F.sum("n").alias("n_papers"),
-            F.sort_array(F.collect_list(F.struct("index", "value"))).alias("entries"),
+            F.sum("n_first").alias("n_papers"),
+            F.sort_array(F.collect_list(F.struct("index", "value"))).alias("features"),
         )
-        .withColumn("features", _dense_vector(F.col("entries"), dimensions))
-        .withColumn("weight", F.sqrt("n_papers"))
-        .drop("entries")
-    )
-    if n_venues > 1:
-        learner = KMeans(k=k, seed=1, distanceMeasure="cosine", weightCol="weight")
-        clustered = learner.fit(venues).transform(venues)
-    else:
-        clustered = venues.withColumn("prediction", F.lit(0))
-    return clustered.select(
-        F.col("venue").alias("booktitle"),
-        "n_papers",
-        F.nullif("area", F.lit(UNKNOWN)).alias("listed_area"),
-        F.col("prediction").alias("cluster_no"),
+        .withColumn("features", _dense_vector(F.col("features"), dimensions))
     )
 
 
@@ -134,10 +155,7 @@ def title_topics(
         docConcentration=[0.05],
         optimizeDocConcentration=False,
     ).fit(vectors)
-    top_words = [
-        " ".join(vocabulary[index] for index in (-weights).argsort()[:n_words])
-        for weights in model.topicsMatrix().toArray().T
-    ]
+    top_words = _top_words(model.topicsMatrix().toArray().T, vocabulary, n_words)
     mixture, strongest = F.col("mixture"), F.array_max("mixture")
     n_papers = F.col("count").alias("n_papers")
     return (
@@ -157,3 +175,10 @@ def title_topics(
             (F.col("count") / F.sum("count").over(Window.partitionBy("decade"))).alias("share"),
         )
     )
+
+
+def _top_words(weights: np.ndarray, vocabulary: list[str], n_words: int) -> list[str]:
+    """For each topic's row of word weights, the words that are common in it and rare elsewhere."""
+    in_topic = weights / weights.sum(axis=1, keepdims=True)
+    telling = in_topic * np.log(in_topic / in_topic.mean(axis=0))
+    return [" ".join(vocabulary[word] for word in (-row).argsort()[:n_words]) for row in telling]

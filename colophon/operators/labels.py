@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from colophon.operators.keyed import latest_per_key, set_by_key
 from colophon.schema import AREA_VENUES, INPROCEEDINGS, TABLES, UNKNOWN
+from colophon.session import one_row
 
 
 class MissingLabelsError(ValueError):
@@ -22,7 +23,7 @@ def default_venue_areas(spark: SparkSession) -> DataFrame:
         for venue in venues
     ]
     listed = F.array(*entries).cast(f"array<struct<{TABLES['venue_areas']}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(listed))
+    return one_row(spark).select(F.inline(listed))
 
 
 def assign_area(

@@ -58,6 +58,12 @@ def validate_dump(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+def export_dump(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write both paper tables as XML dump files, and count the papers that load back unchanged."""
+    data, output = tables.open_catalogs(spark, data_dir, output_dir)
+    return loading.export_and_verify(tables.read_papers(data), output)
+
+
 def collection_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the loosely typed documents in ``paper_exports`` into one fixed schema."""
     data, output = tables.open_catalogs(spark, data_dir, output_dir)
@@ -117,6 +123,13 @@ def merge_paper_changes(
     return upkeep.merge_changes(tables.read_papers(data), data.read("paper_changes"), output)
 
 
+def report_after_feeds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Bring both tables up to date with both feeds, and answer the eight questions anew."""
+    return reporting.report_after_feeds(*tables.open_catalogs(spark, data_dir, output_dir))
+
+
 def relabel_revised_areas(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

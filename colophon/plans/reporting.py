@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.analyses import questions
-from colophon.operators.labels import assign_area
-from colophon.operators.papers import corpus
-from colophon.plans.loading import load_dump
+from colophon.operators.labels import assign_area, correct_areas
+from colophon.operators.papers import corpus, unstack
+from colophon.plans.loading import LoadOptions, load_dump
+from colophon.plans.upkeep import merge_changes
+from colophon.schema import INPROCEEDINGS
 from colophon.sources.catalog import Catalog
-from colophon.sources.tables import has_stored_labels, with_stored_labels
+from colophon.sources.tables import has_stored_labels, read_papers, venue_list, with_stored_labels
 
 REPORT = "report"
 
@@ -54,11 +56,19 @@ def report_from_stored_labels(catalog: Catalog) -> DataFrame:
     return catalog.write(REPORT, answers(papers))
 
 
+def report_after_feeds(data: Catalog, output: Catalog) -> DataFrame:
+    """Merge the change feed, label the result, apply the hand corrections, and store the report."""
+    merged = merge_changes(read_papers(data), data.read("paper_changes"), output)
+    labelled = assign_area(unstack(merged, INPROCEEDINGS), venue_list(data))
+    output.write("inproceedings", correct_areas(labelled, data.read("area_updates")))
+    return report_from_stored_labels(output)
+
+
 def load_and_report(
-    blocks: DataFrame, venue_areas: DataFrame, output: Catalog, installments: int = 1
+    blocks: DataFrame, venue_areas: DataFrame, output: Catalog, options: LoadOptions = LoadOptions()
 ) -> DataFrame:
     """From raw dump files to the ``report``. A restart skips every stage that is stored."""
-    load_dump(blocks, output, installments)
+    load_dump(blocks, output, options)
     if not has_stored_labels(output):
         loaded = output.read_whole("inproceedings")
         output.write("inproceedings", assign_area(loaded, venue_areas))

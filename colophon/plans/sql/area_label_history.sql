@@ -7,7 +7,8 @@ WITH events AS (
 versions AS (
     SELECT * FROM events
     QUALIFY valid_from IS NULL
-         OR area IS DISTINCT FROM lag(area) OVER (PARTITION BY pub_key ORDER BY valid_from NULLS FIRST)
+         OR area IS DISTINCT FROM lag(area) OVER (
+                PARTITION BY pub_key ORDER BY valid_from NULLS FIRST)
 )
 SELECT pub_key, (row_number() OVER timeline - 1)::INTEGER AS version_no, area, valid_from,
        lead(valid_from) OVER timeline AS valid_to

@@ -4,7 +4,8 @@ WITH printed AS (
 ),
 numbered AS (
     SELECT kind, pub_key, author,
-           row_number() OVER (PARTITION BY kind, pub_key ORDER BY min(position))::INTEGER AS author_no
+           row_number() OVER (
+               PARTITION BY kind, pub_key ORDER BY min(position))::INTEGER AS author_no
     FROM printed WHERE author <> '' GROUP BY kind, pub_key, author
 )
 SELECT kind, pub_key, author, author_no, n_authors, area, year, decade

@@ -93,7 +93,8 @@ def refresh_collaborator_counts(
     if n_changed > small_feed * stored.count():
         before, after = counts, collaborators_per_author_decade(merged)
     else:
-        versions = stored.join(winners, PAPER_KEY, "left_semi").union(winners.select(stored.columns))
+        replaced = stored.join(winners, PAPER_KEY, "left_semi")
+        versions = replaced.union(winners.select(stored.columns))
         affected = materialize(authorship(dated(interpret(versions)), "decade").distinct())
         before, after = counts.join(affected, _COUNT_KEY, "left_semi"), _recount(merged, affected)
 
@@ -109,7 +110,7 @@ def refresh_collaborator_counts(
 
 
 def _recount(papers: DataFrame, affected: DataFrame) -> DataFrame:
-    """The collaborator counts of some authors and decades, from only the papers that they are on."""
+    """The collaborator counts of some authors and decades, from only their own papers."""
     credits = authorship(papers, *PAPER_KEY, "decade").join(affected, _COUNT_KEY, "left_semi")
     theirs = papers.join(credits.select(*PAPER_KEY).distinct(), PAPER_KEY, "left_semi")
     counts = collaborators_per_author_decade(materialize(theirs.drop(*PAPER_KEY)))

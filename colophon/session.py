@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -34,3 +34,8 @@ def task_count(spark: SparkSession) -> int:
     return max(
         spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
     )
+
+
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row, from which constant rows can be selected without starting a Python worker."""
+    return spark.range(1, numPartitions=1)

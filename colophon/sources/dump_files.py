@@ -1,9 +1,10 @@
-"""Read XML dump files as blocks of bytes, with many tasks for each file."""
+"""XML dump files on disk: read them with many tasks for each file, and write them."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from colophon.sources.dump_blocks import ENCODING
+from colophon.schema import VENUE_OF
+from colophon.sources.dump_blocks import LATIN_1
 
 BLOCK_BYTES = 64 << 10
 
@@ -22,7 +23,7 @@ def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
     file_ids = listing.withColumn(
         "file_id", F.row_number().over(Window.orderBy("file_path")).cast("long")
     )
-    text = F.concat(F.decode(F.col("value").cast("binary"), ENCODING), F.lit(_SEPARATOR))
+    text = F.concat(F.decode(F.col("value").cast("binary"), LATIN_1), F.lit(_SEPARATOR))
     rows = spark.read.text(str(path), lineSep=_SEPARATOR).select(
         "_metadata.file_path",
         "_metadata.file_size",
@@ -44,6 +45,15 @@ def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
         .select(
             "file_id",
             (F.col("split_start") + F.col("block_no") * BLOCK_BYTES).alias("byte_offset"),
-            F.encode(F.concat_ws("", "rows.text"), ENCODING).alias("payload"),
+            F.encode(F.concat_ws("", "rows.text"), LATIN_1).alias("payload"),
         )
     )
+
+
+def write_dump_files(papers: DataFrame, path: str) -> None:
+    """Write stacked papers as UTF-8 files, in a new sub-folder of ``path`` for each kind."""
+    for kind, venue in VENUE_OF.items():
+        records = papers.where(F.col("kind") == kind).selectExpr(
+            "pub_key AS _key", "authors AS author", "title", f"venue AS {venue}", "year"
+        )
+        records.write.xml(f"{path}/{kind}", rowTag=kind, rootTag="bibliography")

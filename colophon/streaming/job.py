@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from colophon.sources.catalog import Catalog
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -28,18 +29,21 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Follow the feed at an interval such as ``"1 minute"``, or until it has nothing new.
 
-        State is kept in RocksDB, off the heap, unless the session has chosen a store.
+        Unless the session has chosen otherwise, state is kept off the heap in RocksDB, with one
+        store for each core. A checkpoint keeps both choices from its first start on.
         """
+        spark = self.output.spark
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer().trigger(**trigger)
-        settings = self.output.spark.conf
-        chosen = settings.get(_STATE_STORE, None)
-        settings.set(_STATE_STORE, chosen or _ROCKSDB)
+        defaults = {_STATE_STORE: _ROCKSDB, _PARTITIONS: spark.sparkContext.defaultParallelism}
+        unchosen = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unchosen:
+            spark.conf.set(name, defaults[name])
         try:
             return writer.start(checkpointLocation=(self.output.folder / "checkpoint").path)
         finally:
-            if chosen is None:
-                settings.unset(_STATE_STORE)
+            for name in unchosen:
+                spark.conf.unset(name)
 
     def catch_up(self) -> DataFrame:
         """Work through everything that has arrived, stop, and return the result."""

@@ -17,6 +17,8 @@ from colophon.sources.scratch import temporarily
 from colophon.streaming.job import StreamJob
 from colophon.streaming.ledger import Ledger
 
+_CLOCK_CHANGE = timedelta(hours=2)
+
 
 class NewCoauthors(StreamJob):
     """Pairs of authors whom the feed shows together, and no paper of the corpus does."""
@@ -29,7 +31,8 @@ class NewCoauthors(StreamJob):
             .where(~F.col("deleted"))
             .select(*CHANGE_ORDER, "pub_key", credited_authors(F.col("authors")).alias("authors"))
         )
-        self.pairs = Ledger(output, "new_pairs", list_pairs(self.sightings).schema, _first_sightings)
+        schema = list_pairs(self.sightings).schema
+        self.pairs = Ledger(output, "new_pairs", schema, _first_sightings)
 
     def writer(self) -> DataStreamWriter:
         return self.sightings.writeStream.foreachBatch(self.store)
@@ -73,7 +76,7 @@ class DailyChanges(StreamJob):
         # both apart in one stream lets one deduplication serve all four distinct counts.
         delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
         is_change = F.col("is_change")
-        day_end = F.timestamp_seconds((F.unix_date("change_date").cast("long") + 1) * SECONDS_PER_DAY)
+        next_day = F.unix_date("change_date").cast("long") + 1
         facts = (
             clean_changes(changes)
             .withColumn("is_change", F.explode(F.lit([True, False])))
@@ -85,7 +88,7 @@ class DailyChanges(StreamJob):
                 F.when(is_change, delay > _microseconds(late_after)).alias("late"),
                 F.when(~is_change, F.col("pub_key")).alias("pub_key"),
             )
-            .withColumn("day_end", day_end)
+            .withColumn("day_end", F.timestamp_seconds(next_day * SECONDS_PER_DAY))
         )
         self.figures = (
             _without_repeats(facts, "day_end", max_delay)
@@ -148,11 +151,15 @@ class CorrectionsAfterChange(StreamJob):
             "updated_at",
             period("updated_at").alias("corrected_in"),
         )
+        # Spark learns what it may forget from the range of timestamps, which it reckons in local
+        # days. So that range has some slack, and the exact limit is in microseconds.
+        changed_at = F.col("changed_at")
         self.matches = puts.join(
             updates,
             (F.col("pub_key") == F.col("corrected_key"))
             & (F.col("period") == F.col("corrected_in"))
-            & F.col("updated_at").between(F.col("changed_at"), F.col("changed_at") + within),
+            & F.col("updated_at").between(changed_at, changed_at + (within + _CLOCK_CHANGE))
+            & (F.unix_micros("updated_at") - F.unix_micros(changed_at) <= _microseconds(within)),
         ).select(
             "change_id",
             "update_id",

@@ -125,5 +125,6 @@ class TopAuthors(PaperTally):
         return self.output.write_once("ranking", self._ranking)
 
     def _ranking(self) -> DataFrame:
-        ranking = top_k_per_group(self.counts.read(), ["area"], self.k, F.desc("n_papers"), "author")
+        counts = self.counts.read()
+        ranking = top_k_per_group(counts, ["area"], self.k, F.desc("n_papers"), "author")
         return ranking.select("area", "place", "author", "n_papers")

@@ -147,14 +147,14 @@ def _text(node: minidom.Node) -> str:
     return "".join(map(_text, node.childNodes))
 
 
-def judge(texts: list[tuple]) -> list[Record]:
-    """Judge pairs of a place and a record's text, with a DOM parser and declared entities."""
-    judged, first_places = [], {}
+def check(texts: list[tuple]) -> list[Record]:
+    """Check pairs of a place and a record's text, with a DOM parser and declared entities."""
+    checked, first_places = [], {}
     for place, xml in sorted(texts):
         try:
             root = minidom.parseString(_DOCTYPE * ("&" in xml) + xml).documentElement
         except expat.ExpatError:
-            judged.append(Record(place, "malformed", None, None, None, None))
+            checked.append(Record(place, "malformed", None, None, None, None))
             continue
 
         def children(*tags: str) -> list[str]:
@@ -174,16 +174,16 @@ def judge(texts: list[tuple]) -> list[Record]:
         else:
             status = "ok" if first_places.setdefault(key, place) == place else "duplicate_key"
         kept = first_places[key] if status == "duplicate_key" else None
-        judged.append(Record(place, status, *key, fields, kept))
-    return judged
+        checked.append(Record(place, status, *key, fields, kept))
+    return checked
 
 
 def delivery(data_dir: str) -> list[Record]:
-    return judge([(row["record_no"], row["record_xml"]) for row in table(data_dir, "dump_records")])
+    return check([(row["record_no"], row["record_xml"]) for row in table(data_dir, "dump_records")])
 
 
 def dump(data_dir: str) -> list[Record]:
-    """Judge the records of whole files. A place is the file, the position and the start tag."""
+    """Check the records of whole files. A place is the file, the position and the start tag."""
     files, texts = defaultdict(str), []
     for block in sorted(table(data_dir, "dump_blocks"), key=lambda row: row["byte_offset"]):
         files[block["file_id"]] += block["payload"].decode("ISO-8859-1")
@@ -192,9 +192,9 @@ def dump(data_dir: str) -> list[Record]:
         for start, end in zip(starts, [match.start() for match in starts[1:]] + [len(text)]):
             piece = text[start.start() : end]
             prefixes = [piece[: m.end()] for m in re.finditer(rf"/>|</{start[1]}\s*>", piece)]
-            sound = (xml for xml in prefixes if judge([(0, xml)])[0].status != "malformed")
+            sound = (xml for xml in prefixes if check([(0, xml)])[0].status != "malformed")
             texts.append(((file_id, start.start(), start[1]), next(sound, piece)))
-    return judge(texts)
+    return check(texts)
 
 
 def accepted(records: list[Record]) -> dict[tuple, tuple]:

@@ -151,10 +151,14 @@ def odd_tables() -> dict[str, list[tuple]]:
     def moment() -> datetime:
         return NEW_YEAR + timedelta(hours=rng.choice([0, 1, 23, 24, 168, 169, 192, 336]))
 
+    def maybe_an_instant() -> timedelta:
+        return timedelta(microseconds=rng.randint(0, 1))
+
     changes = []
     for change_id in range(150):
         title, authors, venue, year = _paper(rng)
-        values = (title, rng.choice([authors, authors, authors + ["Member 005"], None]), venue, year)
+        authors = rng.choice([authors, authors, authors + ["Member 005"], None])
+        values = (title, authors, venue, year)
         change_type, changed_at = rng.choice(["put", "put", "edit", "delete"]), moment()
         changes.append(
             (
@@ -164,14 +168,14 @@ def odd_tables() -> dict[str, list[tuple]]:
                 change_type,
                 *((None,) * 4 if change_type == "delete" else values),
                 changed_at,
-                changed_at + timedelta(hours=rng.choice([-1, 0, 24]), microseconds=rng.randint(0, 1)),
+                changed_at + timedelta(hours=rng.choice([-1, 0, 24])) + maybe_an_instant(),
             )
         )
-    consortium = [f"Member {number:03}" for number in range(60, 200)]
-    changes.append((150, "article", "j/new", "put", "T", consortium, "", "2010", NEW_YEAR, NEW_YEAR))
+    staff = [f"Member {number:03}" for number in range(60, 200)]
+    changes.append((150, "article", "j/new", "put", "T", staff, "", "2010", NEW_YEAR, NEW_YEAR))
     areas = [None, "UNKNOWN", "database", *AREA_VENUES]
     updates = [
-        (number, rng.choice(keys), rng.choice(areas), moment() + timedelta(seconds=rng.randint(0, 1)))
+        (number, rng.choice(keys), rng.choice(areas), moment() + maybe_an_instant())
         for number in range(150)
     ]
 

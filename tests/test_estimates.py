@@ -55,7 +55,8 @@ def test_active_authors(spark, data_dir):
 
 def test_sketches_of_separate_deliveries_combine(spark, small_dir):
     papers = read_labelled_corpus(spark, small_dir)
-    early, late = (estimates.author_sketches(papers.where(c)) for c in ("year < 2016", "year > 2012"))
+    early = estimates.author_sketches(papers.where("year < 2016"))
+    late = estimates.author_sketches(papers.where("year > 2012"))
     whole = by_first_two(approx_active_authors(spark, small_dir))
     assert by_first_two(estimates.active_authors(early.union(late))) == whole
 

@@ -81,7 +81,7 @@ def test_area_propagation(spark, data_dir):
 @on_all_folders
 def test_pagerank_is_within_its_tolerance_of_the_exact_solution(spark, data_dir):
     graph = {name: others for name, others in graph_of(data_dir).items() if others}
-    weights = np.array([[graph[a][b] for b in graph] for a in graph]).reshape(len(graph), len(graph))
+    weights = np.reshape([graph[a][b] for a in graph for b in graph], (len(graph), len(graph)))
     system = np.eye(len(graph)) - 0.85 * weights / weights.sum(axis=0)
     exact = np.linalg.solve(system, np.full(len(graph), 0.15))
     found = dict(rows_of(queries.author_pagerank(spark, data_dir)))

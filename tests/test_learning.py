@@ -8,7 +8,7 @@ from math import inf
 import numpy as np
 import pytest
 
-from colophon.learning import forecasts, people, queries, titles
+from colophon.learning import forecasts, queries, titles
 from colophon.sources.tables import read_corpus
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
@@ -94,10 +94,11 @@ def test_topics_follow_a_planted_change_of_subject(spark, tmp_path):
     rng = random.Random(1)
     subjects = [("old", "1995")] * 160 + [("new", "1995")] * 40
     subjects += [("old", "2015")] * 60 + [("new", "2015")] * 140
-    papers = [
-        (f"p{n}", "The " + " ".join(f"{subject}{w}" for w in rng.sample(range(12), 5)), [], "J", year)
-        for n, (subject, year) in enumerate(subjects)
-    ]
+
+    def title(subject):
+        return "The " + " ".join(f"{subject}{word}" for word in rng.sample(range(12), 5))
+
+    papers = [(f"p{n}", title(about), [], "J", year) for n, (about, year) in enumerate(subjects)]
     papers += [("blank", None, [], "J", "1995"), ("rare", "Unheard", [], "J", None)]
     corpus = read_corpus(spark, write_tables(tmp_path, articles=papers))
     rows = rows_of(titles.title_topics(corpus, k=2, max_word_share=0.5))
@@ -176,7 +177,14 @@ def test_venue_recommendations(spark, data_dir):
 
 def test_suggestions_run_out_with_the_strangers(spark, tmp_path):
     folder = write_teams(tmp_path, [["Ann", "Bob"], ["Bob", "Cy"]])
-    assert_rows(queries.collaborator_suggestions(spark, folder), [("Ann", 1, "Cy"), ("Cy", 1, "Ann")])
+    found = queries.collaborator_suggestions(spark, folder)
+    assert_rows(found, [("Ann", 1, "Cy"), ("Cy", 1, "Ann")])
+
+
+def test_even_the_oldest_paper_makes_a_candidate(spark, tmp_path):
+    papers = [("a", None, ["Ann"], None, "2015"), ("b", None, ["Bob", "Cy"], None, "-9999")]
+    found = queries.collaborator_suggestions(spark, write_tables(tmp_path, articles=papers))
+    assert_rows(found, [("Ann", 1, "Bob"), ("Ann", 2, "Cy")])
 
 
 def test_spellings_are_joined_and_namesakes_separated(spark, tmp_path):
@@ -194,7 +202,7 @@ def test_spellings_are_joined_and_namesakes_separated(spark, tmp_path):
         for number, spelling in enumerate(spellings)
     ]
     papers.append(("first Ann/alone", None, ["Ann Lée"], None, None))
-    found = people.author_disambiguation(read_corpus(spark, write_tables(tmp_path, articles=papers)))
+    found = queries.author_disambiguation(spark, write_tables(tmp_path, articles=papers))
     pairs = {
         (key.split("/")[0], person_id, name)
         for _, key, author, person_id, name in rows_of(found)
@@ -207,5 +215,6 @@ def test_spellings_are_joined_and_namesakes_separated(spark, tmp_path):
 @on_folders("odd", "empty")
 def test_every_credit_gets_exactly_one_person(spark, data_dir):
     found = queries.author_disambiguation(spark, data_dir).dropna()
-    credits = [(p.kind, p.pub_key, name) for p in brute_force.papers(data_dir) for name in p.authors]
+    papers = brute_force.papers(data_dir)
+    credits = [(p.kind, p.pub_key, name) for p in papers for name in p.authors]
     assert_rows(found.select("kind", "pub_key", "author"), credits)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from colophon.analyses import listings
 from colophon.plans import loading, queries
+from colophon.plans.loading import LoadOptions
 from colophon.sources import dump_blocks
 from colophon.sources.catalog import Catalog
 from colophon.sources.dump_files import read_dump_files
@@ -21,6 +22,11 @@ from tests.compare import assert_matches_sql, assert_rows, files_in, rows_of, se
 from tests.samples import ODD_RECORDS, cut_into_blocks, frame, on_folders, write_tables
 
 
+def load(data_dir, output, **options):
+    blocks = Catalog(output.spark, data_dir).read("dump_blocks")
+    loading.load_dump(blocks, output, LoadOptions(**options))
+
+
 def paper_rows(records):
     return [(*key, *fields) for key, fields in brute_force.accepted(records).items()]
 
@@ -56,7 +62,7 @@ def test_a_record_cannot_declare_its_own_entities(spark):
 
 
 @on_folders("small", "odd", "empty")
-def test_every_record_is_judged_and_bad_ones_keep_their_text(spark, data_dir, output):
+def test_every_record_is_checked_and_bad_ones_keep_their_text(spark, data_dir, output):
     records = brute_force.delivery(data_dir)
     assert_rows(
         queries.validate_dump(spark, data_dir, output.folder.path),
@@ -98,7 +104,7 @@ def test_a_paused_load_ends_with_all_papers(spark, data_dir, output):
 def test_where_blocks_are_cut_does_not_matter(spark, tmp_path, output, block_bytes, span_bytes):
     files = {1: "<dump>" + "\n".join(ODD_RECORDS) + "</dump>", 2: "".join(reversed(ODD_RECORDS))}
     data_dir = write_tables(tmp_path, dump_blocks=cut_into_blocks(files, block_bytes)[::-1])
-    loading.load_dump(Catalog(spark, data_dir).read("dump_blocks"), output, span_bytes=span_bytes)
+    load(data_dir, output, span_bytes=span_bytes)
     records = brute_force.dump(data_dir)
     assert_rows(read_papers(output), paper_rows(records))
     assert_rows(loading.load_summary(output), summary_rows(records))
@@ -108,10 +114,31 @@ def test_missing_and_empty_blocks_cost_only_their_own_records(spark, tmp_path, o
     blocks = cut_into_blocks({1: "".join(ODD_RECORDS * 2)}, 11)
     blocks = [(1, offset, b"" if offset % 70 == 0 else payload) for _, offset, payload in blocks]
     data_dir = write_tables(tmp_path, dump_blocks=blocks[:40] + blocks[55:])
-    loading.load_dump(Catalog(spark, data_dir).read("dump_blocks"), output, span_bytes=11)
+    load(data_dir, output, span_bytes=11)
     assert_rows(loading.load_summary(output), summary_rows(brute_force.dump(data_dir)))
 
 
+def test_utf_8_characters_may_lie_across_blocks(spark, tmp_path, output):
+    # The second record is damaged on purpose: its byte is no UTF-8.
+    content = '<article key="李😀"/>'.encode() + b'<article key="\xff"/>'
+    blocks = [(1, offset, content[offset : offset + 1]) for offset in range(len(content))]
+    load(write_tables(tmp_path, dump_blocks=blocks), output, encoding="UTF-8", span_bytes=2)
+    assert_rows(read_papers(output).select("pub_key"), [("李😀",)])
+    assert_rows(loading.load_summary(output), [(1, "article", 1, 1, 0, 0)])
+
+
+def test_an_exported_dump_loads_back_exactly(spark, tmp_path, output):
+    articles = [('k"<\t\n😀', "a\r\nb ]]> </title> &uuml; <article>", [" ř ", "", " "], "J", " ")]
+    papers = [("bare", None, [], None, None), ("unclean", "", ["Ann", "Ann"], "VLDB", "2000")]
+    data_dir = write_tables(tmp_path, articles=articles, inproceedings=papers)
+    counts = queries.export_dump(spark, data_dir, output.folder.path)
+    assert_rows(counts, [("article", 1, 1), ("inproceedings", 2, 1)])
+
+    blocks = read_dump_files(spark, f"{output.folder.path}/dump/article")
+    loading.load_dump(blocks, output, LoadOptions(encoding="UTF-8"))
+    assert_rows(output.read("articles"), articles)
+
+
 def test_a_long_run_of_other_elements_is_never_gathered(spark):
     others = '<www key="w"><author>Somebody</author></www>' * 500
     text = f'<article key="a"></article>{others}<article key="b"><tit{others}<article key="c"/>'
@@ -126,7 +153,7 @@ def test_a_load_can_stop_after_any_step_and_never_redoes_one(spark, odd_dir, out
     blocks = Catalog(spark, odd_dir).read("dump_blocks")
     steps, written = [], {}
     while "quarantine" not in steps:
-        restarted = loading.load_steps(blocks, output, installments=2, span_bytes=1000)
+        restarted = loading.load_steps(blocks, output, LoadOptions(installments=2, span_bytes=1000))
         steps.append(next(step for step in restarted if step not in steps))
         now = files_in(output)
         assert written.items() < now.items()
@@ -142,11 +169,17 @@ def test_a_load_can_stop_after_any_step_and_never_redoes_one(spark, odd_dir, out
 
 
 def test_an_output_belongs_to_one_dump(spark, odd_dir, small_dir, output):
-    next(loading.load_steps(Catalog(spark, odd_dir).read("dump_blocks"), output))
+    next(loading.load_steps(Catalog(spark, odd_dir).read("dump_blocks"), output, LoadOptions()))
     with pytest.raises(ValueError, match="another dump"):
         queries.load_dump(spark, small_dir, output.folder.path)
 
 
+def test_another_jobs_tables_do_not_pass_for_a_finished_load(spark, odd_dir, output):
+    queries.assign_area(spark, odd_dir, output.folder.path)
+    with pytest.raises(ValueError, match="another dump or job"):
+        queries.load_dump(spark, odd_dir, output.folder.path)
+
+
 def test_report_from_a_dump_is_the_report_of_its_papers(spark, odd_dir, tmp_path, output):
     papers = paper_rows(brute_force.dump(odd_dir))
     loaded_dir = write_tables(

@@ -23,6 +23,7 @@ from tests.compare import assert_rows, rows_of, settings
 from tests.samples import NEW_YEAR, frame
 
 few_examples = examples(max_examples=6, deadline=None, derandomize=True, database=None)
+author_lists = st.lists(st.sampled_from("abcdefghijk"), unique=True)
 
 
 def test_words_are_found_before_they_are_lower_cased(spark):
@@ -39,10 +40,12 @@ def test_utc_date_ignores_the_session_time_zone(spark):
 
 
 @few_examples
-@given(st.lists(st.lists(st.sampled_from("abcdefghijk"), unique=True), min_size=1), st.integers(1, 4))
+@given(st.lists(author_lists, min_size=1), st.integers(1, 4))
 def test_tiles_hold_every_pair_once(spark, lists, tile):
     rows = frame(spark, "paper int, authors array<string>", list(enumerate(lists)))
-    expected = [(n, *pair) for n, names in enumerate(lists) for pair in combinations(sorted(names), 2)]
+    expected = [
+        (n, *pair) for n, names in enumerate(lists) for pair in combinations(sorted(names), 2)
+    ]
     assert_rows(list_pairs(rows, tile=tile), expected)
 
 
@@ -113,7 +116,7 @@ def test_prefix_filtering_misses_no_similar_pair(spark, threshold, min_shared):
 def test_a_shortlist_reads_as_deep_as_it_must(spark):
     rng = random.Random(5)
     offers = [(n, item, float(rng.randint(1, 20))) for n in range(3) for item in range(150)]
-    interests = [(subject, n, float(rng.randint(1, 3))) for subject in range(1, 90) for n in range(3)]
+    interests = [(s, n, float(rng.randint(1, 3))) for s in range(1, 90) for n in range(3)]
     expected = []
     for subject in range(1, 90):
         strengths = {n: strength for s, n, strength in interests if s == subject}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from colophon.analyses import queries
 from colophon.operators.joins import look_up
-from colophon.sources.dump_records import judge_delivery
+from colophon.sources.dump_records import check_delivery
 from tests.compare import executed_plan, settings
 
 # Thresholds low enough for a few thousand rows to count as large and skewed.
@@ -59,4 +59,4 @@ def test_a_flood_of_one_repeated_key_is_split(spark):
     xml = F.format_string('<article key="%d"/>', F.greatest("id", F.lit(25_000)))
     records = spark.range(30_000, numPartitions=8).select("id", xml).toDF("record_no", "record_xml")
     with settings(spark, AS_IF_LARGE):
-        assert "skew=true" in executed_plan(judge_delivery(records))
+        assert "skew=true" in executed_plan(check_delivery(records))

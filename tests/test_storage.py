@@ -5,7 +5,6 @@ from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
 from colophon.sources import scratch
 from tests.compare import assert_rows, files_in
@@ -21,9 +20,9 @@ def test_a_table_can_be_replaced_from_itself(spark, output):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, output):
     output.write("numbers", spark.range(2))
     before = files_in(output)
-    failing = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error("broken")).otherwise(1))
+    failing = spark.range(100).selectExpr("if(id = 99, raise_error('broken'), id) AS id")
     with pytest.raises(Exception, match="broken"):
-        output.write("numbers", failing.toDF("id").coalesce(1))
+        output.write("numbers", failing.coalesce(1))
     assert files_in(output) == before
     assert_rows(output.read("numbers"), [(0,), (1,)])
 

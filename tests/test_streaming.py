@@ -20,7 +20,7 @@ from colophon.streaming.ledger import Ledger
 from colophon.streaming.monitors import CorrectionsAfterChange, DailyChanges
 from colophon.streaming.upserts import AreaCorrector, RecordLoader
 from tests import brute_force
-from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of, settings
 from tests.samples import NEW_YEAR, arrow_table, odd_tables
 
 FEEDS = ("paper_changes", "area_updates", "dump_records")
@@ -150,11 +150,22 @@ def test_a_maximum_delay_bounds_the_state(spark, feeds, output, matching):
         running = job.start()
         running.awaitTermination()
         operators = running.lastProgress.stateOperators
-        remembered.append([op.numRowsTotal for op in operators if op.operatorName != "stateStoreSave"])
+        per_row = [op for op in operators if op.operatorName != "stateStoreSave"]
+        remembered.append([op.numRowsTotal for op in per_row])
     assert remembered[0] == remembered[1]
     assert job.result().count() == 2
 
 
+def test_a_week_is_168_hours_even_when_the_clocks_change(spark, feeds):
+    at, week = NEW_YEAR.replace(month=3, day=5), timedelta(hours=168)
+    feeds.send("paper_changes", 0, [(1, "inproceedings", "c", "put", *[None] * 4, at, at)])
+    offsets = [-timedelta.resolution, timedelta(0), week, week + timedelta.resolution]
+    feeds.send("area_updates", 0, [(n, "c", None, at + offset) for n, offset in enumerate(offsets)])
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        matches = queries.stream_corrections_after_change(spark, feeds.path)
+    assert_rows(matches.select("update_id"), [(1,), (2,)])
+
+
 def test_a_ledger_compacts_and_ignores_replays(spark, output):
     def total(rows):
         return rows.agg(F.sum("id").alias("id"))

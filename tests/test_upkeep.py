@@ -1,5 +1,6 @@
 """Jobs that change stored tables: what they store, and that running them twice is harmless."""
 
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -14,7 +15,7 @@ from colophon.sources import tables
 from colophon.sources.catalog import Catalog
 from colophon.statements import statement
 from tests import brute_force
-from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.samples import NEW_YEAR, VENUE_AREAS, frame, on_folders
 
 
@@ -90,6 +91,20 @@ def test_unusable_changes_are_quarantined(spark, odd_dir, output):
     )
 
 
+def test_the_report_after_the_feeds_sees_changes_and_corrections(spark, odd_dir):
+    updates = brute_force.table(odd_dir, "area_updates")
+    updates.sort(key=lambda row: (row["updated_at"], row["update_id"]))
+    corrections = {row["pub_key"]: row["area"] for row in updates}
+    areas = Counter(
+        corrections.get(paper["pub_key"], brute_force.area_of(paper["kind"], paper["venue"]))
+        for paper in run_sql(statement(queries.merge_paper_changes), odd_dir).to_pylist()
+        if paper["kind"] == "inproceedings"
+    )
+    report = queries.report_after_feeds(spark, odd_dir)
+    found = report.where("question = 'papers_per_area'").drop("question")
+    assert_rows(found, [(area or "", float(n_papers)) for area, n_papers in areas.items()])
+
+
 def test_relabelling_stores_every_paper_with_only_its_new_label(spark, odd_dir, output):
     data = Catalog(spark, odd_dir)
     queries.relabel_revised_areas(spark, odd_dir, output.folder.path)
