@@ -15,12 +15,15 @@ from colophon.operators.pairs import list_pairs
 from colophon.operators.papers import authorship
 from colophon.sources.scratch import discard, materialize, materialize_and_measure
 
+# A model looks this many horizons into the past.
+HORIZONS_OF_HISTORY = 3
+
 
 def collaboration_renewal(
     papers: DataFrame, cutoff: int = CUTOFF, horizon: int = HORIZON
 ) -> DataFrame:
     """For each recent pair of co-authors, the probability that they write together again."""
-    lists = _lists(papers, cutoff + horizon)
+    lists = _lists(papers, cutoff, horizon)
     pairs = _track_records(list_pairs(lists), ["a", "b"], cutoff, horizon)
     authors = materialize(_track_records(_credits(lists), ["author"], cutoff, horizon))
     for end in "ab":
@@ -49,7 +52,7 @@ def author_output_forecast(
     papers: DataFrame, cutoff: int = CUTOFF, horizon: int = HORIZON
 ) -> DataFrame:
     """For each recently active author, the number of papers expected in the coming years."""
-    credits = _credits(_lists(papers, cutoff + horizon))
+    credits = _credits(_lists(papers, cutoff, horizon))
     authors = materialize(_track_records(credits, ["author"], cutoff, horizon))
     features = [
         F.log1p("n_recent"),
@@ -65,8 +68,9 @@ def author_output_forecast(
     )
 
 
-def _lists(papers: DataFrame, last_year: int) -> DataFrame:
-    known = papers.where(F.col("year") <= last_year)
+def _lists(papers: DataFrame, cutoff: int, horizon: int) -> DataFrame:
+    first_year = cutoff - (HORIZONS_OF_HISTORY + 1) * horizon + 1
+    known = papers.where(F.col("year").between(first_year, cutoff + horizon))
     return known.select("year", "authors", F.size("authors").alias("team"))
 
 
@@ -80,7 +84,7 @@ def _track_records(events: DataFrame, keys: list[str], cutoff: int, horizon: int
     recent = age.between(0, horizon - 1)
     return (
         events.withColumn("as_of", F.explode(F.lit([cutoff - horizon, cutoff])))
-        .where(age.between(-horizon, 3 * horizon - 1))
+        .where(age.between(-horizon, HORIZONS_OF_HISTORY * horizon - 1))
         .groupBy(*keys, "as_of")
         .agg(
             F.count_if(age < 0).alias("n_next"),

@@ -24,21 +24,24 @@ _STARTS_WITH_INITIAL = r"^\s*\p{L}\p{M}*\.\s*\p{L}"
 _INITIAL_AND_SURNAME = r"(?s)^\s*(\p{L})[^,]*[\s.](\p{L}[^\s.,]*)[\s\d]*(?:,.*)?$"
 
 
-def author_disambiguation(papers: DataFrame, min_papers: int = 3) -> DataFrame:
+def author_disambiguation(
+    papers: DataFrame, min_papers: int = 4, min_share: float = 0.2
+) -> DataFrame:
     """The ``person_id`` and usual ``person_name`` of each author of each paper.
 
     A mention's *clues* are its co-authors and its venue. Three rules apply in turn:
 
     1. Names that differ only in case, accents, spaces and punctuation are one name.
     2. A mention with an initial takes the one full name that fits it and has its clues most often.
-    3. The mentions of a name fall into groups that are connected by clues. Each group of at least
-       ``min_papers`` papers is a person. Smaller ones prove nothing and join the largest.
+    3. The mentions of a name fall into groups that are connected by clues. A group is a person if
+       it has ``min_papers`` papers and ``min_share`` of the size of the name's largest group.
+       Smaller ones prove nothing and join the largest.
 
     A person's id is the folded name and the kind and key of their group's first paper.
     """
     mentions = materialize(_mentions(papers))
     mentions = materialize(_expand_initials(mentions))
-    people = materialize(_separate_namesakes(mentions, min_papers))
+    people = materialize(_separate_namesakes(mentions, min_papers, min_share))
     usual_names = (
         people.groupBy("person_id", "author")
         .count()
@@ -99,10 +102,11 @@ def _expand_initials(mentions: DataFrame) -> DataFrame:
     )
 
 
-def _separate_namesakes(mentions: DataFrame, min_papers: int) -> DataFrame:
+def _separate_namesakes(mentions: DataFrame, min_papers: int, min_share: float) -> DataFrame:
     anchored = mentions.withColumn("a", F.array_min("clues"))
     edges = anchored.select("name", "a", F.explode("clues").alias("b")).distinct()
     circles = connected_components(edges, ["name"]).toDF("name", "a", "circle")
+    # The struct makes the mentions without clues a group like any other, though an empty one.
     grouped = materialize(
         anchored.join(circles, ["name", "a"], "left").select(
             *MENTION, "name", F.struct("circle").alias("group")
@@ -114,10 +118,10 @@ def _separate_namesakes(mentions: DataFrame, min_papers: int) -> DataFrame:
             F.min(F.concat_ws("|", "name", *PAPER_KEY)).alias("own_id"),
         )
     )
-    largest = groups.groupBy("name").agg(most_frequent("own_id", "n_papers").alias("main_id"))
-    established = groups.where(F.col("n_papers") >= min_papers)
-    return (
-        look_up(grouped, largest, "name")
-        .join(established, ["name", "group"], "left")
-        .select(*MENTION, F.coalesce("own_id", "main_id").alias("person_id"))
+    largest = groups.groupBy("name").agg(
+        most_frequent("own_id", "n_papers").alias("main_id"), F.max("n_papers").alias("n_main")
     )
+    stands_alone = F.col("n_papers") >= F.greatest(F.lit(min_papers), min_share * F.col("n_main"))
+    person_id = F.when(stands_alone, F.col("own_id")).otherwise(F.col("main_id"))
+    people = look_up(groups, largest, "name").select("name", "group", person_id.alias("person_id"))
+    return look_up(grouped, people, ["name", "group"]).select(*MENTION, "person_id")

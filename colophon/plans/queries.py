@@ -75,8 +75,7 @@ def collection_append(
 ) -> DataFrame:
     """Append the delivery to copies of both paper tables, refusing keys that exist already."""
     data, output = tables.open_catalogs(spark, data_dir, output_dir)
-    incoming = accepted(loading.validate_delivery(data.read("dump_records"), output))
-    return upkeep.append_papers(incoming, data, output)
+    return upkeep.append_delivery(data.read("dump_records"), data, output)
 
 
 def assign_area(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

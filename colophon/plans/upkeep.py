@@ -10,6 +10,7 @@ from colophon.operators.labels import assign_area, assign_area_by_kind
 from colophon.operators.papers import authorship, dated, interpret, of_kind, stack, unstack
 from colophon.schema import KINDS, PAPER_FIELDS, PAPER_KEY, QUARANTINE, TABLE_OF, TABLES
 from colophon.sources.catalog import Catalog
+from colophon.sources.dump_records import accepted, check_delivery, quarantined
 from colophon.sources.scratch import materialize, materialize_and_count
 from colophon.sources.tables import with_stored_labels, write_papers
 
@@ -41,6 +42,14 @@ def append_papers(incoming: DataFrame, source: Catalog, output: Catalog) -> Data
     return stack(*after).fillna({"origin": "stored"})
 
 
+def append_delivery(records: DataFrame, source: Catalog, output: Catalog) -> DataFrame:
+    """Append the sound records of a delivery as ``append_papers`` does, and quarantine the rest."""
+    checked = check_delivery(records)
+    papers = append_papers(accepted(checked), source, output)
+    output.write(QUARANTINE, quarantined(checked))
+    return papers
+
+
 def merge_release(
     stored: DataFrame, incoming: DataFrame, venue_areas: DataFrame, output: Catalog
 ) -> DataFrame:

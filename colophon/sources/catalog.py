@@ -71,7 +71,7 @@ class Catalog:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add files to the current version of a written table, without rewriting what it holds."""
-        rows.write.mode("append").parquet(self._location(name).path)
+        self._location(name).add_files(rows)
 
     def _location(self, name: str) -> Folder:
         versions = (self.folder / name).numbers("version")

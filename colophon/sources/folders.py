@@ -1,8 +1,10 @@
 """Folders on any file system that Spark can reach."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,18 +31,33 @@ class Folder:
         found = self.file_system.globStatus((self / f"{label}=*").hadoop_path) or []
         return sorted(int(status.getPath().getName().partition("=")[2]) for status in found)
 
-    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Write ``rows`` as a new Parquet sub-folder that appears whole or not at all.
+    def publish(self, name: str, rows: DataFrame) -> None:
+        """Write ``rows`` as a new Parquet sub-folder that appears whole or not at all."""
+        target = self / name
+        with self._pending(rows) as pending:
+            if target.exists():
+                raise FileExistsError(f"{target.path} was written by another job")
+            self._rename(pending.hadoop_path, target)
+
+    def add_files(self, rows: DataFrame) -> None:
+        """Write ``rows`` as further Parquet files of this folder, each whole or not at all.
 
-        The files go to a hidden folder, which is renamed once they are all written.
+        Spark's append mode would also bring in whatever a killed append had left uncommitted.
         """
-        target, pending = self / name, self / f"_pending-{uuid4().hex}"
+        with self._pending(rows) as pending:
+            for status in self.file_system.globStatus((pending / "*.parquet").hadoop_path):
+                self._rename(status.getPath(), self / status.getPath().getName())
+
+    @contextmanager
+    def _pending(self, rows: DataFrame) -> Iterator["Folder"]:
+        """The rows in a new sub-folder that readers ignore. What is left of it is removed after."""
+        pending = self / f"_pending-{uuid4().hex}"
         try:
-            rows.write.partitionBy(*partition_by).parquet(pending.path)
-            if target.exists():
-                raise FileExistsError(f"{target.path} was written by another job")
-            if not self.file_system.rename(pending.hadoop_path, target.hadoop_path):
-                raise OSError(f"could not rename {pending.path} to {target.path}")
-        except BaseException:
+            rows.write.parquet(pending.path)
+            yield pending
+        finally:
             self.file_system.delete(pending.hadoop_path, True)
-            raise
+
+    def _rename(self, source: JavaObject, target: "Folder") -> None:
+        if not self.file_system.rename(source, target.hadoop_path):
+            raise OSError(f"could not rename {source} to {target.path}")

@@ -212,6 +212,27 @@ def test_spellings_are_joined_and_namesakes_separated(spark, tmp_path):
     assert all(name == truth[person][0][0] for person, _, name in pairs)
 
 
+def test_planted_namesakes_are_found_and_other_authors_stay_whole(spark, medium_dir, tmp_path):
+    papers = brute_force.papers(medium_dir)
+    counts = Counter(name for paper in papers for name in paper.authors)
+    regulars = sorted(name for name, n_papers in counts.items() if n_papers >= 6)
+    random.Random(4).shuffle(regulars)
+    alias, untouched = dict(zip(regulars[:100], regulars[100:200])), regulars[200:]
+    rows = [
+        (str(number), None, [alias.get(name, name) for name in paper.authors], paper.venue, None)
+        for number, paper in enumerate(papers)
+    ]
+    found = queries.author_disambiguation(spark, write_tables(tmp_path, articles=rows))
+    person_ids = {(key, author): person_id for _, key, author, person_id, _ in rows_of(found)}
+    ids_of = defaultdict(Counter)
+    for number, paper in enumerate(papers):
+        for name in paper.authors:
+            ids_of[name][person_ids[str(number), alias.get(name, name)]] += 1
+    usual_id = {name: brute_force.commonest(ids) for name, ids in ids_of.items()}
+    assert np.mean([usual_id[a] != usual_id[b] for a, b in alias.items()]) >= 0.4
+    assert np.mean([len(ids_of[name]) > 1 for name in untouched]) <= 0.03
+
+
 @on_folders("odd", "empty")
 def test_every_credit_gets_exactly_one_person(spark, data_dir):
     found = queries.author_disambiguation(spark, data_dir).dropna()

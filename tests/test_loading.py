@@ -61,6 +61,14 @@ def test_a_record_cannot_declare_its_own_entities(spark):
     assert parse_records(frame(spark, "record_xml string", [(xml,)])).first().status == "malformed"
 
 
+def test_namespaces_mean_nothing_and_invalid_text_is_malformed(spark):
+    # The second record is damaged on purpose: its byte is no UTF-8.
+    texts = [b'<article xmlns="urn:x" key="a"><y:note/></article>', b'<article key="\xff"/>']
+    records = frame(spark, "raw binary", [(text,) for text in texts])
+    parsed = parse_records(records, F.col("raw").cast("string"))
+    assert_rows(parsed.select("status", "kind"), [("ok", "article"), ("malformed", None)])
+
+
 @on_folders("small", "odd", "empty")
 def test_every_record_is_checked_and_bad_ones_keep_their_text(spark, data_dir, output):
     records = brute_force.delivery(data_dir)

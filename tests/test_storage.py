@@ -35,6 +35,15 @@ def test_what_a_killed_writer_left_is_neither_read_nor_removed(spark, output):
     assert leftover.exists()
 
 
+def test_an_append_does_not_pick_up_what_a_killed_one_left(spark, output):
+    output.write("numbers", spark.range(1))
+    table = Path(output.folder.path) / "numbers" / "version=1"
+    spark.range(100, 105).write.parquet(str(table / "_temporary" / "0" / "task_0"))
+    output.append("numbers", spark.range(1, 3))
+    assert_rows(output.read("numbers"), [(0,), (1,), (2,)])
+    assert not list(table.glob("_pending*"))
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_discarded(spark):
     with scratch.temporarily(spark.range(3)) as stored:
         path = Path(urlparse(stored.inputFiles()[0]).path)
