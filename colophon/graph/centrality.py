@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from colophon.graph.network import CoauthorGraph, coauthor_graph, weighted_sum
 from colophon.operators.joins import broadcast_if_few
+from colophon.session import task_count
 from colophon.sources.scratch import (
     discard,
     materialize,
@@ -113,7 +114,8 @@ def _estimates(histograms: DataFrame, **counts: str) -> DataFrame:
     from_the_top = "OVER (PARTITION BY id ORDER BY level DESC)"
     options = [f"least(level, sum({n}) {from_the_top}) AS {name}" for name, n in counts.items()]
     return (
-        histograms.selectExpr("id", "n", *options)
+        histograms.repartition(task_count(histograms.sparkSession), "id")
+        .selectExpr("id", "n", *options)
         .groupBy("id")
         .agg(F.expr("sum(n) AS degree"), *[F.expr(f"max({name}) AS {name}") for name in counts])
     )

@@ -6,8 +6,13 @@ from pyspark.sql import functions as F
 from colophon.functions.chance import uniform
 from colophon.graph.components import follow_merges, name_groups
 from colophon.graph.network import CoauthorGraph, coauthor_graph, weighted_sum
-from colophon.operators.joins import look_up
-from colophon.sources.scratch import discard, materialize, materialize_and_measure
+from colophon.operators.joins import broadcast_if_few, look_up
+from colophon.sources.scratch import (
+    discard,
+    materialize,
+    materialize_and_count,
+    materialize_and_measure,
+)
 
 
 def research_communities(papers: DataFrame, sweeps: int = 4, min_gain: float = 0.05) -> DataFrame:
@@ -59,11 +64,11 @@ def _move_nodes(edges: DataFrame, total: float, sweeps: int) -> tuple[DataFrame,
     the same is done again with half as many moves.
     """
     nodes = edges.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"))
-    nodes = materialize(nodes.withColumn("community", F.col("node")))
+    nodes, n_nodes = materialize_and_count(nodes.withColumn("community", F.col("node")))
     history, boldness = [], 1.0
     for sweep in range(sweeps):
         wishes, metrics = materialize_and_measure(
-            _wishes(edges, nodes, total),
+            _wishes(edges, nodes, n_nodes, total),
             modularity=F.sum(F.col("modularity").cast("decimal(28, 18)")),
             n_wishes=F.count_if(F.col("wish") != F.col("community")),
         )
@@ -82,13 +87,15 @@ def _move_nodes(edges: DataFrame, total: float, sweeps: int) -> tuple[DataFrame,
     return final.selectExpr("node", "community AS component"), history[0], max(history)
 
 
-def _wishes(edges: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
+def _wishes(edges: DataFrame, nodes: DataFrame, n_nodes: int, total: float) -> DataFrame:
     """Each node's community, its part of the modularity, and where it would gain most."""
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = look_up(nodes, volumes, "community")
+    options = look_up(nodes, volumes, "community").selectExpr(
+        "node AS b", "community AS option", "volume"
+    )
     pulls = (
         edges.union(nodes.selectExpr("node", "node", "0"))
-        .join(placed.selectExpr("node AS b", "community AS option", "volume"), "b")
+        .join(broadcast_if_few(options, n_nodes), "b")
         .groupBy(F.col("a").alias("node"), "option", "volume")
         .agg(F.sum("weight").alias("weight"), F.expr("sum(if(a = b, 0, weight)) AS pull"))
         .join(nodes, "node")

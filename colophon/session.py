@@ -31,9 +31,8 @@ def build_session(
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work whose size Spark cannot tell from its input bytes."""
-    return max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(spark.sparkContext.defaultParallelism, int(chosen or 0))
 
 
 def one_row(spark: SparkSession) -> DataFrame:

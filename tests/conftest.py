@@ -1,4 +1,6 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -16,7 +18,9 @@ def spark() -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-Xms3g -XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.buffer.pageSize": "1m",
             # The smallest tables stay within this budget; all others get factored.
             PAIR_BUDGET_SETTING: "5000",
@@ -60,3 +64,31 @@ def data_dir(request) -> str:
 @pytest.fixture
 def output(spark, tmp_path) -> Catalog:
     return Catalog(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def outcomes(request) -> dict[str, Future]:
+    """Run a module's ``on_folders`` tests side by side, since one small job leaves most cores idle.
+
+    A test that needs a fixture besides the session and its folder runs alone, as usual.
+    """
+    futures = {}
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        for test in request.session.items:
+            arguments = dict(test.callspec.params) if hasattr(test, "callspec") else {}
+            fixtures = signature(test.function).parameters.keys() - arguments.keys()
+            if test.module is request.module and "data_dir" in arguments and fixtures == {"spark"}:
+                arguments["data_dir"] = request.getfixturevalue(f"{arguments['data_dir']}_dir")
+                arguments["spark"] = request.getfixturevalue("spark")
+                futures[test.nodeid] = pool.submit(test.function, **arguments)
+    return futures
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Report the outcome of a test that has already run side by side with others."""
+    outcome = pyfuncitem.funcargs.get("outcomes", {}).get(pyfuncitem.nodeid)
+    if outcome is None:
+        return None
+    outcome.result()
+    return True

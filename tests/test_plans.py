@@ -19,8 +19,11 @@ AS_IF_LARGE = {
 }
 
 
-def scanned_columns(plan: str) -> set[str]:
-    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"FileScan parquet \[(.*?)\]", plan))))
+def scanned_columns(plan: str, data_dir: str) -> set[str]:
+    """The columns that a plan reads from the tables of a folder."""
+    scans = re.findall(rf"FileScan parquet \[(.*?)\].*{re.escape(data_dir)}", plan)
+    assert scans
+    return set(re.findall(r"(\w+)#", " ".join(scans)))
 
 
 @pytest.mark.parametrize(
@@ -34,8 +37,9 @@ def scanned_columns(plan: str) -> set[str]:
     ],
 )
 def test_questions_read_only_their_columns_and_stay_in_the_jvm(spark, small_dir, query, columns):
-    plan = executed_plan(query(spark, small_dir))
-    assert scanned_columns(plan) == columns
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        plan = executed_plan(query(spark, small_dir))
+    assert scanned_columns(plan, small_dir) == columns
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
