@@ -13,10 +13,10 @@ from colophon.schema import AREA_VENUES, ARTICLE, INPROCEEDINGS, KINDS, PAPER_KE
 from colophon.sources.catalog import Catalog
 from colophon.sources.dump_records import parse_records
 from colophon.sources.tables import (
-    labelled_by_venue,
     read_corpus,
     read_labelled_corpus,
     read_papers,
+    with_current_labels,
 )
 
 _BUILT_IN_VENUES = [venue for venues in AREA_VENUES.values() for venue in venues]
@@ -62,14 +62,14 @@ def recent_papers(spark: SparkSession, data_dir: str, since: int = 2000) -> Data
 
 def papers_in_area(spark: SparkSession, data_dir: str, area: str = "Database") -> DataFrame:
     """The conference papers of one area."""
-    return labelled_by_venue(Catalog(spark, data_dir)).where(F.col("area") == area)
+    return with_current_labels(Catalog(spark, data_dir)).where(F.col("area") == area)
 
 
 def papers_not_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conference papers that are not UNKNOWN after hand corrections; cleared labels pass."""
     data = Catalog(spark, data_dir)
     return (
-        correct_areas(labelled_by_venue(data), data.read("area_updates"))
+        correct_areas(with_current_labels(data), data.read("area_updates"))
         .where(fields.differs(F.col("area"), UNKNOWN))
         .select("pub_key", "booktitle", "area")
     )

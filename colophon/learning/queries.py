@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colophon.learning import forecasts, people, suggestions, titles
+from colophon.learning import forecasts, people, suggestions, titles, topics
 from colophon.sources.tables import read_corpus, read_labelled_corpus
 
 
@@ -18,7 +18,7 @@ def venue_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics in all titles, and the share of each in every decade."""
-    return titles.title_topics(read_corpus(spark, data_dir))
+    return topics.title_topics(read_corpus(spark, data_dir))
 
 
 def collaboration_renewal(spark: SparkSession, data_dir: str) -> DataFrame:

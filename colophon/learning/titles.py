@@ -1,12 +1,11 @@
-"""What can be learned from the words of titles: areas, groups of venues, and topics."""
+"""What can be learned from the words of titles: areas, and groups of venues."""
 
-import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA, KMeans
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.text import word_set
@@ -119,66 +118,3 @@ def _dense_vector(entries: Column, size: int) -> Column:
 
     padded = F.concat(F.flatten(F.transform(entries, with_gap)), F.array_repeat(F.lit(0.0), size))
     return array_to_vector(F.slice(padded, 1, size))
-
-
-def title_topics(
-    papers: DataFrame, k: int = 12, n_words: int = 8, max_word_share: float = 0.1
-) -> DataFrame:
-    """Find ``k`` topics in all titles by latent Dirichlet allocation, and follow them over time.
-
-    Each title counts for its strongest topic. There is one row per topic and decade (null for
-    undated papers) with the topic's ``top_words``, its ``n_papers`` and its ``share`` of the
-    decade. Words in only one title, or in more than ``max_word_share`` of them, carry no topic.
-    """
-    titles, n_titles = materialize_and_count(
-        papers.select("decade", word_set(F.col("title")).alias("words")).hint("rebalance")
-    )
-    vectorizer = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=1 << 16,
-        minDF=2,
-        maxDF=max(max_word_share * n_titles, 2),
-    ).fit(titles)
-    vocabulary = vectorizer.vocabulary
-    if not vocabulary:
-        schema = "topic_no int, top_words string, decade int, n_papers bigint, share double"
-        return papers.sparkSession.createDataFrame([], schema)
-
-    vectors = vectorizer.transform(titles)
-    # A title is short and mostly about one thing, hence the low concentration.
-    model = LDA(
-        k=k,
-        seed=1,
-        subsamplingRate=min(max(0.1, 5000 / n_titles), 1.0),
-        learningOffset=1.0,
-        docConcentration=[0.05],
-        optimizeDocConcentration=False,
-    ).fit(vectors)
-    top_words = _top_words(model.topicsMatrix().toArray().T, vocabulary, n_words)
-    mixture, strongest = F.col("mixture"), F.array_max("mixture")
-    n_papers = F.col("count").alias("n_papers")
-    return (
-        model.transform(vectors)
-        .select("decade", vector_to_array(F.col("topicDistribution")).alias("mixture"))
-        .groupBy(
-            "decade",
-            (F.array_position(mixture, strongest) - 1).cast("int").alias("topic_no"),
-        )
-        .agg(F.count_if(strongest > 0).alias("count"))
-        .where(F.col("count") > 0)
-        .select(
-            "topic_no",
-            F.lit(top_words)[F.col("topic_no")].alias("top_words"),
-            "decade",
-            n_papers,
-            (F.col("count") / F.sum("count").over(Window.partitionBy("decade"))).alias("share"),
-        )
-    )
-
-
-def _top_words(weights: np.ndarray, vocabulary: list[str], n_words: int) -> list[str]:
-    """For each topic's row of word weights, the words that are common in it and rare elsewhere."""
-    in_topic = weights / weights.sum(axis=1, keepdims=True)
-    telling = in_topic * np.log(in_topic / in_topic.mean(axis=0))
-    return [" ".join(vocabulary[word] for word in (-row).argsort()[:n_words]) for row in telling]

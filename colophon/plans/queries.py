@@ -87,7 +87,7 @@ def assign_area(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def keyed_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the hand corrections in ``area_updates`` to the labelled table, and store it."""
     data, output = tables.open_catalogs(spark, data_dir, output_dir)
-    corrected = labels.correct_areas(tables.labelled_by_venue(data), data.read("area_updates"))
+    corrected = labels.correct_areas(tables.with_current_labels(data), data.read("area_updates"))
     return output.write("inproceedings", corrected)
 
 

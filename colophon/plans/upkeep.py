@@ -12,7 +12,7 @@ from colophon.schema import KINDS, PAPER_FIELDS, PAPER_KEY, QUARANTINE, TABLE_OF
 from colophon.sources.catalog import Catalog
 from colophon.sources.dump_records import accepted, check_delivery, quarantined
 from colophon.sources.scratch import materialize, materialize_and_count
-from colophon.sources.tables import with_stored_labels, write_papers
+from colophon.sources.tables import has_stored_labels, venue_list, with_stored_labels, write_papers
 
 REFUSED = "refused"
 COLLABORATOR_COUNTS = "collaborator_counts"
@@ -26,6 +26,7 @@ def append_papers(incoming: DataFrame, source: Catalog, output: Catalog) -> Data
     A table that ``output`` lacks starts as a copy from ``source``. All keys are checked before any
     paper is written, and a paper whose table has its key already goes to ``refused`` instead. So an
     append that was cut short can simply be run again. ``origin`` tells old papers from new ones.
+    Papers that join a labelled table are labelled too.
     """
     tables = TABLE_OF.values()
     before = [(output if output.has_written(table) else source).read(table) for table in tables]
@@ -34,6 +35,8 @@ def append_papers(incoming: DataFrame, source: Catalog, output: Catalog) -> Data
 
     output.write(REFUSED, checked.where(F.col("reason").isNotNull()))
     new_papers = checked.where(F.col("reason").isNull()).drop("reason")
+    if has_stored_labels(output):
+        new_papers = assign_area_by_kind(new_papers, venue_list(source))
     for kind, table in TABLE_OF.items():
         if not output.has_written(table):
             output.write(table, source.read(table).withColumn("origin", F.lit("stored")))

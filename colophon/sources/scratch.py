@@ -7,6 +7,7 @@ size, so that it is broadcast only while it really is small.
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -19,6 +20,7 @@ from colophon.sources.folders import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _written: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_in_scope: ContextVar[list[Folder]] = ContextVar("scratch_folders")
 
 
 def shared_path(spark: SparkSession) -> str:
@@ -45,6 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder.file_system.deleteOnExit(folder.hadoop_path)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     _written[stored] = folder
+    _in_scope.get([]).append(folder)
     return stored
 
 
@@ -70,9 +73,7 @@ def read_together(tables: list[DataFrame]) -> DataFrame:
 def discard(*tables: DataFrame) -> None:
     """Free the files of tables that ``materialize`` returned. They must not be read again."""
     for table in tables:
-        folder = _written.pop(table)
-        folder.file_system.cancelDeleteOnExit(folder.hadoop_path)
-        folder.file_system.delete(folder.hadoop_path, True)
+        _remove(_written.pop(table))
 
 
 @contextmanager
@@ -83,3 +84,24 @@ def temporarily(rows: DataFrame) -> Iterator[DataFrame]:
         yield stored
     finally:
         discard(stored)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free all scratch tables of a ``with`` block at its end, as a long-lived session should.
+
+    Results are read from scratch tables, so store or collect them inside the block.
+    """
+    folders = []
+    token = _in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _in_scope.reset(token)
+        for folder in folders:
+            _remove(folder)
+
+
+def _remove(folder: Folder) -> None:
+    folder.file_system.cancelDeleteOnExit(folder.hadoop_path)
+    folder.file_system.delete(folder.hadoop_path, True)

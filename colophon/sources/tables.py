@@ -28,6 +28,8 @@ def labelled_by_venue(catalog: Catalog) -> DataFrame:
 
 
 def has_stored_labels(catalog: Catalog) -> bool:
+    if not catalog.has_written("inproceedings"):
+        return False
     return "area" in catalog.read_whole("inproceedings").columns
 
 
@@ -38,6 +40,13 @@ def with_stored_labels(catalog: Catalog) -> DataFrame:
     return catalog.read("inproceedings", LABELLED_INPROCEEDINGS)
 
 
+def with_current_labels(catalog: Catalog) -> DataFrame:
+    """The conference table with its stored labels if it has any, else labelled by venue."""
+    if has_stored_labels(catalog):
+        return catalog.read("inproceedings", LABELLED_INPROCEEDINGS)
+    return labelled_by_venue(catalog)
+
+
 def read_papers(catalog: Catalog) -> DataFrame:
     """Both paper tables, stacked."""
     return stack(catalog.read("articles"), catalog.read("inproceedings"))
@@ -55,6 +64,6 @@ def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_labelled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus of a folder of tables, with areas from its venue list."""
+    """The corpus of a folder of tables, with stored areas or else those of its venue list."""
     catalog = Catalog(spark, data_dir)
-    return corpus(catalog.read("articles"), labelled_by_venue(catalog))
+    return corpus(catalog.read("articles"), with_current_labels(catalog))

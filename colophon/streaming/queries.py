@@ -6,7 +6,7 @@ again with the same output folder, it works through only the files that have arr
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colophon.sources.tables import labelled_by_venue, open_catalogs, read_corpus, venue_list
+from colophon.sources.tables import open_catalogs, read_corpus, venue_list, with_current_labels
 from colophon.streaming.monitors import CorrectionsAfterChange, DailyChanges, NewCoauthors
 from colophon.streaming.tallies import AreaDecadeCounts, TopAuthors
 from colophon.streaming.upserts import AreaCorrector, ChangeApplier, RecordLoader
@@ -34,7 +34,7 @@ def stream_keyed_update(
     """Apply the corrections of ``area_updates`` to the conference papers as they arrive."""
     data, output = open_catalogs(spark, data_dir, output_dir)
     updates = data.read_stream("area_updates")
-    return AreaCorrector(updates, labelled_by_venue(data), output).catch_up()
+    return AreaCorrector(updates, with_current_labels(data), output).catch_up()
 
 
 def stream_area_decade_counts(

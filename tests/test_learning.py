@@ -8,7 +8,7 @@ from math import inf
 import numpy as np
 import pytest
 
-from colophon.learning import forecasts, queries, titles
+from colophon.learning import forecasts, queries, topics
 from colophon.sources.tables import read_corpus
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
@@ -101,7 +101,7 @@ def test_topics_follow_a_planted_change_of_subject(spark, tmp_path):
     papers = [(f"p{n}", title(about), [], "J", year) for n, (about, year) in enumerate(subjects)]
     papers += [("blank", None, [], "J", "1995"), ("rare", "Unheard", [], "J", None)]
     corpus = read_corpus(spark, write_tables(tmp_path, articles=papers))
-    rows = rows_of(titles.title_topics(corpus, k=2, max_word_share=0.5))
+    rows = rows_of(topics.title_topics(corpus, k=2, max_word_share=0.5))
     assert all(len({word[:3] for word in row[1].split()}) == 1 for row in rows)
     assert_rows(
         [(words[:3], decade, share) for _, words, decade, _, share in rows],

@@ -52,6 +52,16 @@ def test_scratch_tables_lie_in_the_shared_folder_until_discarded(spark):
     assert not path.parent.exists()
 
 
+def test_a_scope_frees_its_own_scratch_tables_only(spark):
+    outside = scratch.materialize(spark.range(2))
+    with scratch.scratch_scope():
+        inside = scratch.materialize(outside)
+        path = Path(urlparse(inside.inputFiles()[0]).path)
+        scratch.discard(scratch.materialize(inside))
+    assert not path.parent.exists()
+    assert outside.count() == 2
+
+
 def test_only_scratch_tables_can_be_discarded(spark, output):
     with pytest.raises(KeyError):
         scratch.discard(output.write("numbers", spark.range(1)))

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 
+from colophon.analyses.queries import papers_per_area
 from colophon.analyses.questions import collaborators_per_author_decade
 from colophon.operators.history import labels_at
 from colophon.operators.keyed import set_by_key
@@ -16,7 +17,7 @@ from colophon.sources.catalog import Catalog
 from colophon.statements import statement
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
-from tests.samples import NEW_YEAR, VENUE_AREAS, frame, on_folders
+from tests.samples import NEW_YEAR, VENUE_AREAS, frame, on_folders, write_tables
 
 
 def test_update_sets_nulls_and_inserts_nothing(spark):
@@ -60,6 +61,18 @@ def test_append_refuses_existing_keys_and_adds_nothing_twice(spark, data_dir, ou
         assert_rows(output.read("refused").select("kind", "pub_key"), refused)
 
 
+def test_jobs_in_place_build_on_each_others_labels(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        inproceedings=[("a", None, [], "VLDB", None), ("b", None, [], "VLDB", None)],
+        area_updates=[(1, "b", "Systems", NEW_YEAR)],
+        dump_records=[(1, '<inproceedings key="c"><booktitle>STOC</booktitle></inproceedings>')],
+    )
+    queries.keyed_update(spark, folder, folder)
+    queries.collection_append(spark, folder, folder)
+    assert_rows(papers_per_area(spark, folder), [("Database", 1), ("Systems", 1), ("Theory", 1)])
+
+
 @on_folders("small", "odd", "empty")
 def test_a_release_is_upserted_and_relabelled(spark, data_dir):
     stored = brute_force.stored_papers(data_dir)
