@@ -101,6 +101,7 @@ def _settled_histograms(graph: CoauthorGraph) -> DataFrame:
         touched = read_together(parts).join(broadcast_if_few(latest, n_changes), "id", "left_semi")
         taken_back = latest.selectExpr("id", "level", "0", "-n")
         histograms = touched.selectExpr("*", "n AS n_before").union(taken_back)
+        # An author who had heard nothing before had told their co-authors their degree.
         n_news = 2 * n_changes
         news = (
             _estimates(histograms, now="n", before="n_before")

@@ -15,7 +15,7 @@ from colophon.sources.scratch import (
 )
 
 
-def research_communities(papers: DataFrame, sweeps: int = 4, min_gain: float = 0.05) -> DataFrame:
+def research_communities(papers: DataFrame, sweeps: int = 5, min_gain: float = 0.05) -> DataFrame:
     """Divide all authors into communities of high modularity, the same way in every run.
 
     On each level, nodes move between neighbouring communities for a few ``sweeps``, and then the
@@ -57,7 +57,7 @@ def _first_level(graph: CoauthorGraph) -> tuple[DataFrame, DataFrame]:
 
 
 def _move_nodes(edges: DataFrame, total: float, sweeps: int) -> tuple[DataFrame, float, float]:
-    """Group the nodes of one level; also return the modularity before and the best one measured.
+    """The best measured grouping of one level's nodes, and the modularity before and after.
 
     All nodes move at once. So that two do not just swap places, a node always follows its wish for
     a larger community but only every other time that for a smaller one. A sweep that does harm all
@@ -83,8 +83,7 @@ def _move_nodes(edges: DataFrame, total: float, sweeps: int) -> tuple[DataFrame,
         nodes = best.select("node", "degree", community.alias("community"))
         if metrics["n_wishes"] == 0:
             break
-    final = nodes if boldness == 1 else best
-    return final.selectExpr("node", "community AS component"), history[0], max(history)
+    return best.selectExpr("node", "community AS component"), history[0], max(history)
 
 
 def _wishes(edges: DataFrame, nodes: DataFrame, n_nodes: int, total: float) -> DataFrame:

@@ -133,6 +133,7 @@ def _number_authors(papers: DataFrame) -> tuple[DataFrame, int]:
     names = names.withColumn("row", F.monotonically_increasing_id())
     names, n_authors = materialize_and_count(names)
     names = names.withColumn("part", F.shiftright("row", _ROW_BITS))
+    # This window sees one row per partition.
     n_before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
     offsets = names.groupBy("part").count().select("part", n_before.alias("offset"))
     rank = F.col("offset") + F.col("row") % (1 << _ROW_BITS)

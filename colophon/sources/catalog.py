@@ -12,6 +12,9 @@ from colophon.sources.scratch import new_path
 # Bounds a micro-batch, and with it the rows that one key can bring to a stateful operator.
 BYTES_PER_BATCH = 8 << 30
 
+# Left alone, Spark skips a file that arrives with a timestamp a week older than the newest one.
+ANY_AGE = "36500d"
+
 
 class Catalog:
     """The tables in one folder, read with their declared schemas.
@@ -55,6 +58,7 @@ class Catalog:
         return (
             self.spark.readStream.schema(TABLES[name])
             .option("maxBytesPerTrigger", bytes_per_batch)
+            .option("maxFileAge", ANY_AGE)
             .parquet(f"{self.folder.path}/{{{name}.parquet}}")
         )
 

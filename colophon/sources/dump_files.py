@@ -1,9 +1,9 @@
 """XML dump files on disk: read them with many tasks for each file, and write them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from colophon.schema import VENUE_OF
+from colophon.schema import PAPER_FIELDS, VENUE_OF
 from colophon.sources.dump_blocks import LATIN_1
 
 BLOCK_BYTES = 64 << 10
@@ -12,6 +12,8 @@ BLOCK_BYTES = 64 << 10
 # line breaks.
 _SEPARATOR = "</title>"
 
+_NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
+
 
 def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
     """The files at a path or pattern as rows of ``file_id``, ``byte_offset`` and ``payload``.
@@ -20,6 +22,7 @@ def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
     but are not exact positions. Compressed files work too, though gzip allows only one task a file.
     """
     listing = spark.read.format("binaryFile").load(str(path)).select("_metadata.file_path")
+    # This window sees one row per file, and none of their content.
     file_ids = listing.withColumn(
         "file_id", F.row_number().over(Window.orderBy("file_path")).cast("long")
     )
@@ -50,6 +53,11 @@ def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def fits_in_xml() -> Column:
+    """Whether a stacked paper is free of the characters that XML has no way to write."""
+    return ~F.concat_ws("", "pub_key", *PAPER_FIELDS).rlike(_NOT_IN_XML)
+
+
 def write_dump_files(papers: DataFrame, path: str) -> None:
     """Write stacked papers as UTF-8 files, in a new sub-folder of ``path`` for each kind."""
     for kind, venue in VENUE_OF.items():

@@ -130,7 +130,22 @@ def test_betweenness_finds_the_only_bridge_of_a_fragmented_graph(spark, tmp_path
     check_betweenness(spark, write_teams(tmp_path, islands + [["x", "y"], ["y", "z"]]))
 
 
-@on_folders("medium", "odd")
+@pytest.fixture(scope="module")
+def hub_dir(small_dir, tmp_path_factory):
+    """One author is on every third paper."""
+    teams = [paper.authors for paper in brute_force.papers(small_dir)]
+    teams = [team + ["Hub"] * (number % 3 == 0) for number, team in enumerate(teams)]
+    return write_teams(tmp_path_factory.mktemp("hub"), teams)
+
+
+@pytest.fixture(scope="module")
+def ring_dir(tmp_path_factory):
+    """Every author has the same two choices, so that nothing but the tie-breaks decides."""
+    teams = [[f"{n:03}", f"{(n + 1) % 300:03}"] for n in range(300)]
+    return write_teams(tmp_path_factory.mktemp("ring"), teams)
+
+
+@on_folders("small", "medium", "odd", "hub", "ring")
 def test_communities_come_close_to_sequential_louvain(spark, data_dir):
     graph = graph_of(data_dir)
     rows = rows_of(queries.research_communities(spark, data_dir))

@@ -138,13 +138,20 @@ def test_utf_8_characters_may_lie_across_blocks(spark, tmp_path, output):
 def test_an_exported_dump_loads_back_exactly(spark, tmp_path, output):
     articles = [('k"<\t\n😀', "a\r\nb ]]> </title> &uuml; <article>", [" ř ", "", " "], "J", " ")]
     papers = [("bare", None, [], None, None), ("unclean", "", ["Ann", "Ann"], "VLDB", "2000")]
+    papers.append(("bell", None, ["Ann\a"], None, None))
     data_dir = write_tables(tmp_path, articles=articles, inproceedings=papers)
     counts = queries.export_dump(spark, data_dir, output.folder.path)
-    assert_rows(counts, [("article", 1, 1), ("inproceedings", 2, 1)])
+    assert_rows(counts, [("article", 1, 1), ("inproceedings", 3, 1)])
+    assert_rows(output.read("quarantine").select("pub_key"), [("bell",)])
 
     blocks = read_dump_files(spark, f"{output.folder.path}/dump/article")
-    loading.load_dump(blocks, output, LoadOptions(encoding="UTF-8"))
-    assert_rows(output.read("articles"), articles)
+    reloaded = Catalog(spark, str(tmp_path / "reloaded"))
+    loading.load_dump(blocks, reloaded, LoadOptions(encoding="UTF-8"))
+    assert_rows(reloaded.read("articles"), articles)
+
+
+def test_empty_tables_export_to_nothing(spark, empty_dir):
+    assert queries.export_dump(spark, empty_dir).isEmpty()
 
 
 def test_a_long_run_of_other_elements_is_never_gathered(spark):

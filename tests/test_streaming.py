@@ -1,5 +1,6 @@
 """Streams give the same result however their feeds are batched, ordered and interrupted."""
 
+import os
 import random
 from datetime import timedelta
 from pathlib import Path
@@ -166,6 +167,15 @@ def test_a_week_is_168_hours_even_when_the_clocks_change(spark, feeds):
     assert_rows(matches.select("update_id"), [(1,), (2,)])
 
 
+def test_a_file_with_an_old_timestamp_is_still_read(spark, feeds, output):
+    query = queries.stream_apply_changes
+    feeds.deliver(0, 1)
+    query(spark, feeds.path, output.folder.path)
+    feeds.deliver(2)
+    os.utime(feeds.folder / "paper_changes.parquet" / "2.parquet", (1e9, 1e9))
+    assert_matches_sql(query(spark, feeds.path, output.folder.path), statement(query), feeds.path)
+
+
 def test_a_ledger_compacts_and_ignores_replays(spark, output):
     def total(rows):
         return rows.agg(F.sum("id").alias("id"))
