@@ -26,7 +26,7 @@ def collaborator_suggestions(
 
     An introduction is worth the author's tie to a co-author times the stranger's share of that
     co-author's ties. Ties fade with age, and long author lists introduce nobody. Open places go to
-    the most active strangers.
+    the strangers with most credit. Authors share a paper's credit, so consortia do not lead.
     """
     age = cutoff - F.col("year").cast("long")
     # Whole numbers add up the same in any order, and the oldest paper still weighs 1.
@@ -35,9 +35,9 @@ def collaborator_suggestions(
     weight = F.sum("weight").alias("weight")
     ties = find_ties(history, using=["weight"], facts=[weight], always_factor=True).settled()
     authors = materialize(
-        authorship(history, "weight", "year")
+        authorship(history, F.expr("weight div size(authors) AS credit"), "year")
         .groupBy("author")
-        .agg(weight, F.bool_or(age < horizon).alias("active"))
+        .agg(F.sum("credit").alias("credit"), F.bool_or(age < horizon).alias("active"))
     )
     active = authors.where("active").selectExpr("author AS subject")
 
@@ -45,7 +45,7 @@ def collaborator_suggestions(
     totals = partners.groupBy("a").agg(F.sum("weight").alias("total"))
     introductions = look_up(partners, totals, "a").selectExpr("a", "b", "weight / total")
     # No author has the empty name. Negative scores put this list behind every introduction.
-    everyone = authors.selectExpr("'' AS list", "author AS item", "-1 / weight AS score")
+    everyone = authors.selectExpr("'' AS list", "author AS item", "-1 / (1 + credit) AS score")
     interests = active.selectExpr("subject", "'' AS list", "1 AS strength").union(
         active.join(partners.selectExpr("a AS subject", "b", "weight"), "subject")
     )

@@ -93,6 +93,7 @@ def refresh_collaborator_counts(
     The counts of the stacked papers are stored first if ``output`` has none. If the feed touches at
     most the share ``small_feed`` of the papers, only their authors are recounted, in their decades.
     Beyond that, those authors are on so many other papers that a full recount is cheaper.
+    The feed must hold every change that ``stored`` lacks, those of earlier refreshes included.
     """
     counts = output.write_once(
         COLLABORATOR_COUNTS, lambda: collaborators_per_author_decade(interpret(stored))
