@@ -3,26 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colophon.functions.text import folded_name
 from colophon.graph.components import connected_components
+from colophon.learning.mentions import MENTION, find_mentions
 from colophon.operators.joins import look_up
-from colophon.operators.papers import authorship, with_venue
 from colophon.operators.ranking import most_frequent
-from colophon.operators.ties import LONG_LIST
 from colophon.schema import PAPER_KEY
 from colophon.sources.scratch import materialize
 
-# A name on a paper.
-MENTION = [*PAPER_KEY, "author"]
-
-# A venue with more than this share of all papers is too broad to tell people apart.
-BROAD_VENUE = 0.02
-
-_STARTS_WITH_INITIAL = r"^\s*\p{L}\p{M}*\.\s*\p{L}"
-
-# The first letter and the last word, ahead of any suffix such as ", Jr." or a number.
-_INITIAL_AND_SURNAME = r"(?s)^\s*(\p{L})[^,]*[\s.](\p{L}[^\s.,]*)[\s\d]*(?:,.*)?$"
-
 
 def author_disambiguation(
     papers: DataFrame, min_papers: int = 4, min_share: float = 0.2
@@ -39,8 +26,7 @@ def author_disambiguation(
 
     A person's id is the folded name and the kind and key of their group's first paper.
     """
-    mentions = materialize(_mentions(papers))
-    mentions = materialize(_expand_initials(mentions))
+    mentions = materialize(_expand_initials(find_mentions(papers)))
     people = materialize(_separate_namesakes(mentions, min_papers, min_share))
     usual_names = (
         people.groupBy("person_id", "author")
@@ -51,41 +37,12 @@ def author_disambiguation(
     return look_up(people, usual_names, "person_id").select(*MENTION, "person_id", "person_name")
 
 
-def _mentions(papers: DataFrame) -> DataFrame:
-    """Each mention's folded ``name``, its ``short_name``, and hashes of its ``clues``."""
-    author = F.col("author")
-    spellings = authorship(papers).distinct().select(
-        author,
-        F.coalesce(F.nullif(folded_name(author), F.lit("")), author).alias("name"),
-        folded_name(F.regexp_replace(author, _INITIAL_AND_SURNAME, "$1$2")).alias("short_name"),
-        author.rlike(_STARTS_WITH_INITIAL).alias("abbreviated"),
-    )
-    broad_venues = (
-        with_venue(papers)
-        .groupBy("venue")
-        .agg(F.count("*").alias("n_at_broad_venue"))
-        .where(F.col("n_at_broad_venue") > BROAD_VENUE * papers.count())
-    )
-    venue_clue = F.when(
-        F.col("venue").isNotNull() & F.col("n_at_broad_venue").isNull(), F.xxhash64("kind", "venue")
-    )
-    # Sharing a very long author list says little about who somebody is.
-    team = F.when(F.size("authors") <= LONG_LIST, F.col("authors")).otherwise(F.array())
-    team_clues = F.transform(team, lambda name: F.xxhash64(name))
-    clued = papers.join(materialize(broad_venues), "venue", "left").withColumn(
-        "clues", F.array_compact(F.array_append(team_clues, venue_clue))
-    )
-    return (
-        authorship(clued, *PAPER_KEY, "clues")
-        .withColumn("clues", F.array_remove("clues", F.xxhash64(author)))
-        .join(materialize(spellings), "author")
-    )
-
-
 def _expand_initials(mentions: DataFrame) -> DataFrame:
     clues = mentions.withColumn("clue", F.explode("clues"))
     short = clues.where("abbreviated").drop("name")
-    full = clues.where("NOT abbreviated").groupBy("short_name", "clue", "name").count()
+    wanted = mentions.where("abbreviated").select("short_name").distinct()
+    fitting = look_up(clues.where("NOT abbreviated"), wanted, "short_name", "left_semi")
+    full = fitting.groupBy("short_name", "clue", "name").count()
     matches = (
         look_up(short, full, ["short_name", "clue"])
         .groupBy(*MENTION, "name")
@@ -102,16 +59,27 @@ def _expand_initials(mentions: DataFrame) -> DataFrame:
     )
 
 
-def _separate_namesakes(mentions: DataFrame, min_papers: int, min_share: float) -> DataFrame:
-    anchored = mentions.withColumn("a", F.array_min("clues"))
-    edges = anchored.select("name", "a", F.explode("clues").alias("b")).distinct()
-    circles = connected_components(edges, ["name"]).toDF("name", "a", "circle")
-    # The struct makes the mentions without clues a group like any other, though an empty one.
-    grouped = materialize(
-        anchored.join(circles, ["name", "a"], "left").select(
-            *MENTION, "name", F.struct("circle").alias("group")
-        )
+def _group_by_clues(mentions: DataFrame) -> DataFrame:
+    """The ``group`` of each mention: those of its name to which a chain of shared clues leads.
+
+    A mention is represented by its smallest clue, and only a clue that several of those share
+    makes edges. That leaves a small fraction of the clues to the search for components.
+    """
+    anchor = F.when(F.size("clues") > 0, F.xxhash64("name", F.array_min("clues")))
+    anchored = mentions.withColumn("a", anchor)
+    clues = anchored.withColumn("clue", F.explode("clues")).select(
+        "a", F.xxhash64("name", "clue").alias("clue")
     )
+    shared = clues.groupBy("clue").agg(F.min("a").alias("b"), F.max("a").alias("last"))
+    edges = look_up(clues, shared.where("b != last"), "clue").where("a != b").select("a", "b")
+    circles = connected_components(edges.distinct()).toDF("a", "circle")
+    # The struct makes the mentions without clues a group like any other, though an empty one.
+    group = F.struct(F.coalesce("circle", "a").alias("circle"))
+    return look_up(anchored, circles, "a", "left").select(*MENTION, "name", group.alias("group"))
+
+
+def _separate_namesakes(mentions: DataFrame, min_papers: int, min_share: float) -> DataFrame:
+    grouped = materialize(_group_by_clues(mentions))
     groups = materialize(
         grouped.groupBy("name", "group").agg(
             F.count("group.circle").alias("n_papers"),

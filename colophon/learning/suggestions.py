@@ -9,7 +9,7 @@ from colophon.operators.joins import look_up
 from colophon.operators.pairs import both_ways
 from colophon.operators.papers import authorship, conference_papers, papers_per_author, with_venue
 from colophon.operators.ranking import most_frequent
-from colophon.operators.ties import find_ties
+from colophon.operators.ties import Ties, find_ties
 from colophon.sources.scratch import materialize, materialize_and_count
 
 # How much of a paper's weight is left a year later.
@@ -20,34 +20,49 @@ POPULARITY_PRIOR = 10
 
 
 def collaborator_suggestions(
-    papers: DataFrame, cutoff: int = CUTOFF, horizon: int = HORIZON, k: int = 5
+    papers: DataFrame,
+    cutoff: int = CUTOFF,
+    horizon: int = HORIZON,
+    k: int = 5,
+    min_share: float = 0.01,
 ) -> DataFrame:
     """Suggest to each recently active author the strangers who are best introduced to them.
 
-    An introduction is worth the author's tie to a co-author times the stranger's share of that
-    co-author's ties. Ties fade with age, and long author lists introduce nobody. Open places go to
-    the strangers with most credit. Authors share a paper's credit, so consortia do not lead.
+    Every shared paper adds to a tie, and fades with age. A co-author introduces whoever holds at
+    least ``min_share`` of their own ties, and the introduction is worth that share times the
+    author's tie to the co-author. Open places go to the strangers with most credit. Authors share
+    a paper's credit, so consortia do not lead.
     """
     age = cutoff - F.col("year").cast("long")
     # Whole numbers add up the same in any order, and the oldest paper still weighs 1.
     faded = F.floor(1000 * F.pow(YEARLY_FADING, age)) + 1
-    history = papers.where(age >= 0).withColumn("weight", faded)
+    history = papers.where(age >= 0).withColumns({"weight": faded, "team": F.size("authors")})
     weight = F.sum("weight").alias("weight")
-    ties = find_ties(history, using=["weight"], facts=[weight], always_factor=True).settled()
+    ties = find_ties(history, using=["weight"], facts=[weight], always_factor=True).stored()
     authors = materialize(
-        authorship(history, F.expr("weight div size(authors) AS credit"), "year")
+        authorship(history, "weight", "team", "year")
         .groupBy("author")
-        .agg(F.sum("credit").alias("credit"), F.bool_or(age < horizon).alias("active"))
+        .agg(
+            F.expr("sum(weight div team) AS credit"),
+            F.expr("sum(weight * (team - 1)) AS total"),
+            F.bool_or(age < horizon).alias("active"),
+        )
     )
     active = authors.where("active").selectExpr("author AS subject")
 
-    partners = both_ways(ties.listed)
-    totals = partners.groupBy("a").agg(F.sum("weight").alias("total"))
-    introductions = look_up(partners, totals, "a").selectExpr("a", "b", "weight / total")
-    # No author has the empty name. Negative scores put this list behind every introduction.
-    everyone = authors.selectExpr("'' AS list", "author AS item", "-1 / (1 + credit) AS score")
-    interests = active.selectExpr("subject", "'' AS list", "1 AS strength").union(
-        active.join(partners.selectExpr("a AS subject", "b", "weight"), "subject")
+    partners = both_ways(_whole_ties(ties))
+    introductions = materialize(_introductions(ties, partners, authors, min_share))
+    # Negative scores put the list for everyone behind every introduction.
+    offers = authors.select(_list_of(None), "author", -1 / (1 + F.col("credit"))).union(
+        introductions.select(_list_of("a"), "b", "share")
+    )
+    interests = partners.select("a", _list_of("b"), "weight")
+    if ties.factored:
+        crowd_list = _list_of("crowd", mark="#")
+        offers = offers.union(_to_crowds(ties, introductions).select(crowd_list, "b", "worth"))
+        interests = interests.union(ties.crowds.select("author", crowd_list, F.lit(1)))
+    interests = active.join(interests.toDF("subject", "list", "strength"), "subject").union(
+        active.select("subject", _list_of(None), F.lit(1))
     )
 
     def strangers(rows: DataFrame) -> DataFrame:
@@ -55,10 +70,67 @@ def collaborator_suggestions(
         pairs = rows.withColumns({"a": F.least(*ends), "b": F.greatest(*ends)})
         return ties.untied(pairs.where("a != b")).drop("a", "b")
 
-    suggestions = shortlist(interests, everyone.union(introductions), strangers, k)
+    suggestions = shortlist(interests, offers.toDF("list", "item", "score"), strangers, k)
     return suggestions.toDF("author", "place", "suggested_author")
 
 
+def _whole_ties(ties: Ties) -> DataFrame:
+    """The listed pairs, with the ``weight`` of all their papers, long lists included."""
+    listed = ties.listed.select("a", "b", "weight")
+    if not ties.factored:
+        return listed
+    in_blocks = ties.doubled.drop("weight").join(ties.blocks, ["crowd_a", "crowd_b"])
+    return listed.join(
+        in_blocks.selectExpr("a", "b", "weight AS block_weight"), ["a", "b"], "left"
+    ).selectExpr("a", "b", "weight + coalesce(block_weight, 0) AS weight")
+
+
+def _introductions(
+    ties: Ties, partners: DataFrame, authors: DataFrame, min_share: float
+) -> DataFrame:
+    """Every ``b`` who holds a ``share`` of at least ``min_share`` of the ties of ``a``.
+
+    A block is multiplied out only if it reaches that share for some member of its crowd, which
+    gives nobody more than ``1 / min_share`` partners.
+    """
+    totals = authors.where("total > 0").selectExpr("author AS a", "total")
+    share = F.col("weight") / F.col("total")
+    if ties.factored:
+        least_totals = (
+            ties.members("a")
+            .join(totals, "a")
+            .groupBy("crowd_a")
+            .agg(F.min("total").alias("total"))
+        )
+        close = look_up(ties.blocks, least_totals, "crowd_a").where(share >= min_share)
+        for end in "ab":
+            close = close.join(ties.members(end), f"crowd_{end}")
+        partners = partners.union(close.where("a != b").select(*partners.columns))
+    return (
+        partners.join(totals, "a")
+        .where(share >= min_share)
+        .groupBy("a", "b")
+        .agg(F.max(share).alias("share"))
+    )
+
+
+def _to_crowds(ties: Ties, introductions: DataFrame) -> DataFrame:
+    """The ``worth`` of each outsider ``b`` whom a ``crowd`` meets through its long lists."""
+    by_crowd = (
+        introductions.join(ties.members("a"), "a")
+        .groupBy(F.col("crowd_a").alias("via"), "b")
+        .agg(F.max("share").alias("share"))
+    )
+    # A crowd bears the name of a member, who is on the same long lists as all the others.
+    offered = (
+        ties.blocks.selectExpr("crowd_a AS a", "crowd_b AS via", "weight")
+        .join(by_crowd, "via")
+        .groupBy("a", "b")
+        .agg(F.expr("max(weight * share) AS worth"))
+    )
+    return ties.outside_blocks(offered).withColumnRenamed("a", "crowd")
+
+
 def venue_recommendations(papers: DataFrame, cutoff: int = CUTOFF, k: int = 5) -> DataFrame:
     """Recommend the new conferences that exchange most authors with an author's home conference.
 
@@ -95,6 +167,6 @@ def venue_recommendations(papers: DataFrame, cutoff: int = CUTOFF, k: int = 5) -
     ).toDF("author", "place", "booktitle")
 
 
-def _list_of(home: str | None) -> Column:
-    """The name of a home conference's list, or of the one for everyone. The two never clash."""
-    return F.lit("") if home is None else F.concat(F.lit("@"), home)
+def _list_of(owner: str | None, mark: str = "@") -> Column:
+    """The name of an owner's list, or of the one for everyone. Marks keep sorts of owner apart."""
+    return F.lit("") if owner is None else F.concat(F.lit(mark), owner)

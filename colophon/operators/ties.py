@@ -82,6 +82,12 @@ class Ties:
             return self.listed
         return self.listed.join(self.doubled, [*self.scope, "a", "b"], "left_anti")
 
+    def stored(self) -> "Ties":
+        """The same relation with its pairs stored for repeated use."""
+        listed = materialize(self.listed)
+        doubled = materialize(self.inside_blocks(listed)) if self.factored else None
+        return replace(self, listed=listed, doubled=doubled)
+
     def settled(self) -> "Ties":
         """The same relation with only the loose pairs listed, and those stored for repeated use."""
         return replace(self, listed=materialize(self.loose()), doubled=None)

@@ -2,17 +2,17 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, islice
-from math import inf
+from itertools import combinations, islice, permutations
+from math import floor, inf
 
 import numpy as np
 import pytest
 
-from colophon.learning import forecasts, queries, topics
+from colophon.learning import forecasts, people, queries, topics
 from colophon.sources.tables import read_corpus
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
-from tests.samples import on_folders, write_tables, write_teams
+from tests.samples import long_teams, on_folders, write_tables, write_teams
 
 
 def periods(data_dir):
@@ -158,6 +158,31 @@ def test_collaborator_suggestions(spark, data_dir):
     assert len(lists) < 1000 or found >= 2 * baseline
 
 
+@on_folders("small", "odd")
+def test_suggestions_are_the_best_introductions_over_lists_of_any_length(spark, data_dir):
+    history, recent, _ = periods(data_dir)
+    ties, credit = defaultdict(Counter), Counter()
+    for paper in history:
+        weight = floor(1000 * 0.8 ** (2015 - paper.year)) + 1
+        credit.update({name: weight // len(paper.authors) for name in paper.authors})
+        for a, b in permutations(paper.authors, 2):
+            ties[a][b] += weight
+    totals = {name: partners.total() for name, partners in ties.items()}
+
+    def best_strangers(author):
+        worth = {name: -1 / (1 + own) for name, own in credit.items()}
+        for via, strength in ties[author].items():
+            for name, weight in ties[via].items():
+                if weight / totals[via] >= 0.01:
+                    worth[name] = max(worth[name], strength * (weight / totals[via]))
+        strangers = worth.keys() - ties[author].keys() - {author}
+        return sorted(strangers, key=lambda name: (-worth[name], name))[:5]
+
+    active = {name for paper in recent for name in paper.authors}
+    found = shortlists(queries.collaborator_suggestions(spark, data_dir))
+    assert found == {name: best_strangers(name) for name in active}
+
+
 @on_folders("medium", "odd", "empty")
 def test_venue_recommendations(spark, data_dir):
     def venues(papers):
@@ -233,6 +258,34 @@ def test_planted_namesakes_are_found_and_other_authors_stay_whole(spark, medium_
     assert np.mean([len(ids_of[name]) > 1 for name in untouched]) <= 0.03
 
 
+@pytest.fixture(scope="module")
+def consortia_dir(tmp_path_factory):
+    """Overlapping long lists, and two that have nothing but one made-up name in common."""
+    teams = long_teams(random.Random(3)) + [["Namesake", "East 7"], ["Namesake", "Outsider"]]
+    teams += [["Namesake"] + [f"{side} {n}" for n in range(50)] for side in ("East", "West")]
+    return write_teams(tmp_path_factory.mktemp("consortia"), teams)
+
+
+@on_folders("consortia")
+def test_a_shared_coauthor_joins_two_mentions_on_lists_of_any_length(spark, data_dir):
+    teams = {paper.pub_key: set(paper.authors) for paper in brute_force.papers(data_dir)}
+    graph = {
+        (key, name): {
+            (other_key, name): 1
+            for other_key, other in teams.items()
+            if name in other and len(team & other) > 1
+        }
+        for key, team in teams.items()
+        for name in team
+    }
+    found = people.author_disambiguation(read_corpus(spark, data_dir), min_papers=1, min_share=0)
+    persons = defaultdict(set)
+    for _, key, author, person_id, _ in rows_of(found):
+        persons[person_id].add((key, author))
+    expected = brute_force.components(graph)
+    assert set(map(frozenset, persons.values())) == set(map(frozenset, expected))
+
+
 @on_folders("odd", "empty")
 def test_every_credit_gets_exactly_one_person(spark, data_dir):
     found = queries.author_disambiguation(spark, data_dir).dropna()
