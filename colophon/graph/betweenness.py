@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from colophon.functions.chance import uniform
 from colophon.graph.components import coauthor_components
 from colophon.graph.network import CoauthorGraph, coauthor_graph, weighted_sum
-from colophon.operators.joins import broadcast_if_few
+from colophon.operators.joins import broadcast_if_few, is_few
 from colophon.operators.sequences import scan
 from colophon.sources.scratch import (
     materialize,
@@ -93,12 +93,29 @@ def _shortest_paths(
     A trial's state is the two latest layers of each side, by ``age``. An author there has the
     number of shortest paths from that side's end, and one of them as ``path``. Where the two sides
     meet, the row has no side and its paths run from end to end.
+
+    A trial's last layer is by far its largest, and only the meeting points in it matter. So a
+    costly step first probes for those, and advances only the trials that have none.
     """
-    start = ends.selectExpr("*", "0 AS age", "1D AS n_paths", "array(id) AS path")
-    state, n_rows = materialize_and_count(start.join(degrees, "id"))
-    states, n_ends = [state], n_rows
-    while n_rows:
-        state, n_rows = materialize_and_count(_search_further(graph, degrees, state, n_ends))
+
+    def store(rows: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        return materialize_and_measure(
+            rows.join(degrees, "id"),
+            n_rows=F.count("*"),
+            n_links=F.expr("sum(if(age = 0, degree, 0))"),
+        )
+
+    state, size = store(ends.selectExpr("*", "0 AS age", "1D AS n_paths", "array(id) AS path"))
+    states, n_ends = [state], size["n_rows"]
+    while size["n_rows"]:
+        searching = state.join(broadcast_if_few(_turns(state), n_ends), "trial")
+        if not is_few(size["n_links"]):
+            waiting = searching.where("side != turn AND age = 0").select("trial", "id")
+            probed = _advance(graph, searching, broadcast_if_few(waiting, size["n_rows"]))
+            met, _ = store(probed.where("side IS NULL"))
+            states.append(met)
+            searching = searching.join(met, "trial", "left_anti")
+        state, size = store(_advance(graph, searching))
         states.append(state)
     return materialize_and_count(
         read_together(states)
@@ -108,25 +125,30 @@ def _shortest_paths(
     )
 
 
-def _search_further(
-    graph: CoauthorGraph, degrees: DataFrame, state: DataFrame, n_ends: int
-) -> DataFrame:
-    """In every trial whose sides have neither met nor run dry, advance the cheaper side."""
-    turns = (
+def _turns(state: DataFrame) -> DataFrame:
+    """For every trial whose sides have neither met nor run dry, the cheaper side as ``turn``."""
+    return (
         state.where("age = 0")
         .groupBy("trial")
         .agg(
             F.expr("int(sum(degree) FILTER (WHERE side = 0) > sum(degree * side)) AS turn"),
             F.expr("min(side) < max(side) AND count(side) = count(*) AS searching"),
         )
+        .where("searching")
     )
-    state = state.join(broadcast_if_few(turns.where("searching"), n_ends), "trial")
+
+
+def _advance(
+    graph: CoauthorGraph, state: DataFrame, listeners: DataFrame | None = None
+) -> DataFrame:
+    """Give the side whose turn it is another layer, or only that layer's ``listeners``."""
     arrivals = graph.gather(
         state.where("side = turn AND age = 0").withColumn("lot", _lot()),
         weighted_sum("n_paths"),
         F.expr("min_by(path, lot) AS path"),
         F.expr("min(lot) AS lot"),
         by=["trial", "side"],
+        listeners=listeners,
     )
     known = state.withColumn("age", F.expr("age + int(side = turn)"))
     outcome = """
@@ -143,5 +165,4 @@ def _search_further(
         .selectExpr("trial", "id", outcome)
         .select("trial", "id", "outcome.*")
         .where("age < 2")
-        .join(degrees, "id")
     )

@@ -48,6 +48,7 @@ class CoauthorGraph:
         by: Sequence[str] = (),
         at_most: int | None = None,
         bulky: bool = False,
+        listeners: DataFrame | None = None,
     ) -> DataFrame:
         """For each author ``id``, aggregate the rows that their co-authors have in ``values``.
 
@@ -55,7 +56,8 @@ class CoauthorGraph:
         results. Sums must be weighted, as ``weighted_sum`` does it; other aggregates may include
         the author's own row. ``at_most`` bounds the number of rows in ``values``, if they are
         narrow, so that they can be broadcast while they are few. ``bulky`` values are much larger
-        in memory than in their files, and are never broadcast.
+        in memory than in their files, and are never broadcast. ``listeners`` names the only groups
+        that are wanted, by ``id`` and any of the ``by`` columns.
         """
         senders, address = values.withColumnRenamed("id", "peer"), ["peer"]
         if self.crowds is not None:
@@ -66,7 +68,10 @@ class CoauthorGraph:
             senders = senders.join(self.hubs, "peer", "left").withColumn("lane", every_lane)
             address.append("lane")
         senders = senders.hint("merge") if bulky else broadcast_if_few(senders, at_most)
-        return self.links.join(senders, address).groupBy("id", *by).agg(*aggregates)
+        heard = self.links.join(senders, address)
+        if listeners is not None:
+            heard = heard.join(listeners, listeners.columns, "left_semi")
+        return heard.groupBy("id", *by).agg(*aggregates)
 
     def degrees(self, weight: str = "n_links") -> DataFrame:
         """The ``degree`` of every author with a link: the total weight of their links."""

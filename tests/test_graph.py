@@ -6,7 +6,7 @@ from math import inf
 import numpy as np
 import pytest
 
-from colophon.graph import network, queries
+from colophon.graph import betweenness, network, queries
 from colophon.operators import joins
 from colophon.sources.tables import read_corpus
 from tests import brute_force
@@ -118,6 +118,12 @@ def test_betweenness(spark, data_dir):
     check_betweenness(spark, data_dir)
 
 
+def test_probing_for_meetings_changes_no_estimate(spark, odd_dir, monkeypatch):
+    unprobed = rows_of(queries.bridge_authors(spark, odd_dir))
+    monkeypatch.setattr(betweenness, "is_few", lambda n_links: False)
+    assert_rows(queries.bridge_authors(spark, odd_dir), unprobed)
+
+
 def test_betweenness_weighs_routes_by_their_number_of_paths(spark, tmp_path):
     teams = [[end, f"many {n}"] for n in range(4) for end in ("start", "gate")]
     teams += [["start", "lone"], ["lone", "door"], ["gate", "goal"], ["door", "goal"]]
