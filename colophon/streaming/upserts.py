@@ -1,4 +1,8 @@
-"""Streams that keep tables of papers current."""
+"""Streams that keep tables of papers current.
+
+A stream stores only what each micro-batch changes. Its ``snapshot`` writes the tables out whole,
+in the form that the analyses and the batch jobs read.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +15,7 @@ from colophon.schema import PAPER_FIELDS, PAPER_KEY, QUARANTINE, TABLE_OF
 from colophon.sources.catalog import Catalog
 from colophon.sources.dump_records import accepted, parse_records, quarantined
 from colophon.sources.scratch import temporarily
+from colophon.sources.tables import write_papers
 from colophon.streaming.job import StreamJob
 from colophon.streaming.ledger import Ledger
 
@@ -40,6 +45,10 @@ class RecordLoader(StreamJob):
     def result(self) -> DataFrame:
         return stack(*[table.read() for table in self.tables.values()]).drop("record_no")
 
+    def snapshot(self, catalog: Catalog) -> DataFrame:
+        """Store the papers loaded so far as new versions of a catalog's two paper tables."""
+        return write_papers(catalog, self.result())
+
     def _papers(self, parsed: DataFrame, kind: str) -> DataFrame:
         return unstack(assign_area_by_kind(accepted(parsed, "record_no"), self.venue_areas), kind)
 
@@ -52,14 +61,24 @@ class ChangeApplier(StreamJob):
     """Keep a labelled table of the current papers from a feed of puts and deletes.
 
     A deleted paper leaves a tombstone, so that an older change that comes late cannot revive it.
+    The table starts empty, or with the stacked papers ``stored``, which any change replaces.
     """
 
-    def __init__(self, changes: DataFrame, venue_areas: DataFrame, output: Catalog):
+    def __init__(
+        self,
+        changes: DataFrame,
+        venue_areas: DataFrame,
+        output: Catalog,
+        stored: DataFrame | None = None,
+    ):
         super().__init__(output)
         self.changes = changes
         self.venue_areas = venue_areas
         self.quarantine = Ledger(output, QUARANTINE, keyed.unusable_changes(changes).schema)
         self.papers = Ledger(output, "papers", self._versions(changes).schema, keyed.latest_changes)
+        if stored is not None:
+            labelled = assign_area_by_kind(stored, venue_areas)
+            self.papers.open_with(labelled.withColumn("deleted", F.lit(False)))
 
     def writer(self) -> DataStreamWriter:
         return self.changes.writeStream.foreachBatch(self.store)
@@ -72,6 +91,10 @@ class ChangeApplier(StreamJob):
         living = self.papers.read().where(~F.col("deleted"))
         return living.select(*PAPER_KEY, *PAPER_FIELDS, "area", "change_id")
 
+    def snapshot(self, catalog: Catalog) -> DataFrame:
+        """Store the current papers as new versions of a catalog's two paper tables."""
+        return write_papers(catalog, self.result().drop("change_id"))
+
     def _versions(self, changes: DataFrame) -> DataFrame:
         return assign_area_by_kind(keyed.clean_changes(changes), self.venue_areas)
 
@@ -112,3 +135,7 @@ class AreaCorrector(StreamJob):
         return counts.join(current, "pub_key").select(
             "pub_key", "assigned_area", "area", "updated_at", "n_updates"
         )
+
+    def snapshot(self, catalog: Catalog) -> DataFrame:
+        """Store all conference papers with their current labels as a catalog's next version."""
+        return catalog.write("inproceedings", self.papers.read().select(*self.labelled.columns))

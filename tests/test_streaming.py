@@ -11,15 +11,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from colophon.operators.labels import correct_areas
+from colophon.plans.queries import merge_paper_changes
 from colophon.schema import TABLES
 from colophon.sources.catalog import Catalog
 from colophon.sources.folders import Folder
-from colophon.sources.tables import labelled_by_venue
+from colophon.sources.tables import labelled_by_venue, read_papers, with_stored_labels
 from colophon.statements import statement
 from colophon.streaming import queries
 from colophon.streaming.ledger import Ledger
 from colophon.streaming.monitors import CorrectionsAfterChange, DailyChanges
-from colophon.streaming.upserts import AreaCorrector, RecordLoader
+from colophon.streaming.upserts import AreaCorrector, ChangeApplier, RecordLoader
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows, rows_of, settings
 from tests.samples import NEW_YEAR, arrow_table, odd_tables
@@ -123,6 +124,8 @@ def test_the_lowest_record_wins_whenever_it_arrives(spark, feeds, output):
         job.quarantine.read().select("record_no", "reason"),
         [(r.place, r.status) for r in records if r.status in ("malformed", "missing_key")],
     )
+    job.snapshot(output)
+    assert_rows(read_papers(output), rows_of(job.result().drop("area")))
 
 
 def test_streamed_corrections_leave_the_table_of_the_batch_job(spark, odd_dir, output):
@@ -131,6 +134,20 @@ def test_streamed_corrections_leave_the_table_of_the_batch_job(spark, odd_dir, o
     job.catch_up()
     expected = correct_areas(labelled_by_venue(data), data.read("area_updates")).drop("updated")
     assert_rows(job.papers.read().select(*expected.columns), rows_of(expected))
+    job.snapshot(output)
+    assert_rows(with_stored_labels(output), rows_of(expected))
+
+
+def test_changes_streamed_onto_stored_papers_leave_the_tables_of_a_merge(spark, feeds, output):
+    data = Catalog(spark, feeds.path)
+    changes, venues = data.read_stream("paper_changes"), data.read("venue_areas")
+    for parts in [(0,), (1, 2)]:
+        feeds.deliver(*parts)
+        job = ChangeApplier(changes, venues, output, stored=read_papers(data))
+        job.catch_up()
+        job.snapshot(output)
+    assert_matches_sql(read_papers(output), statement(merge_paper_changes), feeds.path)
+    assert_rows(with_stored_labels(output), rows_of(labelled_by_venue(output)))
 
 
 @pytest.mark.parametrize("matching", [False, True])
