@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Thread
 from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -19,6 +20,9 @@ from colophon.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# How long to wait for the metrics of a write that has finished.
+METRICS_WAIT_SECONDS = 10
+
 _written: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 _in_scope: ContextVar[list[Folder]] = ContextVar("scratch_folders")
 
@@ -52,10 +56,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``, and evaluate the named aggregates during the same pass."""
-    observation = Observation()
+    """Like ``materialize``, and evaluate the named aggregates during the same pass.
+
+    Spark delivers them through an event queue that drops events under load. So that a job never
+    hangs on that, metrics that fail to arrive are computed from the stored table.
+    """
+    observation, observed = Observation(), {}
     aggregates = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(rows.observe(observation, *aggregates)), observation.get
+    stored = materialize(rows.observe(observation, *aggregates))
+    waiting = Thread(target=lambda: observed.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(METRICS_WAIT_SECONDS)
+    return stored, observed or stored.agg(*aggregates).first().asDict()
 
 
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -1,6 +1,7 @@
 """Stored tables stay whole, and scratch tables stay in the shared folder."""
 
 from pathlib import Path
+from threading import Event
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
@@ -62,6 +63,13 @@ def test_a_scope_frees_its_own_scratch_tables_only(spark):
     assert outside.count() == 2
 
 
+def test_metrics_that_never_arrive_are_read_from_the_stored_table(spark, monkeypatch):
+    monkeypatch.setattr(scratch.Observation, "get", property(lambda observation: Event().wait()))
+    monkeypatch.setattr(scratch, "METRICS_WAIT_SECONDS", 0.1)
+    stored, n_rows = scratch.materialize_and_count(spark.range(3))
+    assert n_rows == stored.count() == 3
+
+
 def test_only_scratch_tables_can_be_discarded(spark, output):
     with pytest.raises(KeyError):
         scratch.discard(output.write("numbers", spark.range(1)))
