@@ -10,7 +10,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from colophon.schema import TABLES
 from colophon.sources.catalog import Catalog
 
 
@@ -50,11 +49,9 @@ def _plain_type(data_type: pa.DataType) -> str:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the tables of a folder as views."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 
