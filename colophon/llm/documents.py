@@ -28,11 +28,16 @@ def whole_text() -> Column:
 
 
 def words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """All matches of ``WORD``, without the cost of a regular expression."""
+    for character in WHITE_SPACE[1:]:
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def ascii_lower(text: Column) -> Column:
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    """A-Z lower-cased. For ASCII text the much faster ``lower`` does just that."""
+    translated = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
