@@ -156,12 +156,12 @@ def _similarities(texts: DataFrame, items: DataFrame, candidates: DataFrame, n:
     passage = F.slice("words", first + 1, F.col("n_words") + 2 * margin)
     shared = (
         texts.join(candidates, "doc")
-        .dropDuplicates(["doc"])
         .select("doc", "places", _words())
         .select("doc", "words", F.inline("places"))
         .select("doc", "item", "start", passage.alias("words"))
         .select("doc", "item", "start", _shingles(n))
         .join(weighted, ["item", "shingle"])
+        .distinct()
         .groupBy("doc", "item", "start")
         .agg(F.sum("weight").alias("shared"))
     )

@@ -16,7 +16,7 @@ def window_fingerprint(largest: int) -> Column:
 
     ``size`` is odd, and at most ``largest``. The 64 counters lie side by side in longs: sixteen to
     a long for up to 15 words, and then eight to a long. It is one expression without a loop, so
-    that Spark compiles it.
+    that Spark compiles it. It is never null either, or a join would compute it again to test that.
     """
     if largest > MAX_WINDOW:
         raise ValueError(f"a window has at most {MAX_WINDOW} words")
@@ -35,7 +35,7 @@ def window_fingerprint(largest: int) -> Column:
             for group in groups
         ]
         # With this head start, a counter reaches 64 exactly if it has more than half of the votes.
-        total = " + ".join([f"(63 - shiftright(size, 1)) * {_BYTE_ONES}L", *counts])
+        total = " + ".join([f"(63 - shiftright(coalesce(size, 0), 1)) * {_BYTE_ONES}L", *counts])
         return f"shiftleft(shiftrightunsigned({total}, 6) & {_BYTE_ONES}L, {bit})"
 
     return F.expr(" | ".join(majority(bit) for bit in range(8)))
