@@ -1,4 +1,5 @@
 import os
+from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from inspect import signature
 from pathlib import Path
@@ -30,19 +31,31 @@ def spark() -> SparkSession:
     return session
 
 
+def given_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return given_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return given_folder("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def dirty_dir(medium_dir) -> str:
+    """The sample tables with nulls and repeated rows, or the ordinary ones where those are absent."""
+    return given_folder("odd") if Path(given_folder("odd")).exists() else medium_dir
 
 
 @pytest.fixture(scope="session")
@@ -66,22 +79,38 @@ def output(spark, tmp_path) -> Catalog:
     return Catalog(spark, str(tmp_path / "output"))
 
 
+def can_run_beside_others(test: pytest.Function) -> bool:
+    """Whether a test uses Spark, and changes neither the session's settings nor anything global."""
+    return (
+        "spark" in test.fixturenames
+        and not {"monkeypatch", "capsys"} & set(test.fixturenames)
+        and not hasattr(test.function, "hypothesis")
+        and "settings" not in test.function.__code__.co_names
+    )
+
+
+def arguments_of(test: pytest.Function, request: pytest.FixtureRequest) -> dict:
+    folder = request.getfixturevalue("tmp_path_factory").mktemp("test")
+    output = Catalog(request.getfixturevalue("spark"), str(folder / "output"))
+    own = {"tmp_path": folder, "output": output}
+    own |= test.callspec.params if hasattr(test, "callspec") else {}
+    if "data_dir" in own:
+        own["data_dir"] = request.getfixturevalue(f"{own['data_dir']}_dir")
+    names = signature(test.function).parameters
+    return {name: own[name] if name in own else request.getfixturevalue(name) for name in names}
+
+
+def run_side_by_side(tests: Iterable[pytest.Function], request) -> dict[str, Future]:
+    calls = [(test, arguments_of(test, request)) for test in tests if can_run_beside_others(test)]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        return {test.nodeid: pool.submit(test.function, **arguments) for test, arguments in calls}
+
+
 @pytest.fixture(scope="module", autouse=True)
 def outcomes(request) -> dict[str, Future]:
-    """Run a module's ``on_folders`` tests side by side, since one small job leaves most cores idle.
-
-    A test that needs a fixture besides the session and its folder runs alone, as usual.
-    """
-    futures = {}
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        for test in request.session.items:
-            arguments = dict(test.callspec.params) if hasattr(test, "callspec") else {}
-            fixtures = signature(test.function).parameters.keys() - arguments.keys()
-            if test.module is request.module and "data_dir" in arguments and fixtures == {"spark"}:
-                arguments["data_dir"] = request.getfixturevalue(f"{arguments['data_dir']}_dir")
-                arguments["spark"] = request.getfixturevalue("spark")
-                futures[test.nodeid] = pool.submit(test.function, **arguments)
-    return futures
+    """Run a module's tests side by side, since one small job leaves most cores idle."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    return run_side_by_side(tests, request)
 
 
 @pytest.hookimpl(tryfirst=True)

@@ -10,7 +10,7 @@ from tests.samples import on_folders
 STATED = {name: query for name, query in all_queries().items() if has_statement(query)}
 
 
-@on_folders("small", "odd", "empty")
+@on_folders("small", "odd", "dirty", "empty")
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(spark, name, data_dir):
     query = STATED[name]
