@@ -1,19 +1,13 @@
-from concurrent.futures import Future, ThreadPoolExecutor
-from inspect import signature
+from concurrent.futures import Future
 from pathlib import Path
 
 import pytest
 
+from tests.conftest import run_side_by_side
+
 
 @pytest.fixture(scope="package", autouse=True)
 def outcomes(request) -> dict[str, Future]:
-    """Run this folder's Spark tests side by side, since one small job leaves most cores idle."""
-    futures = {}
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        for test in request.session.items:
-            if test.path.parent == Path(__file__).parent and "spark" in test.fixturenames:
-                arguments = dict(test.callspec.params) if hasattr(test, "callspec") else {}
-                for name in signature(test.function).parameters.keys() - arguments.keys():
-                    arguments[name] = request.getfixturevalue(name)
-                futures[test.nodeid] = pool.submit(test.function, **arguments)
-    return futures
+    """These modules are small, so the tests of all of them run side by side."""
+    tests = [test for test in request.session.items if test.path.parent == Path(__file__).parent]
+    return run_side_by_side(tests, request)
