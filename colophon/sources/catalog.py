@@ -20,7 +20,7 @@ class Catalog:
     """The tables in one folder, read with their declared schemas.
 
     A table that others supply lies in ``<name>.parquet``, as one file or a folder of files. A table
-    that a job writes lies in ``<name>/version=<n>``, and the highest version is the current one.
+    that a job writes lies in ``<name>/version=<n>``, and the highest committed version is current.
     Nothing is ever overwritten, so a job may replace the table that it reads, a failed write
     leaves the table as it was, and a DataFrame keeps seeing the version that it was opened on.
     Each table takes one writer at a time.
@@ -40,7 +40,7 @@ class Catalog:
 
     def has_written(self, name: str) -> bool:
         """Whether a job has stored a version of the table."""
-        return bool((self.folder / name).numbers("version"))
+        return bool((self.folder / name).numbers("version", committed=True))
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The current version of a table."""
@@ -64,9 +64,7 @@ class Catalog:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the table's next version, and return them as stored."""
-        table = self.folder / name
-        version = max(table.numbers("version"), default=0) + 1
-        table.publish(f"version={version}", rows)
+        (self.folder / name).publish(rows.write.parquet)
         return self.read(name, rows.schema)
 
     def write_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -78,5 +76,5 @@ class Catalog:
         self._location(name).add_files(rows)
 
     def _location(self, name: str) -> Folder:
-        versions = (self.folder / name).numbers("version")
+        versions = (self.folder / name).numbers("version", committed=True)
         return self.folder / (f"{name}/version={versions[-1]}" if versions else f"{name}.parquet")

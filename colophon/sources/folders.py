@@ -1,12 +1,20 @@
 """Folders on any file system that Spark can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# Most of Spark's committers write this file themselves, as their last act.
+COMMIT_MARKER = "_SUCCESS"
+
+
+def number_in(name: str) -> int:
+    """The number of a folder called ``label=<number>``."""
+    return int(name.partition("=")[2])
+
 
 class Folder:
     """A path on a Hadoop-compatible file system. It need not exist yet."""
@@ -26,18 +34,32 @@ class Folder:
     def create(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 
-    def numbers(self, label: str) -> list[int]:
+    def matching(self, pattern: str) -> list[list[str]]:
+        """The paths below this folder that fit a pattern, each as the list of its names."""
+        found = self.file_system.globStatus((self / pattern).hadoop_path) or []
+        depth = pattern.count("/") + 1
+        return [status.getPath().toString().split("/")[-depth:] for status in found]
+
+    def numbers(self, label: str, committed: bool = False) -> list[int]:
         """The numbers of the sub-folders called ``label=<number>``, in ascending order."""
-        found = self.file_system.globStatus((self / f"{label}=*").hadoop_path) or []
-        return sorted(int(status.getPath().getName().partition("=")[2]) for status in found)
+        found = self.matching(f"{label}=*/{COMMIT_MARKER}" if committed else f"{label}=*")
+        return sorted(number_in(names[0]) for names in found)
 
-    def publish(self, name: str, rows: DataFrame) -> None:
-        """Write ``rows`` as a new Parquet sub-folder that appears whole or not at all."""
-        target = self / name
-        with self._pending(rows) as pending:
-            if target.exists():
-                raise FileExistsError(f"{target.path} was written by another job")
-            self._rename(pending.hadoop_path, target)
+    def stamp(self) -> str:
+        """A file's path, length and time of modification."""
+        status = self.file_system.getFileStatus(self.hadoop_path)
+        return f"{self.path} {status.getLen()} {status.getModificationTime()}"
+
+    def publish(self, write: Callable[[str], None]) -> "Folder":
+        """Have ``write`` fill the next unused ``version=<n>``, and commit it with a marker.
+
+        No folder is renamed, which on an object store would copy it. What a failed write leaves
+        has no marker, so readers pass over it.
+        """
+        version = self / f"version={max(self.numbers('version'), default=0) + 1}"
+        write(version.path)
+        self.file_system.createNewFile((version / COMMIT_MARKER).hadoop_path)
+        return version
 
     def add_files(self, rows: DataFrame) -> None:
         """Write ``rows`` as further Parquet files of this folder, each whole or not at all.

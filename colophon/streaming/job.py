@@ -7,10 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from colophon.sources.catalog import Catalog
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 class StreamJob(ABC):
     """A job that resumes where it stopped when it is started again on the same output."""
@@ -27,23 +23,10 @@ class StreamJob(ABC):
         """What the stored tables say now."""
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Follow the feed at an interval such as ``"1 minute"``, or until it has nothing new.
-
-        Unless the session has chosen otherwise, state is kept off the heap in RocksDB, with one
-        store for each core. A checkpoint keeps both choices from its first start on.
-        """
-        spark = self.output.spark
+        """Follow the feed at an interval such as ``"1 minute"``, or until it has nothing new."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.writer().trigger(**trigger)
-        defaults = {_STATE_STORE: _ROCKSDB, _PARTITIONS: spark.sparkContext.defaultParallelism}
-        unchosen = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unchosen:
-            spark.conf.set(name, defaults[name])
-        try:
-            return writer.start(checkpointLocation=(self.output.folder / "checkpoint").path)
-        finally:
-            for name in unchosen:
-                spark.conf.unset(name)
+        checkpoint = self.output.folder / "checkpoint"
+        return self.writer().trigger(**trigger).start(checkpointLocation=checkpoint.path)
 
     def catch_up(self) -> DataFrame:
         """Work through everything that has arrived, stop, and return the result."""

@@ -1,71 +1,113 @@
-"""Tables that a stream keeps current without rewriting them."""
+"""Tables that a stream keeps current at the cost of what each micro-batch touches."""
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from colophon.session import task_count
 from colophon.sources.catalog import Catalog
+from colophon.sources.folders import COMMIT_MARKER, number_in
 
 # The number under which a table's rows from before the stream are stored.
 OPENING_BATCH = -1
 
+BUCKETS_SETTING = "spark.colophon.streamBuckets"
+
+
+def hash_bucket(catalog: Catalog, *key: str) -> Column:
+    """The bucket of a key. An output folder keeps the number of buckets of its first start."""
+    if not catalog.folder.numbers("buckets"):
+        chosen = catalog.spark.conf.get(BUCKETS_SETTING, None) or task_count(catalog.spark)
+        (catalog.folder / f"buckets={chosen}").create()
+    return F.pmod(F.xxhash64(*key), catalog.folder.numbers("buckets")[0])
+
 
 class Ledger:
-    """A folder with one Parquet part per micro-batch. The table is ``merge`` of all parts.
+    """A folder with one Parquet part per micro-batch and ``bucket``. The table is their ``merge``.
 
     ``merge`` reduces rows to one per key, and must give the same whether or not some of them were
-    merged before. A part is written once, so a micro-batch that is replayed after a failure adds
-    nothing twice. Every ``compact_every``-th part holds the whole table, and readers start there.
+    merged before. All rows of a key lie in one bucket. A micro-batch is written once, so one that
+    is replayed after a failure adds nothing twice. A bucket that has grown by ``compact_every`` parts
+    gets a whole one with the next micro-batch, and its readers start there.
     """
 
     def __init__(
         self,
         catalog: Catalog,
         name: str,
-        schema: StructType,
+        schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        bucket: Column | None = None,
         compact_every: int = 64,
     ):
         self.spark = catalog.spark
         self.folder = catalog.folder / name
         self.schema = schema
         self.merge = merge
+        self.bucket = F.lit(0) if bucket is None else bucket
         self.compact_every = compact_every
+        self._listings: dict[str, list[list[str]]] = {}
+
+    def has(self, batch_id: int) -> bool:
+        return bool((self.folder / f"batch={batch_id}").numbers("version", committed=True))
 
     def add(self, batch_id: int, rows: DataFrame) -> None:
         """Store the rows of one micro-batch, unless they are stored already."""
-        if any((self.folder / f"{label}={batch_id}").exists() for label in ("batch", "through")):
-            return
         if self.merge is None:
-            self.folder.publish(f"batch={batch_id}", rows)
-        elif batch_id > 0 and batch_id % self.compact_every == 0:
-            self.folder.publish(f"through={batch_id}", self.merge(self.entries().unionByName(rows)))
-        else:
-            self.folder.publish(f"batch={batch_id}", self.merge(rows))
+            self._publish(batch_id, rows)
+            return
+        due = [bucket for bucket, own in self._parts().items() if len(own) > self.compact_every]
+        rows = self.entries(buckets=due).unionByName(rows) if due else rows
+        self._publish(batch_id, self.merge(rows), whole=due)
 
     def open_with(self, rows: DataFrame) -> None:
         """Store the table's rows from before the stream, one per key, on the first start only."""
-        if not (self.folder / f"batch={OPENING_BATCH}").exists():
-            self.folder.publish(f"batch={OPENING_BATCH}", rows)
+        self._publish(OPENING_BATCH, rows)
 
-    def entries(self, before: int | None = None) -> DataFrame:
-        """The unmerged rows of all parts, or of those that precede a micro-batch."""
-        return self._scan(self._parts(before))
+    def entries(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The unmerged rows of all parts, or only those before a micro-batch or in some buckets."""
+        parts = self._parts(before)
+        wanted = parts if buckets is None else buckets
+        paths = [path for bucket in wanted for path in parts.get(bucket, {}).values()]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def find(self, rows: DataFrame, key: Sequence[str], before: int | None = None) -> DataFrame:
+        """The entries that have the ``key`` of one of the rows. No other buckets are read."""
+        touched = rows.select(self.bucket).distinct().collect() if self._parts(before) else []
+        return self.entries(before, [row[0] for row in touched]).join(rows, list(key), "left_semi")
+
+    def touched_by(self, batch_id: int) -> list[int]:
+        """The buckets to which the latest micro-batch has written."""
+        return [bucket for bucket, own in self._parts().items() if batch_id in own]
 
     def read(self) -> DataFrame:
         """The current table."""
-        parts = self._parts()
-        return self.merge(self._scan(parts)) if self.merge and len(parts) > 1 else self._scan(parts)
+        is_merged = all(len(own) == 1 for own in self._parts().values())
+        return self.entries() if is_merged or not self.merge else self.merge(self.entries())
 
-    def _parts(self, before: int | None = None) -> list[str]:
-        def numbers(label: str) -> list[int]:
-            return [n for n in self.folder.numbers(label) if before is None or n < before]
+    def _publish(self, batch_id: int, rows: DataFrame, whole: Sequence[int] = ()) -> None:
+        if not self.has(batch_id):
+            placed = rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket")
+            placed = placed.withColumn("whole", F.col("bucket").isin(*whole).cast("int"))
+            writer = placed.write.partitionBy("whole", "bucket")
+            (self.folder / f"batch={batch_id}").publish(writer.parquet)
 
-        compacted = numbers("through")[-1:]
-        later = [n for n in numbers("batch") if not compacted or n > compacted[0]]
-        return [f"through={n}" for n in compacted] + [f"batch={n}" for n in later]
-
-    def _scan(self, parts: list[str]) -> DataFrame:
-        paths = [f"{self.folder.path}/{part}" for part in parts]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _parts(self, before: int | None = None) -> dict[int, dict[int, str]]:
+        """For each bucket, the paths of the parts that count, by micro-batch."""
+        committed = self.folder.matching(f"batch=*/version=*/{COMMIT_MARKER}")
+        parts = defaultdict(dict)
+        for batch, version, _ in sorted(committed, key=lambda names: number_in(names[0])):
+            if before is not None and number_in(batch) >= before:
+                break
+            name = f"{batch}/{version}"
+            if name not in self._listings:
+                self._listings[name] = (self.folder / name).matching("whole=*/bucket=*")
+            for whole, bucket in self._listings[name]:
+                own = parts[number_in(bucket)]
+                if number_in(whole):
+                    own.clear()
+                own[number_in(batch)] = f"{self.folder.path}/{name}/{whole}/{bucket}"
+        return parts

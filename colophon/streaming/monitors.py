@@ -1,49 +1,63 @@
 """Streams that watch the feeds and report what happens in them."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from colophon.functions.fields import SECONDS_PER_DAY, credited_authors, differs, utc_date
+from colophon.functions.fields import credited_authors, differs, utc_date
 from colophon.operators.keyed import CHANGE_ORDER, clean_changes, earliest_per_key
 from colophon.operators.labels import assign_area
 from colophon.operators.pairs import list_pairs
 from colophon.operators.papers import conference_papers
-from colophon.operators.ties import find_ties
+from colophon.operators.ties import Ties, find_ties
 from colophon.sources.catalog import Catalog
-from colophon.sources.scratch import temporarily
+from colophon.sources.scratch import materialize, scratch_scope, temporarily
 from colophon.streaming.job import StreamJob
-from colophon.streaming.ledger import Ledger
-
-_CLOCK_CHANGE = timedelta(hours=2)
+from colophon.streaming.ledger import OPENING_BATCH, Ledger, hash_bucket
 
 
 class NewCoauthors(StreamJob):
-    """Pairs of authors whom the feed shows together, and no paper of the corpus does."""
+    """Pairs of authors whom the feed shows together, and no paper of the corpus does.
+
+    The ties of the corpus are stored at the first start, with long author lists in factored form.
+    """
 
     def __init__(self, changes: DataFrame, papers: DataFrame, output: Catalog):
         super().__init__(output)
-        self.known = find_ties(papers).settled()
         self.sightings = (
             clean_changes(changes)
             .where(~F.col("deleted"))
             .select(*CHANGE_ORDER, "pub_key", credited_authors(F.col("authors")).alias("authors"))
         )
+        by_pair, by_author = hash_bucket(output, "a", "b"), hash_bucket(output, "author")
         schema = list_pairs(self.sightings).schema
-        self.pairs = Ledger(output, "new_pairs", schema, _first_sightings)
+        self.pairs = Ledger(output, "new_pairs", schema, _first_sightings, by_pair)
+        self.listed = Ledger(output, "known_pairs", "a string, b string", bucket=by_pair)
+        self.blocks = Ledger(output, "known_blocks", "a string, b string", bucket=by_pair)
+        self.crowds = Ledger(output, "crowds", "author string, crowd string", bucket=by_author)
+        if not self.listed.has(OPENING_BATCH):
+            with scratch_scope():
+                known = find_ties(papers, always_factor=True)
+                if known.factored:
+                    self.crowds.open_with(known.crowds.select("author", "crowd"))
+                    self.blocks.open_with(known.blocks.selectExpr("crowd_a AS a", "crowd_b AS b"))
+                self.listed.open_with(known.listed.select("a", "b"))
 
     def writer(self) -> DataStreamWriter:
         return self.sightings.writeStream.foreachBatch(self.store)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        lists = earliest_per_key(batch, ["authors"], CHANGE_ORDER)
-        with temporarily(_first_sightings(list_pairs(lists))) as pairs:
-            # Searching the known pairs for the few sighted ones scans them without a shuffle.
-            familiar = self.known.listed.join(pairs, ["a", "b"], "left_semi")
-            unlisted = pairs.join(familiar, ["a", "b"], "left_anti")
-            self.pairs.add(batch_id, self.known.outside_blocks(unlisted))
+        with scratch_scope():
+            lists = earliest_per_key(batch, ["authors"], CHANGE_ORDER)
+            pairs = materialize(_first_sightings(list_pairs(lists)))
+            names = batch.select(F.explode("authors").alias("author"))
+            nearby = Ties([], self.listed.find(pairs, "ab"), self.crowds.find(names, ["author"]))
+            meetings = nearby.with_crowds(pairs).selectExpr("crowd_a AS a", "crowd_b AS b")
+            blocks = self.blocks.find(materialize(meetings), "ab").toDF("crowd_a", "crowd_b")
+            self.pairs.add(batch_id, replace(nearby, blocks=blocks).untied(pairs))
 
     def result(self) -> DataFrame:
         return self.pairs.read().selectExpr(
@@ -58,68 +72,69 @@ def _first_sightings(pairs: DataFrame) -> DataFrame:
 class DailyChanges(StreamJob):
     """Per UTC day and kind: puts, deletes, papers touched, and changes that came late.
 
-    By default a change counts however late it is, so every change is remembered. With a
-    ``max_delay`` such as ``"30 days"``, later ones may be ignored and old days are forgotten.
+    What has been counted is stored by day, and a micro-batch reads only the days of its changes. So
+    a change counts exactly once however late it is, and a quiet day costs nothing.
     """
 
-    TABLE = "daily_changes"
+    COUNTS = ("n_puts", "n_deletes", "n_papers", "n_late")
 
     def __init__(
-        self,
-        changes: DataFrame,
-        output: Catalog,
-        late_after: timedelta = timedelta(hours=24),
-        max_delay: str | None = None,
+        self, changes: DataFrame, output: Catalog, late_after: timedelta = timedelta(hours=24)
     ):
         super().__init__(output)
         # A change is two facts, that it was made and that its paper was touched that day. Telling
         # both apart in one stream lets one deduplication serve all four distinct counts.
         delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
         is_change = F.col("is_change")
-        next_day = F.unix_date("change_date").cast("long") + 1
-        facts = (
+        fact = F.struct(
+            "kind",
+            F.when(is_change, F.col("change_id")).alias("change_id"),
+            F.when(is_change, F.col("deleted")).alias("deleted"),
+            F.when(is_change, delay > _microseconds(late_after)).alias("late"),
+            F.when(~is_change, F.col("pub_key")).alias("pub_key"),
+        )
+        self.facts = (
             clean_changes(changes)
             .withColumn("is_change", F.explode(F.lit([True, False])))
-            .select(
-                utc_date(F.col("changed_at")).alias("change_date"),
-                "kind",
-                F.when(is_change, F.col("change_id")).alias("change_id"),
-                F.when(is_change, F.col("deleted")).alias("deleted"),
-                F.when(is_change, delay > _microseconds(late_after)).alias("late"),
-                F.when(~is_change, F.col("pub_key")).alias("pub_key"),
-            )
-            .withColumn("day_end", F.timestamp_seconds(next_day * SECONDS_PER_DAY))
-        )
-        self.figures = (
-            _without_repeats(facts, "day_end", max_delay)
-            .groupBy("change_date", "kind")
-            .agg(
-                F.count_if(~F.col("deleted")).alias("n_puts"),
-                F.count_if("deleted").alias("n_deletes"),
-                F.count("pub_key").alias("n_papers"),
-                F.count_if("late").alias("n_late"),
-            )
+            .select(utc_date(F.col("changed_at")).alias("change_date"), fact.alias("fact"))
         )
+        self.counted = Ledger(output, "facts", self.facts.schema, bucket=F.unix_date("change_date"))
+        self.figures = Ledger(output, "daily_changes", self._count(self.facts).schema, self._add_up)
 
     def writer(self) -> DataStreamWriter:
-        return self.figures.writeStream.outputMode("complete").foreachBatch(self.store)
+        return self.facts.writeStream.foreachBatch(self.store)
 
-    def store(self, figures: DataFrame, batch_id: int) -> None:
-        self.output.write(self.TABLE, figures)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        with temporarily(batch.distinct()) as arrived:
+            repeated = self.counted.find(arrived, arrived.columns, before=batch_id)
+            with temporarily(arrived.join(repeated, arrived.columns, "left_anti")) as new:
+                self.figures.add(batch_id, self._count(new))
+                self.counted.add(batch_id, new)
 
     def result(self) -> DataFrame:
-        if not self.output.has_written(self.TABLE):
-            return self.output.spark.createDataFrame([], self.figures.schema)
-        return self.output.read(self.TABLE, self.figures.schema)
+        return self.figures.read()
+
+    def _count(self, facts: DataFrame) -> DataFrame:
+        deleted = F.col("fact.deleted")
+        conditions = ~deleted, deleted, F.col("fact.pub_key").isNotNull(), F.col("fact.late")
+        counts = [F.count_if(holds).alias(name) for name, holds in zip(self.COUNTS, conditions)]
+        return facts.groupBy("change_date", "fact.kind").agg(*counts)
+
+    def _add_up(self, figures: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in self.COUNTS]
+        return figures.groupBy("change_date", "kind").agg(*sums)
 
 
 class CorrectionsAfterChange(StreamJob):
     """Area corrections made ``within`` some time after a conference paper was put.
 
-    By default rows match however late they are, so both feeds are remembered. With a ``max_delay``
-    such as ``"30 days"``, later rows may be ignored and old ones are forgotten.
+    Both feeds are stored by periods of that length, and a micro-batch reads only the periods of its
+    rows. So rows match however late they are. The join is an ordinary one, in which adaptive
+    execution splits a busy paper over many tasks.
     """
 
+    KEY = ["pub_key", "period"]
+
     def __init__(
         self,
         changes: DataFrame,
@@ -127,58 +142,62 @@ class CorrectionsAfterChange(StreamJob):
         venue_areas: DataFrame,
         output: Catalog,
         within: timedelta = timedelta(hours=168),
-        max_delay: str | None = None,
     ):
         super().__init__(output)
-        self.path = (output.folder / "corrections_after_change").path
-
-        def period(moment: str) -> Column:
-            return F.expr(f"unix_micros({moment}) div {_microseconds(within)}")
+        self.within = _microseconds(within)
+
+        def events(rows: DataFrame, number: str, moment: str, is_put: bool) -> DataFrame:
+            period = F.expr(f"unix_micros({moment}) div {self.within}")
+            # A match lies in the change's period or the next.
+            periods = F.array(period, period + 1) if is_put else F.array(period)
+            return rows.select(
+                "pub_key",
+                F.explode(periods).alias("period"),
+                F.lit(is_put).alias("is_put"),
+                F.col(number).alias("number"),
+                "area",
+                F.unix_micros(moment).alias("moment"),
+            )
 
         puts = conference_papers(clean_changes(changes)).where(~F.col("deleted"))
-        puts = assign_area(puts, venue_areas, "venue", into="assigned_area").select(
-            "change_id", "pub_key", "assigned_area", "changed_at"
-        )
-        # A match lies in the change's period or the next. With the period in the join key, a busy
-        # paper's state is spread over many tasks and each row meets only its contemporaries.
-        puts = _without_repeats(puts, "changed_at", max_delay).withColumn(
-            "period", F.explode(F.array(period("changed_at"), period("changed_at") + 1))
-        )
-        updates = _without_repeats(area_updates, "updated_at", max_delay).select(
-            "update_id",
-            F.col("pub_key").alias("corrected_key"),
-            F.col("area").alias("corrected_area"),
-            "updated_at",
-            period("updated_at").alias("corrected_in"),
-        )
-        # Spark learns what it may forget from the range of timestamps, which it reckons in local
-        # days. So that range has some slack, and the exact limit is in microseconds.
-        changed_at = F.col("changed_at")
-        self.matches = puts.join(
-            updates,
-            (F.col("pub_key") == F.col("corrected_key"))
-            & (F.col("period") == F.col("corrected_in"))
-            & F.col("updated_at").between(changed_at, changed_at + (within + _CLOCK_CHANGE))
-            & (F.unix_micros("updated_at") - F.unix_micros(changed_at) <= _microseconds(within)),
-        ).select(
-            "change_id",
-            "update_id",
-            "pub_key",
-            "assigned_area",
-            "corrected_area",
-            differs(F.col("corrected_area"), F.col("assigned_area")).alias("overruled"),
-        )
+        puts = events(assign_area(puts, venue_areas, "venue"), "change_id", "changed_at", True)
+        self.events = puts.union(events(area_updates, "update_id", "updated_at", False))
+        self.seen = Ledger(output, "events", self.events.schema, bucket=F.col("period"))
+        nothing = self.seen.entries(buckets=[]).withColumn("is_new", F.lit(True))
+        self.matches = Ledger(output, "corrections_after_change", self.match(nothing).schema)
 
     def writer(self) -> DataStreamWriter:
-        return self.matches.writeStream.format("parquet").option("path", self.path)
+        return self.events.writeStream.foreachBatch(self.store)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        with temporarily(batch.distinct()) as arrived:
+            known = self.seen.find(arrived, self.KEY, before=batch_id).selectExpr("*", "false")
+            marked = arrived.selectExpr("*", "true AS is_new").union(known)
+            events = marked.groupBy(arrived.columns).agg(F.bool_and("is_new").alias("is_new"))
+            with temporarily(events) as events:
+                self.matches.add(batch_id, self.match(events))
+                self.seen.add(batch_id, events.where("is_new").drop("is_new"))
+
+    def match(self, events: DataFrame) -> DataFrame:
+        """The pairs of a put and a correction among distinct events, of which one ``is_new``."""
+        puts, updates = events.where("is_put").alias("put"), events.where("NOT is_put").alias("fix")
+        return (
+            puts.join(updates, self.KEY)
+            .where("put.is_new OR fix.is_new")
+            .where((F.col("fix.moment") - F.col("put.moment")).between(0, self.within))
+            .select(
+                F.col("put.number").alias("change_id"),
+                F.col("fix.number").alias("update_id"),
+                "pub_key",
+                F.col("put.area").alias("assigned_area"),
+                F.col("fix.area").alias("corrected_area"),
+                differs(F.col("fix.area"), F.col("put.area")).alias("overruled"),
+            )
+        )
 
     def result(self) -> DataFrame:
-        return self.output.spark.read.schema(self.matches.schema).parquet(self.path)
+        return self.matches.read()
 
 
 def _microseconds(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
-
-
-def _without_repeats(rows: DataFrame, event_time: str, max_delay: str | None) -> DataFrame:
-    return (rows.withWatermark(event_time, max_delay) if max_delay else rows).dropDuplicates()

@@ -14,14 +14,15 @@ from colophon.schema import INPROCEEDINGS, UNKNOWN
 from colophon.sources.catalog import Catalog
 from colophon.sources.scratch import temporarily
 from colophon.streaming.job import StreamJob
-from colophon.streaming.ledger import Ledger
+from colophon.streaming.ledger import Ledger, hash_bucket
 
 
 class PaperTally(StreamJob):
     """Count papers per group, where a subclass says which ``groups`` a paper counts in.
 
     One table remembers the groups of each paper's current version. A newer change takes 1 from
-    those and adds 1 to its own, so a micro-batch writes only as much as it changes.
+    those and adds 1 to its own. So a micro-batch reads only the buckets of its papers, and writes
+    only as much as it changes.
     """
 
     def __init__(
@@ -37,10 +38,12 @@ class PaperTally(StreamJob):
         )
         opening = self._versions(stored, venue_areas)
         self.changes = self._versions(conference_papers(clean_changes(changes)), venue_areas)
-        self.papers = Ledger(output, "paper_groups", opening.schema, _current_versions)
+        by_paper = hash_bucket(output, "pub_key")
+        self.papers = Ledger(output, "paper_groups", opening.schema, _current_versions, by_paper)
         self.papers.open_with(opening)
         credits = _credits(self.papers.entries(before=0), "groups", 1)
-        self.counts = Ledger(output, "counts", credits.schema, _net_counts)
+        by_group = hash_bucket(output, *credits.drop("n_papers").columns)
+        self.counts = Ledger(output, "counts", credits.schema, _net_counts, by_group)
         self.counts.open_with(_net_counts(credits))
 
     @abstractmethod
@@ -53,7 +56,7 @@ class PaperTally(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with temporarily(_current_versions(batch)) as arrived:
             # Only earlier batches are read, so a replay finds what the first attempt found.
-            known = self.papers.entries(before=batch_id).join(arrived, "pub_key", "left_semi")
+            known = self.papers.find(arrived, ["pub_key"], before=batch_id)
             newer = (
                 _current_versions(known)
                 .toDF("pub_key", "old_groups", "old_stamp")
@@ -100,7 +103,10 @@ class AreaDecadeCounts(PaperTally):
 
 
 class TopAuthors(PaperTally):
-    """The leading authors of each known area, stored as ``ranking`` after every micro-batch."""
+    """The leading authors of each known area, stored as ``ranking`` after every micro-batch.
+
+    The table ``leaders`` has those of each bucket of counts, so only touched buckets are ranked anew.
+    """
 
     def __init__(
         self,
@@ -119,12 +125,23 @@ class TopAuthors(PaperTally):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         super().store(batch, batch_id)
+        touched = self.counts.touched_by(batch_id)
+        unchanged = self._leaders().where(~F.col("bucket").isin(touched))
+        changed = self._best_per_bucket(_net_counts(self.counts.entries(buckets=touched)))
+        self.output.write("leaders", unchanged.unionByName(changed))
         self.output.write("ranking", self._ranking())
 
     def result(self) -> DataFrame:
         return self.output.write_once("ranking", self._ranking)
 
+    def _leaders(self) -> DataFrame:
+        return self.output.write_once("leaders", lambda: self._best_per_bucket(self.counts.read()))
+
+    def _best_per_bucket(self, counts: DataFrame) -> DataFrame:
+        return self._best(counts.withColumn("bucket", self.counts.bucket), "bucket")
+
+    def _best(self, counts: DataFrame, *also_by: str) -> DataFrame:
+        return top_k_per_group(counts, ["area", *also_by], self.k, F.desc("n_papers"), "author")
+
     def _ranking(self) -> DataFrame:
-        counts = self.counts.read()
-        ranking = top_k_per_group(counts, ["area"], self.k, F.desc("n_papers"), "author")
-        return ranking.select("area", "place", "author", "n_papers")
+        return self._best(self._leaders()).select("area", "place", "author", "n_papers")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from colophon.operators import keyed
-from colophon.operators.labels import assign_area_by_kind, latest_corrections, require_labels
+from colophon.operators.labels import assign_area_by_kind, correct_areas, require_labels
 from colophon.operators.papers import stack, unstack
 from colophon.schema import PAPER_FIELDS, PAPER_KEY, QUARANTINE, TABLE_OF
 from colophon.sources.catalog import Catalog
@@ -17,7 +17,7 @@ from colophon.sources.dump_records import accepted, parse_records, quarantined
 from colophon.sources.scratch import temporarily
 from colophon.sources.tables import write_papers
 from colophon.streaming.job import StreamJob
-from colophon.streaming.ledger import Ledger
+from colophon.streaming.ledger import Ledger, hash_bucket
 
 
 class RecordLoader(StreamJob):
@@ -28,8 +28,10 @@ class RecordLoader(StreamJob):
         self.parsed = parse_records(records)
         self.venue_areas = venue_areas
         self.quarantine = Ledger(output, QUARANTINE, quarantined(self.parsed).schema)
+        by_key = hash_bucket(output, "pub_key")
+        schemas = {kind: self._papers(self.parsed, kind).schema for kind in TABLE_OF}
         self.tables = {
-            kind: Ledger(output, name, self._papers(self.parsed, kind).schema, _first_records)
+            kind: Ledger(output, name, schemas[kind], _first_records, by_key)
             for kind, name in TABLE_OF.items()
         }
 
@@ -75,7 +77,8 @@ class ChangeApplier(StreamJob):
         self.changes = changes
         self.venue_areas = venue_areas
         self.quarantine = Ledger(output, QUARANTINE, keyed.unusable_changes(changes).schema)
-        self.papers = Ledger(output, "papers", self._versions(changes).schema, keyed.latest_changes)
+        schema, by_key = self._versions(changes).schema, hash_bucket(output, "pub_key")
+        self.papers = Ledger(output, "papers", schema, keyed.latest_changes, by_key)
         if stored is not None:
             labelled = assign_area_by_kind(stored, venue_areas)
             self.papers.open_with(labelled.withColumn("deleted", F.lit(False)))
@@ -100,42 +103,43 @@ class ChangeApplier(StreamJob):
 
 
 class AreaCorrector(StreamJob):
-    """Apply hand corrections to a labelled conference table as they arrive."""
+    """Apply hand corrections to a labelled conference table as they arrive.
+
+    Only the labels are stored, once, and the corrections that hit a paper. Titles and authors are
+    not read until a ``snapshot`` is taken.
+    """
 
     def __init__(self, area_updates: DataFrame, labelled: DataFrame, output: Catalog):
         super().__init__(output)
         self.area_updates = area_updates
         self.labelled = require_labels(labelled)
-        opening = labelled.withColumns(
-            {"updated_at": F.lit(None).cast("timestamp"), "update_id": F.lit(None).cast("long")}
-        )
-        self.papers = Ledger(output, "inproceedings", opening.schema, latest_corrections)
-        self.papers.open_with(opening)
-        trail = opening.select("pub_key", F.col("area").alias("assigned_area"), "update_id")
-        self.applied = Ledger(output, "applied_updates", trail.schema, lambda rows: rows.distinct())
+        assigned = labelled.select("pub_key", F.col("area").alias("assigned_area"))
+        by_key = hash_bucket(output, "pub_key")
+        self.assigned = Ledger(output, "assigned_areas", assigned.schema, bucket=by_key)
+        self.assigned.open_with(assigned)
+        schema = area_updates.join(assigned, "pub_key").schema
+        self.applied = Ledger(output, "applied_updates", schema, DataFrame.distinct, by_key)
 
     def writer(self) -> DataStreamWriter:
         return self.area_updates.writeStream.foreachBatch(self.store)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        papers = self.labelled.withColumnRenamed("area", "assigned_area")
-        with temporarily(papers.join(batch, "pub_key")) as corrected:
-            for table in (self.papers, self.applied):
-                table.add(batch_id, corrected.select(*table.schema.names))
+        self.applied.add(batch_id, batch.join(self.assigned.find(batch, ["pub_key"]), "pub_key"))
 
     def result(self) -> DataFrame:
         """Each corrected paper's assigned and current area, and its number of corrections."""
-        counts = (
+        latest = F.max_by(F.struct("area", "updated_at"), F.struct("updated_at", "update_id"))
+        return (
             self.applied.read()
             .groupBy("pub_key", "assigned_area")
-            .agg(F.count("*").alias("n_updates"))
-        )
-        corrected = self.papers.entries().where(F.col("update_id").isNotNull())
-        current = latest_corrections(corrected.select("pub_key", "area", "updated_at", "update_id"))
-        return counts.join(current, "pub_key").select(
-            "pub_key", "assigned_area", "area", "updated_at", "n_updates"
+            .agg(latest.alias("latest"), F.count("*").alias("n_updates"))
+            .select("pub_key", "assigned_area", "latest.*", "n_updates")
         )
 
+    def table(self) -> DataFrame:
+        """All conference papers with their current labels."""
+        return correct_areas(self.labelled, self.applied.entries()).select(self.labelled.columns)
+
     def snapshot(self, catalog: Catalog) -> DataFrame:
-        """Store all conference papers with their current labels as a catalog's next version."""
-        return catalog.write("inproceedings", self.papers.read().select(*self.labelled.columns))
+        """Store the current ``table`` as a catalog's next version."""
+        return catalog.write("inproceedings", self.table())

@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from colophon.sources import scratch
+from colophon.sources.folders import COMMIT_MARKER
 from tests.compare import assert_rows, files_in
 
 
@@ -29,13 +30,26 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, output):
 
 
 def test_what_a_killed_writer_left_is_neither_read_nor_removed(spark, output):
-    leftover = Path(output.folder.path) / "numbers" / "_pending-0"
+    leftover = Path(output.folder.path) / "numbers" / "version=1"
     spark.range(5).write.parquet(str(leftover))
+    (leftover / COMMIT_MARKER).unlink()
     assert not output.has("numbers")
     assert_rows(output.write_once("numbers", lambda: spark.range(1)), [(0,)])
     assert leftover.exists()
 
 
+def test_readers_ignore_a_version_until_it_is_committed(spark, output):
+    output.write("numbers", spark.range(1))
+
+    def write(path):
+        spark.range(5, 6).write.parquet(path)
+        (Path(path) / COMMIT_MARKER).unlink()
+        assert_rows(output.read("numbers"), [(0,)])
+
+    assert (output.folder / "numbers").publish(write).path.endswith("version=2")
+    assert_rows(output.read("numbers"), [(5,)])
+
+
 def test_an_append_does_not_pick_up_what_a_killed_one_left(spark, output):
     output.write("numbers", spark.range(1))
     table = Path(output.folder.path) / "numbers" / "version=1"

@@ -2,28 +2,41 @@
 
 import os
 import random
+from collections import defaultdict
+from collections.abc import Iterator
 from datetime import timedelta
+from functools import reduce
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colophon.operators.labels import correct_areas
+from colophon.operators.labels import correct_areas, default_venue_areas
 from colophon.plans.queries import merge_paper_changes
 from colophon.schema import TABLES
 from colophon.sources.catalog import Catalog
 from colophon.sources.folders import Folder
-from colophon.sources.tables import labelled_by_venue, read_papers, with_stored_labels
+from colophon.sources.tables import labelled_by_venue, read_corpus, read_papers, with_stored_labels
 from colophon.statements import statement
 from colophon.streaming import queries
-from colophon.streaming.ledger import Ledger
-from colophon.streaming.monitors import CorrectionsAfterChange, DailyChanges
+from colophon.streaming.ledger import BUCKETS_SETTING, Ledger
+from colophon.streaming.monitors import CorrectionsAfterChange, DailyChanges, NewCoauthors
+from colophon.streaming.tallies import TopAuthors
 from colophon.streaming.upserts import AreaCorrector, ChangeApplier, RecordLoader
 from tests import brute_force
-from tests.compare import assert_matches_sql, assert_rows, rows_of, settings
-from tests.samples import NEW_YEAR, arrow_table, odd_tables
+from tests.compare import (
+    assert_matches_sql,
+    assert_rows,
+    executed_plan,
+    files_in,
+    rows_of,
+    settings,
+)
+from tests.samples import NEW_YEAR, arrow_table, frame, odd_tables, write_teams
+from tests.test_plans import AS_IF_LARGE
 
 FEEDS = ("paper_changes", "area_updates", "dump_records")
 
@@ -51,9 +64,20 @@ class Feeds:
                 self.send(name, part, self.tables[name][part :: self.n_parts])
 
 
-@pytest.fixture
-def feeds(tmp_path) -> Feeds:
-    return Feeds(tmp_path)
+@pytest.fixture(scope="module")
+def doomed() -> Iterator[set[str]]:
+    """Output folders in which a job crashes right after it has stored something."""
+    paths, publish = set(), Folder.publish
+
+    def publish_and_crash(folder, write):
+        version = publish(folder, write)
+        if folder.path.startswith(tuple(paths)):
+            raise OSError("made-up crash")
+        return version
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "publish", publish_and_crash)
+        yield paths
 
 
 @pytest.mark.parametrize(
@@ -65,29 +89,28 @@ def feeds(tmp_path) -> Feeds:
         queries.stream_top_authors,
         queries.stream_new_coauthors,
         queries.stream_daily_changes,
+        queries.stream_corrections_after_change,
     ],
 )
 def test_a_crash_in_the_middle_of_a_batch_loses_and_doubles_nothing(
-    spark, feeds, output, monkeypatch, query
+    spark, tmp_path, output, doomed, query
 ):
+    feeds = Feeds(tmp_path)
     feeds.deliver(0)
     query(spark, feeds.path, output.folder.path)
 
-    def publish_and_crash(*arguments):
-        publish(*arguments)
-        raise OSError("made-up crash")
-
     feeds.deliver(1)
-    publish = Folder.publish
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
-        patch.setattr(Folder, "publish", publish_and_crash)
+    doomed.add(output.folder.path)
+    with pytest.raises(StreamingQueryException, match="made-up"):
         query(spark, feeds.path, output.folder.path)
+    doomed.remove(output.folder.path)
 
     feeds.deliver(2)
     assert_matches_sql(query(spark, feeds.path, output.folder.path), statement(query), feeds.path)
 
 
-def test_two_feeds_match_across_restarts(spark, feeds, output):
+def test_two_feeds_match_across_restarts(spark, tmp_path, output):
+    feeds = Feeds(tmp_path)
     query = queries.stream_corrections_after_change
     for part in range(feeds.n_parts):
         feeds.deliver(part)
@@ -103,11 +126,13 @@ def test_two_feeds_match_across_restarts(spark, feeds, output):
         queries.stream_corrections_after_change,
     ],
 )
-def test_a_feed_without_files_gives_no_rows(spark, feeds, query):
+def test_a_feed_without_files_gives_no_rows(spark, tmp_path, query):
+    feeds = Feeds(tmp_path)
     assert query(spark, feeds.path).count() == 0
 
 
-def test_the_lowest_record_wins_whenever_it_arrives(spark, feeds, output):
+def test_the_lowest_record_wins_whenever_it_arrives(spark, tmp_path, output):
+    feeds = Feeds(tmp_path)
     feeds.deliver(0, 1, 2)
     data = Catalog(spark, feeds.path)
     file_by_file = data.read_stream("dump_records", bytes_per_batch=1)
@@ -133,12 +158,13 @@ def test_streamed_corrections_leave_the_table_of_the_batch_job(spark, odd_dir, o
     job = AreaCorrector(data.read_stream("area_updates"), labelled_by_venue(data), output)
     job.catch_up()
     expected = correct_areas(labelled_by_venue(data), data.read("area_updates")).drop("updated")
-    assert_rows(job.papers.read().select(*expected.columns), rows_of(expected))
+    assert_rows(job.table(), rows_of(expected))
     job.snapshot(output)
     assert_rows(with_stored_labels(output), rows_of(expected))
 
 
-def test_changes_streamed_onto_stored_papers_leave_the_tables_of_a_merge(spark, feeds, output):
+def test_changes_streamed_onto_stored_papers_leave_the_tables_of_a_merge(spark, tmp_path, output):
+    feeds = Feeds(tmp_path)
     data = Catalog(spark, feeds.path)
     changes, venues = data.read_stream("paper_changes"), data.read("venue_areas")
     for parts in [(0,), (1, 2)]:
@@ -150,31 +176,90 @@ def test_changes_streamed_onto_stored_papers_leave_the_tables_of_a_merge(spark,
     assert_rows(with_stored_labels(output), rows_of(labelled_by_venue(output)))
 
 
-@pytest.mark.parametrize("matching", [False, True])
-def test_a_maximum_delay_bounds_the_state(spark, feeds, output, matching):
-    data = Catalog(spark, feeds.path)
-    changes, updates = data.read_stream("paper_changes"), data.read_stream("area_updates")
-    if matching:
-        venues = data.read("venue_areas")
-        job = CorrectionsAfterChange(changes, updates, venues, output, max_delay="2 days")
-    else:
-        job = DailyChanges(changes, output, max_delay="2 days")
-    remembered = []
-    for part in range(2):
-        at = NEW_YEAR + timedelta(days=50 * part)
-        put = (part, "inproceedings", "c/1", "put", None, None, "VLDB", None, at, at)
-        feeds.send("paper_changes", part, [put])
-        feeds.send("area_updates", part, [(part, "c/1", "Theory", at)])
-        running = job.start()
-        running.awaitTermination()
-        operators = running.lastProgress.stateOperators
-        per_row = [op for op in operators if op.operatorName != "stateStoreSave"]
-        remembered.append([op.numRowsTotal for op in per_row])
-    assert remembered[0] == remembered[1]
-    assert job.result().count() == 2
-
-
-def test_a_week_is_168_hours_even_when_the_clocks_change(spark, feeds):
+@pytest.fixture
+def files_read(monkeypatch) -> dict[str, set[str]]:
+    """The files of each ledger that are opened from now on."""
+    opened, entries = defaultdict(set), Ledger.entries
+
+    def noting_entries(ledger, *arguments, **options):
+        rows = entries(ledger, *arguments, **options)
+        opened[Path(ledger.folder.path).name].update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Ledger, "entries", noting_entries)
+    return opened
+
+
+def puts(spark, numbers, at=NEW_YEAR):
+    rows = [
+        (n, "inproceedings", f"c/{n}", "put", None, ["A0", "New"], "VLDB", "2014", at, at)
+        for n in numbers
+    ]
+    return frame(spark, TABLES["paper_changes"], rows)
+
+
+def corrections(spark, numbers, at=NEW_YEAR):
+    return frame(spark, TABLES["area_updates"], [(n, f"c/{n}", "Theory", at) for n in numbers])
+
+
+def test_a_small_batch_reads_a_small_part_of_the_stored_files(spark, tmp_path, files_read):
+    teams = [["A0", f"B{n // 10}"] for n in range(3000)]
+    data = Catalog(spark, write_teams(tmp_path, teams))
+    changes, updates = puts(spark, range(10)), corrections(spark, range(10))
+    output, stored = Catalog(spark, str(tmp_path / "live")), data.read("inproceedings")
+    with settings(spark, {BUCKETS_SETTING: 50}):
+        ranking = TopAuthors(changes, stored, data.read("venue_areas"), output)
+        corrector = AreaCorrector(updates, labelled_by_venue(data), output)
+        coauthors = NewCoauthors(changes, read_corpus(spark, data.folder.path), output)
+    ranking.result()
+    files_read.clear()
+    ranking.store(ranking.changes, 0)
+    corrector.store(updates, 0)
+    coauthors.store(coauthors.sightings, 0)
+    for name in "paper_groups", "counts", "assigned_areas", "known_pairs":
+        n_stored = len(list(Path(output.folder.path, name).rglob("*.parquet")))
+        assert 0 < len(files_read[name]) <= n_stored / 5, name
+    leaders = ranking.result().where("place <= 2").select("author", "n_papers")
+    assert_rows(leaders, [("A0", 3000), ("B1", 10)])
+
+    written = files_in(output)
+    restarted = NewCoauthors(changes, None, output)
+    assert files_in(output) == written
+    assert_rows(restarted.result().select("author_a", "author_b"), [("A0", "New")])
+
+
+def test_a_batch_reads_only_the_periods_that_it_touches(spark, output, files_read):
+    venues = default_venue_areas(spark)
+    for batch_id, days in enumerate([range(0, 200, 20), [40]]):
+        times = [(day, NEW_YEAR + timedelta(days=day)) for day in days]
+        changes = reduce(DataFrame.union, [puts(spark, [day], at) for day, at in times])
+        updates = reduce(DataFrame.union, [corrections(spark, [day], at) for day, at in times])
+        daily = DailyChanges(changes, output)
+        matching = CorrectionsAfterChange(changes, updates, venues, output)
+        daily.store(daily.facts, batch_id)
+        matching.store(matching.events, batch_id)
+    assert (len(files_read["facts"]), len(files_read["events"])) == (1, 2)
+    assert matching.result().count() == daily.result().where("n_puts = 1").count() == 10
+
+
+def test_a_busy_paper_is_matched_in_many_tasks(spark, output):
+    venues = default_venue_areas(spark)
+    job = CorrectionsAfterChange(puts(spark, []), corrections(spark, []), venues, output)
+    events = spark.range(30_000, numPartitions=8).selectExpr(
+        "string(greatest(id, 25000)) AS pub_key",
+        "id % 1 AS period",
+        "id > 0 AND id < 29000 AS is_put",
+        "id AS number",
+        "'Theory' AS area",
+        "-id AS moment",
+        "true AS is_new",
+    )
+    with settings(spark, AS_IF_LARGE):
+        assert "skew=true" in executed_plan(job.match(events))
+
+
+def test_a_week_is_168_hours_even_when_the_clocks_change(spark, tmp_path):
+    feeds = Feeds(tmp_path)
     at, week = NEW_YEAR.replace(month=3, day=5), timedelta(hours=168)
     feeds.send("paper_changes", 0, [(1, "inproceedings", "c", "put", *[None] * 4, at, at)])
     offsets = [-timedelta.resolution, timedelta(0), week, week + timedelta.resolution]
@@ -184,7 +269,8 @@ def test_a_week_is_168_hours_even_when_the_clocks_change(spark, feeds):
     assert_rows(matches.select("update_id"), [(1,), (2,)])
 
 
-def test_a_file_with_an_old_timestamp_is_still_read(spark, feeds, output):
+def test_a_file_with_an_old_timestamp_is_still_read(spark, tmp_path, output):
+    feeds = Feeds(tmp_path)
     query = queries.stream_apply_changes
     feeds.deliver(0, 1)
     query(spark, feeds.path, output.folder.path)
@@ -204,3 +290,12 @@ def test_a_ledger_compacts_and_ignores_replays(spark, output):
     assert_rows(ledger.read(), [(106,)])
     assert_rows(ledger.entries(), [(103,), (3,)])
     assert_rows(ledger.entries(before=2), [(100,), (0,), (1,)])
+
+
+def test_a_ledger_compacts_only_its_busy_buckets(spark, output):
+    ledger = Ledger(output, "ids", "id long", DataFrame.distinct, F.col("id") % 2, compact_every=1)
+    ledger.open_with(spark.range(2))
+    for batch_id in range(2):
+        ledger.add(batch_id, spark.range(3, 4))
+    assert_rows(ledger.entries(), [(0,), (1,), (3,)])
+    assert all("batch=-1" in path for path in ledger.entries(buckets=[0]).inputFiles())
