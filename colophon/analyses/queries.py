@@ -1,4 +1,8 @@
-"""The analyses with their default parameters, ready to run on a folder of tables."""
+"""The analyses with their default parameters, ready to run on a folder of tables.
+
+The standard questions go by stored labels, hand corrections included. For all other analyses an
+area is a set of venues, so they go by the venue list.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +18,12 @@ from colophon.analyses import (
 )
 from colophon.sources.catalog import Catalog
 from colophon.sources.exports import split_author_lists
-from colophon.sources.tables import read_corpus, read_labelled_corpus, venue_list
+from colophon.sources.tables import (
+    read_corpus,
+    read_corpus_by_venue,
+    read_labelled_corpus,
+    venue_list,
+)
 
 
 def publication_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,44 +78,44 @@ def avg_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_authors_per_area_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 leading authors of every known area in every decade."""
-    return areas.top_authors_per_area_decade(read_labelled_corpus(spark, data_dir))
+    return areas.top_authors_per_area_decade(read_corpus_by_venue(spark, data_dir))
 
 
 def cohort_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All authors of each known area, ranked by their papers of either kind since 2000."""
-    return areas.cohort_rankings(read_labelled_corpus(spark, data_dir))
+    return areas.cohort_rankings(read_corpus_by_venue(spark, data_dir))
 
 
 def area_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of authors for each exact set of known areas."""
-    return areas.area_combinations(read_labelled_corpus(spark, data_dir))
+    return areas.area_combinations(read_corpus_by_venue(spark, data_dir))
 
 
 def area_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's conference papers in every year from 1950 to 2024."""
     venue_areas = venue_list(Catalog(spark, data_dir))
-    return areas.area_yearly_trend(read_labelled_corpus(spark, data_dir), venue_areas)
+    return areas.area_yearly_trend(read_corpus_by_venue(spark, data_dir), venue_areas)
 
 
 def publication_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Papers and distinct authors by kind, area and decade, with every subtotal."""
-    return areas.publication_cube(read_labelled_corpus(spark, data_dir))
+    return areas.publication_cube(read_corpus_by_venue(spark, data_dir))
 
 
 def area_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors who keep, change or leave their main area from one decade to the next."""
-    return areas.area_migration(read_labelled_corpus(spark, data_dir))
+    return areas.area_migration(read_corpus_by_venue(spark, data_dir))
 
 
 def productivity_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unequally each area's papers are spread over its authors in each decade."""
-    return areas.productivity_concentration(read_labelled_corpus(spark, data_dir))
+    return areas.productivity_concentration(read_corpus_by_venue(spark, data_dir))
 
 
 def corrected_area_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each area after the hand corrections in ``area_updates``."""
     updates = Catalog(spark, data_dir).read("area_updates")
-    return areas.corrected_area_sizes(read_labelled_corpus(spark, data_dir), updates)
+    return areas.corrected_area_sizes(read_corpus_by_venue(spark, data_dir), updates)
 
 
 def author_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +125,7 @@ def author_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per author: output, credit, career span, main area and reach."""
-    return authors.author_profiles(read_labelled_corpus(spark, data_dir))
+    return authors.author_profiles(read_corpus_by_venue(spark, data_dir))
 
 
 def author_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +160,7 @@ def new_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_area_collaboration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Co-author pairs within and between research areas in each decade."""
-    return collaboration.cross_area_collaboration(read_labelled_corpus(spark, data_dir))
+    return collaboration.cross_area_collaboration(read_corpus_by_venue(spark, data_dir))
 
 
 def venue_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +175,7 @@ def related_venues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_venue_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested area for each unlisted conference, from where else its authors publish."""
-    return venues.unknown_venue_areas(read_labelled_corpus(spark, data_dir))
+    return venues.unknown_venue_areas(read_corpus_by_venue(spark, data_dir))
 
 
 def missed_venue_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +191,7 @@ def venue_growth_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_terms_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten title words that best characterise each known area in each decade."""
-    return titles.title_terms_by_area(read_labelled_corpus(spark, data_dir))
+    return titles.title_terms_by_area(read_corpus_by_venue(spark, data_dir))
 
 
 def journal_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +212,7 @@ def duplicate_papers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_avg_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the mean number of collaborators in every decade and known area."""
-    return estimates.approx_avg_collaborators(read_labelled_corpus(spark, data_dir))
+    return estimates.approx_avg_collaborators(read_corpus_by_venue(spark, data_dir))
 
 
 def approx_collaborator_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,9 +222,9 @@ def approx_collaborator_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_frequent_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known area's most prolific authors, found without a count for everyone."""
-    return estimates.approx_frequent_authors(read_labelled_corpus(spark, data_dir))
+    return estimates.approx_frequent_authors(read_corpus_by_venue(spark, data_dir))
 
 
 def approx_area_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many authors each two areas share."""
-    return estimates.approx_area_overlap(read_labelled_corpus(spark, data_dir))
+    return estimates.approx_area_overlap(read_corpus_by_venue(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colophon.operators.labels import in_known_area, require_labels
+from colophon.operators.labels import count_known_areas, in_known_area, require_labels
 from colophon.operators.papers import (
     authorship,
     conference_papers,
@@ -16,6 +16,11 @@ from colophon.operators.ranking import top_k, top_k_per_group
 from colophon.operators.ties import find_ties
 from colophon.schema import KINDS
 
+# What the standard questions ask about.
+AREA, N_AREAS = "Database", 2
+FIRST_YEAR, RECENT_YEAR = 1950, 2000
+N_TOP_AUTHORS, N_RECENT_AUTHORS, N_DECADES, N_MEANS = 20, 5, 7, 22
+
 
 def publication_counts(papers: DataFrame) -> DataFrame:
     """The number of papers of each kind, 0 for a kind without any."""
@@ -32,7 +37,7 @@ def papers_per_area(papers: DataFrame) -> DataFrame:
     return labelled.groupBy("area").agg(F.count("*").alias("n_papers"))
 
 
-def top_authors_in_area(papers: DataFrame, area: str = "Database", k: int = 20) -> DataFrame:
+def top_authors_in_area(papers: DataFrame, area: str = AREA, k: int = N_TOP_AUTHORS) -> DataFrame:
     """The ``k`` authors with most conference papers in an area; ties go to the first name."""
     counts = papers_per_author(require_labels(papers).where(F.col("area") == area))
     return top_k(counts, k, F.desc("n_papers"), "author")
@@ -41,13 +46,13 @@ def top_authors_in_area(papers: DataFrame, area: str = "Database", k: int = 20)
 def areas_per_author(papers: DataFrame) -> DataFrame:
     """``n_areas``: in how many known areas each author has published, if in any."""
     return (
-        authorship(in_known_area(papers), "area")
+        authorship(in_known_area(papers), "kind", "area")
         .groupBy("author")
-        .agg(F.count_distinct("area").alias("n_areas"))
+        .agg(count_known_areas().alias("n_areas"))
     )
 
 
-def authors_in_n_areas(papers: DataFrame, n: int = 2) -> DataFrame:
+def authors_in_n_areas(papers: DataFrame, n: int = N_AREAS) -> DataFrame:
     """The number of authors who published in exactly ``n`` known areas."""
     authors = areas_per_author(papers).where(F.col("n_areas") == n)
     return authors.agg(F.count("*").alias("n_authors"))
@@ -63,7 +68,7 @@ def journal_heavy_authors(papers: DataFrame) -> DataFrame:
     )
 
 
-def cohort_output(papers: DataFrame, area: str = "Database", since: int = 2000) -> DataFrame:
+def cohort_output(papers: DataFrame, area: str = AREA, since: int = RECENT_YEAR) -> DataFrame:
     """For everyone who ever published in an area, their papers of any kind since a year."""
     recent, in_area = F.col("year") >= since, F.col("area") == area
     relevant = require_labels(papers).where(recent | in_area)
@@ -77,13 +82,15 @@ def cohort_output(papers: DataFrame, area: str = "Database", since: int = 2000)
 
 
 def top_recent_authors_in_cohort(
-    papers: DataFrame, area: str = "Database", since: int = 2000, k: int = 5
+    papers: DataFrame, area: str = AREA, since: int = RECENT_YEAR, k: int = N_RECENT_AUTHORS
 ) -> DataFrame:
     """The ``k`` members of an area's cohort with most papers since a year."""
     return top_k(cohort_output(papers, area, since), k, F.desc("n_papers"), "author")
 
 
-def papers_per_decade(papers: DataFrame, since: int = 1950, limit: int | None = 7) -> DataFrame:
+def papers_per_decade(
+    papers: DataFrame, since: int = FIRST_YEAR, limit: int | None = N_DECADES
+) -> DataFrame:
     """Papers per kind and decade, for each kind's earliest ``limit`` decades (None for all)."""
     counts = (
         papers.where(F.col("year") >= since)
@@ -111,7 +118,7 @@ def area_member_collaborators(papers: DataFrame) -> DataFrame:
     return area_authors_per_decade(papers).join(counts, ["author", "decade"])
 
 
-def avg_collaborators(papers: DataFrame, limit: int | None = 22) -> DataFrame:
+def avg_collaborators(papers: DataFrame, limit: int | None = N_MEANS) -> DataFrame:
     """The mean number of collaborators of an area's authors, for the first ``limit`` groups.
 
     Collaborators come from papers of any kind and venue. Authors without any are left out of the

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from colophon.learning import forecasts, people, suggestions, titles, topics
-from colophon.sources.tables import read_corpus, read_labelled_corpus
+from colophon.sources.tables import read_corpus, read_corpus_by_venue
 
 
 def title_area_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas predicted from titles, for all conference papers outside the training set."""
-    return titles.title_area_classifier(read_labelled_corpus(spark, data_dir))
+    return titles.title_area_classifier(read_corpus_by_venue(spark, data_dir))
 
 
 def venue_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve groups of conferences with similar title words, as candidates for new areas."""
-    return titles.venue_clusters(read_labelled_corpus(spark, data_dir))
+    return titles.venue_clusters(read_corpus_by_venue(spark, data_dir))
 
 
 def title_topics(spark: SparkSession, data_dir: str) -> DataFrame:

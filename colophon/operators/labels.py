@@ -1,6 +1,6 @@
 """Research areas of conference papers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.operators.keyed import latest_per_key, set_by_key
@@ -65,6 +65,18 @@ def require_labels(papers: DataFrame) -> DataFrame:
     return papers
 
 
+def has_known_area() -> Column:
+    """Whether a stacked paper is a conference paper that is not UNKNOWN.
+
+    A label that a correction has cleared is not UNKNOWN, so null is then an area of its own.
+    """
+    return (F.col("kind") == INPROCEEDINGS) & ~F.col("area").eqNullSafe(UNKNOWN)
+
+
+def count_known_areas() -> Column:
+    """Aggregate: in how many known areas a group has papers."""
+    return F.count_distinct(F.when(has_known_area(), F.struct("area")))
+
+
 def in_known_area(papers: DataFrame) -> DataFrame:
-    """The conference papers whose area is not UNKNOWN."""
-    return require_labels(papers).where(F.col("area") != UNKNOWN)
+    return require_labels(papers).where(has_known_area())

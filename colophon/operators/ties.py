@@ -84,9 +84,9 @@ class Ties:
 
     def stored(self) -> "Ties":
         """The same relation with its pairs stored for repeated use."""
-        listed = materialize(self.listed)
-        doubled = materialize(self.inside_blocks(listed)) if self.factored else None
-        return replace(self, listed=listed, doubled=doubled)
+        if self.factored:
+            return replace(self, doubled=materialize(self.inside_blocks(self.listed)))
+        return replace(self, listed=materialize(self.listed))
 
     def settled(self) -> "Ties":
         """The same relation with only the loose pairs listed, and those stored for repeated use."""
@@ -145,8 +145,8 @@ def find_ties(
         n_pairs=F.sum(length * (length - 1.0) / 2),
     )
 
-    def summarise(pairs: DataFrame, *also_by: str) -> DataFrame:
-        return pairs.groupBy(*scope, "a", "b", *also_by).agg(*facts)
+    def summarise(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy(*scope, "a", "b").agg(*facts)
 
     pairs = short_list_pairs(short_lists)
     budget = int(papers.sparkSession.conf.get(PAIR_BUDGET_SETTING, str(DEFAULT_PAIR_BUDGET)))
@@ -156,8 +156,8 @@ def find_ties(
     seats = long_lists.withColumn("list_id", F.md5(F.to_json(F.struct(*content))))
     seats = seats.withColumn("author", F.explode("authors")).drop("authors")
     crowds = _crowds(seats, scope)
-    ties = Ties(scope, summarise(pairs), crowds, _blocks(seats, crowds, scope, facts))
-    return replace(ties, doubled=summarise(ties.inside_blocks(pairs), "crowd_a", "crowd_b"))
+    ties = Ties(scope, materialize(summarise(pairs)), crowds, _blocks(seats, crowds, scope, facts))
+    return replace(ties, doubled=ties.inside_blocks(ties.listed))
 
 
 def _crowds(seats: DataFrame, scope: list[str]) -> DataFrame:

@@ -1,11 +1,8 @@
 """The main application: label the conference papers and answer the eight standard questions."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from colophon.analyses import questions
+from colophon.analyses.report import answers
 from colophon.operators.labels import assign_area, correct_areas
 from colophon.operators.papers import corpus, unstack
 from colophon.plans.loading import LoadOptions, load_dump
@@ -16,31 +13,6 @@ from colophon.sources.tables import has_stored_labels, read_papers, venue_list,
 
 REPORT = "report"
 
-# Each question, the columns that name a row of its answer, and the column that holds the amount.
-QUESTIONS = (
-    (questions.publication_counts, ["kind"], "n_papers"),
-    (questions.papers_per_area, ["area"], "n_papers"),
-    (questions.top_authors_in_area, ["author"], "n_papers"),
-    (questions.authors_in_n_areas, [], "n_authors"),
-    (questions.journal_heavy_authors, [], "n_authors"),
-    (questions.top_recent_authors_in_cohort, ["author"], "n_papers"),
-    (questions.papers_per_decade, ["decade", "kind"], "n_papers"),
-    (questions.avg_collaborators, ["decade", "area"], "avg_collaborators"),
-)
-
-
-def answers(papers: DataFrame) -> DataFrame:
-    """All eight answers over a labelled corpus, as rows of ``question``, ``item``, ``amount``."""
-    parts = [
-        question(papers).select(
-            F.lit(question.__name__).alias("question"),
-            (F.concat_ws("/", *item) if item else F.lit("all")).alias("item"),
-            F.col(amount).cast("double").alias("amount"),
-        )
-        for question, item, amount in QUESTIONS
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
 
 def label_and_report(
     articles: DataFrame, inproceedings: DataFrame, venue_areas: DataFrame, output: Catalog

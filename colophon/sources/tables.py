@@ -63,6 +63,12 @@ def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus(catalog.read("articles"), catalog.read("inproceedings"))
 
 
+def read_corpus_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus of a folder of tables, with the areas of its venue list whatever is stored."""
+    catalog = Catalog(spark, data_dir)
+    return corpus(catalog.read("articles"), labelled_by_venue(catalog))
+
+
 def read_labelled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus of a folder of tables, with stored areas or else those of its venue list."""
     catalog = Catalog(spark, data_dir)

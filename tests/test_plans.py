@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from colophon.analyses import queries
+from colophon.analyses.report import answers
 from colophon.operators.joins import look_up
+from colophon.operators.ties import find_ties
 from colophon.sources.dump_records import check_delivery
+from colophon.sources.tables import read_corpus, read_labelled_corpus
 from tests.compare import executed_plan, settings
 
 # Thresholds low enough for a few thousand rows to count as large and skewed.
@@ -48,6 +51,17 @@ def test_a_question_about_areas_skips_the_journal_table(spark, small_dir):
     assert not any(path.endswith("articles.parquet") for path in files)
 
 
+def test_the_report_shares_its_scans(spark, small_dir):
+    report = answers(read_labelled_corpus(spark, small_dir))
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[pub_key", plan)) == 7
+
+
+def test_factored_ties_unfold_the_short_lists_only_once(spark, odd_dir):
+    counts = find_ties(read_corpus(spark, odd_dir), always_factor=True).collaborator_counts()
+    assert not any(odd_dir in path for path in counts.inputFiles())
+
+
 def test_rankings_are_trimmed_before_the_shuffle(spark, small_dir):
     plan = executed_plan(queries.top_authors_per_area_decade(spark, small_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
