@@ -1,21 +1,18 @@
 """Mentions, which are names on papers, and the clues that tell whom a mention means."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.text import folded_name
 from colophon.graph.crowds import common_neighbours
 from colophon.operators.joins import look_up
-from colophon.operators.papers import authorship, with_venue
+from colophon.operators.papers import authorship
 from colophon.operators.ties import LONG_LIST
 from colophon.schema import PAPER_KEY
 from colophon.sources.scratch import materialize, materialize_and_measure
 
 MENTION = [*PAPER_KEY, "author"]
 
-# A venue with more than this share of all papers is too broad to tell people apart.
-BROAD_VENUE = 0.02
-
 _STARTS_WITH_INITIAL = r"^\s*\p{L}\p{M}*\.\s*\p{L}"
 
 # The first letter and the last word, ahead of any suffix such as ", Jr." or a number.
@@ -23,25 +20,19 @@ _INITIAL_AND_SURNAME = r"(?s)^\s*(\p{L})[^,]*[\s.](\p{L}[^\s.,]*)[\s\d]*(?:,.*)?
 
 
 def find_mentions(papers: DataFrame) -> DataFrame:
-    """Each mention's folded ``name``, its ``short_name``, and hashes of its ``clues``.
+    """Each mention's folded ``name``, its ``short_name``, and hashes of ``venue`` and ``clues``.
 
-    Two mentions of one short name share a clue exactly if they share a co-author or a narrow venue,
-    however long their author lists are.
+    Two mentions of one short name share a clue exactly if they share a co-author, however long
+    their author lists are.
     """
     author, is_long = F.col("author"), F.size("authors") > LONG_LIST
-    venue_clue = F.when(
-        F.col("venue").isNotNull() & F.col("n_at_broad_venue").isNull(), F.xxhash64("kind", "venue")
-    )
     # A long list starts as one clue, which stands for the co-authors whom no other paper shares.
     coauthors = F.when(is_long, F.array(F.xxhash64("pub_key", "kind"))).otherwise(
         F.transform("authors", lambda name: F.xxhash64(name))
     )
-    clues = F.array_append(coauthors, venue_clue)
-    clued = papers.join(_broad_venues(papers), "venue", "left").withColumns(
-        {"clues": F.array_compact(clues), "on_long_list": is_long}
-    )
+    clued = papers.withColumns({"clues": coauthors, "on_long_list": is_long, "venue": _venue()})
     mentions, counts = materialize_and_measure(
-        authorship(clued, *PAPER_KEY, "clues", "on_long_list")
+        authorship(clued, *PAPER_KEY, "venue", "clues", "on_long_list")
         .withColumn("clues", F.array_remove("clues", F.xxhash64(author)))
         .join(_spellings(papers), "author"),
         n_long=F.count_if("on_long_list"),
@@ -52,13 +43,14 @@ def find_mentions(papers: DataFrame) -> DataFrame:
     return on_short.unionByName(materialize(_with_coauthor_clues(on_long, on_short)))
 
 
-def _broad_venues(papers: DataFrame) -> DataFrame:
-    return materialize(
-        with_venue(papers)
-        .groupBy("venue")
-        .agg(F.count("*").alias("n_at_broad_venue"))
-        .where(F.col("n_at_broad_venue") > BROAD_VENUE * papers.count())
-    )
+def venue_shares(papers: DataFrame) -> DataFrame:
+    """The ``share`` of all papers that each hashed ``venue`` has."""
+    share = (F.count("*") / papers.count()).alias("share")
+    return materialize(papers.groupBy(_venue().alias("venue")).agg(share).dropna())
+
+
+def _venue() -> Column:
+    return F.when(F.col("venue").isNotNull(), F.xxhash64("kind", "venue"))
 
 
 def _spellings(papers: DataFrame) -> DataFrame:

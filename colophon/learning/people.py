@@ -1,33 +1,48 @@
 """From names to people: join the spellings of one person, and separate people who share a name."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.graph.components import connected_components
-from colophon.learning.mentions import MENTION, find_mentions
+from colophon.learning.mentions import MENTION, find_mentions, venue_shares
 from colophon.operators.joins import look_up
 from colophon.operators.ranking import most_frequent
 from colophon.schema import PAPER_KEY
 from colophon.sources.scratch import materialize
 
+# The chance that a person's paper goes to one of their usual venues, and not to just any.
+LOYALTY = 0.5
+
+# Evidence is added up in whole thousandths, so that the order of a sum does not matter.
+EVIDENCE_STEPS = 1000
+
+# Evidence decides once it makes a mention this many times as likely.
+TELLING_ODDS = 2.0
+
+# A shared co-author tells as much as a venue with this share of all papers.
+COAUTHOR_SHARE = 1e-4
+
 
 def author_disambiguation(
-    papers: DataFrame, min_papers: int = 4, min_share: float = 0.2
+    papers: DataFrame, min_papers: int = 4, min_share: float = 0.1
 ) -> DataFrame:
     """The ``person_id`` and usual ``person_name`` of each author of each paper.
 
-    A mention's *clues* are its co-authors and its venue. Three rules apply in turn:
+    Co-authors and venues tell whom a mention means. A venue tells the more the rarer it is. Three
+    rules apply in turn:
 
     1. Names that differ only in case, accents, spaces and punctuation are one name.
-    2. A mention with an initial takes the one full name that fits it and has its clues most often.
-    3. The mentions of a name fall into groups that are connected by clues. A group is a person if
-       it has ``min_papers`` papers and ``min_share`` of the size of the name's largest group.
-       Smaller ones prove nothing and join the largest.
+    2. A mention with an initial takes the one full name that fits it and has most in common with it.
+    3. The mentions of a name fall into groups that are connected by co-authors. A group is a person
+       of its own if it has ``min_papers`` papers and ``min_share`` of the size of the name's largest
+       group, unless its venues are much likelier for the person behind that largest group than for
+       a stranger. All other groups join the largest.
 
     A person's id is the folded name and the kind and key of their group's first paper.
     """
-    mentions = materialize(_expand_initials(find_mentions(papers)))
-    people = materialize(_separate_namesakes(mentions, min_papers, min_share))
+    venues = venue_shares(papers)
+    mentions = materialize(_expand_initials(find_mentions(papers), venues))
+    people = materialize(_separate_namesakes(mentions, venues, min_papers, min_share))
     usual_names = (
         people.groupBy("person_id", "author")
         .count()
@@ -37,16 +52,23 @@ def author_disambiguation(
     return look_up(people, usual_names, "person_id").select(*MENTION, "person_id", "person_name")
 
 
-def _expand_initials(mentions: DataFrame) -> DataFrame:
-    clues = mentions.withColumn("clue", F.explode("clues"))
+def _evidence(odds: Column) -> Column:
+    return F.round(F.log(odds) * EVIDENCE_STEPS).cast("long")
+
+
+def _expand_initials(mentions: DataFrame, venues: DataFrame) -> DataFrame:
+    clues = mentions.withColumn("clue", F.explode(F.array_append("clues", F.col("venue"))))
     short = clues.where("abbreviated").drop("name")
     wanted = mentions.where("abbreviated").select("short_name").distinct()
     fitting = look_up(clues.where("NOT abbreviated"), wanted, "short_name", "left_semi")
-    full = fitting.groupBy("short_name", "clue", "name").count()
+    full = fitting.where("clue IS NOT NULL").groupBy("short_name", "clue", "name").count()
+    full = full.join(venues.toDF("clue", "share"), "clue", "left")
+    rarity = _evidence(1 / F.coalesce("share", F.lit(COAUTHOR_SHARE)))
     matches = (
         look_up(short, full, ["short_name", "clue"])
         .groupBy(*MENTION, "name")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum(F.col("count") * rarity).alias("count"))
+        .where(F.col("count") > _evidence(F.lit(TELLING_ODDS)))
         .groupBy(*MENTION)
         .agg(
             most_frequent("name", "count").alias("full_name"),
@@ -55,7 +77,7 @@ def _expand_initials(mentions: DataFrame) -> DataFrame:
         .where("full_name = last_of_best")
     )
     return mentions.join(matches, MENTION, "left").select(
-        *MENTION, F.coalesce("full_name", "name").alias("name"), "clues"
+        *MENTION, F.coalesce("full_name", "name").alias("name"), "venue", "clues"
     )
 
 
@@ -75,10 +97,13 @@ def _group_by_clues(mentions: DataFrame) -> DataFrame:
     circles = connected_components(edges.distinct()).toDF("a", "circle")
     # The struct makes the mentions without clues a group like any other, though an empty one.
     group = F.struct(F.coalesce("circle", "a").alias("circle"))
-    return look_up(anchored, circles, "a", "left").select(*MENTION, "name", group.alias("group"))
+    grouped = look_up(anchored, circles, "a", "left")
+    return grouped.select(*MENTION, "name", "venue", group.alias("group"))
 
 
-def _separate_namesakes(mentions: DataFrame, min_papers: int, min_share: float) -> DataFrame:
+def _separate_namesakes(
+    mentions: DataFrame, venues: DataFrame, min_papers: int, min_share: float
+) -> DataFrame:
     grouped = materialize(_group_by_clues(mentions))
     groups = materialize(
         grouped.groupBy("name", "group").agg(
@@ -89,7 +114,31 @@ def _separate_namesakes(mentions: DataFrame, min_papers: int, min_share: float)
     largest = groups.groupBy("name").agg(
         most_frequent("own_id", "n_papers").alias("main_id"), F.max("n_papers").alias("n_main")
     )
-    stands_alone = F.col("n_papers") >= F.greatest(F.lit(min_papers), min_share * F.col("n_main"))
+    groups = materialize(look_up(groups, largest, "name"))
+    is_large = F.col("n_papers") >= F.greatest(F.lit(min_papers), min_share * F.col("n_main"))
+    is_alike = F.coalesce("likeness", F.lit(0)) > F.col("n_papers") * _evidence(F.lit(TELLING_ODDS))
+    stands_alone = is_large & ~is_alike
     person_id = F.when(stands_alone, F.col("own_id")).otherwise(F.col("main_id"))
-    people = look_up(groups, largest, "name").select("name", "group", person_id.alias("person_id"))
+    people = groups.join(_likeness(grouped, groups.where(is_large), venues), "own_id", "left")
+    people = people.select("name", "group", person_id.alias("person_id"))
     return look_up(grouped, people, ["name", "group"]).select(*MENTION, "person_id")
+
+
+def _likeness(grouped: DataFrame, groups: DataFrame, venues: DataFrame) -> DataFrame:
+    """How much each group's venues speak for the person behind the largest group of its name."""
+    visits = (
+        grouped.join(groups, ["name", "group"])
+        .groupBy("own_id", "main_id", "n_main", "venue")
+        .agg(F.count("*").alias("n_visits"))
+        .join(venues, "venue")
+    )
+    habits = visits.where("own_id = main_id").selectExpr(
+        "main_id", "venue", "n_visits / n_main AS habit"
+    )
+    odds = 1 - LOYALTY + LOYALTY * F.coalesce("habit", F.lit(0.0)) / F.col("share")
+    return (
+        visits.where("own_id != main_id")
+        .join(habits, ["main_id", "venue"], "left")
+        .groupBy("own_id")
+        .agg(F.sum(F.col("n_visits") * _evidence(odds)).alias("likeness"))
+    )

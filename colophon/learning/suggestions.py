@@ -20,18 +20,14 @@ POPULARITY_PRIOR = 10
 
 
 def collaborator_suggestions(
-    papers: DataFrame,
-    cutoff: int = CUTOFF,
-    horizon: int = HORIZON,
-    k: int = 5,
-    min_share: float = 0.01,
+    papers: DataFrame, cutoff: int = CUTOFF, horizon: int = HORIZON, k: int = 5
 ) -> DataFrame:
     """Suggest to each recently active author the strangers who are best introduced to them.
 
-    Every shared paper adds to a tie, and fades with age. A co-author introduces whoever holds at
-    least ``min_share`` of their own ties, and the introduction is worth that share times the
-    author's tie to the co-author. Open places go to the strangers with most credit. Authors share
-    a paper's credit, so consortia do not lead.
+    Every shared paper adds to a tie, and fades with age. A co-author introduces everyone whom they
+    have written with. The introduction is worth that person's share of the co-author's ties, times
+    the author's tie to the co-author. Open places go to the strangers with most credit. Authors
+    share a paper's credit, so consortia do not lead.
     """
     age = cutoff - F.col("year").cast("long")
     # Whole numbers add up the same in any order, and the oldest paper still weighs 1.
@@ -44,23 +40,29 @@ def collaborator_suggestions(
         .groupBy("author")
         .agg(
             F.expr("sum(weight div team) AS credit"),
-            F.expr("sum(weight * (team - 1)) AS total"),
+            # In single precision, a product with one weight is exact, so equal worths stay equal.
+            F.expr("double(float(try_divide(1, sum(weight * (team - 1))))) AS unit"),
             F.bool_or(age < horizon).alias("active"),
         )
     )
     active = authors.where("active").selectExpr("author AS subject")
 
-    partners = both_ways(_whole_ties(ties))
-    introductions = materialize(_introductions(ties, partners, authors, min_share))
+    units = authors.selectExpr("author AS a", "unit")
+    partners = materialize(both_ways(_whole_ties(ties)).join(units, "a"))
     # Negative scores put the list for everyone behind every introduction.
     offers = authors.select(_list_of(None), "author", -1 / (1 + F.col("credit"))).union(
-        introductions.select(_list_of("a"), "b", "share")
+        partners.select(_list_of("a"), "b", F.col("weight") * F.col("unit"))
     )
     interests = partners.select("a", _list_of("b"), "weight")
     if ties.factored:
-        crowd_list = _list_of("crowd", mark="#")
-        offers = offers.union(_to_crowds(ties, introductions).select(crowd_list, "b", "worth"))
-        interests = interests.union(ties.crowds.select("author", crowd_list, F.lit(1)))
+        # Each crowd has a list of those who are introduced to it, and a list of its own members.
+        to_crowd, of_crowd = _list_of("crowd", mark="#"), _list_of("crowd", mark="&")
+        met = materialize(_crowds_met_through_partners(ties, partners))
+        offers = offers.union(met.select(to_crowd, "author", "worth"))
+        offers = offers.union(_crowds_met_by_crowds(ties, units).select(to_crowd, "b", "worth"))
+        offers = offers.union(ties.crowds.select(of_crowd, "author", F.lit(1)))
+        interests = interests.union(ties.crowds.select("author", to_crowd, F.lit(1)))
+        interests = interests.union(met.select("author", of_crowd, "worth"))
     interests = active.join(interests.toDF("subject", "list", "strength"), "subject").union(
         active.select("subject", _list_of(None), F.lit(1))
     )
@@ -85,50 +87,35 @@ def _whole_ties(ties: Ties) -> DataFrame:
     ).selectExpr("a", "b", "weight + coalesce(block_weight, 0) AS weight")
 
 
-def _introductions(
-    ties: Ties, partners: DataFrame, authors: DataFrame, min_share: float
-) -> DataFrame:
-    """Every ``b`` who holds a ``share`` of at least ``min_share`` of the ties of ``a``.
+def _crowds_met_through_partners(ties: Ties, partners: DataFrame) -> DataFrame:
+    """Each ``author``, a ``crowd`` on a long list of a partner, and their ``worth`` to each other."""
+    in_crowds = partners.join(ties.members("a"), "a")
+    pulls = in_crowds.groupBy("crowd_a", "b").agg(F.expr("max(weight * unit) AS pull"))
+    return _beyond_blocks(ties, pulls).toDF("author", "crowd", "worth")
 
-    A block is multiplied out only if it reaches that share for some member of its crowd, which
-    gives nobody more than ``1 / min_share`` partners.
-    """
-    totals = authors.where("total > 0").selectExpr("author AS a", "total")
-    share = F.col("weight") / F.col("total")
-    if ties.factored:
-        least_totals = (
-            ties.members("a")
-            .join(totals, "a")
-            .groupBy("crowd_a")
-            .agg(F.min("total").alias("total"))
-        )
-        close = look_up(ties.blocks, least_totals, "crowd_a").where(share >= min_share)
-        for end in "ab":
-            close = close.join(ties.members(end), f"crowd_{end}")
-        partners = partners.union(close.where("a != b").select(*partners.columns))
-    return (
-        partners.join(totals, "a")
-        .where(share >= min_share)
-        .groupBy("a", "b")
-        .agg(F.max(share).alias("share"))
+
+def _crowds_met_by_crowds(ties: Ties, units: DataFrame) -> DataFrame:
+    """The ``worth`` to a ``crowd`` of each ``b`` who is two long lists away from it."""
+    keenest = ties.members("a").join(units, "a").groupBy("crowd_a").agg(F.max("unit").alias("unit"))
+    pulls = look_up(ties.blocks, keenest, "crowd_a").selectExpr(
+        "crowd_a", "crowd_b AS b", "weight * unit AS pull"
     )
+    met = _beyond_blocks(ties, pulls).toDF("crowd", "crowd_b", "worth")
+    return met.join(ties.members("b"), "crowd_b")
 
 
-def _to_crowds(ties: Ties, introductions: DataFrame) -> DataFrame:
-    """The ``worth`` of each outsider ``b`` whom a ``crowd`` meets through its long lists."""
-    by_crowd = (
-        introductions.join(ties.members("a"), "a")
-        .groupBy(F.col("crowd_a").alias("via"), "b")
-        .agg(F.max("share").alias("share"))
-    )
-    # A crowd bears the name of a member, who is on the same long lists as all the others.
-    offered = (
-        ties.blocks.selectExpr("crowd_a AS a", "crowd_b AS via", "weight")
-        .join(by_crowd, "via")
-        .groupBy("a", "b")
-        .agg(F.expr("max(weight * share) AS worth"))
+def _beyond_blocks(ties: Ties, pulls: DataFrame) -> DataFrame:
+    """Follow pulls through one block, to the ``worth`` of each crowd ``b`` that is new to ``a``.
+
+    A ``pull`` is the largest share that ``b`` has in the ties of any member of ``crowd_a``.
+    A crowd bears the name of a member, who is on the same long lists as all the others.
+    """
+    reached = (
+        pulls.join(ties.blocks, "crowd_a")
+        .groupBy(F.col("b").alias("a"), F.col("crowd_b"))
+        .agg(F.expr("max(weight * pull)"))
     )
-    return ties.outside_blocks(offered).withColumnRenamed("a", "crowd")
+    return ties.outside_blocks(reached.toDF("a", "b", "worth")).select("a", "b", "worth")
 
 
 def venue_recommendations(papers: DataFrame, cutoff: int = CUTOFF, k: int = 5) -> DataFrame:

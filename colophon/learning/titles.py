@@ -1,10 +1,9 @@
 """What can be learned from the words of titles: areas, and groups of venues."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
+from math import log
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,42 +13,54 @@ from colophon.operators.joins import look_up
 from colophon.operators.labels import require_labels
 from colophon.operators.papers import conference_papers, with_venue
 from colophon.schema import UNKNOWN
-from colophon.sources.scratch import materialize, materialize_and_count, materialize_and_measure
+from colophon.sources.scratch import materialize, materialize_and_count
+
+# Logarithms are added as whole multiples of this, so that the order of a sum does not matter.
+LOG_UNIT = 1e-9
 
 
 def title_area_classifier(papers: DataFrame, cutoff: int = CUTOFF) -> DataFrame:
     """Learn areas from the titles at listed venues up to a year, and predict them for all others.
 
-    The model is multinomial naive Bayes, which trains in one pass however many titles there are.
+    The model is multinomial naive Bayes. It is a table with a row for every word of the examples,
+    however many those are, and titles are scored by a join with it.
     """
-    # Upper-casing first makes "ß" and "SS" one word. Every title also gets the empty word, so that
-    # the vocabulary is never empty.
-    conference = conference_papers(require_labels(papers)).withColumn(
-        "words", F.array_append(word_set(F.upper("title")), "")
-    )
+    # Upper-casing first makes "ß" and "SS" one word. Every title also gets the empty word, whose
+    # count is then the number of an area's examples.
+    words = F.array_append(word_set(F.upper("title")), "")
+    uses = conference_papers(require_labels(papers)).withColumn("word", F.explode_outer(words))
     is_example = ((F.col("area") != UNKNOWN) & (F.col("year") <= cutoff)).eqNullSafe(True)
-    examples, n_examples = materialize_and_count(
-        conference.where(is_example).select(F.col("area").alias("known_area"), "words")
-    )
-    others = conference.where(~is_example)
-    if n_examples == 0:
-        return others.selectExpr(
+    counts = materialize(uses.where(is_example).groupBy("word", "area").count())
+    others = uses.where(~is_example).select("pub_key", "area", "word")
+    sizes = F.sum("count"), F.max(F.when(F.col("word") == "", F.col("count")))
+    areas = sorted(counts.groupBy("area").agg(*sizes).collect())
+    if not areas:
+        return others.where("word = ''").selectExpr(
             "pub_key", "area", "string(NULL) AS predicted_area", "double(NULL) AS confidence"
         )
 
-    model = Pipeline(
-        stages=[
-            StringIndexer(inputCol="known_area", outputCol="label", stringOrderType="alphabetAsc"),
-            CountVectorizer(inputCol="words", outputCol="features"),
-            NaiveBayes(),
-        ]
-    ).fit(examples)
-    areas = F.lit(list(model.stages[0].labelsArray[0]))
-    return model.transform(others).select(
-        "pub_key",
-        "area",
-        areas[F.col("prediction").cast("int")].alias("predicted_area"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    evidence = F.round(F.log1p("count") / LOG_UNIT).cast("long")
+    by_area = [F.sum(F.when(F.col("area") == area, evidence).otherwise(0)) for area, *_ in areas]
+    model, n_words = materialize_and_count(
+        counts.groupBy("word").agg(F.array(*by_area).alias("evidence"))
+    )
+    log_odds = [
+        log(n_titles) + F.sum(F.col("evidence")[n]) * LOG_UNIT - F.count("*") * log(total + n_words)
+        for n, (_, total, n_titles) in enumerate(areas)
+    ]
+    best = F.array_max("log_odds")
+    place = F.array_position("log_odds", best).cast("int")
+    odds = F.aggregate("log_odds", F.lit(0.0), lambda total, own: total + F.exp(own - best))
+    return (
+        others.join(model, "word")
+        .groupBy("pub_key", "area")
+        .agg(F.array(*log_odds).alias("log_odds"))
+        .select(
+            "pub_key",
+            "area",
+            F.element_at(F.lit([area for area, *_ in areas]), place).alias("predicted_area"),
+            (1 / odds).alias("confidence"),
+        )
     )
 
 
@@ -58,19 +69,13 @@ def venue_clusters(
 ) -> DataFrame:
     """Group the conferences into at most ``k`` clusters by the TF-IDF vectors of their titles.
 
-    The best of a few ``starts`` of k-means is kept. Where venues are plentiful, the larger half
-    places the centres, because a venue with a title or two is mostly noise. All get a cluster.
+    The best of a few ``starts`` of k-means is kept. Every venue takes part, weighted by its papers,
+    because one with a title or two is mostly noise. A venue's papers must all have the same area.
     """
-    venues, sizes = materialize_and_measure(
-        _venue_vectors(papers, dimensions),
-        n_venues=F.count("*"),
-        median=F.percentile_approx("n_papers", 0.5),
-    )
-    if sizes["n_venues"] > 1:
-        smallest = sizes["median"] if sizes["n_venues"] > 8 * k else 0
-        examples = venues.where(F.col("n_papers") >= smallest)
-        learner = KMeans(k=k, distanceMeasure="cosine")
-        models = [learner.setSeed(seed).fit(examples) for seed in range(starts)]
+    venues, n_venues = materialize_and_count(_venue_vectors(papers, dimensions))
+    if n_venues > 1:
+        learner = KMeans(k=k, distanceMeasure="cosine", weightCol="n_papers")
+        models = [learner.setSeed(seed).fit(venues) for seed in range(starts)]
         clustered = min(models, key=lambda model: model.summary.trainingCost).transform(venues)
     else:
         clustered = venues.withColumn("prediction", F.lit(0))

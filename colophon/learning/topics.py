@@ -1,76 +1,89 @@
 """The topics of titles, and how their shares change over the decades."""
 
-import numpy as np
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from colophon.functions.text import word_set
-from colophon.sources.scratch import materialize_and_count
-
-# Each training step draws a tenth of the titles anew, but no fewer than this.
-MIN_TITLES_PER_STEP = 5000
+from colophon.operators.joins import look_up
+from colophon.operators.ranking import top_k_per_group
+from colophon.session import task_count
+from colophon.sources.scratch import materialize, materialize_and_measure
 
 
 def title_topics(
-    papers: DataFrame, k: int = 12, n_words: int = 8, max_word_share: float = 0.1
+    papers: DataFrame,
+    k: int = 12,
+    n_words: int = 8,
+    fillers: Sequence[str] | None = None,
+    dimensions: int = 1 << 15,
+    passes: int = 12,
 ) -> DataFrame:
     """Find ``k`` topics in all titles by latent Dirichlet allocation, and follow them over time.
 
-    Each title counts for its strongest topic. There is one row per topic and decade (null for
-    undated papers) with the topic's ``top_words``, its ``n_papers`` and its ``share`` of the
-    decade. Words in only one title, or in more than ``max_word_share`` of them, carry no topic.
+    Each of the ``passes`` of the fit reads every title. Words are hashed to ``dimensions`` numbers,
+    so that none is left out but the ``fillers``, by default Spark's English stop words.
+
+    Each title counts for its strongest topic, or for the null topic if it has only fillers. There
+    is one row per topic and decade (null for undated papers) with the topic's ``top_words``, its
+    ``n_papers`` and its ``share`` of the decade's titles.
     """
-    titles, n_titles = materialize_and_count(
-        papers.select("decade", word_set(F.col("title")).alias("words")).hint("rebalance")
+    fillers = StopWordsRemover.loadDefaultStopWords("english") if fillers is None else fillers
+    words = F.filter(word_set(F.col("title")), lambda word: ~word.isin(list(fillers)))
+    titled = papers.where(F.col("title").isNotNull()).select("decade", words.alias("words"))
+    titles, counts = materialize_and_measure(
+        titled.repartition(task_count(papers.sparkSession)), n_uses=F.sum(F.size("words"))
+    )
+    if counts["n_uses"]:
+        titles = materialize(_with_topics(titles, k, dimensions, passes))
+    else:
+        titles = titles.withColumn("topic_no", F.lit(None).cast("int"))
+    in_decade = F.sum("n_papers").over(Window.partitionBy("decade"))
+    return (
+        titles.groupBy("decade", "topic_no")
+        .agg(F.count("*").alias("n_papers"))
+        .join(_top_words(titles, n_words), "topic_no", "left")
+        .select("topic_no", "top_words", "decade", "n_papers")
+        .withColumn("share", F.col("n_papers") / in_decade)
     )
-    vectorizer = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=1 << 16,
-        minDF=2,
-        maxDF=max(max_word_share * n_titles, 2),
-    ).fit(titles)
-    vocabulary = vectorizer.vocabulary
-    if not vocabulary:
-        schema = "topic_no int, top_words string, decade int, n_papers bigint, share double"
-        return papers.sparkSession.createDataFrame([], schema)
 
-    vectors = vectorizer.transform(titles)
-    # A title is short and mostly about one thing, hence the low concentration.
+
+def _with_topics(titles: DataFrame, k: int, dimensions: int, passes: int) -> DataFrame:
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=dimensions)
+    vectors = hashing.transform(titles)
+    # A title is short and mostly about one thing, and a topic has few of the hashed words, hence the
+    # low concentrations.
     model = LDA(
         k=k,
         seed=1,
-        subsamplingRate=min(max(0.1, MIN_TITLES_PER_STEP / n_titles), 1.0),
-        learningOffset=1.0,
+        maxIter=passes,
+        subsamplingRate=1.0,
+        learningOffset=0.01,
         docConcentration=[0.05],
+        topicConcentration=0.001,
         optimizeDocConcentration=False,
     ).fit(vectors)
-    top_words = _top_words(model.topicsMatrix().toArray().T, vocabulary, n_words)
-    mixture, strongest = F.col("mixture"), F.array_max("mixture")
-    topic_no = (F.array_position(mixture, strongest) - 1).cast("int")
-    in_decade = F.sum("n_papers").over(Window.partitionBy("decade"))
-    # A title without any word of the vocabulary has a mixture of zeros.
+    strongest = (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int")
     return (
         model.transform(vectors)
-        .select("decade", vector_to_array(F.col("topicDistribution")).alias("mixture"))
-        .groupBy("decade", topic_no.alias("topic_no"))
-        .agg(F.count_if(strongest > 0).alias("n_papers"))
-        .where(F.col("n_papers") > 0)
-        .select(
-            "topic_no",
-            F.lit(top_words)[F.col("topic_no")].alias("top_words"),
-            "decade",
-            "n_papers",
-            (F.col("n_papers") / in_decade).alias("share"),
-        )
+        .withColumn("mixture", vector_to_array(F.col("topicDistribution")))
+        .select("decade", "words", F.when(F.size("words") > 0, strongest).alias("topic_no"))
     )
 
 
-def _top_words(weights: np.ndarray, vocabulary: list[str], n_words: int) -> list[str]:
-    """For each topic's row of word weights, the words that are common in it and rare elsewhere."""
-    in_topic = weights / weights.sum(axis=1, keepdims=True)
-    telling = in_topic * np.log(in_topic / in_topic.mean(axis=0))
-    return [" ".join(vocabulary[word] for word in (-row).argsort()[:n_words]) for row in telling]
+def _top_words(titles: DataFrame, n_words: int) -> DataFrame:
+    """For each topic, the words that are common in its titles and rare in the others."""
+    uses = titles.select("topic_no", F.explode("words").alias("word"))
+    uses, counts = materialize_and_measure(uses.groupBy(uses.columns).count(), total=F.sum("count"))
+    scored = uses
+    for key in "word", "topic_no":
+        scored = look_up(scored, uses.groupBy(key).agg(F.sum("count").alias(f"of_{key}")), key)
+    lift = F.col("count") / F.col("of_word") * counts["total"] / F.col("of_topic_no")
+    telling = F.desc(F.col("count") * F.log(lift))
+    ranked = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    best = top_k_per_group(scored, ["topic_no"], n_words, telling, "word")
+    return best.groupBy("topic_no").agg(F.array_join(ranked, " ").alias("top_words"))

@@ -8,8 +8,8 @@ from math import floor, inf
 import numpy as np
 import pytest
 
-from colophon.learning import forecasts, people, queries, topics
-from colophon.sources.tables import read_corpus
+from colophon.learning import forecasts, people, queries, titles, topics
+from colophon.sources.tables import read_corpus, read_corpus_by_venue
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
 from tests.samples import long_teams, on_folders, write_tables, write_teams
@@ -64,6 +64,28 @@ def test_title_classifier_with_one_or_no_example(spark, tmp_path, year, predicti
     assert_rows(found.where("pub_key = 'b'"), [("b", "UNKNOWN", *prediction)])
 
 
+def test_a_rare_word_decides_among_any_number_of_words(spark, tmp_path):
+    texts = [" ".join(f"w{n}x{word}" for word in range(1000)) for n in range(300)]
+    papers = [
+        (f"{venue}/{n}", title, [], venue, "2000")
+        for venue in ("VLDB", "STOC")
+        for n, title in enumerate(texts)
+    ]
+    papers += [("a", "Rare", [], "STOC", "2000"), ("b", "Other", [], "VLDB", "2000")]
+    papers.append(("probe", "RARE unheard", [], "Days", "2000"))
+    found = queries.title_area_classifier(spark, write_tables(tmp_path, inproceedings=papers))
+    assert rows_of(found) == [("probe", "UNKNOWN", "Theory", pytest.approx(2 / 3))]
+
+
+def test_the_smallest_venues_can_found_a_cluster(spark, tmp_path):
+    large = [(f"Large {n}", f"fast joins of big sorted tables {n % 2}") for n in range(12)] * 2
+    small = [(f"Small {n}", "folding proteins") for n in range(8)]
+    rows = [(str(n), title, [], venue, None) for n, (venue, title) in enumerate(large + small)]
+    papers = read_corpus_by_venue(spark, write_tables(tmp_path, inproceedings=rows))
+    clusters = {(row[0][:5], row[3]) for row in rows_of(titles.venue_clusters(papers, k=2))}
+    assert len(clusters) == len({cluster for _, cluster in clusters}) == 2
+
+
 @on_folders("medium", "large")
 def test_venues_of_one_area_cluster_together(spark, data_dir):
     rows = rows_of(queries.venue_clusters(spark, data_dir))
@@ -99,9 +121,10 @@ def test_topics_follow_a_planted_change_of_subject(spark, tmp_path):
         return "The " + " ".join(f"{subject}{word}" for word in rng.sample(range(12), 5))
 
     papers = [(f"p{n}", title(about), [], "J", year) for n, (about, year) in enumerate(subjects)]
-    papers += [("blank", None, [], "J", "1995"), ("rare", "Unheard", [], "J", None)]
+    papers += [("blank", None, [], "J", "1995"), ("vague", "On the Other", [], "J", None)]
     corpus = read_corpus(spark, write_tables(tmp_path, articles=papers))
-    rows = rows_of(topics.title_topics(corpus, k=2, max_word_share=0.5))
+    rows = rows_of(topics.title_topics(corpus, k=2))
+    rows.remove((None, None, None, 1, 1.0))
     assert all(len({word[:3] for word in row[1].split()}) == 1 for row in rows)
     assert_rows(
         [(words[:3], decade, share) for _, words, decade, _, share in rows],
@@ -109,6 +132,14 @@ def test_topics_follow_a_planted_change_of_subject(spark, tmp_path):
     )
 
 
+def test_topics_count_all_titles_and_are_not_about_fillers(spark, medium_dir):
+    rows = rows_of(queries.title_topics(spark, medium_dir))
+    papers = brute_force.stored_papers(medium_dir).values()
+    assert sum(row[3] for row in rows) == sum(title is not None for title, *_ in papers)
+    top_words = {word for row in rows if row[1] for word in row[1].split()}
+    assert len(top_words) > 60 and not top_words & {"the", "from", "on", "of", "a", "for", "with"}
+
+
 def test_no_titles_give_no_topics(spark, empty_dir):
     assert queries.title_topics(spark, empty_dir).count() == 0
 
@@ -158,7 +189,7 @@ def test_collaborator_suggestions(spark, data_dir):
     assert len(lists) < 1000 or found >= 2 * baseline
 
 
-@on_folders("small", "odd")
+@on_folders("small", "odd", "consortia")
 def test_suggestions_are_the_best_introductions_over_lists_of_any_length(spark, data_dir):
     history, recent, _ = periods(data_dir)
     ties, credit = defaultdict(Counter), Counter()
@@ -167,14 +198,13 @@ def test_suggestions_are_the_best_introductions_over_lists_of_any_length(spark,
         credit.update({name: weight // len(paper.authors) for name in paper.authors})
         for a, b in permutations(paper.authors, 2):
             ties[a][b] += weight
-    totals = {name: partners.total() for name, partners in ties.items()}
+    units = {name: float(np.float32(1 / partners.total())) for name, partners in ties.items()}
 
     def best_strangers(author):
         worth = {name: -1 / (1 + own) for name, own in credit.items()}
         for via, strength in ties[author].items():
             for name, weight in ties[via].items():
-                if weight / totals[via] >= 0.01:
-                    worth[name] = max(worth[name], strength * (weight / totals[via]))
+                worth[name] = max(worth[name], strength * weight * units[via])
         strangers = worth.keys() - ties[author].keys() - {author}
         return sorted(strangers, key=lambda name: (-worth[name], name))[:5]
 
@@ -237,6 +267,16 @@ def test_spellings_are_joined_and_namesakes_separated(spark, tmp_path):
     assert all(name == truth[person][0][0] for person, _, name in pairs)
 
 
+@pytest.mark.parametrize("others_at, n_people", [("Shared", 2), ("Elsewhere", 1)])
+def test_a_shared_venue_tells_more_the_rarer_it_is(spark, tmp_path, others_at, n_people):
+    teams = [(["Ann", "Bob"], venue) for venue in ("Shared", "Shared", "Shared", "First")]
+    teams += [(["Ann", "Cy"], venue) for venue in ("Shared", "Shared", "Shared", "Second")]
+    teams += [([f"Other {n}"], others_at) for n in range(60)]
+    rows = [(str(n), None, names, venue, None) for n, (names, venue) in enumerate(teams)]
+    found = queries.author_disambiguation(spark, write_tables(tmp_path, articles=rows))
+    assert len({row[3] for row in rows_of(found) if row[2] == "Ann"}) == n_people
+
+
 def test_planted_namesakes_are_found_and_other_authors_stay_whole(spark, medium_dir, tmp_path):
     papers = brute_force.papers(medium_dir)
     counts = Counter(name for paper in papers for name in paper.authors)
@@ -254,7 +294,7 @@ def test_planted_namesakes_are_found_and_other_authors_stay_whole(spark, medium_
         for name in paper.authors:
             ids_of[name][person_ids[str(number), alias.get(name, name)]] += 1
     usual_id = {name: brute_force.commonest(ids) for name, ids in ids_of.items()}
-    assert np.mean([usual_id[a] != usual_id[b] for a, b in alias.items()]) >= 0.4
+    assert np.mean([usual_id[a] != usual_id[b] for a, b in alias.items()]) >= 0.5
     assert np.mean([len(ids_of[name]) > 1 for name in untouched]) <= 0.03
 
 
