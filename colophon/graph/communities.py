@@ -1,5 +1,9 @@
 """Research communities, found by a parallel form of the Louvain method (Blondel et al., 2008)."""
 
+from collections.abc import Callable
+from functools import partial
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,98 +11,103 @@ from colophon.functions.chance import uniform
 from colophon.graph.components import follow_merges, name_groups
 from colophon.graph.network import CoauthorGraph, coauthor_graph, weighted_sum
 from colophon.operators.joins import broadcast_if_few, look_up
-from colophon.sources.scratch import (
-    discard,
-    materialize,
-    materialize_and_count,
-    materialize_and_measure,
-)
+from colophon.sources.scratch import materialize, materialize_and_count, materialize_and_measure
+
+# After harmful sweeps, a level ends once no more than this share of the moves would be dared.
+LEAST_BOLDNESS = 1 / 8
+
+# Takes the ``option`` of each node ``id``, with further columns that depend on the option. Gives
+# each ``node``'s ``weight`` of links to each option, and its ``pull``, which leaves out its own loop.
+Hearing = Callable[[DataFrame], DataFrame]
 
 
-def research_communities(papers: DataFrame, sweeps: int = 5, min_gain: float = 0.05) -> DataFrame:
+def research_communities(papers: DataFrame, min_gain: float = 0.03) -> DataFrame:
     """Divide all authors into communities of high modularity, the same way in every run.
 
-    On each level, nodes move between neighbouring communities for a few ``sweeps``, and then the
-    communities become the nodes of the next level. The last level is the one whose sweeps raise the
-    modularity by less than the share ``min_gain``.
+    On each level, nodes move between neighbouring communities in sweeps, and then the communities
+    become the nodes of the next level. Sweeps, and levels, end with the first one that raises the
+    modularity by no more than the share ``min_gain``. Authors on exactly the same long lists start
+    in one community, which spares listing their pairs, and each is free to leave it.
     """
-    with coauthor_graph(papers) as graph:
-        nodes, edges = _first_level(graph)
-        edges, metrics = materialize_and_measure(edges, total=F.sum("weight"))
-    merges = [nodes]
-    while metrics["total"]:
-        merge, before, after = _move_nodes(edges, float(metrics["total"]), sweeps)
-        merges.append(merge)
-        if after - before <= min_gain * abs(after):
-            break
-        finer, edges = edges, materialize(_coarsen(edges, merge))
-        discard(finer)
+    with coauthor_graph(papers, always_factor=True) as graph:
+        nodes, sizes = materialize_and_measure(_first_nodes(graph), total=F.sum("degree"))
+        merges = [graph.authors.selectExpr("id AS node", "id AS component")]
+        hear, edges = partial(_hear_coauthors, graph), None
+        while sizes["total"]:
+            merge, before, after = _move_nodes(nodes, hear, float(sizes["total"]), min_gain)
+            merges.append(merge)
+            if edges is not None and after - before <= min_gain * abs(after):
+                break
+            edges = materialize(_coarsen(hear, merge))
+            degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
+            nodes, n_nodes = materialize_and_count(degrees.withColumn("community", F.col("node")))
+            hear = partial(_hear_over_edges, edges, n_nodes)
     members = graph.authors.join(follow_merges(merges).toDF("id", "community"), "id")
     return name_groups(members, "community")
 
 
-def _first_level(graph: CoauthorGraph) -> tuple[DataFrame, DataFrame]:
-    """Each author's node, one for a whole crowd, and edges ``a``, ``b``, ``weight`` both ways."""
+def _first_nodes(graph: CoauthorGraph) -> DataFrame:
+    """Every linked author as a ``node`` with its ``degree``, and the ``community`` it starts in."""
     if graph.crowds is None:
-        nodes = graph.authors.selectExpr("id AS node", "id AS component")
-        return nodes, graph.links.selectExpr("id AS a", "peer AS b", "bigint(n_links) AS weight")
-    nodes = materialize(
-        graph.authors.join(graph.crowds, "id", "left").selectExpr(
-            "id AS node", "coalesce(peer, id) AS component"
-        )
-    )
-    heard = graph.gather(
-        nodes.selectExpr("node AS id", "component AS b", "1 AS weight"),
-        weighted_sum("weight"),
-        by=["b"],
+        return graph.degrees().selectExpr("id AS node", "degree", "id AS community")
+    seated = graph.degrees().join(graph.crowds, "id", "left")
+    return seated.selectExpr("id AS node", "degree", "coalesce(peer, id) AS community")
+
+
+def _hear_coauthors(graph: CoauthorGraph, options: DataFrame) -> DataFrame:
+    by, voices = options.drop("id").columns, options.withColumn("weight", F.lit(1))
+    heard = graph.gather(voices, weighted_sum("weight"), by=by, at_most=graph.n_authors)
+    return heard.where("weight > 0").selectExpr("id AS node", *by, "weight", "weight AS pull")
+
+
+def _hear_over_edges(edges: DataFrame, n_nodes: int, options: DataFrame) -> DataFrame:
+    return (
+        edges.join(broadcast_if_few(options, n_nodes), "id")
+        .groupBy("node", *options.drop("id").columns)
+        .agg(F.sum("weight").alias("weight"), F.expr("sum(if(node = id, 0, weight)) AS pull"))
     )
-    edges = heard.join(nodes.toDF("id", "a"), "id").groupBy("a", "b")
-    return nodes, edges.agg(F.sum("weight").alias("weight")).where("weight > 0")
 
 
-def _move_nodes(edges: DataFrame, total: float, sweeps: int) -> tuple[DataFrame, float, float]:
+def _move_nodes(
+    nodes: DataFrame, hear: Hearing, total: float, min_gain: float
+) -> tuple[DataFrame, float, float]:
     """The best measured grouping of one level's nodes, and the modularity before and after.
 
     All nodes move at once. So that two do not just swap places, a node always follows its wish for
     a larger community but only every other time that for a smaller one. A sweep that does harm all
     the same is done again with half as many moves.
     """
-    nodes = edges.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"))
-    nodes, n_nodes = materialize_and_count(nodes.withColumn("community", F.col("node")))
-    history, boldness = [], 1.0
-    for sweep in range(sweeps):
+    reached, boldness = [], 1.0
+    for sweep in count():
         wishes, metrics = materialize_and_measure(
-            _wishes(edges, nodes, n_nodes, total),
+            _wishes(nodes, hear, total),
             modularity=F.sum(F.col("modularity").cast("decimal(28, 18)")),
             n_wishes=F.count_if(F.col("wish") != F.col("community")),
         )
-        history.append(float(metrics["modularity"]))
-        if history[-1] == max(history):
-            best = wishes
-        else:
+        modularity = float(metrics["modularity"])
+        if reached and modularity < reached[-1]:
             boldness /= 2
+            settled = boldness <= LEAST_BOLDNESS
+        else:
+            gained_little = reached and modularity - reached[-1] <= min_gain * abs(modularity)
+            best, settled = wishes, gained_little or metrics["n_wishes"] == 0
+            reached.append(modularity)
+        if settled:
+            return best.selectExpr("node", "community AS component"), reached[0], reached[-1]
         chance = F.when(F.col("upwards"), boldness).otherwise(boldness / 2)
         moves = uniform("node", F.lit(sweep)) < chance
         community = F.when(moves, F.col("wish")).otherwise(F.col("community"))
         nodes = best.select("node", "degree", community.alias("community"))
-        if metrics["n_wishes"] == 0:
-            break
-    return best.selectExpr("node", "community AS component"), history[0], max(history)
 
 
-def _wishes(edges: DataFrame, nodes: DataFrame, n_nodes: int, total: float) -> DataFrame:
+def _wishes(nodes: DataFrame, hear: Hearing, total: float) -> DataFrame:
     """Each node's community, its part of the modularity, and where it would gain most."""
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
     options = look_up(nodes, volumes, "community").selectExpr(
-        "node AS b", "community AS option", "volume"
-    )
-    pulls = (
-        edges.union(nodes.selectExpr("node", "node", "0"))
-        .join(broadcast_if_few(options, n_nodes), "b")
-        .groupBy(F.col("a").alias("node"), "option", "volume")
-        .agg(F.sum("weight").alias("weight"), F.expr("sum(if(a = b, 0, weight)) AS pull"))
-        .join(nodes, "node")
+        "node AS id", "community AS option", "volume"
     )
+    # Staying is an option even for a node that has no link into its own community.
+    pulls = hear(options).union(options.selectExpr("*", "0", "0")).join(nodes, "node")
     degree, volume, stays = F.col("degree"), F.col("volume"), F.col("option") == F.col("community")
     gain = F.col("pull") - degree / total * F.when(stays, volume - degree).otherwise(volume)
     standing = F.struct("volume", "option")
@@ -111,7 +120,7 @@ def _wishes(edges: DataFrame, nodes: DataFrame, n_nodes: int, total: float) -> D
     )
 
 
-def _coarsen(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    for end in "ab":
-        edges = edges.join(merge.toDF(end, f"new_{end}"), end)
-    return edges.groupBy("new_a", "new_b").sum("weight").toDF("a", "b", "weight")
+def _coarsen(hear: Hearing, merge: DataFrame) -> DataFrame:
+    """The ``weight`` of the links from each community ``node`` to each community ``id``."""
+    heard = hear(merge.toDF("id", "option")).join(merge, "node")
+    return heard.groupBy("component", "option").sum("weight").toDF("node", "id", "weight")

@@ -98,14 +98,14 @@ class CoauthorGraph:
 
 
 @contextmanager
-def coauthor_graph(papers: DataFrame) -> Iterator[CoauthorGraph]:
+def coauthor_graph(papers: DataFrame, always_factor: bool = False) -> Iterator[CoauthorGraph]:
     """Build the graph of a corpus. Its links last for the ``with`` block; its authors outlive it.
 
     Where the authors are too many to broadcast their values, the links are partitioned once and
     cached that way, so that every pass shuffles the values but never the links.
     """
     authors, n_authors = _number_authors(papers)
-    ties = find_ties(papers)
+    ties = find_ties(papers, always_factor=always_factor)
     pairs = both_ways(_with_ids(ties.listed, authors, "a", "b"))
     links, crowds = pairs.selectExpr("a AS id", "b AS peer", "1 AS n_links", "n_papers"), None
     if ties.factored:

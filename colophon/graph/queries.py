@@ -7,11 +7,12 @@ from colophon.graph import (
     centrality,
     communities,
     components,
+    cores,
     distances,
     similarity,
     triangles,
 )
-from colophon.sources.tables import read_corpus, read_labelled_corpus
+from colophon.sources.tables import read_corpus, read_corpus_by_venue
 
 
 def coauthor_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,12 +27,12 @@ def network_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every author's distance from the leading Database author, and a path to them."""
-    return distances.collaboration_distance(read_labelled_corpus(spark, data_dir))
+    return distances.collaboration_distance(read_corpus_by_venue(spark, data_dir))
 
 
 def area_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas for authors without a paper at a listed venue, taken from their co-authors."""
-    return distances.area_propagation(read_labelled_corpus(spark, data_dir))
+    return distances.area_propagation(read_corpus_by_venue(spark, data_dir))
 
 
 def approx_separation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def author_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep each author sits in the dense core of the graph."""
-    return centrality.author_core_numbers(read_corpus(spark, data_dir))
+    return cores.author_core_numbers(read_corpus(spark, data_dir))
 
 
 def bridge_authors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from math import inf
 import numpy as np
 import pytest
 
-from colophon.graph import betweenness, network, queries
-from colophon.operators import joins
+from colophon.graph import betweenness, cores, network, queries
+from colophon.operators import joins, ties
 from colophon.sources.tables import read_corpus
 from tests import brute_force
 from tests.compare import assert_rows, executed_plan, rows_of, settings
@@ -95,6 +95,27 @@ def test_core_numbers(spark, data_dir):
     assert_rows(queries.author_core_numbers(spark, data_dir), expected)
 
 
+def test_core_numbers_of_a_long_chain_take_two_passes(spark, tmp_path, monkeypatch):
+    teams = [[f"{n * 7 % 1000}", f"{(n + 1) * 7 % 1000}"] for n in range(999)] + [["x", "y", "z"]]
+    teams.append(["p", "q", "r", "s"])
+    links_read, fall = [], cores._fall
+
+    def counting_fall(authors, histograms, links, n_blocks):
+        links_read.append(links.count())
+        return fall(authors, histograms, links, n_blocks)
+
+    monkeypatch.setattr(cores, "_fall", counting_fall)
+    found = rows_of(queries.author_core_numbers(spark, write_teams(tmp_path, teams)))
+    assert Counter(core for *_, core in found) == {1: 1000, 2: 3, 3: 4}
+    assert links_read == [2 * 999 + 6 + 12, 6]
+
+
+@on_folders("odd")
+def test_core_numbers_over_many_blocks(spark, data_dir):
+    found = cores.author_core_numbers(read_corpus(spark, data_dir), links_per_block=100)
+    assert_rows(found.drop("n_collaborators"), brute_force.core_numbers(graph_of(data_dir)).items())
+
+
 @on_all_folders
 def test_separation(spark, data_dir):
     graph = graph_of(data_dir)
@@ -165,12 +186,14 @@ def test_communities_come_close_to_sequential_louvain(spark, data_dir):
     assert reached >= 0.9 * brute_force.modularity(graph, brute_force.louvain(graph))
 
 
-def test_communities_do_not_depend_on_partitioning(spark, small_dir):
+def test_communities_depend_on_neither_partitioning_nor_the_pair_budget(spark, small_dir):
     first = rows_of(queries.research_communities(spark, small_dir))
-    with settings(
-        spark,
-        {"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.coalescePartitions.enabled": False},
-    ):
+    changed = {
+        "spark.sql.shuffle.partitions": 3,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        ties.PAIR_BUDGET_SETTING: 0,
+    }
+    with settings(spark, changed):
         assert_rows(queries.research_communities(spark, small_dir), first)
 
 
