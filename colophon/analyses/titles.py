@@ -10,16 +10,13 @@ from colophon.operators.joins import look_up
 from colophon.operators.labels import require_labels
 from colophon.operators.overlaps import at_least_share, jaccard, overlap_needed
 from colophon.operators.papers import authorship, conference_papers, dated, of_kind
-from colophon.operators.ranking import top_k, top_k_per_group
+from colophon.operators.ranking import top_k_per_group
 from colophon.schema import ARTICLE, INPROCEEDINGS, UNKNOWN
 from colophon.sources.scratch import materialize
 
 # Conference titles with up to this many words are matched on two words, longer ones on one.
 SHORT_TITLE = 20
 
-# The commonest words go to the back of a title, in tiers of these sizes.
-COMMON_WORD_TIERS = (32, 256)
-
 
 def title_terms_by_area(papers: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` title words with the highest TF-IDF score in each known area and decade."""
@@ -76,19 +73,26 @@ def journal_versions(
 
 
 def _candidate_works(entries: DataFrame, threshold: Fraction, max_lag: int) -> DataFrame:
-    """Pairs of a conference and a journal work that share an ``author`` and a signature."""
-    fronts = entries.withColumn("front", _front(entries, threshold))
+    """Pairs of a conference and a journal work that share an ``author`` and a signature.
+
+    A signature is an author, a period of years and two words. A journal work is signed for each
+    period in which its conference version could lie.
+    """
+    fronts = entries.join(materialize(_fronts(entries, threshold)), "work")
     credits = authorship(fronts, "kind", "work", "year", "size", "front").distinct()
     size, first, second = F.col("size"), F.col("first"), F.col("second")
 
     def signed(kind: str, by_two_words: Column, by_one_word: Column) -> DataFrame:
         seconds = F.when(by_two_words, F.col("front")).otherwise(F.array(first))
+        lags = (0, max_lag) if kind == ARTICLE else (0,)
+        periods = [F.floor((F.col("year").cast("long") - lag) / (max_lag + 1)) for lag in lags]
         return (
             of_kind(credits, kind)
+            .withColumn("period", F.explode(F.array_distinct(F.array(*periods))))
             .withColumn("first", F.explode("front"))
             .withColumn("second", F.explode(seconds))
             .where((first < second) | (by_one_word & (first == second)))
-            .withColumn("signature", F.xxhash64("author", first, second))
+            .withColumn("signature", F.xxhash64("author", "period", first, second))
         )
 
     conference = signed(INPROCEEDINGS, size <= SHORT_TITLE, size > SHORT_TITLE).alias("conference")
@@ -112,18 +116,18 @@ def _candidate_works(entries: DataFrame, threshold: Fraction, max_lag: int) -> D
     )
 
 
-def _front(entries: DataFrame, threshold: Fraction) -> Column:
-    """Hashes of a title's first words, so many that a similar title has two of them in its own.
+def _fronts(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Hashes of each work's rarest words, so many that a similar title has two of them in its own.
 
-    That holds for any fixed order of the words. Putting common ones last keeps chance matches few.
+    That holds for any fixed order of the words. Putting rare ones first keeps chance matches few.
     """
-    counts = entries.select(F.explode("words").alias("word")).groupBy("word").count()
-    commonest = top_k(counts, max(COMMON_WORD_TIERS), F.desc("count"), "word")
-    common = [row.word for row in commonest.collect()]
-
-    def tier_and_hash(word: Column) -> Column:
-        tier = sum(word.isin(common[:n]).cast("long") for n in COMMON_WORD_TIERS)
-        return F.shiftleft(tier, 61) + F.shiftrightunsigned(F.xxhash64(word), 3)
-
+    uses = entries.select("work", "size", F.explode("words").alias("word"))
+    uses = uses.withColumn("word", F.xxhash64("word"))
     length = F.col("size") - at_least_share(F.col("size"), threshold) + 2
-    return F.slice(F.sort_array(F.transform("words", tier_and_hash)), 1, length.cast("int"))
+    by_rarity = F.sort_array(F.collect_set(F.struct("count", "word")))["word"]
+    return (
+        look_up(uses, uses.groupBy("word").count(), "word")
+        .groupBy("work", "size")
+        .agg(F.slice(by_rarity, 1, length.cast("int")).alias("front"))
+        .drop("size")
+    )
