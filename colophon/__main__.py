@@ -10,7 +10,6 @@ from colophon.plans import loading, reporting
 from colophon.registry import all_queries
 from colophon.session import build_session
 from colophon.sources.catalog import Catalog
-from colophon.sources.dump_blocks import LATIN_1, UTF_8
 from colophon.sources.dump_files import read_dump_files
 from colophon.sources.tables import venue_list
 
@@ -50,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in (load, report):
         command.add_argument("dump", help="an XML file, a folder of them or a pattern")
         command.add_argument("output", help="the folder for the tables; reuse it to resume")
-        command.add_argument("--encoding", choices=(LATIN_1, UTF_8), default=LATIN_1)
+        command.add_argument("--encoding", help="overrides what the files declare (or UTF-8)")
         command.add_argument("--installments", type=int, default=1, help="groups of files to store")
 
     run = commands.add_parser("run", help="run a query on a folder of tables")

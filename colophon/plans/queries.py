@@ -10,25 +10,34 @@ from pyspark.sql import functions as F
 from colophon.analyses import authors, collaboration, estimates
 from colophon.operators import labels
 from colophon.operators.history import label_history
-from colophon.plans import loading, reporting, upkeep
+from colophon.plans import curation, loading, reporting, upkeep
 from colophon.schema import ARTICLE, INPROCEEDINGS, PAPER_KEY
 from colophon.sources import tables
 from colophon.sources.catalog import Catalog
+from colophon.sources.dump_blocks import LATIN_1
 from colophon.sources.dump_records import accepted
 
+# The table ``dump_blocks`` is loaded as ISO-8859-1, whatever its files declare.
+_AS_DELIVERED = loading.LoadOptions(encoding=LATIN_1)
+
+
+def dump_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every type of record and field in ``dump_blocks``, also those that a load ignores."""
+    return loading.dump_inventory(Catalog(spark, data_dir).read("dump_blocks"))
+
 
 def load_dump(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the raw files in ``dump_blocks`` into both paper tables, and return the papers."""
     data, output = tables.open_catalogs(spark, data_dir, output_dir)
-    loading.load_dump(data.read("dump_blocks"), output)
+    loading.load_dump(data.read("dump_blocks"), output, _AS_DELIVERED)
     return tables.read_papers(output)
 
 
 def load_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pause a load once the journal table is stored, resume it, and account for every record."""
     data, output = tables.open_catalogs(spark, data_dir, output_dir)
-    loading.load_dump(data.read("dump_blocks"), output, stop_after="articles")
-    loading.load_dump(data.read("dump_blocks"), output)
+    loading.load_dump(data.read("dump_blocks"), output, _AS_DELIVERED, stop_after="articles")
+    loading.load_dump(data.read("dump_blocks"), output, _AS_DELIVERED)
     return loading.load_summary(output)
 
 
@@ -70,6 +79,14 @@ def collection_scan(spark: SparkSession, data_dir: str, output_dir: str | None =
     return loading.load_exports(data.read("paper_exports"), output)
 
 
+def curate_collection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Unify author and venue spellings, drop papers stored twice, relabel, and log the changes."""
+    data, output = tables.open_catalogs(spark, data_dir, output_dir)
+    return curation.curate(tables.read_papers(data), tables.venue_list(data), output)
+
+
 def collection_append(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -102,7 +119,8 @@ def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 def dump_to_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the raw files in ``dump_blocks``, label the papers and answer the eight questions."""
     data, output = tables.open_catalogs(spark, data_dir, output_dir)
-    return reporting.load_and_report(data.read("dump_blocks"), tables.venue_list(data), output)
+    blocks, venue_areas = data.read("dump_blocks"), tables.venue_list(data)
+    return reporting.load_and_report(blocks, venue_areas, output, _AS_DELIVERED)
 
 
 def merge_dump_release(
@@ -160,7 +178,7 @@ def explode_authorship(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the authorship table: one row per paper and author."""
-    authorship = authors.authorship_table(tables.read_labelled_corpus(spark, data_dir))
+    authorship = authors.authorship_table(tables.read_corpus_by_venue(spark, data_dir))
     return Catalog.for_output(spark, output_dir).write("authorship", authorship)
 
 
@@ -174,6 +192,6 @@ def approx_active_authors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a sketch of the authors of each area and decade, and estimate all totals from them."""
-    sketches = estimates.author_sketches(tables.read_labelled_corpus(spark, data_dir))
+    sketches = estimates.author_sketches(tables.read_corpus_by_venue(spark, data_dir))
     stored = Catalog.for_output(spark, output_dir).write("author_sketches", sketches)
     return estimates.active_authors(stored)

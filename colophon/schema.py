@@ -4,6 +4,9 @@ ARTICLE = "article"
 INPROCEEDINGS = "inproceedings"
 KINDS = (ARTICLE, INPROCEEDINGS)
 
+# Every type of record in a dump. Only papers are loaded.
+RECORD_KINDS = (*KINDS, "proceedings", "book", "incollection", "phdthesis", "www")
+
 # The table that holds each kind of paper, and what that table calls its venue.
 TABLE_OF = {ARTICLE: "articles", INPROCEEDINGS: "inproceedings"}
 VENUE_OF = {ARTICLE: "journal", INPROCEEDINGS: "booktitle"}

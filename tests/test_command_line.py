@@ -12,7 +12,8 @@ def test_every_query_is_listed_with_a_description(capsys):
 
 def test_report_from_an_xml_file(tmp_path, output, capsys):
     dump = tmp_path / "dump.xml"
-    dump.write_text(f"<dump>{''.join(ODD_RECORDS)}</dump>", encoding="ISO-8859-1")
+    declaration = '<?xml version="1.0" encoding="ISO-8859-1"?>'
+    dump.write_text(f"{declaration}<dump>{''.join(ODD_RECORDS)}</dump>", encoding="ISO-8859-1")
     main(["load", str(dump), output.folder.path])
     assert "n_malformed" in capsys.readouterr().out
     main(["report", str(dump), output.folder.path])

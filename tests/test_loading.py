@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from colophon.analyses import listings
 from colophon.plans import loading, queries
 from colophon.plans.loading import LoadOptions
+from colophon.schema import KINDS, TABLES
 from colophon.sources import dump_blocks
 from colophon.sources.catalog import Catalog
+from colophon.sources.dump_blocks import LATIN_1
 from colophon.sources.dump_files import read_dump_files
 from colophon.sources.dump_records import DEFECTS, parse_records
 from colophon.sources.scratch import materialize
@@ -22,9 +24,9 @@ from tests.compare import assert_matches_sql, assert_rows, files_in, rows_of, se
 from tests.samples import ODD_RECORDS, cut_into_blocks, frame, on_folders, write_tables
 
 
-def load(data_dir, output, **options):
+def load(data_dir, output, encoding=LATIN_1, **options):
     blocks = Catalog(output.spark, data_dir).read("dump_blocks")
-    loading.load_dump(blocks, output, LoadOptions(**options))
+    loading.load_dump(blocks, output, LoadOptions(encoding, **options))
 
 
 def paper_rows(records):
@@ -118,6 +120,67 @@ def test_where_blocks_are_cut_does_not_matter(spark, tmp_path, output, block_byt
     assert_rows(loading.load_summary(output), summary_rows(records))
 
 
+@pytest.mark.parametrize("block_bytes, span_bytes", [(1, 1), (3, 7), (40, 90), (2048, 1 << 18)])
+def test_comments_and_cdata_hold_no_tags(spark, tmp_path, output, block_bytes, span_bytes):
+    files = {
+        1: '<dump><!-- <article key="ghost"><title>No</title></article> <![CDATA[ -->'
+        '<article key="a"><title><![CDATA[The <article> tag, <!-- and </article>]]></title></article>'
+        '<article key="b"><title>x<!--> <inproceedings key="ghost"/> -->y</title></article>'
+        f'<!-- {"<www/>" * 400} <article key="far ghost"/> ]]> --><article key="c"/>'
+        '<![CDATA[ --> <article key="ghost"/> ]]></dump>',
+        2: '<!-- never closed <article key="d"/><![CDATA[<article key="ghost"/>]]>'
+        '<article key="cut"><title><![CDATA[never closed</title></article><article key="e"/>',
+        3: '<article key="f"/> -->',
+    }
+    data_dir = write_tables(tmp_path, dump_blocks=cut_into_blocks(files, block_bytes))
+    load(data_dir, output, span_bytes=span_bytes)
+    titles = {"a": "The <article> tag, <!-- and </article>", "b": "xy", **dict.fromkeys("cdef")}
+    assert_rows(read_papers(output).select("pub_key", "title"), titles.items())
+    assert_rows(output.read("quarantine").select("file_id", "reason"), [(2, "malformed")])
+
+
+@pytest.mark.parametrize("span_bytes", [5, 1 << 18])
+def test_inventory_of_files_in_several_encodings(spark, span_bytes):
+    contents = [
+        '<www key="é"><author>é</author><author>&uuml;<i>x</i></author></www><www/>'.encode(),
+        b"<?xml version='1.0' encoding='iso-8859-1'?><!-- <book/> --><book key='\xe9' n='12'>"
+        b"<Title> <![CDATA[<www>]]><!-- no --></Title></book><book><title>Cut<phdthesis/>",
+        b'<?xml version="1.0" encoding="windows-1252"?><www><author>\x80</author></www>',
+        # Damaged on purpose: a byte that is no UTF-8, and an unknown entity.
+        b'<article key="\xff"/><article>&what;</article>',
+    ]
+    blocks = [
+        (file_id, offset, content[offset : offset + 3])
+        for file_id, content in enumerate(contents)
+        for offset in range(0, len(content), 3)
+    ]
+    assert_rows(
+        loading.dump_inventory(frame(spark, TABLES["dump_blocks"], blocks), span_bytes),
+        [
+            ("www", "#record", 3, 0, 0),
+            ("www", "@key", 1, 0, 1),
+            ("www", "author", 2, 1, 4),
+            ("book", "#record", 1, 0, 0),
+            ("book", "@key", 1, 0, 1),
+            ("book", "@n", 1, 0, 2),
+            ("book", "Title", 1, 0, 6),
+            ("book", "#malformed", 1, 0, 0),
+            ("phdthesis", "#record", 1, 0, 0),
+            ("article", "#malformed", 2, 0, 0),
+        ],
+    )
+
+
+@on_folders("small", "empty")
+def test_inventory_agrees_with_a_load_on_the_papers(spark, data_dir):
+    counts = Counter(
+        (record.place[2], "#malformed" if record.status == "malformed" else "#record")
+        for record in brute_force.dump(data_dir)
+    )
+    found = rows_of(queries.dump_inventory(spark, data_dir).where(F.col("kind").isin(*KINDS)))
+    assert {row[:2]: row[2] for row in found if row[1].startswith("#")} == counts
+
+
 def test_missing_and_empty_blocks_cost_only_their_own_records(spark, tmp_path, output):
     blocks = cut_into_blocks({1: "".join(ODD_RECORDS * 2)}, 11)
     blocks = [(1, offset, b"" if offset % 70 == 0 else payload) for _, offset, payload in blocks]
@@ -140,13 +203,14 @@ def test_an_exported_dump_loads_back_exactly(spark, tmp_path, output):
     papers = [("bare", None, [], None, None), ("unclean", "", ["Ann", "Ann"], "VLDB", "2000")]
     papers.append(("bell", None, ["Ann\a"], None, None))
     data_dir = write_tables(tmp_path, articles=articles, inproceedings=papers)
-    counts = queries.export_dump(spark, data_dir, output.folder.path)
-    assert_rows(counts, [("article", 1, 1), ("inproceedings", 3, 1)])
+    for _ in range(2):
+        counts = queries.export_dump(spark, data_dir, output.folder.path)
+        assert_rows(counts, [("article", 1, 1), ("inproceedings", 3, 1)])
     assert_rows(output.read("quarantine").select("pub_key"), [("bell",)])
 
-    blocks = read_dump_files(spark, f"{output.folder.path}/dump/article")
+    blocks = read_dump_files(spark, f"{output.folder.path}/dump/version=2/article")
     reloaded = Catalog(spark, str(tmp_path / "reloaded"))
-    loading.load_dump(blocks, reloaded, LoadOptions(encoding="UTF-8"))
+    loading.load_dump(blocks, reloaded)
     assert_rows(reloaded.read("articles"), articles)
 
 
@@ -166,9 +230,9 @@ def test_a_long_run_of_other_elements_is_never_gathered(spark):
 
 def test_a_load_can_stop_after_any_step_and_never_redoes_one(spark, odd_dir, output):
     blocks = Catalog(spark, odd_dir).read("dump_blocks")
-    steps, written = [], {}
+    steps, written, options = [], {}, LoadOptions(LATIN_1, installments=2, span_bytes=1000)
     while "quarantine" not in steps:
-        restarted = loading.load_steps(blocks, output, LoadOptions(installments=2, span_bytes=1000))
+        restarted = loading.load_steps(blocks, output, options)
         steps.append(next(step for step in restarted if step not in steps))
         now = files_in(output)
         assert written.items() < now.items()
@@ -189,6 +253,16 @@ def test_an_output_belongs_to_one_dump(spark, odd_dir, small_dir, output):
         queries.load_dump(spark, small_dir, output.folder.path)
 
 
+def test_a_new_dump_at_the_old_path_is_refused(spark, tmp_path, output):
+    def deliver(key):
+        blocks = cut_into_blocks({1: f'<article key="{key}"/>'}, 100)
+        return write_tables(tmp_path, dump_blocks=blocks)
+
+    queries.load_dump(spark, deliver("old"), output.folder.path)
+    with pytest.raises(ValueError, match="another dump"):
+        queries.load_dump(spark, deliver("new"), output.folder.path)
+
+
 def test_another_jobs_tables_do_not_pass_for_a_finished_load(spark, odd_dir, output):
     queries.assign_area(spark, odd_dir, output.folder.path)
     with pytest.raises(ValueError, match="another dump or job"):

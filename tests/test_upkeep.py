@@ -115,7 +115,8 @@ def test_the_report_after_the_feeds_sees_changes_and_corrections(spark, odd_dir)
     )
     report = queries.report_after_feeds(spark, odd_dir)
     found = report.where("question = 'papers_per_area'").drop("question")
-    assert_rows(found, [(area or "", float(n_papers)) for area, n_papers in areas.items()])
+    areas["(cleared)"] = areas.pop(None)
+    assert_rows(found, [(area, float(n_papers)) for area, n_papers in areas.items()])
 
 
 def test_relabelling_stores_every_paper_with_only_its_new_label(spark, odd_dir, output):
