@@ -14,7 +14,7 @@ def _statement_file(query: Callable) -> Traversable:
 
 
 def has_statement(query: Callable) -> bool:
-    return _statement_file(query).is_file()
+    return "." in query.__module__ and _statement_file(query).is_file()
 
 
 def statement(query: Callable) -> str:
