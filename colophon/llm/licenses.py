@@ -101,8 +101,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
             for name, label, automaton in automata:
                 wording = sum(step is not None for step in automaton.steps)
                 for row, start, end, n_matched in _accepted(automaton, words).tolist():
-                    first = int(words.offsets[row])
-                    found[row].append((name, label, start - first, end - first, n_matched / wording))
+                    first, score = int(words.offsets[row]), n_matched / wording
+                    found[row].append((name, label, start - first, end - first, score))
             for row, n_words in enumerate(np.diff(words.offsets).tolist()):
                 scans.append((n_words, sorted(found[row], key=lambda match: match[2])))
         return pa.array(scans, SCAN)

@@ -116,8 +116,10 @@ def _blocks_of(group: str, n_parts: str) -> Column:
     return F.transform(parts, lambda part: F.xxhash64(group, part))
 
 
-def _join_crowds(placed: DataFrame, texts: DataFrame, scheme: MinHash, block_size: int) -> DataFrame:
-    """Give linked documents of crowded homes one ``label``, and call large components ``joined``."""
+def _join_crowds(
+    placed: DataFrame, texts: DataFrame, scheme: MinHash, block_size: int
+) -> DataFrame:
+    """Give linked documents of crowded homes one ``label``, and call large groups ``joined``."""
     is_bridge = uniform("doc_id") * F.col("n_docs") < N_BRIDGES
     blocks = F.when(is_bridge, _blocks_of("group", "n_parts")).otherwise(F.array("block"))
     crowded = placed.where("n_parts > 1").withColumn("low_block", F.explode(blocks))

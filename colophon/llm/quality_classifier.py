@@ -30,8 +30,9 @@ PSEUDO_LABEL_WEIGHT = 0.5
 class Training(NamedTuple):
     """The models are fitted on at most ``max_labelled`` labelled rows, drawn evenly from all.
 
-    Each of the ``n_exchanges`` adds pseudo-labels of about ``growth`` times their number, drawn from
-    all rows to which the other view gives a class with a probability of at least ``confidence``.
+    Each of the ``n_exchanges`` adds pseudo-labels of about ``growth`` times their number. They
+    are drawn from all rows that the other view puts in a class with a probability of ``confidence``
+    or more.
     """
 
     max_labelled: int = 10_000
@@ -59,10 +60,10 @@ def quality_scores(
 ) -> DataFrame:
     """One row for each input row, with the probability ``score`` that it is good.
 
-    ``labels`` has a ``quality`` of 0 or 1 for some ``doc_id``, and ``urls`` the ``url`` of some. The
-    metadata are that URL and the documents' ``source``, ``lang`` and ``n_chars``. The result also has
-    ``doc_id``, ``kept`` (the score reaches ``threshold``), each view's own ``content_score`` and
-    ``metadata_score``, and the row's identity ``doc``.
+    ``labels`` has a ``quality`` of 0 or 1 for some ``doc_id``, and ``urls`` the ``url`` of some.
+    The metadata are that URL and the documents' ``source``, ``lang`` and ``n_chars``. The result
+    also has ``doc_id``, ``kept`` (the score reaches ``threshold``), each view's own
+    ``content_score`` and ``metadata_score``, and the row's identity ``doc``.
 
     Texts of any length are read whole; one that is null or has no word scores 0. Null metadata are
     a value like any other. Null labels are ignored, the lower of two labels counts, and so does the
@@ -101,7 +102,9 @@ def quality_scores(
     )
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, labels: DataFrame, urls: DataFrame | None = None
+) -> DataFrame:
     """The rows, with all their columns, that ``quality_scores`` keeps."""
     return without(docs, quality_scores(docs, labels, urls).where("NOT kept"))
 
@@ -194,7 +197,7 @@ def _fit(view: ContentView | MetadataView, labelled: pa.Table, lesson: pa.Table)
 def _logistic_regression(
     features: np.ndarray, targets: np.ndarray, trust: np.ndarray, penalty: float
 ) -> np.ndarray:
-    """Newton's method under a ridge ``penalty``, which all but spares the last, constant feature."""
+    """Newton's method under a ridge ``penalty``, which all but spares the intercept."""
     ridge = np.append(np.full(features.shape[1] - 1, penalty), 1e-3)
 
     def loss(weights: np.ndarray) -> float:

@@ -90,7 +90,8 @@ def profile_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = 200
     def trial(rule: Rule) -> Column:
         # Behind a condition, no part of a rule is computed ahead of time for another rule's sake.
         rejecting = F.when(clock().isNotNull(), F.when(rule.rejects, rule.name))
-        return F.struct(clock().alias("began"), rejecting.alias("rejecting"), clock().alias("ended"))
+        began, ended = clock().alias("began"), clock().alias("ended")
+        return F.struct(began, rejecting.alias("rejecting"), ended)
 
     trials = F.col("trials")
     groups = (
@@ -144,7 +145,7 @@ def _exceeds(part: Column, percent: int, whole: Column) -> Column:
 
 
 def _repeated_words(split: Column) -> Column:
-    """Sort the runs as 32 bits of hash and 32 of position, then only the suspects by their words."""
+    """Sort the runs as 32 bits of hash and 32 of position, then the suspects by their words."""
 
     def run(start: Column) -> list[Column]:
         return [split[start], *(split[start + n] for n in range(1, REPEAT_WORDS))]

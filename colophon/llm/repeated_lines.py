@@ -32,7 +32,7 @@ def remove_repeated_lines(
 
     Null and empty texts stay so, and a text that loses all its lines becomes empty. Texts of any
     length are read whole. Rows that repeat an id count as one document, and each loses its own
-    lines. Rows without an id are not counted and are never the keeper. An empty table gives no rows.
+    lines. Rows without an id are neither counted nor the keeper. An empty table gives no rows.
     """
     with freeing_shuffles(docs.sparkSession), temporarily(_hashed_lines(docs, min_length)) as found:
         holders = found.groupBy("hash", "second_hash").agg(

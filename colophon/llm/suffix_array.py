@@ -35,7 +35,7 @@ def sort_suffixes(suffixes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     fronts, order = ends - sizes, np.empty(ends[-1], np.int64)
 
     def append(positions: np.ndarray, cursors: np.ndarray) -> None:
-        """Put positions that are ordered by first byte at their buckets' cursors, and move those."""
+        """Put positions, ordered by first byte, at their buckets' cursors, and move those."""
         counts = np.bincount(data[positions], minlength=256)
         cursors += counts
         shifts = np.repeat(cursors - np.cumsum(counts), counts)

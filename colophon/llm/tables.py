@@ -12,7 +12,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def document_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``url`` of each page that shows a document, and its ``doc_id``: the path's last number."""
+    """The ``url`` of each page of a document, and its ``doc_id``: the path's last number."""
     numbers = F.regexp_extract_all(url_path(F.col("url")), F.lit("[0-9]+"), 0)
     doc_id = F.try_element_at(numbers, F.lit(-1)).try_cast("long").alias("doc_id")
     return read_table(spark, data_dir, "pages").select(doc_id, "url").where("doc_id IS NOT NULL")

@@ -27,7 +27,7 @@ class ListedRule(NamedTuple):
 
 
 def url_host(url: Column) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; or empty."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A-Z lower-cased; or empty."""
     return ascii_lower(_part(url, r"://([^/?#]*)"))
 
 
@@ -82,7 +82,7 @@ def mine_rules(
     )
     if rules.isEmpty():
         return rules
-    extensions = _matches(rules.select(F.col("tokens").alias("held")), rules).where("held != tokens")
+    extensions = _matches(rules.selectExpr("tokens AS held"), rules).where("held != tokens")
     return rules.join(extensions.select(F.col("held").alias("tokens")), "tokens", "left_anti")
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from colophon.llm.batches import Texts, Words, as_lists, as_matrix, ngrams, slices, split_words
 
-# A byte counts for the first of these classes that has it. All other bytes are a class of their own.
-_CLASSES = (ascii_lowercase, ascii_uppercase, digits, " ", "\n", ".,", "!?", "'\"()-:;", punctuation)
+# A byte counts for the first of these classes that has it. The other bytes are one more class.
+_CLASSES = ascii_lowercase, ascii_uppercase, digits, " ", "\n", ".,", "!?", "'\"()-:;", punctuation
 _CLASS_OF_BYTE = bytes(
     next((n for n, members in enumerate(_CLASSES) if chr(byte) in members), len(_CLASSES))
     for byte in range(256)
