@@ -17,7 +17,7 @@ from colophon.sources.scratch import materialize, materialize_and_count, materia
 LEAST_BOLDNESS = 1 / 8
 
 # Takes the ``option`` of each node ``id``, with further columns that depend on the option. Gives
-# each ``node``'s ``weight`` of links to each option, and its ``pull``, which leaves out its own loop.
+# each ``node``'s ``weight`` of links to each option, and its ``pull``: that without its own loop.
 Hearing = Callable[[DataFrame], DataFrame]
 
 

@@ -32,9 +32,9 @@ def author_disambiguation(
     rules apply in turn:
 
     1. Names that differ only in case, accents, spaces and punctuation are one name.
-    2. A mention with an initial takes the one full name that fits it and has most in common with it.
+    2. A mention with an initial takes the one full name that fits and has most in common with it.
     3. The mentions of a name fall into groups that are connected by co-authors. A group is a person
-       of its own if it has ``min_papers`` papers and ``min_share`` of the size of the name's largest
+       of its own if it has ``min_papers`` papers and ``min_share`` of those of the name's largest
        group, unless its venues are much likelier for the person behind that largest group than for
        a stranger. All other groups join the largest.
 

@@ -88,7 +88,7 @@ def _whole_ties(ties: Ties) -> DataFrame:
 
 
 def _crowds_met_through_partners(ties: Ties, partners: DataFrame) -> DataFrame:
-    """Each ``author``, a ``crowd`` on a long list of a partner, and their ``worth`` to each other."""
+    """Each ``author``, a ``crowd`` on a long list of a partner, and their mutual ``worth``."""
     in_crowds = partners.join(ties.members("a"), "a")
     pulls = in_crowds.groupBy("crowd_a", "b").agg(F.expr("max(weight * unit) AS pull"))
     return _beyond_blocks(ties, pulls).toDF("author", "crowd", "worth")

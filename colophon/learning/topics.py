@@ -55,8 +55,8 @@ def title_topics(
 def _with_topics(titles: DataFrame, k: int, dimensions: int, passes: int) -> DataFrame:
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=dimensions)
     vectors = hashing.transform(titles)
-    # A title is short and mostly about one thing, and a topic has few of the hashed words, hence the
-    # low concentrations.
+    # A title is short and mostly about one thing, and a topic has few of the hashed words,
+    # hence the low concentrations.
     model = LDA(
         k=k,
         seed=1,

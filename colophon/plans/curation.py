@@ -54,7 +54,7 @@ def _with_preferred_names(papers: DataFrame) -> DataFrame:
 
 
 def _preferred_venues(papers: DataFrame, venue_areas: DataFrame) -> DataFrame:
-    """The ``preferred`` spelling of each venue that has another: the listed one, or the commonest."""
+    """The ``preferred`` spelling of each venue that has another: the listed or commonest one."""
     used = with_venue(papers).groupBy("kind", "venue").count().selectExpr("*", "false AS listed")
     listed = venue_areas.select(F.lit(INPROCEEDINGS), "venue", F.lit(0), F.lit(True))
     spellings = materialize(used.union(listed).withColumn("folded", folded_name(F.col("venue"))))

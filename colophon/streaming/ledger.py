@@ -30,8 +30,8 @@ class Ledger:
 
     ``merge`` reduces rows to one per key, and must give the same whether or not some of them were
     merged before. All rows of a key lie in one bucket. A micro-batch is written once, so one that
-    is replayed after a failure adds nothing twice. A bucket that has grown by ``compact_every`` parts
-    gets a whole one with the next micro-batch, and its readers start there.
+    is replayed after a failure adds nothing twice. A bucket that has grown by ``compact_every``
+    parts gets a whole one with the next micro-batch, and its readers start there.
     """
 
     def __init__(
@@ -67,7 +67,9 @@ class Ledger:
         """Store the table's rows from before the stream, one per key, on the first start only."""
         self._publish(OPENING_BATCH, rows)
 
-    def entries(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+    def entries(
+        self, before: int | None = None, buckets: Collection[int] | None = None
+    ) -> DataFrame:
         """The unmerged rows of all parts, or only those before a micro-batch or in some buckets."""
         parts = self._parts(before)
         wanted = parts if buckets is None else buckets

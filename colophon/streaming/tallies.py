@@ -105,7 +105,7 @@ class AreaDecadeCounts(PaperTally):
 class TopAuthors(PaperTally):
     """The leading authors of each known area, stored as ``ranking`` after every micro-batch.
 
-    The table ``leaders`` has those of each bucket of counts, so only touched buckets are ranked anew.
+    The table ``leaders`` has those of each bucket of counts, so only touched buckets are ranked.
     """
 
     def __init__(

@@ -54,7 +54,7 @@ def large_dir() -> str:
 
 @pytest.fixture(scope="session")
 def dirty_dir(medium_dir) -> str:
-    """The sample tables with nulls and repeated rows, or the ordinary ones where those are absent."""
+    """The sample tables with nulls and repeated rows, or else the ordinary ones."""
     return given_folder("odd") if Path(given_folder("odd")).exists() else medium_dir
 
 

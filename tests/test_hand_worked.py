@@ -75,7 +75,7 @@ def test_curation(spark, tmp_path, output):
         [
             ("inproceedings", "c1", "Fast Joins", ["René", "Bob"], "VLDB", "2001", "Database", 1),
             ("inproceedings", "c3", None, ["René"], "--", None, "UNKNOWN", 0),
-            *[("article", f"j{n}", None, [], name, None, None, 0) for n, name in enumerate(preferred)],
+            *[("article", *row[:3], name, None, None, 0) for row, name in zip(articles, preferred)],
         ],
     )
     assert_rows(with_stored_labels(output).select("area"), [("Database",), ("UNKNOWN",)])

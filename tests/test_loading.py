@@ -124,7 +124,8 @@ def test_where_blocks_are_cut_does_not_matter(spark, tmp_path, output, block_byt
 def test_comments_and_cdata_hold_no_tags(spark, tmp_path, output, block_bytes, span_bytes):
     files = {
         1: '<dump><!-- <article key="ghost"><title>No</title></article> <![CDATA[ -->'
-        '<article key="a"><title><![CDATA[The <article> tag, <!-- and </article>]]></title></article>'
+        '<article key="a"><title><![CDATA[The <article> tag, <!-- and </article>]]></title>'
+        "</article>"
         '<article key="b"><title>x<!--> <inproceedings key="ghost"/> -->y</title></article>'
         f'<!-- {"<www/>" * 400} <article key="far ghost"/> ]]> --><article key="c"/>'
         '<![CDATA[ --> <article key="ghost"/> ]]></dump>',
