@@ -60,15 +60,19 @@ def eight_bytes(data: bytes) -> np.ndarray:
     return np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
 
 
-def split_words(texts: Texts, alphabet: bytes = NOT_SPACE) -> Words:
-    """Find the words of all texts and hash them to 64 bits, with A-Z read as a-z."""
-    lowered = texts.data.tobytes().lower()
-    in_word = np.frombuffer(b"\0" + lowered.translate(alphabet) + b"\0", bool)
+def word_bounds(data: bytes, offsets: np.ndarray, alphabet: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words start and end. No word runs from one text into the next."""
+    in_word = np.frombuffer(b"\0" + data.translate(alphabet) + b"\0", bool)
     before, after = in_word[:-1], in_word[1:]
     edge = before != after
-    edge[texts.offsets] = True
-    starts, ends = np.flatnonzero(edge & after), np.flatnonzero(edge & before)
+    edge[offsets] = True
+    return np.flatnonzero(edge & after), np.flatnonzero(edge & before)
+
 
+def split_words(texts: Texts, alphabet: bytes = NOT_SPACE) -> Words:
+    """Find the words of all texts and hash them to 64 bits, with A-Z read as a-z."""
+    lowered = texts.data.tobytes().lower()
+    starts, ends = word_bounds(lowered, texts.offsets, alphabet)
     lengths, lanes = ends - starts, eight_bytes(lowered)
     hashes, unfinished = lengths.astype(np.uint64) * ODD, np.arange(len(starts))
     for done in range(0, _LONG_WORD, 8):

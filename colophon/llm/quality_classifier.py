@@ -4,6 +4,9 @@ One logistic model sees only a document's text, the other only its page's metada
 each judges all unlabelled documents and hands some that it is sure of to the other as examples.
 Each is calibrated on true labels that it was not fitted to, so a view that knows nothing is sure of
 nothing, teaches nothing and has no say in the end.
+
+A well-formed text can still be abusive. That shows in a few words and not in the make-up of the
+whole, so a second pair of models is trained in the same way, on a view of those words.
 """
 
 from collections.abc import Sequence
@@ -15,13 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.chance import uniform
+from colophon.llm.cues import CueView, learn_cues
 from colophon.llm.documents import WORD, freeing_shuffles, identity, whole_text, without
 from colophon.llm.url_rules import url_tokens
-from colophon.llm.views import ContentView, MetadataView
-from colophon.operators.joins import look_up
+from colophon.llm.views import ContentView, MetadataView, View
+from colophon.operators.joins import broadcast_if_few, look_up
 from colophon.sources.scratch import materialize_and_measure
 
-CONTENT, METADATA = VIEWS = ContentView(), MetadataView()
+CONTENT, METADATA = ContentView(), MetadataView()
 
 N_FOLDS = 3
 PSEUDO_LABEL_WEIGHT = 0.5
@@ -42,64 +46,71 @@ class Training(NamedTuple):
 
 
 class Model(NamedTuple):
-    """One view's calibrated log-odds that a document is good. The last weight is the intercept."""
+    """One view's calibrated log-odds that a row's label is 1. The last weight is the intercept."""
 
-    view: ContentView | MetadataView
+    view: View
     weights: np.ndarray
 
     def log_odds(self) -> Column:
         return self.view.weighted_sum(self.weights[:-1]) + float(self.weights[-1])
 
 
+class Judge(NamedTuple):
+    """The models of two views for one label. Unless ``trained``, they know only the ``prior``."""
+
+    models: list[Model]
+    prior: float
+    trained: bool = True
+
+    def probability(self) -> Column:
+        # Each view's log-odds hold the prior, and independent evidence adds up.
+        return _probability(sum(model.log_odds() for model in self.models) - self.prior)
+
+
 def quality_scores(
     docs: DataFrame,
     labels: DataFrame,
     urls: DataFrame | None = None,
     training: Training = Training(),
     threshold: float = 0.5,
+    max_toxicity: float = 0.5,
 ) -> DataFrame:
     """One row for each input row, with the probability ``score`` that it is good.
 
-    ``labels`` has a ``quality`` of 0 or 1 for some ``doc_id``, and ``urls`` the ``url`` of some.
-    The metadata are that URL and the documents' ``source``, ``lang`` and ``n_chars``. The result
-    also has ``doc_id``, ``kept`` (the score reaches ``threshold``), each view's own
-    ``content_score`` and ``metadata_score``, and the row's identity ``doc``.
-
-    Texts of any length are read whole; one that is null or has no word scores 0. Null metadata are
-    a value like any other. Null labels are ignored, the lower of two labels counts, and so does the
-    first of two URLs. Unless both classes are labelled, all other rows get the smoothed share of
-    good labels, which is a half if there are none. Rows with a null or repeated id are scored like
+    ``labels`` has a ``quality`` of 0 or 1 for some ``doc_id``, and may say likewise whether they
+    are ``toxic``. ``urls`` has the ``url`` of some. The metadata are that URL and the documents'
+    ``source``, ``lang`` and ``n_chars``. The result also has ``doc_id``, the probability
+    ``toxicity``, ``kept`` (the score reaches ``threshold`` and the toxicity is at most
+    ``max_toxicity``), each view's own ``content_score`` and ``metadata_score``, and the row's
+    identity ``doc``.
+
+    Texts of any length are read whole; one that is null or has no word scores 0 and is not toxic.
+    Null metadata are a value like any other. Null labels are ignored, the worse of two labels
+    counts, and so does the first of two URLs. Unless both qualities are labelled, all other rows
+    get the smoothed share of good labels, which is a half if there are none. Unless both toxic and
+    harmless rows are labelled, every toxicity is 0. Rows with a null or repeated id are scored like
     the rest, other columns are ignored, and an empty table gives no rows.
     """
+    verdicts = _verdicts(labels)
     with freeing_shuffles(docs.sparkSession):
+        cues = learn_cues(_toxicity_examples(docs, verdicts, training.max_labelled))
         described, counts = materialize_and_measure(
-            _describe(docs, labels, urls), labelled=F.count("label")
+            _describe(docs, verdicts, urls, cues), good=F.count("good"), toxic=F.count("toxic")
         )
     usable = described.where("has_words")
-    labelled = (
-        usable.where(F.col("label").isNotNull())
-        .where(F.col("draw") * counts["labelled"] <= training.max_labelled)
-        .orderBy("draw")
-        .limit(training.max_labelled)
-        .toArrow()
-    )
-    good = labelled["label"].to_numpy() == 1
-    prior = float(np.log((good.sum() + 1) / ((~good).sum() + 1)))
-    if good.all() or not good.any():
-        models = [Model(view, np.append(np.zeros(view.n_features), prior)) for view in VIEWS]
-    else:
-        models = co_train(labelled, usable.where(F.col("label").isNull()), training)
-
-    # Each view's log-odds hold the prior, and independent evidence adds up.
-    combined = _probability(F.col("content") + F.col("metadata") - prior)
-    score = F.when(F.col("has_words"), combined).otherwise(0.0)
-    return described.withColumns({model.view.name: model.log_odds() for model in models}).select(
-        "doc.doc_id",
-        score.alias("score"),
-        (score >= threshold).alias("kept"),
-        *[_probability(F.col(view.name)).alias(f"{view.name}_score") for view in VIEWS],
+    quality = _judge(usable, "good", counts["good"], (CONTENT, METADATA), training)
+    toxic = _judge(usable, "toxic", counts["toxic"], (cues, METADATA), training)
+
+    has_words = F.col("has_words")
+    scored = described.select(
         "doc",
+        F.when(has_words, quality.probability()).otherwise(0.0).alias("score"),
+        F.when(has_words & toxic.trained, toxic.probability()).otherwise(0.0).alias("toxicity"),
+        *[_probability(one.log_odds()).alias(f"{one.view.name}_score") for one in quality.models],
     )
+    kept = (F.col("score") >= threshold) & (F.col("toxicity") <= max_toxicity)
+    details = "toxicity", "content_score", "metadata_score", "doc"
+    return scored.select("doc.doc_id", "score", kept.alias("kept"), *details)
 
 
 def drop_low_quality(
@@ -109,24 +120,68 @@ def drop_low_quality(
     return without(docs, quality_scores(docs, labels, urls).where("NOT kept"))
 
 
-def co_train(labelled: pa.Table, unlabelled: DataFrame, training: Training) -> list[Model]:
+def co_train(
+    views: Sequence[View], labelled: pa.Table, unlabelled: DataFrame, training: Training
+) -> list[Model]:
     """A calibrated model for each view, fitted on the labels and on what the other has taught."""
-    good = labelled["label"].to_numpy()
-    models = [_fit(view, labelled, labelled.slice(0, 0)) for view in VIEWS]
+    labels = labelled["label"].to_numpy()
+    models = [_fit(view, labelled, labelled.slice(0, 0)) for view in views]
     for exchange in range(1, training.n_exchanges + 1):
-        quotas = np.bincount(good) * training.growth * exchange
+        quotas = np.bincount(labels) * training.growth * exchange
         lessons = _lessons(unlabelled, models, quotas.tolist(), training.confidence)
-        models = [_fit(view, labelled, lesson) for view, lesson in zip(VIEWS, reversed(lessons))]
+        models = [_fit(view, labelled, lesson) for view, lesson in zip(views, reversed(lessons))]
     return models
 
 
-def _describe(docs: DataFrame, labels: DataFrame, urls: DataFrame | None) -> DataFrame:
-    """Both views of each row, its ``label`` if it has one, and a fixed random ``draw``."""
-    facts = labels.select("doc_id", (F.col("quality").cast("int") > 0).cast("int").alias("label"))
-    facts = facts.withColumn("url", F.lit(None).cast("string"))
+def _judge(
+    described: DataFrame, label: str, n_labelled: int, views: Sequence[View], training: Training
+) -> Judge:
+    """Co-train two views on the column ``label``, which at most ``n_labelled`` rows have."""
+    rows = described.select(F.col(label).alias("label"), "draw", *[view.name for view in views])
+    labelled = (
+        rows.where(F.col("label").isNotNull())
+        .where(F.col("draw") * n_labelled <= training.max_labelled)
+        .orderBy("draw")
+        .limit(training.max_labelled)
+        .toArrow()
+    )
+    positive = labelled["label"].to_numpy() == 1
+    prior = float(np.log((positive.sum() + 1) / ((~positive).sum() + 1)))
+    if positive.all() or not positive.any():
+        models = [Model(view, np.append(np.zeros(view.n_features), prior)) for view in views]
+        return Judge(models, prior, trained=False)
+    return Judge(co_train(views, labelled, rows.where(F.col("label").isNull()), training), prior)
+
+
+def _verdicts(labels: DataFrame) -> DataFrame:
+    """The labels as ``good`` and ``toxic``, each 0, 1 or null."""
+
+    def flag(column: Column) -> Column:
+        return (column.cast("int") > 0).cast("int")
+
+    toxic = F.col("toxic") if "toxic" in labels.columns else F.lit(None)
+    return labels.select("doc_id", flag(F.col("quality")).alias("good"), flag(toxic).alias("toxic"))
+
+
+def _toxicity_examples(docs: DataFrame, verdicts: DataFrame, at_most: int) -> DataFrame:
+    """The ``text`` of ``at_most`` labelled documents, drawn evenly, and whether it is ``bad``."""
+    known = verdicts.dropna(subset=["doc_id", "toxic"])
+    known = known.groupBy("doc_id").agg((F.max("toxic") == 1).alias("bad"))
+    present = known.join(docs.select("doc_id").distinct(), "doc_id")
+    drawn = present.orderBy(uniform("doc_id")).limit(at_most)
+    return docs.select("doc_id", "text").join(broadcast_if_few(drawn, at_most), "doc_id")
+
+
+def _describe(
+    docs: DataFrame, verdicts: DataFrame, urls: DataFrame | None, cues: CueView
+) -> DataFrame:
+    """All views of each row, its labels if it has any, and a fixed random ``draw``."""
+    facts = verdicts.withColumn("url", F.lit(None).cast("string"))
     if urls is not None:
         facts = facts.unionByName(urls.select("doc_id", "url"), allowMissingColumns=True)
-    facts = facts.groupBy("doc_id").agg(F.min("label").alias("label"), F.min("url").alias("url"))
+    facts = facts.groupBy("doc_id").agg(
+        F.min("good").alias("good"), F.max("toxic").alias("toxic"), F.min("url").alias("url")
+    )
 
     values = {"source": F.col("source"), "lang": F.col("lang"), "size": F.floor(F.log2("n_chars"))}
     tags = [F.concat_ws(":", F.lit(name), value) for name, value in values.items()]
@@ -135,14 +190,17 @@ def _describe(docs: DataFrame, labels: DataFrame, urls: DataFrame | None) -> Dat
         identity().alias("doc"),
         whole_text().rlike(WORD).alias("has_words"),
         CONTENT.features(F.col("text")).alias("content"),
+        cues.features(F.col("text")).alias("cues"),
         F.array(*tags).alias("tags"),
     )
     return look_up(rows, facts, "doc_id", "left").select(
         "doc",
         "has_words",
         "content",
+        "cues",
         METADATA.features(F.concat("tags", url_tokens(F.col("url")))).alias("metadata"),
-        "label",
+        "good",
+        "toxic",
         uniform("doc").alias("draw"),
     )
 
@@ -165,12 +223,12 @@ def _lessons(
     for teacher, label, n_sure in votes.groupBy("teacher", "label").count().collect():
         in_class = (F.col("teacher") == teacher) & (F.col("label") == label)
         chosen |= in_class & (F.col("draw") * n_sure < quotas[label])
-    rows = votes.where(chosen).select("teacher", "draw", "content", "metadata", "label").distinct()
+    rows = votes.where(chosen).select("teacher", *unlabelled.columns).distinct()
     rows = rows.toArrow().sort_by("draw")
     return [rows.filter(rows["teacher"].to_numpy() == teacher) for teacher in range(len(models))]
 
 
-def _fit(view: ContentView | MetadataView, labelled: pa.Table, lesson: pa.Table) -> Model:
+def _fit(view: View, labelled: pa.Table, lesson: pa.Table) -> Model:
     """Fit on all rows, then scale the result by Platt's method on cross-validated true labels."""
     n_true = len(labelled)
     features = np.vstack((view.matrix(labelled), view.matrix(lesson)))

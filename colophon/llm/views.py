@@ -1,5 +1,6 @@
 """Two views of a document for linear classifiers: what its text is like, and where it is from."""
 
+from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
@@ -19,7 +20,25 @@ _CLASS_OF_BYTE = bytes(
 _WORD_SLOTS, _LENGTH_SLOTS, _REPEAT_LENGTHS = 32, 12, (1, 2, 3)
 
 
-class ContentView:
+class DenseView:
+    """A view that describes each document by ``n_features`` numbers, in the column ``name``."""
+
+    name: str
+    n_features: int
+    penalty: float
+
+    def column(self, parts: Iterable[np.ndarray]) -> pa.Array:
+        return as_lists(np.concatenate([np.empty((0, self.n_features)), *parts], dtype=np.float32))
+
+    def matrix(self, rows: pa.Table) -> np.ndarray:
+        return as_matrix(rows[self.name], self.n_features)
+
+    def weighted_sum(self, weights: np.ndarray) -> Column:
+        terms = [f"{self.name}[{n}] * {weight:.17e}D" for n, weight in enumerate(weights)]
+        return F.expr(" + ".join(terms))
+
+
+class ContentView(DenseView):
     """The shares of a text's byte classes, word lengths and hashed words, and how it repeats."""
 
     name = "content"
@@ -29,18 +48,10 @@ class ContentView:
     def features(self, text: Column) -> Column:
         @F.arrow_udf("array<float>")
         def describe(texts: pa.Array) -> pa.Array:
-            parts = [np.empty((0, self.n_features)), *map(_describe, slices(texts))]
-            return as_lists(np.concatenate(parts, dtype=np.float32))
+            return self.column(map(_describe, slices(texts)))
 
         return describe(text)
 
-    def matrix(self, rows: pa.Table) -> np.ndarray:
-        return as_matrix(rows[self.name], self.n_features)
-
-    def weighted_sum(self, weights: np.ndarray) -> Column:
-        products = F.zip_with(self.name, _literal(weights), lambda value, weight: value * weight)
-        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
 
 class MetadataView:
     """Tags such as a document's source or the tokens of its URL, each hashed to a slot."""
@@ -64,6 +75,9 @@ class MetadataView:
         return F.aggregate(self.name, F.lit(0.0), lambda total, slot: total + by_slot[slot])
 
 
+View = DenseView | MetadataView
+
+
 def _literal(weights: np.ndarray) -> Column:
     return F.expr(f"array({', '.join(f'{weight:.17e}D' for weight in weights)})")
 

@@ -1,6 +1,7 @@
 import pytest
 
 from colophon.llm import queries
+from colophon.llm.cues import learn_cues
 from colophon.llm.quality_classifier import Training, drop_low_quality, quality_scores
 from colophon.llm.tables import document_urls, read_table
 from tests.compare import assert_rows
@@ -14,10 +15,15 @@ def junk(seed: int) -> str:
     return prose(seed).upper().replace(" ", "$$$ ")
 
 
+def insult(seed: int) -> str:
+    """Prose with two made-up terms of abuse."""
+    return f"{prose(seed, 40)} grelbix {prose(seed + 500, 40)} snarfwit, {prose(seed + 1000, 40)} "
+
+
 def test_held_out_accuracy_and_calibration(spark, large_dir):
     docs, labels = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
     urls, training = document_urls(spark, large_dir), Training(max_labelled=1000)
-    scores = quality_scores(docs, labels.where("doc_id % 3 != 0"), urls, training)
+    scores = quality_scores(docs, labels.where("doc_id % 3 != 0").drop("toxic"), urls, training)
     held_out = records(scores.join(labels.where("doc_id % 3 = 0"), "doc_id"))
     for quality in 0, 1:
         verdicts = [row["kept"] == quality for row in held_out if row["quality"] == quality]
@@ -25,6 +31,35 @@ def test_held_out_accuracy_and_calibration(spark, large_dir):
     assert sum((row["score"] - row["quality"]) ** 2 for row in held_out) / len(held_out) < 0.01
 
 
+def test_toxic_documents_go_and_clean_ones_stay(spark, large_dir):
+    docs, labels = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
+    scores = quality_scores(docs, labels.where("doc_id % 3 != 0"), document_urls(spark, large_dir))
+    held_out = records(scores.join(labels.where("doc_id % 3 = 0 AND quality = 1"), "doc_id"))
+    clean, toxic = ([row["kept"] for row in held_out if row["toxic"] == n] for n in (0, 1))
+    assert sum(clean) / len(clean) > 0.99
+    assert sum(toxic) / len(toxic) < 0.15
+    assert sum((row["toxicity"] - row["toxic"]) ** 2 for row in held_out) / len(held_out) < 0.02
+
+
+def test_copies_of_a_toxic_text_teach_no_cues(spark):
+    harmless = [(prose(n), False) for n in range(200)]
+    copies = [(f"one long rant with words of its own {n}", True) for n in range(100)]
+    examples = [*harmless, *copies, (None, True), ("", True)]
+    assert len(learn_cues(table(spark, examples, "text string, bad boolean")).stems) == 0
+
+
+def test_toxicity_of_odd_rows(spark):
+    known = [(n, insult(n) if n % 8 == 0 else prose(n)) for n in range(200)]
+    labels = [*((n, 1, int(n % 8 == 0)) for n in range(200)), (0, 1, 0), (1, 1, None), (None, 1, 1)]
+    clean = [(None, prose(300)), (301, prose(301)), (302, prose(302, 100_000))]
+    toxic = [(None, insult(303)), *[(301, insult(304).upper())] * 2, (305, insult(305) * 1000)]
+    docs = documents(spark, [*known, *clean, *toxic, (306, None), (307, "")])
+    docs = with_clashing_columns(docs, "toxic", "good", "bad", "cues")
+    kept = drop_low_quality(docs, table(spark, labels, f"{LABELS}, toxic int"))
+    expected = [row for row in known if row[0] % 8] + clean
+    assert_rows([(row["doc_id"], row["text"]) for row in records(kept, clashing=True)], expected)
+
+
 def test_query_is_the_same_in_every_run(spark, small_dir):
     first, second = (queries.document_quality(spark, small_dir).collect() for _ in range(2))
     assert len(first) == read_table(spark, small_dir, "documents").count()
