@@ -19,7 +19,7 @@ from colophon.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the co-trained classifier rejects, which includes null and empty texts."""
+    """Drop what the co-trained classifier rejects: junk, abuse, and null and empty texts."""
     labels = read_table(spark, sf_dir, "labels")
     return drop_low_quality(docs, labels, document_urls(spark, sf_dir))
 
