@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.analyses.questions import top_authors_in_area
-from colophon.graph.network import coauthor_graph, weighted_sum
+from colophon.graph.network import CoauthorGraph, coauthor_graph, weighted_sum
 from colophon.operators.papers import main_areas
 from colophon.operators.ranking import most_frequent
 from colophon.session import one_row
@@ -14,8 +14,8 @@ from colophon.sources.scratch import discard, materialize, materialize_and_measu
 def collaboration_distance(papers: DataFrame, area: str = "Database") -> DataFrame:
     """Every author's distance from an area's leading author, and the next author on the way."""
 
-    def advance(layer: DataFrame) -> DataFrame:
-        return graph.gather(layer.selectExpr("id", "id AS via"), F.expr("min(via) AS via"))
+    def advance(rest: CoauthorGraph, layer: DataFrame) -> DataFrame:
+        return rest.gather(layer.selectExpr("id", "id AS via"), F.expr("min(via) AS via"))
 
     leader = top_authors_in_area(papers, area, k=1)
     with coauthor_graph(papers) as graph:
@@ -32,9 +32,9 @@ def collaboration_distance(papers: DataFrame, area: str = "Database") -> DataFra
 def area_propagation(papers: DataFrame) -> DataFrame:
     """Spread main areas outwards: each author takes the commonest one among labelled co-authors."""
 
-    def advance(layer: DataFrame) -> DataFrame:
+    def advance(rest: CoauthorGraph, layer: DataFrame) -> DataFrame:
         votes = layer.selectExpr("id", "area", "1 AS votes")
-        tally = graph.gather(votes, weighted_sum("votes"), by=["area"])
+        tally = rest.gather(votes, weighted_sum("votes"), by=["area"])
         return tally.groupBy("id").agg(most_frequent("area", "votes").alias("area"))
 
     own_areas = main_areas(papers).toDF("author", "area")

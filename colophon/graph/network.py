@@ -1,8 +1,8 @@
 """The co-author graph in the form that iterative algorithms pass values over."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,11 +12,20 @@ from colophon.operators.pairs import both_ways
 from colophon.operators.papers import authorship
 from colophon.operators.ties import Ties, find_ties
 from colophon.session import task_count
-from colophon.sources.scratch import discard, materialize, materialize_and_count, read_together
+from colophon.sources.scratch import (
+    discard,
+    materialize,
+    materialize_and_count,
+    read_together,
+    temporarily,
+)
 
 # A peer with more links than this has them dealt into several lanes.
 LINKS_PER_LANE = 100_000
 
+# A search rewrites its links once only this share of their authors is still to be reached.
+SHED_AT = 0.5
+
 # monotonically_increasing_id counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
 
@@ -78,18 +87,29 @@ class CoauthorGraph:
         ones = self.authors.select("id", F.lit(1).alias("degree"))
         return self.gather(ones, weighted_sum("degree", weight), at_most=self.n_authors)
 
-    def flood(self, seeds: DataFrame, advance: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def flood(
+        self, seeds: DataFrame, advance: Callable[["CoauthorGraph", DataFrame], DataFrame]
+    ) -> DataFrame:
         """Breadth-first search: everyone reached from the seeds, with their number of ``hops``.
 
-        ``advance`` turns the rows of one layer into one such row for each neighbour of the layer.
+        ``advance`` turns the rows of one layer into one such row for each neighbour of the layer in
+        the graph that it is given. That graph sheds the links of those who have been reached, so
+        the many small layers at the end of a search read only what is left.
         """
         layer, size = materialize_and_count(seeds.withColumn("hops", F.lit(0)))
-        layers = [layer]
-        while size:
-            # A neighbour of a layer is new unless it is in that layer or the one before.
-            arrivals = advance(layer).join(read_together(layers[-2:]), "id", "left_anti")
-            layer, size = materialize_and_count(arrivals.withColumn("hops", F.lit(len(layers))))
-            layers.append(layer)
+        layers, n_open = [layer], self.n_authors - size
+        rest, n_listening = self, self.n_authors
+        with ExitStack() as scratch:
+            while size and n_open:
+                if n_open <= n_listening * SHED_AT:
+                    links = rest.links.join(read_together(layers), "id", "left_anti")
+                    rest = replace(self, links=scratch.enter_context(temporarily(links)))
+                    n_listening = n_open
+                # A neighbour of a layer is new unless it is in that layer or the one before.
+                arrivals = advance(rest, layer).join(read_together(layers[-2:]), "id", "left_anti")
+                layer, size = materialize_and_count(arrivals.withColumn("hops", F.lit(len(layers))))
+                layers.append(layer)
+                n_open -= size
         return read_together(layers)
 
     def for_every_author(self, results: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from math import inf
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from colophon.graph import betweenness, cores, network, queries
 from colophon.operators import joins, ties
@@ -212,3 +213,19 @@ def test_a_large_graph_keeps_its_links_in_place_and_splits_its_hubs(spark, odd_d
         assert_rows(degrees, [(name, len(others)) for name, others in graph_of(odd_dir).items()])
         plan = executed_plan(graph.degrees())
     assert "Exchange" not in plan[plan.index("Join") : plan.index("InMemoryTableScan")]
+
+
+def test_late_layers_of_a_search_read_only_the_links_that_are_left(spark, tmp_path):
+    star = [["Hub", f"Spoke {n}"] for n in range(200)]
+    tail = [["Hub", "Tail 0"], *([f"Tail {n}", f"Tail {n + 1}"] for n in range(3))]
+    n_links = []
+
+    def advance(rest, layer):
+        n_links.append(rest.links.count())
+        return rest.gather(layer.selectExpr("id", "id AS via"), F.expr("min(via) AS via"))
+
+    with network.coauthor_graph(read_corpus(spark, write_teams(tmp_path, star + tail))) as graph:
+        hub = graph.authors.where("author = 'Hub'").selectExpr("id", "id AS via")
+        layers = graph.flood(hub, advance).groupBy("hops").count()
+    assert_rows(layers, [(0, 1), (1, 201), (2, 1), (3, 1), (4, 1)])
+    assert n_links == [408, 5, 5, 1]
