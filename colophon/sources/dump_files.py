@@ -12,6 +12,9 @@ BLOCK_BYTES = 64 << 10
 # line breaks.
 _SEPARATOR = "</title>"
 
+# How an XML file in UTF-16 begins: in either byte order, with and without a byte order mark.
+_UTF_16_STARTS = (b"\xff\xfe<\0", b"\xfe\xff\0<", b"<\0?\0", b"\0<\0?")
+
 _NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
 
 
@@ -20,6 +23,7 @@ def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
 
     Files are numbered from 1 in the order of their paths. The offsets order the blocks of a file
     but are not exact positions. Compressed files work too, though gzip allows only one task a file.
+    A file in UTF-16 fails the job, since it would otherwise seem to hold no records.
     """
     listing = spark.read.format("binaryFile").load(str(path)).select("_metadata.file_path")
     # This window sees one row per file, and none of their content.
@@ -27,6 +31,9 @@ def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
         "file_id", F.row_number().over(Window.orderBy("file_path")).cast("long")
     )
     text = F.concat(F.decode(F.col("value").cast("binary"), LATIN_1), F.lit(_SEPARATOR))
+    refusal = F.format_string("%s is in UTF-16; convert it to UTF-8", "_metadata.file_path")
+    is_wide = F.substring(F.col("value").cast("binary"), 1, 4).isin(*_UTF_16_STARTS)
+    text = F.when(is_wide, F.raise_error(refusal)).otherwise(text)
     rows = spark.read.text(str(path), lineSep=_SEPARATOR).select(
         "_metadata.file_path",
         "_metadata.file_size",

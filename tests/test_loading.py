@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from colophon.analyses import listings
@@ -305,3 +306,12 @@ def test_rejected_export_lines_keep_their_text(spark, odd_dir, output):
         output.read("quarantine").select("line_id", "doc_json"),
         [(line["line_id"], line["doc_json"]) for line in lines if line["line_id"] not in read],
     )
+
+
+@pytest.mark.parametrize("encoding", ["utf-16-le", "utf-16-be"])
+@pytest.mark.parametrize("mark", ["", "\ufeff"])
+def test_a_file_in_utf_16_is_refused_and_not_read_as_empty(spark, tmp_path, encoding, mark):
+    text = f'{mark}<?xml version="1.0"?><all><article key="a"><title>T</title></article></all>'
+    (tmp_path / "wide.xml").write_bytes(text.encode(encoding))
+    with pytest.raises(PySparkException, match="wide.xml is in UTF-16"):
+        read_dump_files(spark, str(tmp_path / "wide.xml")).collect()
