@@ -1,26 +1,18 @@
-"""Find benchmark items inside documents, by SimHash of windows about as long as the items.
+"""Find benchmark items inside documents, by an inverted index of the items' shingles.
 
-An item belongs to the largest window size that it can hold together with one stride. Documents are
-fingerprinted at every stride and items at every word. So wherever an item stands in a document, one
-of the document's windows lies wholly inside it, and its twin is in the index. Windows within the
-Hamming radius say where the item would begin, and the passage there is compared exactly.
+The shingle at every word of a document is looked up, so no passage that is similar enough can be
+missed, wherever it stands and however it was edited. Shingles are compared as 64-bit hashes.
 
 Arrays are unnested with ``explode_outer``: for a plain ``explode`` Spark adds a test for emptiness,
-which would split and hash every text again.
+which would split every text again.
 """
 
-from collections.abc import Collection
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from colophon.llm.documents import attach, freeing_shuffles, identity, whole_text, without
-from colophon.llm.simhash import BITS, index_keys, probe_keys, window_fingerprint
 from colophon.operators.joins import broadcast_if_few, look_up
-from colophon.sources.scratch import materialize
-
-# In words. Odd sizes leave no ties in a majority.
-WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 45, 59)
+from colophon.sources.scratch import materialize, materialize_and_count
 
 # The weight of a shingle that only one item has. Whole numbers add up alike in any order.
 FULL_WEIGHT = 720_720
@@ -31,15 +23,14 @@ def find_contamination(
     benchmark: DataFrame,
     min_similarity: float = 0.8,
     shingle_words: int = 5,
-    radius: int = 7,
 ) -> DataFrame:
     """One row for each document and item in it: ``doc``, ``item_id``, ``similarity``, ``start``.
 
     ``doc`` is the document's identity, with its ``doc_id``. ``similarity`` is the share of the
     item's shingle weight that the best passage holds, and ``start`` that passage's first word, the
-    earliest on a tie. A shingle weighs less the more items have it, so a shared question frame
-    proves little. Case and punctuation are ignored. A word-for-word copy is always found, and an
-    edited one if some window of it is within ``radius`` bits.
+    earliest on a tie. A passage begins with a shingle of the item and is a fifth longer than the
+    item. A shingle weighs less the more items have it, so a shared question frame proves little.
+    Case and punctuation are ignored. Every copy that reaches ``min_similarity`` is found.
 
     Texts of any length are searched whole. Null and empty texts hold nothing, and an item shorter
     than a shingle is too unspecific to be looked for. Ids may be null, and repeated rows of either
@@ -51,13 +42,16 @@ def find_contamination(
         .where(F.col("n_words") >= shingle_words)
         .dropDuplicates(["item"])
     )
-    texts = docs.select(identity().alias("doc"), "text")
+    texts = docs.select(identity().alias("doc"), _words())
     with freeing_shuffles(docs.sparkSession):
-        candidates = materialize(_candidates(texts, items, radius))
-        passages = _similarities(texts, items, candidates, shingle_words)
+        index, n_entries = materialize_and_count(_index(items, shingle_words, min_similarity))
+        known = broadcast_if_few(index.select("shingle").distinct().hint("rebalance"), n_entries)
+        hits = materialize(_shingles(texts, shingle_words).join(known, "shingle"))
+        passages = _similarities(_shared_shingles(hits, index, n_entries))
         best = F.max_by(F.struct("similarity", "start"), F.struct("similarity", -F.col("start")))
         return materialize(
             passages.where(F.col("similarity") >= min_similarity)
+            .join(broadcast_if_few(items.select("item", "item_id"), n_entries), "item")
             .groupBy("doc", "item_id")
             .agg(best.alias("best"))
             .select("doc", "item_id", "best.*")
@@ -86,83 +80,66 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return without(docs, find_contamination(docs, benchmark))
 
 
-def _stride(size: int) -> int:
-    return max((size + 1) // 3, 1)
-
-
 def _words() -> Column:
     pattern = F.lit(r"[a-z\p{L}\p{M}\p{N}]+")
     return F.regexp_extract_all(F.lower(whole_text()), pattern, 0).alias("words")
 
 
-def _fingerprints(rows: DataFrame, stride: Column, sizes: Collection[int]) -> DataFrame:
-    """Replace each row's ``hashes`` by the ``start`` and ``fingerprint`` of windows of its size."""
-    last = F.size("hashes") - F.col("size")
-    starts = F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last, stride)))
-    windows = rows.withColumn("start", starts).where("start IS NOT NULL")
-    fingerprint = window_fingerprint(max(sizes, default=1))
-    return windows.withColumn("fingerprint", fingerprint).drop("hashes")
+def _shingles(rows: DataFrame, n: int) -> DataFrame:
+    """Replace each row's ``words`` by the ``start`` and ``shingle`` of every run of ``n``."""
+    words, start = F.col("words"), F.col("start")
+    starts = F.when(F.size(words) >= n, F.sequence(F.lit(0), F.size(words) - n))
+    runs = rows.withColumn("start", F.explode_outer(starts)).where("start IS NOT NULL")
+    shingle = F.xxhash64(*[F.get(words, start + k) for k in range(n)])
+    return runs.withColumn("shingle", shingle).drop("words")
 
 
-def _candidates(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """For each ``doc``, the ``places`` where a near fingerprint suggests that an item begins."""
-    hashes = F.transform("words", lambda word: F.xxhash64(word)).alias("hashes")
-    fitting = [F.when(F.col("n_words") >= size + _stride(size) - 1, size) for size in WINDOW_SIZES]
-    items = items.select("item", "n_words", F.greatest(*fitting).alias("size"), hashes)
-    n_windows = dict(
-        items.groupBy("size").agg(F.sum(F.col("n_words") - F.col("size") + 1)).collect()
-    )
-    index = _fingerprints(items, F.lit(1), n_windows).select(
-        F.explode_outer(index_keys(radius)).alias("key"),
-        "item",
-        "n_words",
-        F.col("start").alias("offset"),
-        F.col("fingerprint").alias("indexed"),
-    )
-    most_entries = sum(n_windows.values()) * (BITS + radius + 1)
+def _index(items: DataFrame, n: int, min_similarity: float) -> DataFrame:
+    """Each ``shingle`` of each ``item``, with its ``weight`` and the item's ``total``.
 
-    grids = F.array(*[F.struct(F.lit(size), F.lit(_stride(size))) for size in sorted(n_windows)])
-    grids = F.inline(grids.cast("array<struct<size: int, stride: int>>"))
-    hashed = texts.select("doc", _words()).select("doc", hashes).select("*", grids)
-    start = F.greatest(F.col("start") - F.col("offset"), F.lit(0)).alias("start")
+    ``reach`` is how far the last shingle of a passage lies behind its first. An item's lightest
+    shingles are not ``telling``: together they stay below ``min_similarity``, so a passage that
+    reaches it holds a telling one.
+    """
+    # A tenth more on each side leaves room for words that were put into the copy.
+    reach = (F.col("n_words") + 2 * F.ceil(F.col("n_words") / 10) - n).cast("int")
+    shingles = _shingles(items, n).select("item", "shingle", reach.alias("reach")).distinct()
+    rarity = shingles.groupBy("shingle").agg(F.ceil(FULL_WEIGHT / F.count("*")).alias("weight"))
+    item = Window.partitionBy("item")
+    so_far = F.sum("weight").over(item.orderBy("weight", "shingle"))
     return (
-        _fingerprints(hashed, F.col("stride"), n_windows)
-        .select("doc", "start", "fingerprint", F.explode_outer(probe_keys(radius)).alias("key"))
-        .join(broadcast_if_few(index, most_entries), "key")
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed"))) <= radius)
-        .select("doc", F.struct("item", start, "n_words").alias("place"))
-        .groupBy("doc")
-        .agg(F.collect_set("place").alias("places"))
+        look_up(shingles, rarity, "shingle")
+        .withColumn("total", F.sum("weight").over(item))
+        .withColumn("telling", so_far / F.col("total") >= min_similarity)
     )
 
 
-def _shingles(n: int) -> Column:
-    words = F.col("words")
-    starts = F.when(F.size(words) >= n, F.sequence(F.lit(0), F.size(words) - n))
-    runs = F.transform(starts, lambda at: F.concat_ws(" ", *[words[at + k] for k in range(n)]))
-    return F.explode_outer(F.array_distinct(runs)).alias("shingle")
+def _shared_shingles(hits: DataFrame, index: DataFrame, n_entries: int) -> DataFrame:
+    """Pair the hits in a ``doc`` with the entries of each item of which it has a telling shingle.
 
+    A question frame alone thus does not pair a document with all the items that share it.
+    """
+    telling = broadcast_if_few(index.where("telling").select("shingle", "item"), n_entries)
+    pairs = hits.join(telling, "shingle").select("doc", "item").distinct()
+    return pairs.join(broadcast_if_few(index, n_entries), "item").join(
+        hits.distinct(), ["doc", "shingle"]
+    )
 
-def _similarities(texts: DataFrame, items: DataFrame, candidates: DataFrame, n: int) -> DataFrame:
-    """The share of an item's shingle weight in the passage at each place."""
-    shingles = items.select("item", "item_id", _shingles(n))
-    rarity = shingles.groupBy("shingle").agg(F.ceil(FULL_WEIGHT / F.count("*")).alias("weight"))
-    weighted = materialize(look_up(shingles, rarity, "shingle"))
-    totals = weighted.groupBy("item", "item_id").agg(F.sum("weight").alias("total"))
 
-    # A tenth more on each side leaves room for words that were put into the copy.
-    margin = F.ceil(F.col("n_words") / 10).cast("int")
-    first = F.greatest(F.col("start") - margin, F.lit(0))
-    passage = F.slice("words", first + 1, F.col("n_words") + 2 * margin)
-    shared = (
-        texts.join(candidates, "doc")
-        .select("doc", "places", _words())
-        .select("doc", "words", F.inline("places"))
-        .select("doc", "item", "start", passage.alias("words"))
-        .select("doc", "item", "start", _shingles(n))
-        .join(weighted, ["item", "shingle"])
-        .distinct()
-        .groupBy("doc", "item", "start")
-        .agg(F.sum("weight").alias("shared"))
+def _similarities(shared: DataFrame) -> DataFrame:
+    """The share of an item's shingle weight in the passage from each shared shingle on.
+
+    The passage slides from the end of the document to its beginning. A shingle counts from where
+    it enters until it is out of reach, or until an earlier occurrence of it takes over.
+    """
+    start, weight = F.col("start"), F.col("weight")
+    earlier = F.lag(start).over(Window.partitionBy("doc", "item", "shingle").orderBy(start))
+    enters = F.struct(start, weight.alias("change"))
+    leaves = F.struct(F.col("gone").alias("start"), (-weight).alias("change"))
+    held = F.sum("change").over(Window.partitionBy("doc", "item").orderBy(start.desc()))
+    return (
+        shared.withColumn("gone", F.greatest(earlier, start - F.col("reach") - 1))
+        .select("doc", "item", "total", F.inline(F.array(enters, leaves)))
+        .withColumn("similarity", held / F.col("total"))
+        .where("change > 0")
     )
-    return look_up(shared, totals, "item").withColumn("similarity", F.expr("shared / total"))

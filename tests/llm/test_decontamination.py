@@ -1,3 +1,6 @@
+from collections import Counter
+from itertools import product
+from math import ceil
 from random import Random
 
 import numpy as np
@@ -5,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from colophon.llm import queries
-from colophon.llm.decontamination import drop_contaminated, find_contamination, flag_contamination
+from colophon.llm.decontamination import (
+    FULL_WEIGHT,
+    drop_contaminated,
+    find_contamination,
+    flag_contamination,
+)
 from colophon.llm.simhash import MAX_WINDOW, index_keys, probe_keys, window_fingerprint
 from colophon.llm.tables import read_table
 from tests.compare import assert_rows, rows_of
@@ -68,6 +76,45 @@ def test_edited_items_are_found_and_fragments_are_not(spark):
         assert row["similarity"] == pytest.approx(len(wanted & held) / len(wanted))
 
 
+@pytest.mark.parametrize("least", [0.5, 0.8])
+def test_copies_with_several_edited_words_match_brute_force(spark, least):
+    # The items and their corrupted copies are made up for the test.
+    chance, rows = Random(2), []
+    items = [(n, f"{prose(700, 8 * (n % 2))} {prose(n, 30 + n)}") for n in range(24)]
+    for n in range(360):
+        words = items[n % len(items)][1].split()
+        at = chance.randrange(len(words))
+        echo = " ".join(words[at : at + chance.choice([0, 0, 7, 20])])
+        words[at : at + chance.randint(0, 4)] = prose(n + 100, chance.choice([0, 2, 4, 15])).split()
+        rows.append((n, f"{prose(800, n % 17)} {echo} {' '.join(words)} {echo}"))
+
+    wanted = {item_id: shingles_of(text) for item_id, text in items}
+    n_items = Counter(shingle for shingles in wanted.values() for shingle in shingles)
+
+    def weight(shingles: set[tuple]) -> int:
+        return sum(ceil(FULL_WEIGHT / n_items[shingle]) for shingle in shingles)
+
+    expected = []
+    for (doc_id, text), (item_id, item) in product(rows, items):
+        words, n_words = text.split(), len(item.split())
+        if not shingles_of(text) & wanted[item_id]:
+            continue
+        length = n_words + 2 * ceil(n_words / 10)
+        passages = [shingles_of(" ".join(words[at : at + length])) for at in range(len(words))]
+        best = max(weight(held & wanted[item_id]) for held in passages) / weight(wanted[item_id])
+        expected += [(doc_id, item_id, best)] * (best >= least)
+    found = find_contamination(documents(spark, rows), table(spark, items, BENCHMARK), least)
+    assert 100 < len(expected) == found.count()
+    assert_rows(found.select("doc.doc_id", "item_id", "similarity"), expected)
+
+
+def test_the_earliest_of_the_best_passages_is_reported(spark):
+    item, gap = prose(1, 40), prose(2, 20)
+    docs = documents(spark, [(1, f"{edited(item, 1, 1)} {gap} {item} {gap} {item}")])
+    found = find_contamination(docs, table(spark, [(1, item)], BENCHMARK))
+    assert_rows(found.select("similarity", "start"), [(1.0, 60)])
+
+
 def test_shared_frames_weigh_little_and_odd_rows(spark):
     frame, item = prose(1, 60), prose(2, 20)
     framed = [(n, f"{frame} {prose(n, 8)}") for n in range(10, 30)]
