@@ -1,6 +1,7 @@
 """Judge URLs by a list of rules, and by combinations of tokens mined from labelled URLs."""
 
 from collections.abc import Sequence
+from itertools import count
 from math import ceil
 from typing import NamedTuple
 
@@ -11,12 +12,20 @@ from pyspark.sql import functions as F
 from colophon.llm.documents import ascii_lower, attach
 from colophon.operators.joins import broadcast_if_few, look_up
 from colophon.session import task_count
-from colophon.sources.scratch import materialize, materialize_and_count, materialize_and_measure
+from colophon.sources.scratch import (
+    materialize,
+    materialize_and_count,
+    materialize_and_measure,
+    read_together,
+)
 
 ALLOW, BLOCK = "allow", "block"
 
 CHUNK_TOKENS = 3
 
+# FP-growth lists the sets of up to so many tokens. Longer ones grow from them a token at a time.
+SEED_TOKENS = 3
+
 
 class ListedRule(NamedTuple):
     """A verdict for a host and its subdomains, on the paths that start with ``path``."""
@@ -53,11 +62,10 @@ def mine_rules(
     min_confidence: float = 0.8,
     min_support: float = 0.005,
     min_urls: int = 5,
-    max_tokens: int = 3,
 ) -> DataFrame:
     """Learn from rows of ``url`` and boolean ``bad`` which ``tokens`` together mark a bad URL.
 
-    A rule has up to ``max_tokens`` tokens. Its ``support``, the bad URLs that have them all, is at
+    A rule has any number of tokens. Its ``support``, the bad URLs that have them all, is at
     least ``min_urls`` and the share ``min_support`` of all bad URLs. Its ``confidence`` is their
     share of all URLs with those tokens. Rules that only add tokens to another rule are left out.
 
@@ -72,14 +80,20 @@ def mine_rules(
         bad=F.count_if("bad"),
     )
     least = max(min_urls, ceil(min_support * counts["bad"]))
-    rules = materialize(
-        _matches(examples, _frequent_sets(examples.where("bad"), least, max_tokens))
-        .groupBy("tokens")
-        .agg(
-            F.count_if("bad").alias("support"), F.avg(F.col("bad").cast("int")).alias("confidence")
-        )
-        .where((F.col("support") >= least) & (F.col("confidence") >= min_confidence))
-    )
+    confident = F.col("confidence") >= min_confidence
+    seeds = _frequent_sets(examples.where("bad"), least, SEED_TOKENS)
+    frequent = [_measure(examples, seeds, least)]
+    growing = frequent[0].where((F.size("tokens") == 1) & ~confident)
+    for size in count(2):
+        if size > SEED_TOKENS:
+            frequent.append(_measure(examples, _longer_sets(growing), least))
+        weak = frequent[-1].where((F.size("tokens") == size) & ~confident)
+        # A token that rules out no good URL here cannot make a longer set more confident either.
+        useful = _with_subsets(weak, growing).where("n_good < fewest_good")
+        growing, n_growing = materialize_and_count(useful.select("tokens", "n_good"))
+        if not n_growing:
+            break
+    rules = read_together(frequent).where(confident).drop("n_good")
     if rules.isEmpty():
         return rules
     extensions = _matches(rules.selectExpr("tokens AS held"), rules).where("held != tokens")
@@ -127,6 +141,41 @@ def _longest_fit(listed: Sequence[ListedRule]) -> Column:
     return F.coalesce(*map(if_it_fits, longest_first), no_rule)
 
 
+def _measure(examples: DataFrame, sets: DataFrame, least: int) -> DataFrame:
+    """The sets that ``least`` bad URLs have, with ``support``, ``confidence`` and ``n_good``."""
+    return materialize(
+        _matches(examples, sets)
+        .groupBy("tokens")
+        .agg(
+            F.count_if("bad").alias("support"),
+            F.avg(F.col("bad").cast("int")).alias("confidence"),
+            F.count_if(~F.col("bad")).alias("n_good"),
+        )
+        .where(F.col("support") >= least)
+    )
+
+
+def _longer_sets(sets: DataFrame) -> DataFrame:
+    """The sorted ``tokens`` that give one of these sets whichever token is left out."""
+    ends = sets.selectExpr("slice(tokens, 1, size(tokens) - 1)", "element_at(tokens, -1)")
+    pairs = ends.toDF("stem", "a").join(ends.toDF("stem", "b"), "stem").where("a < b")
+    longer = pairs.selectExpr("concat(stem, array(a, b)) AS tokens")
+    return _with_subsets(longer, sets).select("tokens")
+
+
+def _with_subsets(sets: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The sets with all their next smaller subsets in ``shorter``, and their ``fewest_good``."""
+    subsets = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    known = shorter.selectExpr("tokens AS subset", "n_good AS subset_good")
+    return (
+        sets.withColumn("subset", F.explode(subsets))
+        .join(known, "subset")
+        .groupBy(*sets.columns)
+        .agg(F.count("*").alias("n_subsets"), F.min("subset_good").alias("fewest_good"))
+        .where("n_subsets = size(tokens)")
+    )
+
+
 def _frequent_sets(bad: DataFrame, least: int, max_tokens: int) -> DataFrame:
     """Sets of ``tokens`` by FP-growth: all that ``least`` URLs have, and perhaps a few more."""
     occurrences = bad.select(F.xxhash64("held").alias("id"), F.explode("held").alias("token"))

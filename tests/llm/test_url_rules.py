@@ -17,7 +17,7 @@ def test_mined_rules_match_brute_force(spark):
     is_bad = [{"wa", "wb"} <= {*words} or {"wc", "wh", "wp"} <= {*words} for words in baskets]
     held, bad = Counter(), Counter()
     for words, label in zip(baskets, is_bad):
-        subsets = [subset for n in (1, 2, 3) for subset in combinations(words, n)]
+        subsets = [subset for n in range(len(words)) for subset in combinations(words, n + 1)]
         held.update(subsets)
         bad.update(subsets * label)
     strong = [subset for subset, n in bad.items() if n >= 30 and n >= 0.9 * held[subset]]
@@ -38,6 +38,25 @@ def test_a_long_recurring_url_does_not_blow_up_the_mining(spark):
     assert_rows(rules, [([f"path:part{n}"], 6, 1.0) for n in range(36)])
 
 
+def test_a_long_url_with_mixed_labels_does_not_blow_up_the_mining(spark):
+    path = "/".join(f"part{n}" for n in range(36))
+    rows = [(f"http://{n}/{path}", n < 6) for n in range(12)]
+    assert mine_rules(table(spark, rows, LABELLED)).collect() == []
+
+
+def test_rules_have_as_many_tokens_as_they_need(spark):
+    # The URLs are made up for the test.
+    needed, rows = ["abcd", "uvwxyz"], []
+    for words in needed:
+        rows += [(f"http://{n}/{'/'.join(words)}", True) for n in range(5)]
+        for fewer in combinations(words, len(words) - 1):
+            rows += [(f"http://{n}/{'/'.join(fewer)}", False) for n in range(5)]
+    labelled = table(spark, rows, LABELLED)
+    rules = mine_rules(labelled)
+    assert_rows(rules, [([f"path:{word}" for word in words], 5, 1.0) for words in needed])
+    assert_rows(judge_urls(labelled, [], rules).selectExpr("url", "verdict = 'block'"), rows)
+
+
 def test_listed_rules_come_before_mined_ones(spark):
     long = "/x" * 50_000 + "/win"
     cases = [
