@@ -20,6 +20,11 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     graph shrinks geometrically and a chain of n nodes takes about log n passes (Łącki et al.,
     "Connected Components at Scale via Local Contractions", 2018).
     """
+    return follow_merges(merge_neighbours(edges, scope), scope)
+
+
+def merge_neighbours(edges: DataFrame, scope: Sequence[str] = ()) -> list[DataFrame]:
+    """Contract the graph until no edge is left: one map from ``node`` to ``component`` a pass."""
     edges, merges = materialize(edges), []
     while True:
         merges.append(materialize(_lowest_within_two_links(edges, scope, seed=len(merges))))
@@ -27,7 +32,7 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
         discard(edges)
         edges = contracted
         if n_edges == 0:
-            return follow_merges(merges, scope)
+            return merges
 
 
 def follow_merges(merges: list[DataFrame], scope: Sequence[str] = ()) -> DataFrame:

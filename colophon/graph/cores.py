@@ -1,14 +1,18 @@
 """How deep each author sits in the dense core of the co-author graph."""
 
+from contextlib import ExitStack
 from dataclasses import replace
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from colophon.graph.blocks import cut_into_blocks, neighbourhood_order
 from colophon.graph.network import CoauthorGraph, coauthor_graph, weighted_sum
 from colophon.operators.joins import broadcast_if_few, look_up
+from colophon.session import task_count
 from colophon.sources.scratch import (
     discard,
     materialize,
@@ -21,6 +25,9 @@ from colophon.sources.scratch import (
 # About how many links one task follows at a time.
 LINKS_PER_BLOCK = 1_000_000
 
+# Fewer links are not worth a task of their own, since every border between blocks can cost a pass.
+LINKS_WORTH_A_TASK = 10_000
+
 
 def author_core_numbers(papers: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
     """The largest k for which each author is among authors who all have k links to one another.
@@ -30,17 +37,31 @@ def author_core_numbers(papers: DataFrame, links_per_block: int = LINKS_PER_BLOC
     pass, each block of authors lets the falls among its own members run to their end. A level that
     nobody fell through is final. Its authors leave the graph, and their co-authors keep just a
     count of them. So later passes read only what is unsettled, in ever fewer blocks.
+
+    Blocks are neighbourhoods, so that a fall runs far within one pass. Every task gets a block, as
+    long as there are links enough.
     """
     with coauthor_graph(papers) as graph:
         start = graph.degrees().withColumn("level", F.col("degree"))
         unsettled, n_unsettled = materialize_and_count(start)
         working, n_links = graph, graph.links.count()
         departed = materialize(unsettled.selectExpr("id", "level", "0L AS n").limit(0))
-        passes = []
+        passes, places = [], None
         while True:
             histograms = _histograms(working, unsettled, n_unsettled).union(departed)
-            n_blocks = (n_links + n_unsettled) // links_per_block + 1
-            with temporarily(_fall(unsettled, histograms, working.links, n_blocks)) as fallen:
+            load = n_links + n_unsettled
+            n_tasks = min(task_count(papers.sparkSession), load // LINKS_WORTH_A_TASK)
+            n_blocks = max(load // links_per_block + 1, n_tasks)
+            with ExitStack() as scratch:
+                placed = unsettled.withColumn("block", F.lit(0))
+                if n_blocks > 1:
+                    if places is None:
+                        places = neighbourhood_order(unsettled, working.links)
+                    cut = cut_into_blocks(unsettled, working.links, places, ceil(load / n_blocks))
+                    placed = scratch.enter_context(temporarily(unsettled.join(cut, "id")))
+                placed = broadcast_if_few(placed, n_unsettled)
+                falling = _fall(placed, histograms, working.links, n_blocks)
+                fallen = scratch.enter_context(temporarily(falling))
                 judged, counts = materialize_and_measure(
                     _mark_final_levels(fallen), n_unsettled=F.count_if(~F.col("final"))
                 )
@@ -82,7 +103,7 @@ def _mark_final_levels(fallen: DataFrame) -> DataFrame:
 
 
 def _fall(authors: DataFrame, histograms: DataFrame, links: DataFrame, n_blocks: int) -> DataFrame:
-    """Each author's ``level`` once their block has come to rest, and the one from ``before``."""
+    """Each author's ``level`` once their ``block`` has come to rest, and the one ``before``."""
 
     def settle(block: pa.Table) -> pa.Table:
         def rows(having: str, *columns: str) -> list[np.ndarray]:
@@ -114,13 +135,14 @@ def _fall(authors: DataFrame, histograms: DataFrame, links: DataFrame, n_blocks:
             shaken[inside[moved][heard[moved] < levels[inside[moved]]]] = True
         return pa.table({"id": ids, "degree": degrees, "before": before, "level": levels})
 
-    block, peers_block = (F.pmod(F.xxhash64(end), n_blocks) for end in ("id", "peer"))
-    inner = links.where("peer >= 0 AND n_links > 0").where(block == peers_block)
+    blocks = authors.select("id", "block")
+    direct = links.where("peer >= 0 AND n_links > 0").select("id", "peer").join(blocks, "id")
+    inner = direct.join(blocks.toDF("peer", "block"), ["peer", "block"], "left_semi")
     return (
-        authors.select("id", "degree", "level")
-        .unionByName(histograms, allowMissingColumns=True)
-        .unionByName(inner.select("id", "peer"), allowMissingColumns=True)
-        .withColumn("block", block)
+        authors.select("id", "degree", "level", "block")
+        .unionByName(histograms.join(blocks, "id"), allowMissingColumns=True)
+        .unionByName(inner, allowMissingColumns=True)
+        .repartitionById(n_blocks, "block")
         .groupBy("block")
         .applyInArrow(settle, "id long, degree long, before long, level long")
     )

@@ -111,6 +111,37 @@ def test_core_numbers_of_a_long_chain_take_two_passes(spark, tmp_path, monkeypat
     assert links_read == [2 * 999 + 6 + 12, 6]
 
 
+def test_a_chain_over_several_blocks_takes_few_passes(spark, tmp_path, monkeypatch):
+    teams = [[f"{n * 7 % 300}", f"{(n + 1) * 7 % 300}"] for n in range(299)]
+    block_counts, fall = [], cores._fall
+
+    def counting_fall(authors, histograms, links, n_blocks):
+        block_counts.append(n_blocks)
+        assert len(block_counts) <= 10
+        return fall(authors, histograms, links, n_blocks)
+
+    monkeypatch.setattr(cores, "_fall", counting_fall)
+    papers = read_corpus(spark, write_teams(tmp_path, teams))
+    found = rows_of(cores.author_core_numbers(papers, links_per_block=250))
+    assert Counter(core for *_, core in found) == {1: 300}
+    assert block_counts[0] == 4
+
+
+def test_core_numbers_are_settled_by_several_tasks(spark, tmp_path, monkeypatch):
+    teams = [[f"{team}-{n}" for n in range(5)] for team in range(1600)]
+    task_counts, fall = [], cores._fall
+
+    def counting_fall(*arguments):
+        fallen = fall(*arguments)
+        task_counts.append(fallen.select(F.spark_partition_id()).distinct().count())
+        return fallen
+
+    monkeypatch.setattr(cores, "_fall", counting_fall)
+    found = rows_of(queries.author_core_numbers(spark, write_teams(tmp_path, teams)))
+    assert Counter(core for *_, core in found) == {4: 8000}
+    assert task_counts == [4]
+
+
 @on_folders("odd")
 def test_core_numbers_over_many_blocks(spark, data_dir):
     found = cores.author_core_numbers(read_corpus(spark, data_dir), links_per_block=100)
