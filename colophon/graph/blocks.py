@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from colophon.graph.components import merge_neighbours
 from colophon.operators.joins import look_up
-from colophon.sources.scratch import discard, materialize
+from colophon.operators.pairs import both_ways
+from colophon.sources.scratch import discard, materialize, temporarily
 
 # Running totals are formed within stretches of so many authors, and then across the stretches.
 AUTHORS_PER_STRETCH = 4096
@@ -26,6 +27,40 @@ def neighbourhood_order(authors: DataFrame, links: DataFrame) -> DataFrame:
     return places
 
 
+def closeness_order(authors: DataFrame, links: DataFrame) -> DataFrame:
+    """A ``place`` for each ``id`` that keeps most links short even where hubs join all circles.
+
+    Authors form teams with their closest co-authors, and teams join their closest teams.
+    """
+    edges = links.where("peer > id AND n_links > 0").select("id", "peer", "n_papers")
+    edges = edges.toDF("a", "b", "weight")
+    teams = _follow_closest(edges)
+    for end in "ab":
+        edges = edges.join(teams.toDF(end, f"team_{end}").hint("shuffle_hash"), end)
+    ends = F.least("team_a", "team_b"), F.greatest("team_a", "team_b")
+    between = edges.where("team_a != team_b").groupBy(*ends).sum("weight")
+    circles = _follow_closest(between.toDF("a", "b", "weight"))
+    ordered = (
+        authors.join(teams.toDF("id", "team").hint("shuffle_hash"), "id", "left")
+        .withColumn("team", F.coalesce("team", "id"))
+        .join(circles.toDF("team", "circle").hint("shuffle_hash"), "team", "left")
+        .orderBy("circle", "team", "id")
+    )
+    places = materialize(ordered.select("id", F.monotonically_increasing_id().alias("place")))
+    discard(teams, circles)
+    return places
+
+
+def _follow_closest(edges: DataFrame) -> DataFrame:
+    """Each node, and the smaller end of the fourth edge on its way along the heaviest edges."""
+    closeness = F.struct("weight", F.xxhash64(F.least("a", "b"), F.greatest("a", "b")))
+    sides = both_ways(edges).repartition("a")
+    with temporarily(sides.groupBy("a").agg(F.max_by("b", closeness).alias("b"))) as steps:
+        two = steps.join(steps.toDF("b", "c").hint("shuffle_hash"), "b").select("a", "b", "c")
+        four = two.join(two.toDF("c", "d", "e").hint("shuffle_hash"), "c")
+        return materialize(four.select("a", F.least("d", "e").alias("end")))
+
+
 def cut_into_blocks(
     authors: DataFrame, links: DataFrame, places: DataFrame, block_size: int
 ) -> DataFrame:

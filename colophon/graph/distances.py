@@ -1,15 +1,30 @@
 """How far authors are from one another, and what spreads along the links between them."""
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+from itertools import accumulate
+
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.analyses.questions import top_authors_in_area
+from colophon.functions.chance import uniform
 from colophon.graph.network import CoauthorGraph, coauthor_graph, weighted_sum
+from colophon.graph.tiles import Arrays, Tile, is_worth_tiling, parcel, spread, state, tiled
 from colophon.operators.papers import main_areas
 from colophon.operators.ranking import most_frequent
 from colophon.session import one_row
 from colophon.sources.scratch import discard, materialize, materialize_and_measure
 
+# Executors get this module's code with each task, so they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# About how many authors and links one task unites sketches for.
+SKETCH_BLOCK = 1_000_000
+
 
 def collaboration_distance(papers: DataFrame, area: str = "Database") -> DataFrame:
     """Every author's distance from an area's leading author, and the next author on the way."""
@@ -50,18 +65,96 @@ def approx_separation(papers: DataFrame, max_distance: int = 8, lg_k: int = 10)
     sketches of their co-authors (Boldi et al., "HyperANF", 2011). With ``2 ** lg_k`` buckets the
     standard error is about ``1.04 / 2 ** (lg_k / 2)``.
     """
-    unite = F.hll_union_agg("ball").alias("ball")
-    n_others = F.sum(F.hll_sketch_estimate("ball") - 1.0)
-    totals, previous = [], []
-    with coauthor_graph(papers) as graph:
-        selves = graph.authors.groupBy("id").agg(F.hll_sketch_agg("author", lg_k).alias("ball"))
-        selves = materialize(selves)
-        balls = graph.gather(selves, unite).union(selves).groupBy("id").agg(unite)
-        for _ in range(max_distance):
-            balls, reach = materialize_and_measure(balls, n_others=n_others)
-            discard(*previous)
-            totals.append(max([graph.n_authors + (reach["n_others"] or 0.0), *totals]))
-            previous, balls = [balls], graph.gather(balls, unite, bulky=True)
+    with coauthor_graph(papers, lanes=False) as graph:
+        estimate = _reach_by_blocks if is_worth_tiling(graph) else _reach_by_links
+        totals = list(accumulate(estimate(graph, max_distance, lg_k), max))
 
     series = one_row(papers.sparkSession).select(F.posexplode(F.lit(totals)))
     return series.selectExpr("pos + 1 AS max_distance", "col AS approx_pairs")
+
+
+def _reach_by_links(graph: CoauthorGraph, max_distance: int, lg_k: int) -> Iterator[float]:
+    """The pairs within each distance. Every link carries a sketch, which suits a small graph."""
+    unite = F.hll_union_agg("ball").alias("ball")
+    n_others, previous = F.sum(F.hll_sketch_estimate("ball") - 1.0), []
+    selves = graph.authors.groupBy("id").agg(F.hll_sketch_agg("author", lg_k).alias("ball"))
+    selves = materialize(selves)
+    balls = graph.gather(selves, unite).union(selves).groupBy("id").agg(unite)
+    for _ in range(max_distance):
+        balls, reach = materialize_and_measure(balls, n_others=n_others)
+        discard(*previous)
+        yield graph.n_authors + (reach["n_others"] or 0.0)
+        previous, balls = [balls], graph.gather(balls, unite, bulky=True)
+
+
+def _reach_by_blocks(graph: CoauthorGraph, max_distance: int, lg_k: int) -> Iterator[float]:
+    """The pairs within each distance. A block unites all that it has for an author beforehand."""
+    bucket = F.pmod(F.hash("author"), F.lit(1 << lg_k)).alias("bucket")
+    rank = F.ceil(-F.log2(uniform("author"))).alias("rank")
+    with tiled(graph, SKETCH_BLOCK) as blocks:
+        selves, previous = blocks.start(graph.authors.select("id", bucket, rank)), []
+        parcels = blocks.advance(selves, partial(_first_balls, lg_k))
+        for distance in range(1, max_distance + 1):
+            widened = blocks.advance(parcels, partial(_widen, distance < max_distance))
+            parcels, reach = materialize_and_measure(widened, n_pairs=F.sum("measure"))
+            discard(*previous)
+            previous = [parcels]
+            yield reach["n_pairs"]
+        discard(*previous)
+
+
+def _first_balls(
+    lg_k: int, block: int, own: Arrays, heard: Iterator[Arrays], tiles: list[Tile]
+) -> Iterator[dict]:
+    buckets, ranks = own
+    balls = np.zeros((len(buckets), 1 << lg_k), np.uint8)
+    balls[np.arange(len(buckets)), buckets] = ranks
+    return _widen(True, block, [balls], heard, tiles)
+
+
+def _widen(
+    onwards: bool, block: int, own: Arrays, heard: Iterator[Arrays], tiles: list[Tile]
+) -> Iterator[dict]:
+    """Complete a block's sketches with those from outside, measure them, and pass them on."""
+    (balls,) = own
+    for slots, arrived in heard:
+        balls[slots] = np.maximum(balls[slots], arrived)
+    n_pairs = _total_size(balls)
+    if not onwards:
+        yield state(block, n_pairs)
+        return
+    wider = balls.copy()
+    for target, slots, united in spread(balls, tiles, _unite):
+        if target == block:
+            wider[slots] = np.maximum(wider[slots], united)
+        else:
+            yield parcel(target, slots, united)
+    yield state(block, n_pairs, wider)
+
+
+def _unite(balls: np.ndarray, tile: Tile) -> Arrays:
+    """Take every listener's first peer, then the second of those who have two, and so on."""
+    order = np.lexsort((tile.peers, tile.listeners))
+    slots, starts, counts = np.unique(tile.listeners[order], return_index=True, return_counts=True)
+    peers = tile.peers[order]
+    # Listeners with the same first peer have similar sketches, which compress best side by side.
+    busiest = np.lexsort((peers[starts], -counts))
+    starts = starts[busiest]
+    united = balls[peers[starts]]
+    for turn, n_left in enumerate(len(slots) - np.cumsum(np.bincount(counts))[1:-1], 1):
+        np.maximum(united[:n_left], balls[peers[starts[:n_left] + turn]], out=united[:n_left])
+    return slots[busiest], united
+
+
+def _total_size(balls: np.ndarray) -> float:
+    """The sum of the estimates (Ertl, "New Cardinality Estimation Algorithms", 2017)."""
+    n_buckets, total = balls.shape[1], 0.0
+    for part in np.array_split(balls, len(balls) // 512 + 1):
+        n_empty = n_buckets - np.count_nonzero(part, axis=1)
+        harmonic = np.exp2(-part.astype(np.float32)).sum(axis=1, dtype=float)
+        share = n_empty / n_buckets
+        for doubling in range(n_buckets.bit_length() + 4):
+            share = share**2
+            harmonic += n_buckets * share * 2**doubling
+        total += (n_buckets**2 / (2 * np.log(2)) / harmonic).sum()
+    return total

@@ -4,12 +4,12 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colophon.operators.joins import broadcast_if_few, is_few
+from colophon.operators.joins import broadcast_if_few, is_few, look_up
+from colophon.operators.numbering import number_authors
 from colophon.operators.pairs import both_ways
-from colophon.operators.papers import authorship
 from colophon.operators.ties import Ties, find_ties
 from colophon.session import task_count
 from colophon.sources.scratch import (
@@ -26,9 +26,6 @@ LINKS_PER_LANE = 100_000
 # A search rewrites its links once only this share of their authors is still to be reached.
 SHED_AT = 0.5
 
-# monotonically_increasing_id counts the rows of a partition in this many low bits.
-_ROW_BITS = 33
-
 
 @dataclass(frozen=True)
 class CoauthorGraph:
@@ -38,6 +35,7 @@ class CoauthorGraph:
     ``links``: the author ``id`` hears from ``peer``, with the weights ``n_links`` and ``n_papers``.
     ``crowds``: the crowd ``peer`` has the member ``id``; None if there are no crowds.
     ``hubs``: the ``n_lanes`` of each busy ``peer``; None unless the links are kept in lanes.
+    ``n_links``: how many rows ``links`` had when the graph was built.
 
     A peer is an author, or a crowd under a negative id. A crowd speaks for all its members at once,
     so a long author list needs about as many links as it has names. Its members thereby hear
@@ -49,6 +47,7 @@ class CoauthorGraph:
     links: DataFrame
     crowds: DataFrame | None
     hubs: DataFrame | None
+    n_links: int
 
     def gather(
         self,
@@ -84,6 +83,14 @@ class CoauthorGraph:
 
     def degrees(self, weight: str = "n_links") -> DataFrame:
         """The ``degree`` of every author with a link: the total weight of their links."""
+        if self.hubs is None and not is_few(self.n_authors):
+            # A join would shuffle all links, though only those from crowds have a size to look up.
+            links = self.links.where("peer >= 0").select("id", weight, F.lit(1).alias("degree"))
+            if self.crowds is not None:
+                sizes = self.crowds.groupBy("peer").count()
+                from_crowds = look_up(self.links.where("peer < 0"), sizes, "peer")
+                links = links.union(from_crowds.select("id", weight, "count"))
+            return links.groupBy("id").agg(weighted_sum("degree", weight))
         ones = self.authors.select("id", F.lit(1).alias("degree"))
         return self.gather(ones, weighted_sum("degree", weight), at_most=self.n_authors)
 
@@ -118,30 +125,31 @@ class CoauthorGraph:
 
 
 @contextmanager
-def coauthor_graph(papers: DataFrame, always_factor: bool = False) -> Iterator[CoauthorGraph]:
+def coauthor_graph(
+    papers: DataFrame, always_factor: bool = False, lanes: bool = True
+) -> Iterator[CoauthorGraph]:
     """Build the graph of a corpus. Its links last for the ``with`` block; its authors outlive it.
 
     Where the authors are too many to broadcast their values, the links are partitioned once and
-    cached that way, so that every pass shuffles the values but never the links.
+    cached that way, so that every pass shuffles the values but never the links. A job that
+    arranges the links in a way of its own does without these ``lanes``.
     """
-    authors, n_authors = _number_authors(papers)
-    ties = find_ties(papers, always_factor=always_factor)
-    pairs = both_ways(_with_ids(ties.listed, authors, "a", "b"))
+    numbered = number_authors(papers)
+    ties = find_ties(numbered.papers, always_factor=always_factor)
+    pairs = both_ways(ties.listed)
     links, crowds = pairs.selectExpr("a AS id", "b AS peer", "1 AS n_links", "n_papers"), None
     if ties.factored:
-        links = links.union(_crowd_links(ties, authors))
-        members = _with_ids(ties.crowds, authors, "author", "crowd")
-        crowds = materialize(members.selectExpr("author", "~crowd", "1", "1").toDF(*links.columns))
+        links = links.union(_crowd_links(ties))
+        members = ties.crowds.selectExpr("author", "~crowd", "1", "1")
+        crowds = materialize(members.toDF(*links.columns))
 
-    if is_few(n_authors):
+    if is_few(numbered.n_authors):
         # With each author's links side by side, nearly all gathering is done before the shuffle.
-        stored = materialize(links.hint("rebalance", "id").sortWithinPartitions("id"))
-        links, hubs = stored, None
-    else:
-        stored = materialize(links)
-        links, hubs = _in_lanes(stored)
+        links, lanes = links.hint("rebalance", "id").sortWithinPartitions("id"), False
+    stored, n_links = materialize_and_count(links)
+    links, hubs = _in_lanes(stored, n_links) if lanes else (stored, None)
     try:
-        yield CoauthorGraph(authors, n_authors, links, crowds, hubs)
+        yield CoauthorGraph(numbered.authors, numbered.n_authors, links, crowds, hubs, n_links)
     finally:
         links.unpersist()
         discard(stored)
@@ -152,34 +160,14 @@ def weighted_sum(column: str, weight: str = "n_links") -> Column:
     return F.sum(F.col(column) * F.col(weight)).alias(column)
 
 
-def _number_authors(papers: DataFrame) -> tuple[DataFrame, int]:
-    """Rank all names: sort them, then offset each partition by the size of those before it."""
-    names = authorship(papers).distinct().orderBy("author")
-    names = names.withColumn("row", F.monotonically_increasing_id())
-    names, n_authors = materialize_and_count(names)
-    names = names.withColumn("part", F.shiftright("row", _ROW_BITS))
-    # This window sees one row per partition.
-    n_before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
-    offsets = names.groupBy("part").count().select("part", n_before.alias("offset"))
-    rank = F.col("offset") + F.col("row") % (1 << _ROW_BITS)
-    return materialize(names.join(offsets, "part").select("author", rank.alias("id"))), n_authors
-
-
-def _with_ids(rows: DataFrame, authors: DataFrame, *columns: str) -> DataFrame:
-    for column in columns:
-        ids = authors.toDF(column, "id")
-        rows = rows.join(ids, column).drop(column).withColumnRenamed("id", column)
-    return rows
-
-
-def _in_lanes(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _in_lanes(links: DataFrame, n_links: int) -> tuple[DataFrame, DataFrame]:
     """The links cached by ``peer`` and ``lane``, so that no hub fills a partition, and the hubs."""
     n_lanes = F.ceil(F.count("*") / LINKS_PER_LANE).alias("n_lanes")
     hubs = materialize(links.groupBy("peer").agg(n_lanes).where("n_lanes > 1"))
     in_lanes = (
         links.join(hubs, "peer", "left")
         .select(*links.columns, F.expr("id % coalesce(n_lanes, 1) AS lane"))
-        .repartition(task_count(links.sparkSession), "peer", "lane")
+        .repartition(task_count(links.sparkSession, n_links), "peer", "lane")
         .sortWithinPartitions("peer", "lane")
         .cache()
     )
@@ -188,11 +176,11 @@ def _in_lanes(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     return in_lanes, hubs
 
 
-def _crowd_links(ties: Ties, authors: DataFrame) -> DataFrame:
+def _crowd_links(ties: Ties) -> DataFrame:
     """Links from crowds, and the negative links for whoever is then heard once too often."""
     blocks = ties.blocks.withColumn("own", F.col("crowd_a") == F.col("crowd_b"))
-    heard = _with_ids(ties.members("a").join(blocks, "crowd_a"), authors, "a", "crowd_b")
-    heard_twice = both_ways(_with_ids(ties.doubled, authors, "a", "b"))
+    heard = ties.members("a").join(blocks, "crowd_a")
+    heard_twice = both_ways(ties.doubled)
     return (
         heard.selectExpr("a", "~crowd_b", "1", "n_papers")
         .union(heard.where("own").selectExpr("a", "a", "-1", "-n_papers"))
