@@ -2,7 +2,7 @@
 
 import pytest
 
-from colophon.graph import network
+from colophon.graph import cores, network
 from colophon.operators import joins
 from tests import test_graph
 from tests.costs import costs_of, random_teams
@@ -21,3 +21,10 @@ def test_separation_ships_no_sketch_per_link(spark, dense_dir, monkeypatch):
     with costs_of(spark) as costs:
         test_graph.test_separation(spark, dense_dir)
     assert costs.shuffled_bytes < 4_000_000
+
+
+def test_core_numbers_of_a_large_graph_broadcast_no_authors(spark, tmp_path, monkeypatch):
+    chain = [[f"{n}", f"{n + 1}"] for n in range(100)]
+    data_dir = write_teams(tmp_path, random_teams(1000, 150, 30) + chain)
+    monkeypatch.delattr(cores, "broadcast_if_few")
+    test_graph.test_core_numbers(spark, data_dir)
