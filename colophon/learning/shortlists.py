@@ -2,22 +2,33 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colophon.operators.joins import look_up
+from colophon import session
 from colophon.operators.ranking import top_k_per_group
-from colophon.sources.scratch import materialize, materialize_and_measure, read_together
+from colophon.sources.scratch import (
+    discard,
+    materialize,
+    materialize_and_count,
+    materialize_and_measure,
+    read_together,
+)
 
 
 def shortlist(
-    interests: DataFrame, offers: DataFrame, eligible: Callable[[DataFrame], DataFrame], k: int
+    interests: DataFrame,
+    offers: DataFrame,
+    eligible: Callable[[DataFrame], DataFrame] | None,
+    k: int,
+    barred: DataFrame | None = None,
 ) -> DataFrame:
     """Each ``subject``'s ``k`` best eligible values of ``item``, numbered as ``place``.
 
     ``interests`` gives the ``strength`` of a subject's interest in a ``list``, and ``offers`` the
     ``score`` of an item on a list. An item is worth the largest product of the two; ties go to the
     smaller item. ``eligible`` filters rows of ``subject`` and ``item``, and keeps other columns.
+    Pairs of ``subject`` and ``item`` that can be listed are ruled out more cheaply as ``barred``.
 
     Only the heads of the lists are read at first. Where a list is cut, a marker with the worth of
     its next item competes with the items. If a marker makes a subject's top ``k``, something better
@@ -26,14 +37,16 @@ def shortlist(
     interests, offers = materialize(interests), materialize(offers)
     depth, attempts = 3 * k, []
     while True:
+        leaders, n_rows = _leaders(interests, offers, barred, depth, depth if eligible else k + 1)
         attempt, metrics = materialize_and_measure(
-            _try_heads(interests, offers, eligible, k, depth), n_open=F.count_if("is_open")
+            _best(leaders, n_rows, eligible, k), n_open=F.count_if("is_open")
         )
+        discard(leaders)
         attempts.append(attempt)
         if metrics["n_open"] == 0:
             break
         interests = materialize(interests.join(attempt.where("is_open"), "subject", "left_semi"))
-        depth *= 16
+        offers, depth = offers.join(interests, "list", "left_semi"), depth * 16
     return (
         read_together(attempts)
         .where(~F.col("is_open"))
@@ -42,24 +55,64 @@ def shortlist(
     )
 
 
-def _try_heads(
-    interests: DataFrame,
-    offers: DataFrame,
-    eligible: Callable[[DataFrame], DataFrame],
-    k: int,
-    depth: int,
-) -> DataFrame:
-    heads = top_k_per_group(offers, ["list"], depth, F.desc("score"), "item")
-    worth = F.max(F.col("strength") * F.col("score")).alias("worth")
+def _leaders(
+    interests: DataFrame, offers: DataFrame, barred: DataFrame | None, depth: int, n_leaders: int
+) -> tuple[DataFrame, int]:
+    """Each subject's best contenders from the heads of the lists. The last one becomes a marker.
+
+    Contenders are counted before they are unfolded, so that every task gets a bounded share. A list
+    in great demand is dealt into lanes by subject, and a subject with many interests by item.
+    """
+    heads, counts = materialize_and_measure(
+        top_k_per_group(offers, ["list"], depth, F.desc("score"), "item")
+        .join(interests.groupBy("list").count(), "list")
+        .selectExpr("list", "item", "score", f"place = {depth} AS is_marker", "count"),
+        n_contenders=F.sum("count"),
+    )
+    n_tasks = session.task_count(interests.sparkSession, counts["n_contenders"])
+
+    def busy(rows: DataFrame, key: str, load: Column) -> DataFrame:
+        n_lanes = F.least(F.ceil(load / session.ROWS_PER_TASK), F.lit(n_tasks)).alias("n_lanes")
+        return F.broadcast(rows.groupBy(key).agg(n_lanes).where("n_lanes > 1"))
+
+    def lane(by: str) -> Column:
+        return F.pmod(F.xxhash64(by), F.coalesce("n_lanes", F.lit(1)))
+
+    busy_lists = busy(heads, "list", F.sum("count"))
+    asked = interests.join(busy_lists, "list", "left").withColumn("lane", lane("subject"))
+    every_lane = F.expr("explode(sequence(0, coalesce(n_lanes, 1) - 1))")
+    offered = heads.join(busy_lists, "list", "left").withColumn("lane", every_lane)
     contenders = (
-        look_up(interests, heads, "list")
-        .groupBy("subject", "item", (F.col("place") == depth).alias("is_marker"))
-        .agg(worth)
+        asked.repartition(n_tasks, "list", "lane")
+        .join(offered.repartition(n_tasks, "list", "lane").hint("shuffle_hash"), ["list", "lane"])
+        .selectExpr("subject", "item", "is_marker", "strength * score AS worth")
     )
-    markers, items = contenders.where("is_marker"), contenders.where(~F.col("is_marker"))
-    best = top_k_per_group(
-        markers.unionByName(eligible(items)), ["subject"], k, F.desc("worth"), "item"
+    if barred is not None:
+        contenders = contenders.union(barred.selectExpr("subject", "item", "false", "NULL"))
+    allowed = (
+        contenders.join(busy(interests, "subject", F.count("*") * depth), "subject", "left")
+        .withColumn("lane", lane("item"))
+        .repartition(n_tasks, "subject", "lane")
+        .groupBy("subject", "lane", "item", "is_marker")
+        .agg(F.max("worth").alias("worth"), F.bool_or(F.isnull("worth")).alias("is_barred"))
+        .where(~F.col("is_barred"))
     )
+    best = top_k_per_group(allowed, ["subject", "lane"], n_leaders, F.desc("worth"), "item")
+    is_marker = F.col("is_marker") | (F.col("place") == n_leaders)
+    leaders, n_rows = materialize_and_count(
+        best.select("subject", "item", is_marker.alias("is_marker"), "worth")
+    )
+    discard(heads)
+    return leaders, n_rows
+
+
+def _best(
+    leaders: DataFrame, n_rows: int, eligible: Callable[[DataFrame], DataFrame] | None, k: int
+) -> DataFrame:
+    if eligible:
+        leaders = leaders.where("is_marker").unionByName(eligible(leaders.where("NOT is_marker")))
+    leaders = leaders.repartition(session.task_count(leaders.sparkSession, n_rows), "subject")
+    best = top_k_per_group(leaders, ["subject"], k, F.desc("worth"), "item")
     return best.groupBy("subject").agg(
         F.sort_array(F.collect_list(F.struct("place", "item")))["item"].alias("items"),
         F.bool_or("is_marker").alias("is_open"),

@@ -145,12 +145,12 @@ def venue_recommendations(papers: DataFrame, cutoff: int = CUTOFF, k: int = 5) -
     )
     own_lists = F.array(_list_of(None), _list_of("home"))
     interests = homes.select("author", F.explode(own_lists), F.lit(1))
-    visited = visits.selectExpr("author AS subject", "venue AS item")
     return shortlist(
         interests.toDF("subject", "list", "strength"),
         offers.toDF("list", "item", "score"),
-        lambda rows: rows.join(visited, ["subject", "item"], "left_anti"),
-        k,
+        eligible=None,
+        k=k,
+        barred=visits.selectExpr("author AS subject", "venue AS item"),
     ).toDF("author", "place", "booktitle")
 
 

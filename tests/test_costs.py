@@ -2,9 +2,12 @@
 
 import pytest
 
+from colophon import session
 from colophon.graph import cores, network
+from colophon.learning import queries as learning
 from colophon.operators import joins
 from tests import test_graph
+from tests.compare import rows_of
 from tests.costs import costs_of, random_teams
 from tests.samples import write_teams
 
@@ -28,3 +31,11 @@ def test_core_numbers_of_a_large_graph_broadcast_no_authors(spark, tmp_path, mon
     data_dir = write_teams(tmp_path, random_teams(1000, 150, 30) + chain)
     monkeypatch.delattr(cores, "broadcast_if_few")
     test_graph.test_core_numbers(spark, data_dir)
+
+
+def test_more_contenders_for_venues_make_more_tasks(spark, small_dir, monkeypatch):
+    expected = sorted(rows_of(learning.venue_recommendations(spark, small_dir)))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    with costs_of(spark) as costs:
+        assert sorted(rows_of(learning.venue_recommendations(spark, small_dir))) == expected
+    assert costs.most_tasks >= 3 * len(expected) / 50
