@@ -1,13 +1,28 @@
 """How central each author is in the co-author graph."""
 
+import sys
 from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.graph.network import CoauthorGraph, coauthor_graph, weighted_sum
+from colophon.graph.tiles import Arrays, Tile, is_worth_tiling, parcel, spread, state, tiled
 from colophon.sources.scratch import discard, materialize, materialize_and_measure
 
+# Executors get this module's code with each task, so they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# About how many authors and links one task adds up scores for.
+RANK_BLOCK = 4_000_000
+
+# Scores in blocks are stored, and tested for convergence, after this many passes.
+PASSES_PER_CHECK = 4
+
 
 def author_pagerank(papers: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """The PageRank of every linked author, weighted by shared papers and scaled to a mean of 1.
@@ -15,28 +30,97 @@ def author_pagerank(papers: DataFrame, damping: float = 0.85, tolerance: float =
     Iteration ends when no score misses its equation by more than ``tolerance * (1 - damping)``,
     which proves that every score is within the relative ``tolerance`` of the exact solution.
     """
-    with coauthor_graph(papers) as graph:
-        start = graph.degrees("n_papers").selectExpr("*", "1D AS score", "1D AS before")
-        state, miss = materialize(start), F.expr("max(abs(implied - before))")
-        for momentum in _chebyshev_weights(damping):
-            stepped, metrics = materialize_and_measure(
-                _rank_step(graph, state, damping, momentum), miss=miss
-            )
-            discard(state)
-            state = stepped
-            if (metrics["miss"] or 0) <= tolerance * (1 - damping):
-                break
-    return graph.authors.join(state, "id").selectExpr("author", "implied AS score")
+    with coauthor_graph(papers, lanes=False) as graph:
+        rank = _rank_by_blocks if is_worth_tiling(graph) else _rank_by_links
+        scores = rank(graph, damping, tolerance * (1 - damping))
+    return graph.authors.join(scores, "id").select("author", "score")
+
+
+def _rank_by_links(graph: CoauthorGraph, damping: float, max_miss: float) -> DataFrame:
+    """Every pass joins the scores to the links, which suits a small graph."""
+    start = graph.degrees("n_papers").selectExpr("*", "1D AS score", "1D AS before")
+    scores, miss = materialize(start), F.expr("max(abs(implied - before))")
+    for momentum in _chebyshev_weights(damping):
+        stepped, metrics = materialize_and_measure(
+            _rank_step(graph, scores, damping, momentum), miss=miss
+        )
+        discard(scores)
+        scores = stepped
+        if (metrics["miss"] or 0) <= max_miss:
+            return scores.selectExpr("id", "implied AS score")
+
+
+def _rank_by_blocks(graph: CoauthorGraph, damping: float, max_miss: float) -> DataFrame:
+    """The same iteration, in which blocks tell one another only by how much their scores moved."""
+    momenta, previous = _chebyshev_weights(damping), []
+    with tiled(graph, RANK_BLOCK, "n_papers") as blocks:
+        degrees = blocks.start(graph.degrees("n_papers"))
+        parcels = blocks.advance(degrees, partial(_first_scores, damping))
+        while True:
+            for momentum in islice(momenta, PASSES_PER_CHECK):
+                parcels = blocks.advance(parcels, partial(_next_scores, damping, momentum))
+            parcels, metrics = materialize_and_measure(parcels, miss=F.max("measure"))
+            discard(*previous)
+            previous = [parcels]
+            if metrics["miss"] <= max_miss:
+                return blocks.finish(parcels, "degree", "score").where("degree > 0")
+
+
+def _first_scores(
+    damping: float, block: int, own: Arrays, heard: Iterator[Arrays], tiles: list[Tile]
+) -> Iterator[dict]:
+    """Move the score of every linked author from 0 to 1."""
+    (degrees,) = own
+    moves = (degrees > 0).astype(np.float32)
+    return _move(damping, block, tiles, degrees, np.zeros_like(moves), (1 - damping) * moves, moves)
+
+
+def _next_scores(
+    damping: float,
+    momentum: float,
+    block: int,
+    own: Arrays,
+    heard: Iterator[Arrays],
+    tiles: list[Tile],
+) -> Iterator[dict]:
+    degrees, scores, misses, moves = own
+    for gaps, inflow in heard:
+        misses[np.cumsum(gaps)] += inflow
+    next_moves = momentum * misses + (momentum - 1) * moves
+    return _move(damping, block, tiles, degrees, scores + moves, misses, next_moves)
+
+
+def _move(damping: float, block: int, tiles: list[Tile], *own: np.ndarray) -> Iterator[dict]:
+    """Work out by how much each score will miss its equation once the moves are made.
+
+    Single precision is enough, because moves and misses shrink, and their rounding with them.
+    """
+    degrees, scores, misses, moves = own
+    left, shares = misses - moves, damping * moves.astype(float) / np.maximum(degrees, 1)
+    for target, slots, inflow in spread(shares, tiles, _add_up):
+        if target == block:
+            left[slots] += inflow
+        else:
+            gaps = np.diff(slots, prepend=0)
+            yield parcel(target, gaps.astype(np.min_scalar_type(gaps.max())), np.float32(inflow))
+    yield state(block, np.abs(misses).max(), degrees, scores, left, moves)
+
+
+def _add_up(shares: np.ndarray, tile: Tile) -> Arrays:
+    first = tile.listeners.min()
+    listeners = tile.listeners - first
+    heard = np.flatnonzero(np.bincount(listeners))
+    return heard + first, np.bincount(listeners, shares[tile.peers] * tile.weights)[heard]
 
 
 def _rank_step(
-    graph: CoauthorGraph, state: DataFrame, damping: float, momentum: float
+    graph: CoauthorGraph, scores: DataFrame, damping: float, momentum: float
 ) -> DataFrame:
     """The score ``implied`` by the co-authors' scores, and the next ``score`` to try."""
-    shares = state.selectExpr("id", "score / degree AS share")
+    shares = scores.selectExpr("id", "score / degree AS share")
     inflow = graph.gather(shares, weighted_sum("share", "n_papers"), at_most=graph.n_authors)
     before, implied = F.col("before"), 1 - damping + damping * F.col("share")
-    return state.join(inflow, "id").select(
+    return scores.join(inflow, "id").select(
         "id",
         "degree",
         implied.alias("implied"),

@@ -39,3 +39,10 @@ def test_more_contenders_for_venues_make_more_tasks(spark, small_dir, monkeypatc
     with costs_of(spark) as costs:
         assert sorted(rows_of(learning.venue_recommendations(spark, small_dir))) == expected
     assert costs.most_tasks >= 3 * len(expected) / 50
+
+
+def test_pagerank_joins_no_scores_to_links(spark, dense_dir, monkeypatch):
+    monkeypatch.delattr(network.CoauthorGraph, "gather")
+    with costs_of(spark) as costs:
+        test_graph.test_pagerank_is_within_its_tolerance_of_the_exact_solution(spark, dense_dir)
+    assert costs.shuffled_bytes < 3_000_000
