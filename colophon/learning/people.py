@@ -41,15 +41,36 @@ def author_disambiguation(
     A person's id is the folded name and the kind and key of their group's first paper.
     """
     venues = venue_shares(papers)
-    mentions = materialize(_expand_initials(find_mentions(papers), venues))
-    people = materialize(_separate_namesakes(mentions, venues, min_papers, min_share))
-    usual_names = (
-        people.groupBy("person_id", "author")
-        .count()
-        .groupBy("person_id")
-        .agg(most_frequent("author", "count").alias("person_name"))
+    grouped = materialize(_group_by_clues(_expand_initials(find_mentions(papers), venues)))
+    spellings = materialize(
+        grouped.groupBy("name", "group", "author").agg(
+            F.count("*").alias("count"), F.min(F.concat_ws("|", *PAPER_KEY)).alias("first_paper")
+        )
+    )
+    leaders = _separate_namesakes(grouped, spellings, venues, min_papers, min_share)
+    people = (
+        look_up(spellings, leaders, "name")
+        .withColumn("leader", _for_group(F.col("leaders"), F.col("main_paper")))
+        .groupBy("name", "leader", "author")
+        .agg(F.sum("count").alias("count"))
+        .repartition("name")
+        .groupBy("name", "leader")
+        .agg(most_frequent("author", "count").alias("usual"))
+        .groupBy("name")
+        .agg(F.map_from_entries(F.collect_list(F.struct("leader", "usual"))).alias("usual"))
+        .join(leaders, "name")
+    )
+    leader = _for_group(F.col("leaders"), F.col("main_paper"))
+    return look_up(grouped, people, "name").select(
+        *MENTION,
+        F.concat_ws("|", "name", leader).alias("person_id"),
+        F.col("usual")[leader].alias("person_name"),
     )
-    return look_up(people, usual_names, "person_id").select(*MENTION, "person_id", "person_name")
+
+
+def _for_group(leaders: Column, main_paper: Column) -> Column:
+    """The first paper of the person whom a ``group`` belongs to."""
+    return F.coalesce(F.try_element_at(leaders, F.col("group")), main_paper)
 
 
 def _evidence(odds: Column) -> Column:
@@ -57,10 +78,11 @@ def _evidence(odds: Column) -> Column:
 
 
 def _expand_initials(mentions: DataFrame, venues: DataFrame) -> DataFrame:
-    clues = mentions.withColumn("clue", F.explode(F.array_append("clues", F.col("venue"))))
-    short = clues.where("abbreviated").drop("name")
-    wanted = mentions.where("abbreviated").select("short_name").distinct()
-    fitting = look_up(clues.where("NOT abbreviated"), wanted, "short_name", "left_semi")
+    clue = F.explode(F.array_append("clues", F.col("venue")))
+    abbreviated, spelled_out = mentions.where("abbreviated"), mentions.where("NOT abbreviated")
+    short = abbreviated.withColumn("clue", clue).drop("name")
+    wanted = materialize(abbreviated.select("short_name").distinct())
+    fitting = spelled_out.join(wanted, "short_name").withColumn("clue", clue)
     full = fitting.where("clue IS NOT NULL").groupBy("short_name", "clue", "name").count()
     full = full.join(venues.toDF("clue", "share"), "clue", "left")
     rarity = _evidence(1 / F.coalesce("share", F.lit(COAUTHOR_SHARE)))
@@ -76,9 +98,10 @@ def _expand_initials(mentions: DataFrame, venues: DataFrame) -> DataFrame:
         )
         .where("full_name = last_of_best")
     )
-    return mentions.join(matches, MENTION, "left").select(
+    expanded = abbreviated.join(matches, MENTION, "left").select(
         *MENTION, F.coalesce("full_name", "name").alias("name"), "venue", "clues"
     )
+    return spelled_out.select(expanded.columns).union(materialize(expanded))
 
 
 def _group_by_clues(mentions: DataFrame) -> DataFrame:
@@ -102,43 +125,55 @@ def _group_by_clues(mentions: DataFrame) -> DataFrame:
 
 
 def _separate_namesakes(
-    mentions: DataFrame, venues: DataFrame, min_papers: int, min_share: float
+    grouped: DataFrame, spellings: DataFrame, venues: DataFrame, min_papers: int, min_share: float
 ) -> DataFrame:
-    grouped = materialize(_group_by_clues(mentions))
-    groups = materialize(
-        grouped.groupBy("name", "group").agg(
-            F.count("group.circle").alias("n_papers"),
-            F.min(F.concat_ws("|", "name", *PAPER_KEY)).alias("own_id"),
+    """For each ``name``, the first papers of the people who bear it.
+
+    ``leaders`` has them by group for the groups that stand alone, and ``main_paper`` is that of the
+    largest group, which all others join.
+    """
+    n_papers = F.sum(F.when(F.col("group.circle").isNotNull(), F.col("count")).otherwise(0))
+    groups = spellings.groupBy("name", "group").agg(
+        n_papers.alias("n_papers"), F.min("first_paper").alias("first_paper")
+    )
+    largest = materialize(
+        groups.groupBy("name").agg(
+            most_frequent("first_paper", "n_papers").alias("main_paper"),
+            F.max("n_papers").alias("n_main"),
         )
     )
-    largest = groups.groupBy("name").agg(
-        most_frequent("own_id", "n_papers").alias("main_id"), F.max("n_papers").alias("n_main")
+    large = materialize(
+        groups.where(F.col("n_papers") >= min_papers)
+        .join(largest, "name")
+        .where(F.col("n_papers") >= min_share * F.col("n_main"))
     )
-    groups = materialize(look_up(groups, largest, "name"))
-    is_large = F.col("n_papers") >= F.greatest(F.lit(min_papers), min_share * F.col("n_main"))
     is_alike = F.coalesce("likeness", F.lit(0)) > F.col("n_papers") * _evidence(F.lit(TELLING_ODDS))
-    stands_alone = is_large & ~is_alike
-    person_id = F.when(stands_alone, F.col("own_id")).otherwise(F.col("main_id"))
-    people = groups.join(_likeness(grouped, groups.where(is_large), venues), "own_id", "left")
-    people = people.select("name", "group", person_id.alias("person_id"))
-    return look_up(grouped, people, ["name", "group"]).select(*MENTION, "person_id")
+    alone = (
+        large.where("first_paper != main_paper")
+        .join(_likeness(grouped, large, venues), ["name", "first_paper"], "left")
+        .where(~is_alike)
+        .groupBy("name")
+        .agg(F.map_from_entries(F.collect_list(F.struct("group", "first_paper"))).alias("leaders"))
+    )
+    return materialize(largest.drop("n_main").join(alone, "name", "left"))
 
 
 def _likeness(grouped: DataFrame, groups: DataFrame, venues: DataFrame) -> DataFrame:
     """How much each group's venues speak for the person behind the largest group of its name."""
+    contested = groups.join(groups.where("first_paper != main_paper"), "name", "left_semi")
     visits = (
-        grouped.join(groups, ["name", "group"])
-        .groupBy("own_id", "main_id", "n_main", "venue")
+        grouped.join(materialize(contested), ["name", "group"])
+        .groupBy("name", "first_paper", "main_paper", "n_main", "venue")
         .agg(F.count("*").alias("n_visits"))
         .join(venues, "venue")
     )
-    habits = visits.where("own_id = main_id").selectExpr(
-        "main_id", "venue", "n_visits / n_main AS habit"
+    habits = visits.where("first_paper = main_paper").selectExpr(
+        "name", "venue", "n_visits / n_main AS habit"
     )
     odds = 1 - LOYALTY + LOYALTY * F.coalesce("habit", F.lit(0.0)) / F.col("share")
     return (
-        visits.where("own_id != main_id")
-        .join(habits, ["main_id", "venue"], "left")
-        .groupBy("own_id")
+        visits.where("first_paper != main_paper")
+        .join(habits, ["name", "venue"], "left")
+        .groupBy("name", "first_paper")
         .agg(F.sum(F.col("n_visits") * _evidence(odds)).alias("likeness"))
     )

@@ -9,7 +9,7 @@ from colophon.operators import joins
 from tests import test_graph
 from tests.compare import rows_of
 from tests.costs import costs_of, random_teams
-from tests.samples import write_teams
+from tests.samples import write_tables, write_teams
 
 
 @pytest.fixture
@@ -46,3 +46,18 @@ def test_pagerank_joins_no_scores_to_links(spark, dense_dir, monkeypatch):
     with costs_of(spark) as costs:
         test_graph.test_pagerank_is_within_its_tolerance_of_the_exact_solution(spark, dense_dir)
     assert costs.shuffled_bytes < 3_000_000
+
+
+def test_disambiguation_shuffles_the_key_of_each_mention_few_times(spark, tmp_path, alone):
+    (keys,) = random_teams(500, 1, 500, name_length=4000)
+    papers = [(key, None, ["Ann"], "J", "2000") for key in keys]
+    data_dir = write_tables(tmp_path, articles=papers)
+    with costs_of(spark) as costs:
+        found = rows_of(learning.author_disambiguation(spark, data_dir))
+    assert [row[3:] for row in found] == [(f"ann|article|{min(keys)}", "Ann")] * 500
+    assert costs.shuffled_bytes < 3.5 * 500 * 4000
+
+
+@pytest.fixture
+def alone(monkeypatch):
+    """Run a test by itself, like every test that can patch."""
