@@ -1,10 +1,12 @@
 """The topics of titles, and how their shares change over the decades."""
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,21 @@ from colophon.operators.ranking import top_k_per_group
 from colophon.session import task_count
 from colophon.sources.scratch import materialize, materialize_and_measure
 
+# Executors get this module's code with each task, so they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A title is short and mostly about one thing, and a topic has few of the hashed words,
+# hence the low concentrations.
+TITLE_CONCENTRATION = 0.05
+TOPIC_CONCENTRATION = 0.001
+
+# Pass n moves the topics by the share (LEARNING_OFFSET + n) ** -LEARNING_DECAY towards its counts.
+LEARNING_OFFSET = 0.01
+LEARNING_DECAY = 0.51
+
+# A title's mixture has settled once its weights change by no more than this on average.
+SETTLED = 1e-3
+
 
 def title_topics(
     papers: DataFrame,
@@ -35,8 +52,10 @@ def title_topics(
     fillers = StopWordsRemover.loadDefaultStopWords("english") if fillers is None else fillers
     words = F.filter(word_set(F.col("title")), lambda word: ~word.isin(list(fillers)))
     titled = papers.where(F.col("title").isNotNull()).select("decade", words.alias("words"))
+    codes = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(dimensions)))
     titles, counts = materialize_and_measure(
-        titled.repartition(task_count(papers.sparkSession)), n_uses=F.sum(F.size("words"))
+        titled.repartition(task_count(papers.sparkSession)).withColumn("codes", codes),
+        n_uses=F.sum(F.size("words")),
     )
     if counts["n_uses"]:
         titles = materialize(_with_topics(titles, k, dimensions, passes))
@@ -53,26 +72,86 @@ def title_topics(
 
 
 def _with_topics(titles: DataFrame, k: int, dimensions: int, passes: int) -> DataFrame:
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=dimensions)
-    vectors = hashing.transform(titles)
-    # A title is short and mostly about one thing, and a topic has few of the hashed words,
-    # hence the low concentrations.
-    model = LDA(
-        k=k,
-        seed=1,
-        maxIter=passes,
-        subsamplingRate=1.0,
-        learningOffset=0.01,
-        docConcentration=[0.05],
-        topicConcentration=0.001,
-        optimizeDocConcentration=False,
-    ).fit(vectors)
-    strongest = (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int")
-    return (
-        model.transform(vectors)
-        .withColumn("mixture", vector_to_array(F.col("topicDistribution")))
-        .select("decade", "words", F.when(F.size("words") > 0, strongest).alias("topic_no"))
-    )
+    """Fit by variational Bayes (Hoffman et al., "Online Learning for LDA", 2010), and assign."""
+    topics = np.random.default_rng(1).gamma(100, 1 / 100, (k, dimensions))
+    for number in range(1, passes + 1):
+        counts = _expected_counts(titles, _affinities(topics))
+        rate = (LEARNING_OFFSET + number) ** -LEARNING_DECAY
+        topics += rate * (TOPIC_CONCENTRATION + counts - topics)
+    affinities = _affinities(topics)
+
+    @F.arrow_udf("int")
+    def strongest(codes: pa.Array) -> pa.Array:
+        found = np.full(len(codes), -1, np.int32)
+        for rows, words in _by_length(codes):
+            found[rows] = _mixtures(affinities.take(words, axis=1)).argmax(axis=0)
+        return pa.array(found, mask=found < 0)
+
+    return titles.select("decade", "words", strongest("codes").alias("topic_no"))
+
+
+def _expected_counts(titles: DataFrame, affinities: np.ndarray) -> np.ndarray:
+    """How often each topic is expected to have given each hashed word, over all titles."""
+    k, dimensions = affinities.shape
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((k, dimensions))
+        for batch in batches:
+            for _, words in _by_length(batch["codes"]):
+                shares = affinities.take(words, axis=1)
+                shares *= np.exp(_digamma(_mixtures(shares)))[:, None]
+                shares /= shares.sum(axis=0)
+                for total, share in zip(totals, shares):
+                    total += np.bincount(words.ravel(), share.ravel(), dimensions)
+        cells = np.flatnonzero(totals)
+        yield pa.record_batch({"cell": cells, "count": totals.ravel()[cells]})
+
+    parts = titles.select("codes").mapInArrow(count, "cell long, count double")
+    cells, counts = (column.to_numpy() for column in parts.groupBy("cell").sum("count").toArrow())
+    return np.bincount(cells, counts, k * dimensions).reshape(k, dimensions)
+
+
+def _by_length(codes: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length but 0, the rows of such titles, and their words with a column per title."""
+    lengths, words = codes.value_lengths().to_numpy(), codes.flatten().to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    for length in np.unique(lengths[lengths > 0]):
+        rows = np.flatnonzero(lengths == length)
+        yield rows, words[starts[rows] + np.arange(length)[:, None]]
+
+
+def _mixtures(affinities: np.ndarray) -> np.ndarray:
+    """The settled weights by topic and title, from affinities by topic, word and title."""
+    k, length, n_titles = affinities.shape
+    mixtures = np.ones((k, n_titles), np.float32)
+    moving, weights = np.arange(n_titles), mixtures.copy()
+    # The weights of a title with thousands of words cannot settle beyond their precision.
+    tolerance = max(SETTLED, length * 1e-6)
+    while len(moving):
+        strengths, before = np.exp(_digamma(weights)), weights
+        per_word = 1 / np.einsum("kwt,kt->wt", affinities, strengths)
+        weights = TITLE_CONCENTRATION + strengths * np.einsum("kwt,wt->kt", affinities, per_word)
+        moved = np.abs(weights - before).sum(axis=0) > k * tolerance
+        # Taking settled titles out costs a copy, so it waits until a quarter of them have settled.
+        if moved.mean() <= 0.75:
+            mixtures[:, moving[~moved]] = weights[:, ~moved]
+            left = np.flatnonzero(moved)
+            moving, weights, affinities = (
+                array.take(left, axis=-1) for array in (moving, weights, affinities)
+            )
+    return mixtures
+
+
+def _affinities(topics: np.ndarray) -> np.ndarray:
+    """How likely each topic is to give each word, relative to the likeliest, and never quite 0."""
+    logs = _digamma(topics) - _digamma(topics.sum(axis=1, keepdims=True))
+    return np.exp(np.maximum(logs - logs.max(axis=0), -50)).astype(np.float32)
+
+
+def _digamma(x: np.ndarray) -> np.ndarray:
+    """The digamma function, to about four decimal places."""
+    shifted = x + 2.5
+    return np.log(shifted + 1 / (24 * shifted + 3.7 / shifted)) - 1 / x - 1 / (x + 1) - 1 / (x + 2)
 
 
 def _top_words(titles: DataFrame, n_words: int) -> DataFrame:

@@ -1,10 +1,12 @@
 """Jobs keep their cost in bounds as the data grows, and still give the right results."""
 
+import numpy as np
 import pytest
 
 from colophon import session
 from colophon.graph import cores, network
 from colophon.learning import queries as learning
+from colophon.learning import topics
 from colophon.operators import joins
 from tests import test_graph
 from tests.compare import rows_of
@@ -61,3 +63,13 @@ def test_disambiguation_shuffles_the_key_of_each_mention_few_times(spark, tmp_pa
 @pytest.fixture
 def alone(monkeypatch):
     """Run a test by itself, like every test that can patch."""
+
+
+def test_titles_inferred_in_one_batch_each_settle_as_they_would_alone():
+    affinities = np.random.default_rng(0).dirichlet([0.05] * 12, (200, 6)).T.astype(np.float32)
+    together = topics._mixtures(affinities)
+    apart = np.hstack([topics._mixtures(affinities[..., [n]]) for n in range(200)])
+    assert together.sum(axis=0) == pytest.approx(6 + 12 * topics.TITLE_CONCENTRATION, rel=1e-4)
+    assert together == pytest.approx(apart, abs=0.05)
+    known = [-20.497845, -0.577216, 2.251753]
+    assert topics._digamma(np.array([0.05, 1, 10])) == pytest.approx(known, abs=1e-4)
