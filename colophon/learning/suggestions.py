@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from colophon.learning import CUTOFF, HORIZON
 from colophon.learning.shortlists import shortlist
 from colophon.operators.joins import look_up
+from colophon.operators.numbering import number_authors
 from colophon.operators.pairs import both_ways
 from colophon.operators.papers import authorship, conference_papers, papers_per_author, with_venue
 from colophon.operators.ranking import most_frequent
@@ -32,7 +33,8 @@ def collaborator_suggestions(
     age = cutoff - F.col("year").cast("long")
     # Whole numbers add up the same in any order, and the oldest paper still weighs 1.
     faded = F.floor(1000 * F.pow(YEARLY_FADING, age)) + 1
-    history = papers.where(age >= 0).withColumns({"weight": faded, "team": F.size("authors")})
+    numbered = number_authors(papers.where(age >= 0), "year")
+    history = numbered.papers.withColumns({"weight": faded, "team": F.size("authors")})
     weight = F.sum("weight").alias("weight")
     ties = find_ties(history, using=["weight"], facts=[weight], always_factor=True).stored()
     authors = materialize(
@@ -67,13 +69,19 @@ def collaborator_suggestions(
         active.select("subject", _list_of(None), F.lit(1))
     )
 
-    def strangers(rows: DataFrame) -> DataFrame:
-        ends = "subject", "item"
-        pairs = rows.withColumns({"a": F.least(*ends), "b": F.greatest(*ends)})
-        return ties.untied(pairs.where("a != b")).drop("a", "b")
+    def on_no_common_list(rows: DataFrame) -> DataFrame:
+        pairs = ties.outside_blocks(rows.withColumnsRenamed({"subject": "a", "item": "b"}))
+        return pairs.withColumnsRenamed({"a": "subject", "b": "item"})
 
-    suggestions = shortlist(interests, offers.toDF("list", "item", "score"), strangers, k)
-    return suggestions.toDF("author", "place", "suggested_author")
+    known = partners.select("a", "b").union(active.select("subject", "subject"))
+    suggestions = shortlist(
+        interests,
+        offers.toDF("list", "item", "score"),
+        on_no_common_list if ties.factored else None,
+        k,
+        barred=known.toDF("subject", "item"),
+    ).toDF("author", "place", "suggested_author")
+    return numbered.named(suggestions, "author", "suggested_author")
 
 
 def _whole_ties(ties: Ties) -> DataFrame:
@@ -156,4 +164,4 @@ def venue_recommendations(papers: DataFrame, cutoff: int = CUTOFF, k: int = 5) -
 
 def _list_of(owner: str | None, mark: str = "@") -> Column:
     """The name of an owner's list, or of the one for everyone. Marks keep sorts of owner apart."""
-    return F.lit("") if owner is None else F.concat(F.lit(mark), owner)
+    return F.lit("") if owner is None else F.concat(F.lit(mark), F.col(owner).cast("string"))

@@ -73,3 +73,12 @@ def test_titles_inferred_in_one_batch_each_settle_as_they_would_alone():
     assert together == pytest.approx(apart, abs=0.05)
     known = [-20.497845, -0.577216, 2.251753]
     assert topics._digamma(np.array([0.05, 1, 10])) == pytest.approx(known, abs=1e-4)
+
+
+def test_suggestions_shuffle_no_names_per_contender(spark, tmp_path, monkeypatch):
+    data_dir = write_teams(tmp_path, random_teams(100, 30, 8, name_length=2000))
+    expected = sorted(rows_of(learning.collaborator_suggestions(spark, data_dir)))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 300)
+    with costs_of(spark) as costs:
+        assert sorted(rows_of(learning.collaborator_suggestions(spark, data_dir))) == expected
+    assert costs.shuffled_bytes < 8_000_000 and costs.most_tasks > 50
