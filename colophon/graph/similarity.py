@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from colophon.functions.fields import zero_fill_sum
 from colophon.graph.crowds import common_neighbours, crowd_neighbours
 from colophon.operators.joins import look_up
+from colophon.operators.numbering import number_authors
 from colophon.operators.overlaps import front_matches, keep_similar, overlap_needed, with_fronts
 from colophon.operators.pairs import both_ways
 from colophon.operators.ties import Ties, find_ties
@@ -23,7 +24,8 @@ def similar_authors(
 
     Pairs are found through their least connected shared co-authors, so hubs make no candidates.
     """
-    ties = find_ties(papers, always_factor=True).settled()
+    numbered = number_authors(papers)
+    ties = find_ties(numbered.papers, always_factor=True).settled()
     circles = materialize(_circles(ties, min_circle))
     fronted = materialize(with_fronts(circles, threshold, weight=F.col("weight")))
     people = fronted.where(F.col("element").isNotNull())
@@ -40,7 +42,8 @@ def similar_authors(
     if ties.factored:
         shared = shared.union(_shared_through_crowds(candidates, fronted))
     overlaps = shared.groupBy(*_PAIR).agg(F.sum("weight").alias("n_shared"))
-    return keep_similar(overlaps, threshold).withColumnsRenamed({"a": "author_a", "b": "author_b"})
+    similar = numbered.named(keep_similar(overlaps, threshold), "a", "b")
+    return similar.withColumnsRenamed({"a": "author_a", "b": "author_b"})
 
 
 def _circles(ties: Ties, min_circle: int) -> DataFrame:

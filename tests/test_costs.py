@@ -5,6 +5,7 @@ import pytest
 
 from colophon import session
 from colophon.graph import cores, network
+from colophon.graph import queries as graph
 from colophon.learning import queries as learning
 from colophon.learning import topics
 from colophon.operators import joins
@@ -82,3 +83,12 @@ def test_suggestions_shuffle_no_names_per_contender(spark, tmp_path, monkeypatch
     with costs_of(spark) as costs:
         assert sorted(rows_of(learning.collaborator_suggestions(spark, data_dir))) == expected
     assert costs.shuffled_bytes < 8_000_000 and costs.most_tasks > 50
+
+
+def test_similar_authors_shuffle_no_names_per_link(spark, tmp_path, alone):
+    (team,) = random_teams(30, 1, 30, name_length=40_000)
+    data_dir = write_teams(tmp_path, [team[1:], team[:-1]])
+    with costs_of(spark) as costs:
+        found = rows_of(graph.similar_authors(spark, data_dir))
+    assert found == [(*sorted([team[0], team[-1]]), 28, 1.0)]
+    assert costs.shuffled_bytes < 12 * 30 * 40_000
