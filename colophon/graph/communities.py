@@ -56,7 +56,9 @@ def _first_nodes(graph: CoauthorGraph) -> DataFrame:
 
 def _hear_coauthors(graph: CoauthorGraph, options: DataFrame) -> DataFrame:
     by, voices = options.drop("id").columns, options.withColumn("weight", F.lit(1))
-    heard = graph.gather(voices, weighted_sum("weight"), by=by, at_most=graph.n_authors)
+    heard = graph.gather(
+        voices, weighted_sum("weight"), by=by, at_most=graph.n_authors, by_author=True
+    )
     return heard.where("weight > 0").selectExpr("id AS node", *by, "weight", "weight AS pull")
 
 
@@ -103,11 +105,18 @@ def _move_nodes(
 def _wishes(nodes: DataFrame, hear: Hearing, total: float) -> DataFrame:
     """Each node's community, its part of the modularity, and where it would gain most."""
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    options = look_up(nodes, volumes, "community").selectExpr(
-        "node AS id", "community AS option", "volume"
+    seated = look_up(nodes, volumes, "community").withColumnRenamed("volume", "own_volume")
+    options = seated.selectExpr("node AS id", "community AS option", "own_volume AS volume")
+    # Staying is an option even for a node that has no link into its own community. It is added
+    # row by row, because after a union all rows would have to be shuffled again.
+    heard = "struct(option, volume, weight, pull)"
+    staying = "struct(community AS option, own_volume AS volume, 0L AS weight, 0L AS pull)"
+    pulls = (
+        hear(options)
+        .join(seated.hint("shuffle_hash"), "node")
+        .sortWithinPartitions("node", "degree", "community")
+        .selectExpr("node", "degree", "community", f"inline(array({heard}, {staying}))")
     )
-    # Staying is an option even for a node that has no link into its own community.
-    pulls = hear(options).union(options.selectExpr("*", "0", "0")).join(nodes, "node")
     degree, volume, stays = F.col("degree"), F.col("volume"), F.col("option") == F.col("community")
     gain = F.col("pull") - degree / total * F.when(stays, volume - degree).otherwise(volume)
     standing = F.struct("volume", "option")

@@ -57,6 +57,7 @@ class CoauthorGraph:
         at_most: int | None = None,
         bulky: bool = False,
         listeners: DataFrame | None = None,
+        by_author: bool = False,
     ) -> DataFrame:
         """For each author ``id``, aggregate the rows that their co-authors have in ``values``.
 
@@ -65,7 +66,8 @@ class CoauthorGraph:
         the author's own row. ``at_most`` bounds the number of rows in ``values``, if they are
         narrow, so that they can be broadcast while they are few. ``bulky`` values are much larger
         in memory than in their files, and are never broadcast. ``listeners`` names the only groups
-        that are wanted, by ``id`` and any of the ``by`` columns.
+        that are wanted, by ``id`` and any of the ``by`` columns. ``by_author`` leaves the result
+        partitioned by ``id`` alone, which spares a shuffle if an author's groups are compared.
         """
         senders, address = values.withColumnRenamed("id", "peer"), ["peer"]
         if self.crowds is not None:
@@ -79,6 +81,8 @@ class CoauthorGraph:
         heard = self.links.join(senders, address)
         if listeners is not None:
             heard = heard.join(listeners, listeners.columns, "left_semi")
+        if by_author:
+            heard = heard.repartition(task_count(heard.sparkSession, self.n_links), "id")
         return heard.groupBy("id", *by).agg(*aggregates)
 
     def degrees(self, weight: str = "n_links") -> DataFrame:

@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 
 from colophon import session
-from colophon.graph import cores, network
+from colophon.graph import communities, cores, network
 from colophon.graph import queries as graph
 from colophon.learning import queries as learning
 from colophon.learning import topics
 from colophon.operators import joins
+from colophon.sources.tables import read_corpus
 from tests import test_graph
 from tests.compare import rows_of
 from tests.costs import costs_of, random_teams
@@ -92,3 +93,12 @@ def test_similar_authors_shuffle_no_names_per_link(spark, tmp_path, alone):
         found = rows_of(graph.similar_authors(spark, data_dir))
     assert found == [(*sorted([team[0], team[-1]]), 28, 1.0)]
     assert costs.shuffled_bytes < 12 * 30 * 40_000
+
+
+def test_an_authors_options_for_a_community_are_compared_where_they_were_heard(spark, dense_dir):
+    with network.coauthor_graph(read_corpus(spark, dense_dir)) as coauthors:
+        options = coauthors.authors.selectExpr("id", "id AS option")
+        heard = communities._hear_coauthors(coauthors, options)
+        with costs_of(spark) as costs:
+            n_options = len(rows_of(heard.join(options.toDF("node", "community"), "node")))
+    assert costs.shuffled_rows < 1.2 * n_options
