@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from colophon import session
 from colophon.functions.text import word_set
 from colophon.operators.joins import look_up
 from colophon.operators.labels import require_labels
@@ -12,11 +13,17 @@ from colophon.operators.overlaps import at_least_share, jaccard, overlap_needed
 from colophon.operators.papers import authorship, conference_papers, dated, of_kind
 from colophon.operators.ranking import top_k_per_group
 from colophon.schema import ARTICLE, INPROCEEDINGS, UNKNOWN
-from colophon.sources.scratch import materialize
+from colophon.sources.scratch import materialize, materialize_and_measure
 
 # Conference titles with up to this many words are matched on two words, longer ones on one.
 SHORT_TITLE = 20
 
+# So many of the commonest words are ordered by their counts. All others come first, by their hash.
+COMMON_WORDS = 200_000
+
+# A bitmap of so many longs tells most of the works that are not wanted from those that are.
+SIEVE_SIZE = 1 << 18
+
 
 def title_terms_by_area(papers: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` title words with the highest TF-IDF score in each known area and decade."""
@@ -56,7 +63,7 @@ def journal_versions(
     pairs = materialize(_candidate_works(entries, threshold, max_lag))
     roles = {"conference": INPROCEEDINGS, "journal": ARTICLE}
     works = pairs.select(F.explode(F.array([f"{role}_work" for role in roles])).alias("work"))
-    involved = materialize(entries.join(works, "work", "left_semi"))
+    involved = materialize(_of_works(entries, works))
     for role in roles:
         texts = involved.select("work", "words").distinct().toDF(f"{role}_work", f"{role}_words")
         pairs = look_up(pairs, texts, f"{role}_work")
@@ -72,35 +79,24 @@ def journal_versions(
     return pairs.select("conference_key", "journal_key", "lag_years", "similarity").distinct()
 
 
+def _of_works(entries: DataFrame, works: DataFrame) -> DataFrame:
+    """The entries of the given works. A bitmap keeps most others out of the exact join."""
+    cell = F.pmod(F.hash("work"), F.lit(SIEVE_SIZE))
+    bit = F.expr("shiftleft(1L, int(pmod(xxhash64(work), 64)))")
+    sieve = works.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
+    is_marked = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return entries.join(F.broadcast(sieve), is_marked, "left_semi").join(works, "work", "left_semi")
+
+
 def _candidate_works(entries: DataFrame, threshold: Fraction, max_lag: int) -> DataFrame:
     """Pairs of a conference and a journal work that share an ``author`` and a signature.
 
     A signature is an author, a period of years and two words. A journal work is signed for each
     period in which its conference version could lie.
     """
-    fronts = entries.join(materialize(_fronts(entries, threshold)), "work")
-    credits = authorship(fronts, "kind", "work", "year", "size", "front").distinct()
-    size, first, second = F.col("size"), F.col("first"), F.col("second")
-
-    def signed(kind: str, by_two_words: Column, by_one_word: Column) -> DataFrame:
-        seconds = F.when(by_two_words, F.col("front")).otherwise(F.array(first))
-        lags = (0, max_lag) if kind == ARTICLE else (0,)
-        periods = [F.floor((F.col("year").cast("long") - lag) / (max_lag + 1)) for lag in lags]
-        return (
-            of_kind(credits, kind)
-            .withColumn("period", F.explode(F.array_distinct(F.array(*periods))))
-            .withColumn("first", F.explode("front"))
-            .withColumn("second", F.explode(seconds))
-            .where((first < second) | (by_one_word & (first == second)))
-            .withColumn("signature", F.xxhash64("author", "period", first, second))
-        )
-
-    conference = signed(INPROCEEDINGS, size <= SHORT_TITLE, size > SHORT_TITLE).alias("conference")
-    journal = signed(
-        ARTICLE,
-        at_least_share(size, threshold) <= SHORT_TITLE,
-        size > int(SHORT_TITLE * threshold),
-    ).alias("journal")
+    signed = materialize(_shared_signatures(entries, threshold, max_lag))
+    conference = of_kind(signed, INPROCEEDINGS).alias("conference")
+    journal = of_kind(signed, ARTICLE).alias("journal")
     lag = F.col("journal.year").cast("long") - F.col("conference.year")
     sizes = F.col("conference.size"), F.col("journal.size")
     return (
@@ -116,6 +112,55 @@ def _candidate_works(entries: DataFrame, threshold: Fraction, max_lag: int) -> D
     )
 
 
+def _shared_signatures(entries: DataFrame, threshold: Fraction, max_lag: int) -> DataFrame:
+    """Each work's signatures, as far as a work of the other kind has them too.
+
+    Signatures are made only after an author's works have come together, so that the many which
+    match nothing are never shuffled. A prolific author is dealt into lanes by the first word.
+    """
+    size, first, second = F.col("size"), F.col("first"), F.col("second")
+    length = _front_length(threshold)
+    loads, counts = materialize_and_measure(
+        authorship(entries, "size").groupBy("author").agg(F.sum(length * length).alias("load")),
+        load=F.sum("load"),
+    )
+    n_lanes = F.ceil(F.col("load") / session.ROWS_PER_TASK).alias("n_lanes")
+    prolific = F.broadcast(loads.select("author", n_lanes).where("n_lanes > 1"))
+
+    def lane(word: Column) -> Column:
+        return F.pmod(word, F.coalesce("n_lanes", F.lit(1)))
+
+    is_journal = F.col("kind") == ARTICLE
+    shortest = F.when(is_journal, at_least_share(size, threshold)).otherwise(size)
+    seconds = F.when(shortest <= SHORT_TITLE, F.col("front")).otherwise(F.array(first))
+    by_one_word = size > F.when(is_journal, int(SHORT_TITLE * threshold)).otherwise(SHORT_TITLE)
+    lags = 0, F.when(is_journal, max_lag).otherwise(0)
+    periods = [F.floor((F.col("year").cast("long") - lag) / (max_lag + 1)) for lag in lags]
+    alike = Window.partitionBy("signature", "author", "lane")
+    fronts = entries.join(_fronts(entries, threshold), "work")
+    return (
+        authorship(fronts, "kind", "work", "year", "size", "front")
+        .join(prolific, "author", "left")
+        .withColumn("lane", F.explode(F.array_distinct(F.transform("front", lane))))
+        .repartition(session.task_count(entries.sparkSession, counts["load"]), "author", "lane")
+        .distinct()
+        .withColumn("period", F.explode(F.array_distinct(F.array(*periods))))
+        .withColumn("first", F.explode("front"))
+        .where(lane(first) == F.col("lane"))
+        .withColumn("second", F.explode(seconds))
+        .where((first < second) | (by_one_word & (first == second)))
+        .withColumn("signature", F.xxhash64("author", "period", first, second))
+        .select("signature", "author", "lane", "kind", "work", "year", "size")
+        .withColumn("shared", F.max(is_journal).over(alike) & ~F.min(is_journal).over(alike))
+        .where("shared")
+        .drop("lane", "shared")
+    )
+
+
+def _front_length(threshold: Fraction) -> Column:
+    return F.col("size") - at_least_share(F.col("size"), threshold) + 2
+
+
 def _fronts(entries: DataFrame, threshold: Fraction) -> DataFrame:
     """Hashes of each work's rarest words, so many that a similar title has two of them in its own.
 
@@ -123,11 +168,11 @@ def _fronts(entries: DataFrame, threshold: Fraction) -> DataFrame:
     """
     uses = entries.select("work", "size", F.explode("words").alias("word"))
     uses = uses.withColumn("word", F.xxhash64("word"))
-    length = F.col("size") - at_least_share(F.col("size"), threshold) + 2
+    common = uses.groupBy("word").count().orderBy(F.desc("count"), "word").limit(COMMON_WORDS)
     by_rarity = F.sort_array(F.collect_set(F.struct("count", "word")))["word"]
     return (
-        look_up(uses, uses.groupBy("word").count(), "word")
+        uses.join(F.broadcast(common), "word", "left")
         .groupBy("work", "size")
-        .agg(F.slice(by_rarity, 1, length.cast("int")).alias("front"))
+        .agg(F.slice(by_rarity, 1, _front_length(threshold).cast("int")).alias("front"))
         .drop("size")
     )

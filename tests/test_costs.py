@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from colophon import session
+from colophon.analyses import queries as analyses
 from colophon.graph import communities, cores, network
 from colophon.graph import queries as graph
 from colophon.learning import queries as learning
@@ -102,3 +103,16 @@ def test_an_authors_options_for_a_community_are_compared_where_they_were_heard(s
         with costs_of(spark) as costs:
             n_options = len(rows_of(heard.join(options.toDF("node", "community"), "node")))
     assert costs.shuffled_rows < 1.2 * n_options
+
+
+@pytest.mark.parametrize("rows_per_task", [2_000_000, 300])
+def test_unmatched_title_signatures_are_not_shuffled(spark, tmp_path, monkeypatch, rows_per_task):
+    titles = [" ".join(words) for words in random_teams(1000, 200, 20)]
+    names = [f"Name {n}" for n in range(3)]
+    papers = [(str(n), title, names, "J", "2000") for n, title in enumerate(titles)]
+    data_dir = write_tables(tmp_path, articles=papers, inproceedings=papers[:1])
+    monkeypatch.setattr(session, "ROWS_PER_TASK", rows_per_task)
+    with costs_of(spark) as costs:
+        assert rows_of(analyses.journal_versions(spark, data_dir)) == [("0", "0", 0, 1.0)]
+    n_signatures = 200 * len(names) * 28
+    assert costs.shuffled_rows < 0.6 * n_signatures
