@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from colophon.analyses.collaboration import new_collaborations
 from colophon.operators.joins import look_up
+from colophon.operators.numbering import number_authors
 from colophon.operators.pairs import both_ways
 from colophon.session import one_row
 from colophon.sources.scratch import discard, materialize, materialize_and_count
@@ -102,7 +103,7 @@ def network_growth(
 
     The graphs of all decades are contracted side by side, in the passes that one would take.
     """
-    papers = papers.where(F.col("year") < last_decade + 10)
+    papers = number_authors(papers.where(F.col("year") < last_decade + 10), "year").papers
     decades = F.sequence(F.lit(first_decade), F.lit(last_decade), F.lit(10))
 
     def in_each_later_graph(rows: DataFrame) -> DataFrame:

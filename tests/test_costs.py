@@ -116,3 +116,10 @@ def test_unmatched_title_signatures_are_not_shuffled(spark, tmp_path, monkeypatc
         assert rows_of(analyses.journal_versions(spark, data_dir)) == [("0", "0", 0, 1.0)]
     n_signatures = 200 * len(names) * 28
     assert costs.shuffled_rows < 0.6 * n_signatures
+
+
+def test_network_growth_shuffles_no_names_per_link(spark, tmp_path, alone):
+    data_dir = write_teams(tmp_path, random_teams(30, 1, 30, name_length=40_000))
+    with costs_of(spark) as costs:
+        test_graph.test_network_growth(spark, data_dir)
+    assert costs.shuffled_bytes < 8 * 30 * 40_000
