@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from colophon.graph.crowds import common_neighbours, crowd_neighbours
 from colophon.operators.joins import look_up
+from colophon.operators.numbering import number_authors
 from colophon.operators.pairs import both_ways
-from colophon.operators.papers import authorship
 from colophon.operators.ties import Ties, find_ties, pairs_in_block
 from colophon.sources.scratch import materialize
 
@@ -19,7 +19,8 @@ _CROWDS = ["crowd_a", "crowd_b"]
 
 def coauthor_triangles(papers: DataFrame) -> DataFrame:
     """For every author, how many pairs of their co-authors are linked, and what share that is."""
-    ties = find_ties(papers, always_factor=True).settled()
+    numbered = number_authors(papers)
+    ties = find_ties(numbered.papers, always_factor=True).settled()
     degrees = materialize(ties.collaborator_counts())
     credits = _with_three_loose_sides(ties.loose(), degrees)
     if ties.factored:
@@ -27,10 +28,9 @@ def coauthor_triangles(papers: DataFrame) -> DataFrame:
     triangles = credits.toDF("author", "n").groupBy("author").agg(F.sum("n").alias("n_triangles"))
     n = F.col("n_collaborators")
     return (
-        authorship(papers)
-        .distinct()
-        .join(degrees, "author", "left")
-        .join(triangles, "author", "left")
+        numbered.authors.join(degrees.withColumnRenamed("author", "id"), "id", "left")
+        .join(triangles.withColumnRenamed("author", "id"), "id", "left")
+        .drop("id")
         .fillna(0)
         .withColumn("clustering", F.when(n >= 2, F.col("n_triangles") / (n * (n - 1.0) / 2)))
     )
@@ -44,11 +44,15 @@ def _with_three_loose_sides(loose: DataFrame, degrees: DataFrame) -> DataFrame:
     for end in "ab":
         loose = loose.join(degrees.toDF(end, f"degree_{end}"), end)
     a, b = (F.struct(F.col(f"degree_{end}").alias("n"), F.col(end).alias("name")) for end in "ab")
-    pointed = loose.select(F.least(a, b)["name"], F.greatest(a, b)["name"]).toDF("a", "b")
-    lists = materialize(pointed.groupBy("a").agg(F.collect_list("b").alias("above_a")))
+    pointed = loose.select(F.least(a, b)["name"], F.greatest(a, b)).toDF("a", "b")
+    above = F.sort_array(F.collect_list("b"))["name"].alias("above_a")
+    lists = materialize(pointed.repartition("a").groupBy("a").agg(above))
+    # The third corner is busier than the second, so only the rest of a list has to travel.
     return (
-        lists.withColumn("b", F.explode("above_a"))
-        .join(lists.toDF("b", "above_b"), "b")
+        lists.select("*", F.posexplode("above_a").alias("at", "b"))
+        .withColumn("above_a", F.slice("above_a", F.col("at") + 2, F.size("above_a")))
+        .where(F.size("above_a") > 0)
+        .join(lists.toDF("b", "above_b").hint("shuffle_hash"), "b")
         .withColumn("c", F.explode(F.array_intersect("above_a", "above_b")))
         .select(F.explode(F.array("a", "b", "c")), F.lit(1))
     )

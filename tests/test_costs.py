@@ -123,3 +123,11 @@ def test_network_growth_shuffles_no_names_per_link(spark, tmp_path, alone):
     with costs_of(spark) as costs:
         test_graph.test_network_growth(spark, data_dir)
     assert costs.shuffled_bytes < 8 * 30 * 40_000
+
+
+def test_triangles_shuffle_no_names_per_link(spark, tmp_path, alone):
+    data_dir = write_teams(tmp_path, random_teams(12, 1, 12, name_length=40_000))
+    with costs_of(spark) as costs:
+        found = rows_of(graph.coauthor_triangles(spark, data_dir))
+    assert [row[1:] for row in found] == [(11, 55, 1.0)] * 12
+    assert costs.shuffled_bytes < 8 * 12 * 40_000
