Sort title signatures only for prolific authors in journal_versions

Symptom: journal_versions held about 250 MB in a task to sort title signatures, which spills once a task has less memory than that.
Evidence: On a million papers, 2.6 M author credits unfolded into about 18 M wide rows for one window sort, though most authors have fewer pairs of papers than signatures.
Fix: Compare those authors' titles in a plain join on hashed words and sign only prolific authors' titles, with tasks and lanes sized from the measured rows; the exact comparison afterwards is unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1524 -> 998 s, shuffle 5.99 -> 3.07 GB, spill 0.15 -> 0.00 GB, read 3.26 -> 3.53 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 436 -> 168 MB; at 6 GB of input CPU 6348 -> 3660 s, shuffle 40.81 -> 23.04 GB, spill 8.82 -> 0.00 GB, read 20.56 -> 22.10 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 705 -> 540 MB; with hot keys, at 1 GB of input CPU 1428 -> 935 s, shuffle 5.77 -> 2.92 GB, spill 0.15 -> 0.00 GB, read 3.19 -> 3.49 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -10,7 +10,7 @@ from colophon.functions.text import word_set
 from colophon.operators.joins import look_up
 from colophon.operators.labels import require_labels
 from colophon.operators.overlaps import at_least_share, jaccard, overlap_needed
-from colophon.operators.papers import authorship, conference_papers, dated, of_kind
+from colophon.operators.papers import authorship, conference_papers, counts_by_kind, dated, of_kind
 from colophon.operators.ranking import top_k_per_group
 from colophon.schema import ARTICLE, INPROCEEDINGS, UNKNOWN
 from colophon.sources.scratch import materialize, materialize_and_measure
@@ -24,6 +24,11 @@ COMMON_WORDS = 200_000
 # A bitmap of so many longs tells most of the works that are not wanted from those that are.
 SIEVE_SIZE = 1 << 18
 
+# A row that names an author and a work takes the memory of about so many narrow rows.
+ROW_WIDTH = 4
+
+_ABOUT_WORK = ["kind", "work", "year", "size"]
+
 
 def title_terms_by_area(papers: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` title words with the highest TF-IDF score in each known area and decade."""
@@ -46,21 +51,23 @@ def journal_versions(
 ) -> DataFrame:
     """Link conference papers to later journal papers with a shared author and a similar title.
 
-    The papers of an author are never paired up. Two titles meet only if they have an author and a
-    signature in common, as all similar ones do. A *work* is a set of title words in one year, and
-    all its copies meet as one.
+    Most authors have so few papers that their titles are simply compared. Those of a prolific
+    author are never paired up: two meet only if they have a signature in common, as all similar
+    ones do. A *work* is a set of title words in one year, and all its copies are judged as one.
     """
     if threshold * min_words <= 1:
         raise ValueError("threshold and min_words must make similar titles share two words or more")
-    entries = materialize(
+    entries, counts = materialize_and_measure(
         dated(papers)
         .withColumn("words", F.sort_array(word_set(F.col("title"))))
         .withColumn("work", F.unhex(F.md5(F.concat_ws(" ", "year", "words"))))
         .withColumn("size", F.size("words"))
-        .select("kind", "pub_key", "authors", "year", "words", "work", "size")
-    ).where(F.col("size") >= min_words)
+        .select("kind", "pub_key", "authors", "year", "words", "work", "size"),
+        n_credits=F.sum(F.array_size("authors")),
+    )
+    entries = entries.where(F.col("size") >= min_words)
 
-    pairs = materialize(_candidate_works(entries, threshold, max_lag))
+    pairs = materialize(_candidate_works(entries, counts["n_credits"], threshold, max_lag))
     roles = {"conference": INPROCEEDINGS, "journal": ARTICLE}
     works = pairs.select(F.explode(F.array([f"{role}_work" for role in roles])).alias("work"))
     involved = materialize(_of_works(entries, works))
@@ -88,47 +95,88 @@ def _of_works(entries: DataFrame, works: DataFrame) -> DataFrame:
     return entries.join(F.broadcast(sieve), is_marked, "left_semi").join(works, "work", "left_semi")
 
 
-def _candidate_works(entries: DataFrame, threshold: Fraction, max_lag: int) -> DataFrame:
-    """Pairs of a conference and a journal work that share an ``author`` and a signature.
+def _candidate_works(
+    entries: DataFrame, n_credits: int | None, threshold: Fraction, max_lag: int
+) -> DataFrame:
+    """Pairs of a conference and a journal work that share an ``author`` and may be similar."""
 
-    A signature is an author, a period of years and two words. A journal work is signed for each
-    period in which its conference version could lie.
+    def tasks_for(n_rows: int | None) -> int:
+        return session.task_count(entries.sparkSession, ROW_WIDTH * (n_rows or 0))
+
+    prolific, counts = materialize_and_measure(
+        _prolific_authors(entries, threshold), load=F.sum("load")
+    )
+    n_tasks = tasks_for(counts["load"])
+    theirs = materialize(authorship(entries, *_ABOUT_WORK, "words").join(prolific, "author"))
+    theirs = theirs.withColumn("n_lanes", F.ceil(n_tasks * F.col("load") / counts["load"]))
+    signed = materialize(_shared_signatures(theirs, n_tasks, threshold, max_lag))
+    shorter = F.least("conference.size", "journal.size")
+    matched = _pair_works(signed, ["signature", "author"], shorter, threshold, max_lag)
+
+    hashed = entries.withColumn("hashes", F.transform("words", lambda word: F.hash(word)))
+    others = (
+        authorship(hashed, *_ABOUT_WORK, "hashes")
+        .join(prolific, "author", "left_anti")
+        .repartition(tasks_for(n_credits), "author")
+    )
+    # Words with equal hashes can hide a difference between two titles, but never add one.
+    n_missing = F.size(F.array_except("conference.hashes", "journal.hashes"))
+    n_alike = F.col("conference.size") - n_missing
+    compared = _pair_works(others, ["author"], n_alike, threshold, max_lag)
+    return matched.union(compared).distinct()
+
+
+def _prolific_authors(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Authors whose papers make more pairs than signatures, or are too many for one task.
+
+    ``load`` is about the most signatures that an author can have.
     """
-    signed = materialize(_shared_signatures(entries, threshold, max_lag))
-    conference = of_kind(signed, INPROCEEDINGS).alias("conference")
-    journal = of_kind(signed, ARTICLE).alias("journal")
+    length, load = _front_length(threshold), F.col("load")
+    n_pairs = F.col("n_journal") * F.col("n_conference")
+    return (
+        authorship(entries, "kind", "size")
+        .groupBy("author")
+        .agg(*counts_by_kind(), F.sum(length * length).alias("load"))
+        .where((n_pairs > load) | (ROW_WIDTH * load > session.ROWS_PER_TASK))
+        .select("author", "load")
+    )
+
+
+def _pair_works(
+    rows: DataFrame, keys: list[str], most_shared: Column, threshold: Fraction, max_lag: int
+) -> DataFrame:
+    """Join ``conference`` and ``journal`` rows, where sharing ``most_shared`` words would do."""
+    conference = of_kind(rows, INPROCEEDINGS).alias("conference")
+    journal = of_kind(rows, ARTICLE).alias("journal")
     lag = F.col("journal.year").cast("long") - F.col("conference.year")
-    sizes = F.col("conference.size"), F.col("journal.size")
+    needed = overlap_needed(F.col("conference.size"), F.col("journal.size"), threshold)
     return (
-        conference.join(journal, ["signature", "author"])
-        .where(lag.between(0, max_lag) & (F.least(*sizes) >= overlap_needed(*sizes, threshold)))
+        conference.join(journal, keys)
+        .where(lag.between(0, max_lag) & (most_shared >= needed))
         .select(
             "author",
             F.col("conference.work").alias("conference_work"),
             F.col("journal.work").alias("journal_work"),
             lag.cast("int").alias("lag_years"),
         )
-        .distinct()
     )
 
 
-def _shared_signatures(entries: DataFrame, threshold: Fraction, max_lag: int) -> DataFrame:
-    """Each work's signatures, as far as a work of the other kind has them too.
+def _shared_signatures(
+    credits: DataFrame, n_tasks: int, threshold: Fraction, max_lag: int
+) -> DataFrame:
+    """The signatures of prolific authors' works, as far as a work of the other kind has them too.
+
+    A signature is an author, a period of years and two words. A journal work is signed for each
+    period in which its conference version could lie.
 
     Signatures are made only after an author's works have come together, so that the many which
-    match nothing are never shuffled. A prolific author is dealt into lanes by the first word.
+    match nothing are never shuffled. An author is dealt into ``n_lanes`` by the first word.
     """
     size, first, second = F.col("size"), F.col("first"), F.col("second")
-    length = _front_length(threshold)
-    loads, counts = materialize_and_measure(
-        authorship(entries, "size").groupBy("author").agg(F.sum(length * length).alias("load")),
-        load=F.sum("load"),
-    )
-    n_lanes = F.ceil(F.col("load") / session.ROWS_PER_TASK).alias("n_lanes")
-    prolific = F.broadcast(loads.select("author", n_lanes).where("n_lanes > 1"))
 
     def lane(word: Column) -> Column:
-        return F.pmod(word, F.coalesce("n_lanes", F.lit(1)))
+        return F.pmod(word, "n_lanes")
 
     is_journal = F.col("kind") == ARTICLE
     shortest = F.when(is_journal, at_least_share(size, threshold)).otherwise(size)
@@ -137,12 +185,11 @@ def _shared_signatures(entries: DataFrame, threshold: Fraction, max_lag: int) ->
     lags = 0, F.when(is_journal, max_lag).otherwise(0)
     periods = [F.floor((F.col("year").cast("long") - lag) / (max_lag + 1)) for lag in lags]
     alike = Window.partitionBy("signature", "author", "lane")
-    fronts = entries.join(_fronts(entries, threshold), "work")
     return (
-        authorship(fronts, "kind", "work", "year", "size", "front")
-        .join(prolific, "author", "left")
+        credits.select("author", "n_lanes", *_ABOUT_WORK)
+        .join(_fronts(credits, n_tasks, threshold), "work")
         .withColumn("lane", F.explode(F.array_distinct(F.transform("front", lane))))
-        .repartition(session.task_count(entries.sparkSession, counts["load"]), "author", "lane")
+        .repartition(n_tasks, "author", "lane")
         .distinct()
         .withColumn("period", F.explode(F.array_distinct(F.array(*periods))))
         .withColumn("first", F.explode("front"))
@@ -161,17 +208,23 @@ def _front_length(threshold: Fraction) -> Column:
     return F.col("size") - at_least_share(F.col("size"), threshold) + 2
 
 
-def _fronts(entries: DataFrame, threshold: Fraction) -> DataFrame:
+def _fronts(credits: DataFrame, n_tasks: int, threshold: Fraction) -> DataFrame:
     """Hashes of each work's rarest words, so many that a similar title has two of them in its own.
 
     That holds for any fixed order of the words. Putting rare ones first keeps chance matches few.
     """
-    uses = entries.select("work", "size", F.explode("words").alias("word"))
-    uses = uses.withColumn("word", F.xxhash64("word"))
-    common = uses.groupBy("word").count().orderBy(F.desc("count"), "word").limit(COMMON_WORDS)
+
+    def uses(titles: DataFrame) -> DataFrame:
+        exploded = titles.select("work", "size", F.explode("words").alias("word"))
+        return exploded.withColumn("word", F.xxhash64("word"))
+
+    counted = uses(credits).groupBy("word").count()
+    common = counted.orderBy(F.desc("count"), "word").limit(COMMON_WORDS)
+    works = credits.select("work", "size", "words").distinct().repartition(n_tasks, "work", "size")
     by_rarity = F.sort_array(F.collect_set(F.struct("count", "word")))["word"]
     return (
-        uses.join(F.broadcast(common), "word", "left")
+        uses(works)
+        .join(F.broadcast(common), "word", "left")
         .groupBy("work", "size")
         .agg(F.slice(by_rarity, 1, _front_length(threshold).cast("int")).alias("front"))
         .drop("size")

@@ -16,6 +16,7 @@ class Costs:
     shuffled_bytes: int = 0
     shuffled_rows: int = 0
     most_tasks: int = 0
+    most_stage_memory: int = 0
 
 
 @contextmanager
@@ -38,6 +39,7 @@ def costs_of(spark: SparkSession) -> Iterator[Costs]:
             costs.shuffled_bytes += stage.shuffleWriteBytes()
             costs.shuffled_rows += stage.shuffleWriteRecords()
             costs.most_tasks = max(costs.most_tasks, stage.numCompleteTasks())
+            costs.most_stage_memory = max(costs.most_stage_memory, stage.peakExecutionMemory())
 
 
 def random_teams(n_authors: int, n_teams: int, size: int, name_length: int = 12) -> list[list[str]]:

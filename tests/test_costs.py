@@ -125,6 +125,17 @@ def test_unmatched_title_signatures_are_not_shuffled(spark, tmp_path, monkeypatc
     assert costs.shuffled_rows < 0.6 * n_signatures
 
 
+def test_authors_of_few_papers_get_no_title_signatures(spark, tmp_path, alone):
+    titles = [" ".join(words) for words in random_teams(5000, 3000, 20)]
+    teams = random_teams(5000, 3000, 10)
+    papers = [(str(n), titles[n], team, "J", "2000") for n, team in enumerate(teams)]
+    data_dir = write_tables(tmp_path, articles=papers[:1501], inproceedings=papers[1500:])
+    with costs_of(spark) as costs:
+        assert rows_of(analyses.journal_versions(spark, data_dir)) == [("1500", "1500", 0, 1.0)]
+    n_signatures = 3000 * 10 * 28
+    assert costs.most_stage_memory < 60 * n_signatures
+
+
 def test_network_growth_shuffles_no_names_per_link(spark, tmp_path, alone):
     data_dir = write_teams(tmp_path, random_teams(30, 1, 30, name_length=40_000))
     with costs_of(spark) as costs:

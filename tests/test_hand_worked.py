@@ -1,5 +1,8 @@
 """Jobs on made-up bibliographies that are small enough to work out by hand."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from colophon.analyses import queries
 from colophon.plans.queries import curate_collection
 from colophon.sources.tables import with_stored_labels
@@ -60,6 +63,51 @@ def test_journal_versions(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("n_unrelated", [0, 60])
+def test_journal_versions_of_odd_rows_however_prolific_the_author(spark, tmp_path, n_unrelated):
+    def unrelated(tag):
+        titles = [" ".join(f"{tag}{n}{end}" for end in "abcd") for n in range(n_unrelated)]
+        return [(title, title, ["Ann"], "V", "2003") for title in titles]
+
+    long = [f"w{n}" for n in range(40)]
+    conference = [
+        *[("twice", "a b c d", ["Ann", "Bob", "Ann"], "V", "2003")] * 2,
+        (None, "d c b a", ["", None, "Ann"], None, " 2004"),
+        ("long", " ".join(long[:30]), ["Ann"], "V", "2003"),
+        ("untitled", None, ["Ann"], "V", "2003"),
+        ("short", "a b c", ["Ann"], "V", "2003"),
+        ("undated", "a b c d", ["Ann"], "V", "n/a"),
+        ("nameless", "a b c d", ["", None], "V", "2003"),
+        ("no list", "a b c d", None, "V", "2003"),
+    ]
+    articles = [
+        ("j", "a b c d", ["Bob", "Ann", "", None], "J", "2005"),
+        ("j", "a b c d e", ["Ann"], "J", "2009"),
+        (None, " ".join(long), ["Ann"], "J", "2008"),
+    ]
+    data_dir = write_tables(
+        tmp_path, articles=articles + unrelated("j"), inproceedings=conference + unrelated("c")
+    )
+    assert_rows(
+        queries.journal_versions(spark, data_dir),
+        [("twice", "j", 2, 1.0), (None, "j", 1, 1.0), (None, "j", 5, 0.8), ("long", None, 5, 0.75)],
+    )
+
+
+def test_journal_versions_tell_apart_words_with_equal_hashes(spark, tmp_path):
+    words = spark.range(300_000).select(F.md5(F.col("id").cast("string")).alias("word"))
+    alike = words.groupBy(F.hash("word")).agg(F.min("word").alias("a"), F.max("word").alias("b"))
+    _, one, other = alike.where("a != b").first()
+    conference = [("c1", f"{one} {other} a b"), ("c2", f"{one} x y z")]
+    articles = [("j1", f"{one} {other} a b"), ("j2", f"{other} x y z")]
+    data_dir = write_tables(
+        tmp_path,
+        articles=[(*paper, ["Ann"], "J", "2000") for paper in articles],
+        inproceedings=[(*paper, ["Ann"], "V", "2000") for paper in conference],
+    )
+    assert_rows(queries.journal_versions(spark, data_dir), [("c1", "j1", 0, 1.0)])
+
+
 def test_curation(spark, tmp_path, output):
     conference = [
         ("c1", "Fast Joins", ["René", "Bob"], "vldb", "2001"),
