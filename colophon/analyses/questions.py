@@ -1,5 +1,7 @@
 """The eight standard questions, and the tables behind the last of them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,9 +104,14 @@ def papers_per_decade(
     return top_k_per_group(counts, ["kind"], limit, "decade").drop("place")
 
 
-def collaborators_per_author_decade(papers: DataFrame) -> DataFrame:
-    """Each author's distinct co-authors per decade. A decade of writing alone gives no row."""
-    return find_ties(dated(papers), ["decade"]).collaborator_counts()
+def collaborators_per_author_decade(papers: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
+    """Each author's distinct co-authors per decade. A decade of writing alone gives no row.
+
+    ``flags`` name boolean columns that mark sets of papers, which may overlap. One pass then gives
+    ``n_<flag>`` for each set, in place of ``n_collaborators``.
+    """
+    facts = [F.bool_or(flag).alias(flag) for flag in flags]
+    return find_ties(dated(papers), ["decade"], using=flags, facts=facts).collaborator_counts(flags)
 
 
 def area_authors_per_decade(papers: DataFrame) -> DataFrame:

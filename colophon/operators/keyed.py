@@ -87,7 +87,22 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes, PAPER_KEY, CHANGE_ORDER)
 
 
-def apply_changes(papers: DataFrame, winners: DataFrame) -> DataFrame:
-    """Stacked papers after the winning changes have replaced, added or removed some."""
-    untouched = papers.join(winners.select(*PAPER_KEY), PAPER_KEY, "left_anti")
-    return untouched.unionByName(winners.where(~F.col("deleted")).select(*papers.columns))
+def apply_changes(papers: DataFrame, winners: DataFrame, keep_old: bool = False) -> DataFrame:
+    """Stacked papers after the winning changes have replaced, added or removed some.
+
+    With ``keep_old``, replaced and removed papers stay, and two flags tell whether a row is there
+    ``before`` and ``after`` the changes.
+    """
+    keys = winners.select(*PAPER_KEY)
+    puts = winners.where(~F.col("deleted")).select(*papers.columns)
+    if not keep_old:
+        return papers.join(keys, PAPER_KEY, "left_anti").unionByName(puts)
+
+    # A task hashes its share of the changed keys, which are unique, instead of sorting papers.
+    changed = keys.withColumn("changed", F.lit(True)).hint("shuffle_hash")
+    old = (
+        papers.join(changed, PAPER_KEY, "left")
+        .withColumns({"before": F.lit(True), "after": F.col("changed").isNull()})
+        .drop("changed")
+    )
+    return old.unionByName(puts.withColumns({"before": F.lit(False), "after": F.lit(True)}))

@@ -90,18 +90,20 @@ def refresh_collaborator_counts(
 ) -> DataFrame:
     """Bring the stored collaborator counts up to date with a feed; return the counts that moved.
 
-    The counts of the stacked papers are stored first if ``output`` has none. If the feed touches at
-    most the share ``small_feed`` of the papers, only their authors are recounted, in their decades.
+    If ``output`` has no counts, those of the stacked papers are stored first, and the same pass
+    over the papers gives the new ones. Otherwise, if the feed touches at most the share
+    ``small_feed`` of the papers, only their authors are recounted, in their decades.
     Beyond that, those authors are on so many other papers that a full recount is cheaper.
     The feed must hold every change that ``stored`` lacks, those of earlier refreshes included.
     """
-    counts = output.write_once(
-        COLLABORATOR_COUNTS, lambda: collaborators_per_author_decade(interpret(stored))
-    )
     stored = stored.select(*PAPER_KEY, "authors", "year")
     winners, n_changed = materialize_and_count(
         keyed.latest_changes(keyed.clean_changes(changes).drop("title", "venue"))
     )
+    if not output.has_written(COLLABORATOR_COUNTS):
+        return _first_refresh(stored, winners, output)
+
+    counts = output.read(COLLABORATOR_COUNTS)
     merged = dated(interpret(keyed.apply_changes(stored, winners)))
     if n_changed > small_feed * stored.count():
         before, after = counts, collaborators_per_author_decade(merged)
@@ -122,6 +124,20 @@ def refresh_collaborator_counts(
     return moved
 
 
+def _first_refresh(stored: DataFrame, winners: DataFrame, output: Catalog) -> DataFrame:
+    """Store the counts before and after the changes, pairing each paper's authors only once."""
+    papers = interpret(keyed.apply_changes(stored, winners, keep_old=True))
+    counts = materialize(collaborators_per_author_decade(papers, ["before", "after"]))
+
+    def table_of(name: str) -> DataFrame:
+        count = F.col(name)
+        return counts.where(count > 0).select(*_COUNT_KEY, count.alias("n_collaborators"))
+
+    output.write_once(COLLABORATOR_COUNTS, lambda: table_of("n_before"))
+    output.write(COLLABORATOR_COUNTS, table_of("n_after"))
+    return counts.where(F.col("n_before") != F.col("n_after"))
+
+
 def _recount(papers: DataFrame, affected: DataFrame) -> DataFrame:
     """The collaborator counts of some authors and decades, from only their own papers."""
     credits = authorship(papers, *PAPER_KEY, "decade").join(affected, _COUNT_KEY, "left_semi")

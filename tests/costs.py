@@ -13,6 +13,7 @@ from tests.compare import settings
 
 @dataclass
 class Costs:
+    read_rows: int = 0
     shuffled_bytes: int = 0
     shuffled_rows: int = 0
     most_tasks: int = 0
@@ -36,6 +37,7 @@ def costs_of(spark: SparkSession) -> Iterator[Costs]:
         # Spark forgets skipped stages first, and those cost nothing.
         if context.statusTracker().getStageInfo(stage_id):
             stage = scala.statusStore().lastStageAttempt(stage_id)
+            costs.read_rows += stage.inputRecords()
             costs.shuffled_bytes += stage.shuffleWriteBytes()
             costs.shuffled_rows += stage.shuffleWriteRecords()
             costs.most_tasks = max(costs.most_tasks, stage.numCompleteTasks())

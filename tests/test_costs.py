@@ -10,11 +10,12 @@ from colophon.graph import queries as graph
 from colophon.learning import queries as learning
 from colophon.learning import topics
 from colophon.operators import joins
+from colophon.plans import queries as plans
 from colophon.sources.tables import read_corpus
 from tests import test_graph, test_learning
 from tests.compare import rows_of
 from tests.costs import costs_of, random_teams
-from tests.samples import write_tables, write_teams
+from tests.samples import NEW_YEAR, write_tables, write_teams
 
 
 @pytest.fixture
@@ -136,6 +137,23 @@ def test_authors_of_few_papers_get_no_title_signatures(spark, tmp_path, alone):
     assert costs.most_stage_memory < 60 * n_signatures
 
 
+def test_a_first_refresh_pairs_the_authors_of_a_paper_once(spark, tmp_path, alone):
+    papers = [(str(n), None, [f"{n}/{k}" for k in range(20)], "J", "2000") for n in range(200)]
+    feed = [(1, "article", "0", "delete", None, None, None, None, NEW_YEAR, NEW_YEAR)]
+    data_dir = write_tables(tmp_path, articles=papers, paper_changes=feed)
+    with costs_of(spark) as costs:
+        moved = rows_of(plans.refresh_collaborators(spark, data_dir))
+    assert sorted(moved) == [(name, 2000, 19, 0) for name in sorted(papers[0][2])]
+    assert costs.shuffled_rows < 1.3 * 200 * 190
+
+
+def test_a_first_refresh_reads_the_papers_twice(spark, tmp_path, alone):
+    data_dir = write_teams(tmp_path, [["Ann", "Bob"]] * 1000)
+    with costs_of(spark) as costs:
+        assert rows_of(plans.refresh_collaborators(spark, data_dir)) == []
+    assert costs.read_rows < 2.1 * 1000
+
+
 def test_network_growth_shuffles_no_names_per_link(spark, tmp_path, alone):
     data_dir = write_teams(tmp_path, random_teams(30, 1, 30, name_length=40_000))
     with costs_of(spark) as costs:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import timedelta
+from itertools import permutations
 
 import pytest
 
@@ -150,3 +151,65 @@ def test_refreshed_counts_equal_a_recount_and_then_stay(spark, small_dir, output
     assert_rows(output.read("collaborator_counts"), recount)
     assert refresh().count() == 0
     assert_rows(output.read("collaborator_counts"), recount)
+
+
+@pytest.mark.parametrize("small_feed", [0.0, 1.0])
+def test_counts_stored_earlier_are_refreshed(spark, small_dir, output, small_feed):
+    data = Catalog(spark, small_dir)
+    papers, changes = tables.read_papers(data), data.read("paper_changes")
+    output.write("collaborator_counts", collaborators_per_author_decade(interpret(papers)))
+    moved = upkeep.refresh_collaborator_counts(papers, changes, output, small_feed)
+    assert_matches_sql(moved, statement(queries.refresh_collaborators), small_dir)
+    merged = interpret(queries.merge_paper_changes(spark, small_dir))
+    recount = rows_of(collaborators_per_author_decade(merged))
+    assert_rows(output.read("collaborator_counts"), recount)
+
+
+@pytest.mark.parametrize("n_names", [12, 120])
+def test_a_first_refresh_stores_both_counts_of_odd_rows(spark, tmp_path, output, n_names):
+    names = [f"Name {n}" for n in range(2 * n_names)]
+    leaving, joining = names[:n_names], names[n_names // 2 :]
+    kept = [
+        (None, ["Ann", "Bob", "", None, "Ann"], "2001"),
+        ("no list", None, "2001"),
+        ("undated", ["Ann", "Cy"], None),
+        ("short", [names[0], names[1], names[n_names - 1], names[-1]], "2001"),
+        ("long", names[::3], "2002"),
+    ]
+    old = [
+        ("twice", ["Ann", "Dee"], "2001"),
+        ("twice", ["Ann", "Bob", names[-2], names[-3]], "2001"),
+        ("edited", leaving, "2003"),
+        ("redated", ["Cy", "Dee"], "1999"),
+    ]
+    new = [
+        ("edited", joining, "2003"),
+        ("redated", ["Cy", "Dee"], "2000"),
+        ("added", [names[1], names[2]], "2004"),
+    ]
+
+    def rows(papers):
+        return [(key, None, authors, None, year) for key, authors, year in papers]
+
+    def counts(papers):
+        ties = {
+            (author, int(year) // 10 * 10, other)
+            for _, authors, year in papers
+            if year and authors
+            for author, other in permutations(set(filter(None, authors)), 2)
+        }
+        return Counter(tie[:2] for tie in ties)
+
+    feed = [(key, "put", *rest) for key, *rest in rows([*new, (None, ["Eve", "Ann"], "2001")])]
+    feed += [("twice", "delete", None, None, None, None)]
+    feed = [(n, "article", *change, NEW_YEAR, NEW_YEAR) for n, change in enumerate(feed)]
+    data_dir = write_tables(tmp_path, articles=rows(kept + old), paper_changes=feed * 2)
+    before, after = counts(kept + old), counts(kept + new)
+    assert_rows(
+        queries.refresh_collaborators(spark, data_dir, output.folder.path),
+        [(*key, before[key], after[key]) for key in before | after if before[key] != after[key]],
+    )
+    for version, expected in enumerate([before, after], 1):
+        stored = spark.read.parquet(f"{output.folder.path}/collaborator_counts/version={version}")
+        assert stored.columns == ["author", "decade", "n_collaborators"]
+        assert_rows(stored, [(*key, count) for key, count in expected.items()])
