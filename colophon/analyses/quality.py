@@ -16,15 +16,24 @@ def collection_quality(articles: DataFrame, inproceedings: DataFrame) -> DataFra
     return _issue_counts(articles, ARTICLE).unionByName(_issue_counts(inproceedings, INPROCEEDINGS))
 
 
-def duplicate_papers(papers: DataFrame) -> DataFrame:
+def with_digest(papers: DataFrame) -> DataFrame:
+    """The corpus with the ``digest`` that duplicates share, null if an entry says too little."""
+    return papers.withColumn("digest", F.when(_is_telling(), _content_digest()))
+
+
+def duplicate_papers(papers: DataFrame, digest_stored: bool = False) -> DataFrame:
     """Papers of the corpus that repeat another under a second key, and the ``kept_key`` of each.
 
     Two entries are one paper if kind, venue, year, title words and the set of authors agree. An
     entry without title words or authors says too little. The smallest key is kept.
+    With ``digest_stored``, the papers are a stored result of ``with_digest`` and are not copied.
     """
-    telling = papers.where((F.size("authors") > 0) & F.col("title").rlike(f"[{WORD_CHARACTERS}]"))
-    content = F.struct("venue", "year", words(F.col("title")), F.sort_array("authors"))
-    entries = materialize(telling.select("kind", "pub_key", digest(content).alias("digest")))
+    columns = ["kind", "pub_key", "digest"]
+    if digest_stored:
+        entries = papers.where(F.col("digest").isNotNull()).select(columns)
+    else:
+        telling = papers.where(_is_telling())
+        entries = materialize(telling.withColumn("digest", _content_digest()).select(columns))
     repeated = (
         entries.groupBy("kind", "digest")
         .agg(F.min("pub_key").alias("kept_key"), F.count("*").alias("n_entries"))
@@ -37,6 +46,14 @@ def duplicate_papers(papers: DataFrame) -> DataFrame:
     )
 
 
+def _is_telling() -> Column:
+    return (F.size("authors") > 0) & F.col("title").rlike(f"[{WORD_CHARACTERS}]")
+
+
+def _content_digest() -> Column:
+    return digest(F.struct("venue", "year", words(F.col("title")), F.sort_array("authors")))
+
+
 def _is_blank(text: Column) -> Column:
     return text.isNull() | (text == "")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.analyses.authors import author_name_variants
-from colophon.analyses.quality import duplicate_papers
+from colophon.analyses.quality import duplicate_papers, with_digest
 from colophon.functions.fields import credited_authors
 from colophon.functions.text import folded_name
 from colophon.operators.joins import look_up
@@ -24,15 +24,21 @@ def curate(papers: DataFrame, venue_areas: DataFrame, output: Catalog) -> DataFr
     whose authors or venue were altered, with the old and the new value of both.
     """
     renamed = _with_preferred_names(papers.withColumn("old_authors", F.col("authors")))
-    repaired = materialize(
+    respelled = (
         renamed.join(_preferred_venues(papers, venue_areas), ["kind", "venue"], "left")
         .withColumns({"old_venue": F.col("venue"), "venue": F.coalesce("preferred", "venue")})
-        .select(*PAPER_KEY, *PAPER_FIELDS, "old_authors", "old_venue")
+        .withColumn("given_year", F.col("year"))
+    )
+    repaired = materialize(
+        with_digest(interpret(respelled))
+        .withColumn("year", F.col("given_year"))
+        .select(*PAPER_KEY, *PAPER_FIELDS, "old_authors", "old_venue", "digest"),
+        partition_by="kind",
     )
     altered = repaired.where("NOT (authors <=> old_authors AND venue <=> old_venue)")
     changes = "old_authors", "authors AS new_authors", "old_venue", "venue AS new_venue"
     output.write("curation_log", altered.selectExpr(*PAPER_KEY, *changes))
-    dropped = output.write("dropped_papers", duplicate_papers(interpret(repaired)))
+    dropped = output.write("dropped_papers", duplicate_papers(repaired, digest_stored=True))
 
     merged = dropped.groupBy("kind", "kept_key").count().toDF(*PAPER_KEY, "n_merged")
     left = repaired.join(dropped, PAPER_KEY, "left_anti").join(merged, PAPER_KEY, "left")

@@ -167,3 +167,11 @@ def test_triangles_shuffle_no_names_per_link(spark, tmp_path, alone):
         found = rows_of(graph.coauthor_triangles(spark, data_dir))
     assert [row[1:] for row in found] == [(11, 55, 1.0)] * 12
     assert costs.shuffled_bytes < 8 * 12 * 40_000
+
+
+def test_curation_makes_nine_passes_over_the_papers(spark, tmp_path, alone):
+    papers = [(str(n), f"Title {n}", ["Ann"], "V", "2000") for n in range(1000)]
+    data_dir = write_tables(tmp_path, articles=papers, inproceedings=papers)
+    with costs_of(spark) as costs:
+        assert len(rows_of(plans.curate_collection(spark, data_dir))) == 2000
+    assert costs.read_rows < 9.5 * 2000
