Sort narrower rows in journal_versions

Symptom: journal_versions holds wide rows in its two largest sorts, which can spill on large inputs.
Evidence: Every sorted credit and title signature carried the author's name, and signatures also carried the paper's kind as text.
Fix: Find candidates with a hash of the name and a flag for the kind, broadcast the now narrow list of prolific authors while it is short, and compare names exactly in the last join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1524 -> 998 s, shuffle 5.99 -> 3.07 GB, spill 0.15 -> 0.00 GB, read 3.26 -> 3.53 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 436 -> 168 MB; at 6 GB of input CPU 6348 -> 3660 s, shuffle 40.81 -> 23.04 GB, spill 8.82 -> 0.00 GB, read 20.56 -> 22.10 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 705 -> 540 MB; with hot keys, at 1 GB of input CPU 1428 -> 935 s, shuffle 5.77 -> 2.92 GB, spill 0.15 -> 0.00 GB, read 3.19 -> 3.49 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from colophon import session
 from colophon.functions.text import word_set
-from colophon.operators.joins import look_up
+from colophon.operators.joins import broadcast_if_few, look_up
 from colophon.operators.labels import require_labels
 from colophon.operators.overlaps import at_least_share, jaccard, overlap_needed
 from colophon.operators.papers import authorship, conference_papers, counts_by_kind, dated, of_kind
@@ -67,7 +67,10 @@ def journal_versions(
     )
     entries = entries.where(F.col("size") >= min_words)
 
-    pairs = materialize(_candidate_works(entries, counts["n_credits"], threshold, max_lag))
+    # Names with equal hashes only add candidates, which the last join drops by comparing names.
+    unnamed = entries.withColumn("authors", F.transform("authors", _name_hash))
+    candidates = _candidate_works(unnamed, counts["n_credits"], threshold, max_lag)
+    pairs = materialize(candidates.withColumnRenamed("author", "author_hash"))
     roles = {"conference": INPROCEEDINGS, "journal": ARTICLE}
     works = pairs.select(F.explode(F.array([f"{role}_work" for role in roles])).alias("work"))
     involved = materialize(_of_works(entries, works))
@@ -79,11 +82,22 @@ def journal_versions(
     n_shared = F.size(F.array_intersect("conference_words", "journal_words"))
     pairs = pairs.where(n_shared >= overlap_needed(*sizes, threshold))
     pairs = pairs.withColumn("similarity", jaccard(n_shared, *sizes))
-    for role, kind in roles.items():
-        copies = authorship(of_kind(involved, kind), "work", "pub_key")
-        keys = ["author", f"{role}_work"]
-        pairs = pairs.join(copies.toDF(*keys, f"{role}_key"), keys)
-    return pairs.select("conference_key", "journal_key", "lag_years", "similarity").distinct()
+
+    def copies(role: str) -> DataFrame:
+        credits = authorship(of_kind(involved, roles[role]), "work", "pub_key")
+        return credits.toDF("author", f"{role}_work", f"{role}_key")
+
+    conference = copies("conference").withColumn("author_hash", _name_hash(F.col("author")))
+    return (
+        pairs.join(conference, ["author_hash", "conference_work"])
+        .join(copies("journal"), ["author", "journal_work"])
+        .select("conference_key", "journal_key", "lag_years", "similarity")
+        .distinct()
+    )
+
+
+def _name_hash(name: Column) -> Column:
+    return F.xxhash64(name)
 
 
 def _of_works(entries: DataFrame, works: DataFrame) -> DataFrame:
@@ -104,8 +118,9 @@ def _candidate_works(
         return session.task_count(entries.sparkSession, ROW_WIDTH * (n_rows or 0))
 
     prolific, counts = materialize_and_measure(
-        _prolific_authors(entries, threshold), load=F.sum("load")
+        _prolific_authors(entries, threshold), load=F.sum("load"), n_authors=F.count("*")
     )
+    prolific = broadcast_if_few(prolific, counts["n_authors"])
     n_tasks = tasks_for(counts["load"])
     theirs = materialize(authorship(entries, *_ABOUT_WORK, "words").join(prolific, "author"))
     theirs = theirs.withColumn("n_lanes", F.ceil(n_tasks * F.col("load") / counts["load"]))
@@ -178,7 +193,7 @@ def _shared_signatures(
     def lane(word: Column) -> Column:
         return F.pmod(word, "n_lanes")
 
-    is_journal = F.col("kind") == ARTICLE
+    is_journal = F.col("is_journal")
     shortest = F.when(is_journal, at_least_share(size, threshold)).otherwise(size)
     seconds = F.when(shortest <= SHORT_TITLE, F.col("front")).otherwise(F.array(first))
     by_one_word = size > F.when(is_journal, int(SHORT_TITLE * threshold)).otherwise(SHORT_TITLE)
@@ -186,7 +201,8 @@ def _shared_signatures(
     periods = [F.floor((F.col("year").cast("long") - lag) / (max_lag + 1)) for lag in lags]
     alike = Window.partitionBy("signature", "author", "lane")
     return (
-        credits.select("author", "n_lanes", *_ABOUT_WORK)
+        credits.withColumn("is_journal", F.col("kind") == ARTICLE)
+        .select("author", "n_lanes", "is_journal", "work", "year", "size")
         .join(_fronts(credits, n_tasks, threshold), "work")
         .withColumn("lane", F.explode(F.array_distinct(F.transform("front", lane))))
         .repartition(n_tasks, "author", "lane")
@@ -197,10 +213,11 @@ def _shared_signatures(
         .withColumn("second", F.explode(seconds))
         .where((first < second) | (by_one_word & (first == second)))
         .withColumn("signature", F.xxhash64("author", "period", first, second))
-        .select("signature", "author", "lane", "kind", "work", "year", "size")
+        .select("signature", "author", "lane", "is_journal", "work", "year", "size")
         .withColumn("shared", F.max(is_journal).over(alike) & ~F.min(is_journal).over(alike))
         .where("shared")
-        .drop("lane", "shared")
+        .withColumn("kind", F.when(is_journal, ARTICLE).otherwise(INPROCEEDINGS))
+        .select("signature", "author", *_ABOUT_WORK)
     )
 
 

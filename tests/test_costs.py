@@ -175,3 +175,12 @@ def test_curation_makes_nine_passes_over_the_papers(spark, tmp_path, alone):
     with costs_of(spark) as costs:
         assert len(rows_of(plans.curate_collection(spark, data_dir))) == 2000
     assert costs.read_rows < 9.5 * 2000
+
+
+def test_journal_versions_shuffle_names_only_for_candidates(spark, tmp_path, alone):
+    teams = random_teams(200, 100, 3, name_length=20_000)
+    papers = [(str(n), f"a{n} b{n} c{n} d{n}", team, "J", "2000") for n, team in enumerate(teams)]
+    data_dir = write_tables(tmp_path, articles=papers[:51], inproceedings=papers[50:])
+    with costs_of(spark) as costs:
+        assert rows_of(analyses.journal_versions(spark, data_dir)) == [("50", "50", 0, 1.0)]
+    assert costs.shuffled_bytes < 0.2 * 100 * 3 * 20_000
